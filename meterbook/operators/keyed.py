@@ -1,0 +1,70 @@
+"""Keyed building blocks in which null is a key value like any other."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterbook.schema import ddl
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
+    return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS struct<{schema}>) typed) LIMIT 0")
+
+
+def literal_frame(
+    spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]
+) -> DataFrame:
+    """A handful of rows as part of the plan, so that reading them starts no Python worker."""
+    if not rows:
+        return empty_frame(spark, ddl(types))
+    values = {
+        f"{name}_{number}": value
+        for number, row in enumerate(rows)
+        for name, value in zip(types, row, strict=True)
+    }
+    tuples = ", ".join(
+        f"({', '.join(f'CAST(:{name}_{number} AS {kind})' for name, kind in types.items())})"
+        for number in range(len(rows))
+    )
+    return spark.sql(f"SELECT * FROM VALUES {tuples} AS literals({', '.join(types)})", values)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """Keep the row that sorts last by ``order`` for each key, plus named SQL ``aggregates``.
+
+    This is an aggregation and not a window, so the copies of a hot key collapse before the
+    shuffle. The remaining columns break ties, which makes a retried task choose the same row.
+    """
+    ranked = [*order, *(name for name in rows.columns if name not in (*key, *order))]
+    extras = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    # Spark sorts to take the greatest struct; a leading hash spares it most text comparisons.
+    hashed = rows.selectExpr(f"xxhash64({', '.join(key)}) AS key_hash", "*")
+    return (
+        hashed.groupBy("key_hash", *key)
+        .agg(F.expr(f"max(struct({', '.join(ranked)})) AS latest"), *extras)
+        .selectExpr(
+            *(name if name in key else f"latest.{name}" for name in rows.columns), *aggregates
+        )
+    )
+
+
+def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on same-named columns with null matching null, keeping one copy of the key."""
+    twins = {name: f"right_{name}" for name in key}
+    matches = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), matches, how)
+    if how == "full":
+        joined = joined.withColumns(
+            {name: F.expr(f"coalesce({name}, {twin})") for name, twin in twins.items()}
+        )
+    return joined.drop(*twins.values())
