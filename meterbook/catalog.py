@@ -2,23 +2,38 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from meterbook import plans, streaming
+from meterbook.streaming.job import StreamJob
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job packages that takes a session and a data folder."""
-    found = {}
+    return {
+        name: member
+        for name, member in _public_members()
+        if inspect.isfunction(member)
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def streams() -> dict[str, type[StreamJob]]:
+    """Every streaming job that can follow a landing folder."""
+    return {
+        member.name: member
+        for _, member in _public_members()
+        if inspect.isclass(member) and issubclass(member, StreamJob) and member is not StreamJob
+    }
+
+
+def _public_members() -> Iterator[tuple[str, object]]:
     for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
-    return found
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(import_module(module.name))
+            yield from ((name, member) for name, member in members if not name.startswith("_"))

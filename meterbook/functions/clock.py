@@ -32,6 +32,11 @@ class TimeRange:
     end: datetime | None = None
     closed: bool = False
 
+    def widened(self, width: timedelta) -> "TimeRange":
+        """The whole grid windows that the range touches."""
+        end = self.end and ceil_instant(self.end, width)
+        return TimeRange(floor_instant(self.start, width), end, self.closed)
+
     def holds(self, column: str) -> Column:
         """Whether the timestamp in ``column`` lies in the range."""
         time = F.col(column)

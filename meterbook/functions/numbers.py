@@ -17,7 +17,8 @@ def parse_number(text: Column) -> Column:
     """The finite decimal number in ``text`` as a double; null for ``NaN``, ``12,400`` and such."""
     number = text.try_cast("double")
     java_only = reduce(or_, (F.contains(text, F.lit(letter)) for letter in _JAVA_LITERAL_LETTERS))
-    return F.when(~java_only & (F.abs(number) <= sys.float_info.max), number)
+    # A failed cast costs a Java exception, so the common non-numbers are ruled out before it.
+    return F.when((text != "") & ~java_only, F.when(F.abs(number) <= sys.float_info.max, number))
 
 
 def to_count(number: Column | str) -> Column:
@@ -35,11 +36,6 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def sum_or_zero(number: Column | str) -> Column:
-    """A sum that is 0, not null, without values."""
-    return or_zero(F.sum(number))
-
-
 def known_tokens() -> Column:
     """Input plus output tokens of a usage row, taking a missing count as 0."""
     return F.expr("coalesce(input_tokens, 0) + coalesce(output_tokens, 0)")

@@ -17,7 +17,7 @@ from meterbook.functions.clock import HOUR, floor_time, shift, utc_date
 from meterbook.functions.models import UNKNOWN, named_provider, routed_provider, undated
 from meterbook.functions.numbers import has_activity, or_zero, parse_number, to_count
 from meterbook.functions.text import first_filled
-from meterbook.operators.keyed import join_on, union_all
+from meterbook.operators.frames import join_on, keep_parsed, union_all
 from meterbook.operators.ordered import with_previous, with_slices
 
 # The metric that counts each kind of token; "cached" means cache reads.
@@ -40,8 +40,8 @@ _FINGERPRINT = [
     f"xxhash64({seed}, metric, {_LABELS}, user_id) AS {half}" for seed, half in enumerate(SERIES)
 ]
 _MODEL_LABELS = [f"coalesce(label_set['{name}'], '') AS {name}" for name in ("model", "model_id")]
-_LABEL_TEXT = f"""array_join(transform({_LABELS}, label -> concat(label.key, '=', label.value)), ',')
-    AS series_labels"""
+_LABEL_PAIRS = f"transform({_LABELS}, label -> concat(label.key, '=', label.value))"
+_LABEL_TEXT = f"array_join({_LABEL_PAIRS}, ',') AS series_labels"
 _KIND_OF_METRIC = " ".join(f"WHEN '{name}' THEN '{kind}'" for kind, name in TOKEN_METRICS.items())
 _METRIC_OF_KIND = " ".join(f"WHEN '{kind}' THEN '{name}'" for kind, name in TOKEN_METRICS.items())
 _NAMED_SERIES = ("user_id", f"CASE token_kind {_METRIC_OF_KIND} END AS metric", "series_labels")
@@ -62,44 +62,52 @@ def token_totals(amount: str) -> list[Column]:
 
     Input and output are 0 without values; cache reads are then null, as they weren't reported.
     """
-    total = {kind: F.expr(f"sum(IF(token_kind = '{kind}', {amount}, NULL))") for kind in TOKEN_METRICS}
+
+    def total(kind: str) -> Column:
+        return F.expr(f"sum(IF(token_kind = '{kind}', {amount}, NULL))")
+
     return [
-        to_count(or_zero(total["input"])).alias("input_tokens"),
-        to_count(or_zero(total["output"])).alias("output_tokens"),
-        to_count(total["cached"]).alias("cached_read_tokens"),
+        to_count(or_zero(total("input"))).alias("input_tokens"),
+        to_count(or_zero(total("output"))).alias("output_tokens"),
+        to_count(total("cached")).alias("cached_read_tokens"),
     ]
 
 
 def last_readings(rows: DataFrame, width: timedelta | None = None) -> DataFrame:
     """The last reading of each series, or of each series and window of ``width``."""
-    identity = _identity(rows)
-    windows = [floor_time("ts", width)] if width else []
-    return (
-        rows.groupBy(*identity, *windows)
-        .agg(F.expr("max(struct(ts, value)) AS last"))
-        .selectExpr(*identity, "last.ts", "last.value")
-    )
+    return _last(rows, floor_time("ts", width)) if width else _last(rows)
 
 
-def window_totals(rows: DataFrame, width: timedelta) -> DataFrame:
-    """The tokens and resets per user, model and window; windows without activity are left out."""
-    return _totals(_chained(_segments(_once(rows), width)), width)
+def window_segments(rows: DataFrame, width: timedelta) -> DataFrame:
+    """One row per series and window, with the ``increase`` and ``resets`` of its readings."""
+    return _chained(_segments(_once(rows), width))
 
 
-def range_totals(rows: DataFrame, ranges: DataFrame, width: timedelta) -> DataFrame:
-    """``window_totals`` from ``range_start`` to ``range_end`` of each user.
+def segments_since(rows: DataFrame, width: timedelta) -> DataFrame:
+    """``window_segments`` from the ``range_start`` that each reading carries.
 
-    Of all history before a range, each task passes on only the last reading per series.
+    Of all history before that, each task passes on only the last reading per series.
     """
-    bounds = ranges.where("range_start < range_end").select("user_id", "range_start", "range_end")
-    relevant = join_on(rows, bounds, ["user_id"]).where("ts < range_end").drop("range_end")
-    identity = _identity(relevant)
-    reduced = (
-        relevant.groupBy(*identity, F.expr("IF(ts < range_start, NULL, ts)"))
-        .agg(F.expr("max(struct(ts, value)) AS last"))
-        .selectExpr(*identity, "last.ts", "last.value")
+    reduced = _last(rows, F.expr("IF(ts < range_start, NULL, ts)"))
+    return _chained(_segments(reduced, width)).where("first_ts >= range_start")
+
+
+def closing_readings(segments: DataFrame) -> DataFrame:
+    """The last reading of each series in ``segments``."""
+    identity = (*SERIES, "token_kind", *MODEL_GROUP)
+    return segments.groupBy(*identity).agg(
+        F.expr("max(last_ts) AS ts"), F.expr("max_by(last_value, last_ts) AS value")
+    )
+
+
+def window_totals(segments: DataFrame, width: timedelta) -> DataFrame:
+    """The tokens and resets per user, model and window; windows without activity are left out."""
+    return (
+        segments.withColumn("window_end", shift("window_start", width))
+        .groupBy(*MODEL_GROUP, "window_start", "window_end")
+        .agg(*token_totals("increase"), F.expr("sum(resets) AS resets"))
+        .where(has_activity())
     )
-    return _totals(_chained(_segments(reduced, width)).where("first_ts >= range_start"), width)
 
 
 def snapshot_increases(rows: DataFrame, carried: DataFrame, width: timedelta) -> DataFrame:
@@ -226,17 +234,14 @@ def model_labels(samples: DataFrame) -> DataFrame:
 
 def _usable(samples: DataFrame, *labels: str) -> DataFrame:
     tokens = samples.where(f"metric IN {tuple(TOKEN_METRICS.values())}")
-    return (
-        tokens.withColumn("number", parse_number(F.col("raw_value")))
-        .where("number IS NOT NULL")
-        .selectExpr(
-            *_FINGERPRINT,
-            f"CASE metric {_KIND_OF_METRIC} END AS token_kind",
-            "user_id",
-            *labels,
-            "ts",
-            "greatest(0D, number) AS value",
-        )
+    numbered = tokens.withColumn("number", parse_number(F.col("raw_value")))
+    return keep_parsed(numbered, "number IS NOT NULL").selectExpr(
+        *_FINGERPRINT,
+        f"CASE metric {_KIND_OF_METRIC} END AS token_kind",
+        "user_id",
+        *labels,
+        "ts",
+        "greatest(0D, number) AS value",
     )
 
 
@@ -254,6 +259,15 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_identity(rows), "ts").agg(F.expr("max(value) AS value"))
 
 
+def _last(rows: DataFrame, *periods: Column) -> DataFrame:
+    identity = _identity(rows)
+    return (
+        rows.groupBy(*identity, *periods)
+        .agg(F.expr("max(struct(ts, value)) AS last"))
+        .selectExpr(*identity, "last.ts", "last.value")
+    )
+
+
 def _segments(rows: DataFrame, width: timedelta) -> DataFrame:
     """One row per series and window, on what happened between its first and last reading."""
     ordered = Window.partitionBy(*SERIES, "window_start").orderBy("ts")
@@ -289,12 +303,3 @@ def _chained(segments: DataFrame) -> DataFrame:
             "longest_gap_micros": F.expr(f"greatest(longest_gap_micros, {gap})"),
         }
     )
-
-
-def _totals(segments: DataFrame, width: timedelta) -> DataFrame:
-    return (
-        segments.withColumn("window_end", shift("window_start", width))
-        .groupBy(*MODEL_GROUP, "window_start", "window_end")
-        .agg(*token_totals("increase"), F.expr("sum(resets) AS resets"))
-        .where(has_activity())
-    )

@@ -16,7 +16,7 @@ from meterbook.functions.clock import (
     utc_date,
     whole_units,
 )
-from meterbook.operators.keyed import join_on
+from meterbook.operators.frames import join_on
 from meterbook.operators.ordered import with_running, with_slices
 from meterbook.schema import PROXY, WINDOW_LENGTHS
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, TimeRange, date_of, utc_date
+from meterbook.operators.frames import keep_parsed
 from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import PROVIDER_AGGREGATE, SUBSCRIPTION, VENDOR_APIS
 
@@ -46,18 +47,18 @@ def billed_prices(usage: DataFrame) -> DataFrame:
     )
 
 
-def tokens_per_line(records: DataFrame, fixed_output_per_line: int) -> DataFrame:
+def tokens_per_line(records: DataFrame, fixed_output: int) -> DataFrame:
     """Per model, the tokens that an accepted line stands for, and the error of the fixed rule."""
     reported = f"measurement_basis = '{PROVIDER_AGGREGATE}' AND lines_accepted > 0"
     return (
-        records.where(reported)
+        keep_parsed(records, reported)
         .withColumn("lines", F.expr("double(lines_accepted)"))
         .groupBy("model")
         .agg(
             F.expr("count(*) AS training_records"),
             F.expr("sum(lines * input_tokens) / sum(lines * lines) AS input_per_line"),
             F.expr("sum(lines * output_tokens) / sum(lines * lines) AS output_per_line"),
-            F.expr(f"avg(abs(output_tokens - {fixed_output_per_line} * lines)) AS fixed_rule_error"),
+            F.expr(f"avg(abs(output_tokens - {fixed_output} * lines)) AS fixed_rule_error"),
         )
     )
 
@@ -85,7 +86,8 @@ def train_cost_rates(usage: DataFrame) -> DataFrame:
     )
     trusted = f"""CASE WHEN training_rows >= {MIN_TRAINING_ROWS} AND {_SEPARABLE}
         THEN least({_X_RATE}, {_Y_RATE}) >= 0 END"""
-    return moments.where(f"source_system IS NULL OR training_rows >= {MIN_TRAINING_ROWS}").selectExpr(
+    supported = moments.where(f"source_system IS NULL OR training_rows >= {MIN_TRAINING_ROWS}")
+    return supported.selectExpr(
         *_RATE_KEYS,
         "training_rows",
         f"IF({trusted}, {_X_RATE}, mean_rate) AS input_per_million",

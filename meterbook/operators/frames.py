@@ -1,4 +1,4 @@
-"""Keyed building blocks in which null is a key value like any other."""
+"""Small building blocks over frames. In their keys, null is a value like any other."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -37,6 +37,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def keep_parsed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that were costly to compute.
+
+    Spark pushes a ``where`` below the projection, and then repeats the parsing for every mention
+    of the column. A generator that yields one row or none stays where it is.
+    """
+    gate = f"explode(IF({condition}, array(true), NULL)) AS is_kept"
+    return rows.selectExpr("*", gate).drop("is_kept")
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> DataFrame:

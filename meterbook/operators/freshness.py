@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, whole_units
 from meterbook.functions.validity import is_valid
-from meterbook.operators.keyed import literal_frame, union_all
+from meterbook.operators.frames import literal_frame, union_all
 from meterbook.operators.ordered import with_running, with_slices
 from meterbook.schema import HEARTBEAT, STATUS_TYPES
 

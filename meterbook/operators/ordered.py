@@ -26,7 +26,7 @@ def with_slices(
     """
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = min(max(4 * cores, _MIN_SLICES), _MAX_SLICES)
+        count = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
     position = position.cast("double").alias("slice_position")
     shares = [step / count for step in range(1, count + 1)]
     positions = (rows if like is None else like).select(position)

@@ -18,7 +18,7 @@ from meterbook.functions.clock import (
 )
 from meterbook.functions.models import undated
 from meterbook.functions.numbers import known_tokens
-from meterbook.operators.keyed import join_on
+from meterbook.operators.frames import join_on
 from meterbook.operators.ordered import with_running, with_slices
 from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import (

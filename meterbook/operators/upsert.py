@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.validity import is_valid
-from meterbook.operators.keyed import join_on, latest_per_key
+from meterbook.operators.frames import join_on, latest_per_key
 from meterbook.operators.ordered import with_previous, with_slices
 from meterbook.schema import (
     FACT_COLUMNS,
@@ -18,6 +18,8 @@ from meterbook.schema import (
 
 EXPORT_FEED = "export"
 WRITE_LOG_FEED = "usage_writes"
+# The key hashes of this many rows take 16 MB.
+FEW_ROWS = 2_000_000
 
 # The usage key with its most selective columns first, which is the cheapest order to sort by.
 _MERGE_KEY = ("window_start", "user_id", "model_id", "window_end", "source_system")
@@ -29,12 +31,9 @@ def one_row_per_key(usage: DataFrame, *columns: str) -> DataFrame:
 
 
 def superseded_rows(usage: DataFrame) -> DataFrame:
-    """The rows that ``one_row_per_key`` leaves out, each with the id of the row kept instead."""
-    per_key = usage.groupBy(*USAGE_KEY).agg(
-        F.expr("max(id) AS kept_id"), F.expr("count(*) AS copies")
-    )
-    repeated = per_key.where("copies > 1").drop("copies")
-    return join_on(usage, repeated, _MERGE_KEY).where("id <> kept_id")
+    """The rows that ``one_row_per_key`` leaves out. Matching by id spreads a hot key's copies."""
+    kept = usage.groupBy(*USAGE_KEY).agg(F.expr("max(id) AS id")).select("id")
+    return usage.join(kept, "id", "left_anti")
 
 
 def with_row_id(usage: DataFrame) -> DataFrame:
@@ -75,14 +74,27 @@ def replace_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     merged["created_by"] = "coalesce(old.created_by, new.created_by)"
     merged["created_at"] = """IF(old.created_by = new.created_by,
         least(old.created_at, new.created_at), coalesce(old.created_at, new.created_at))"""
-    same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in _MERGE_KEY))
+    same_hash = f"{_key_hash('old')} = {_key_hash('new')}"
+    same_key = " AND ".join([same_hash, *(f"old.{name} <=> new.{name}" for name in USAGE_KEY)])
     return (
         stored.alias("old")
-        .join(batch.alias("new"), same_key, "full")
+        .join(batch.alias("new"), F.expr(same_key), "full")
         .selectExpr(*(f"{value} AS {name}" for name, value in merged.items()))
     )
 
 
+def replace_few_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """``replace_rows`` for a batch of at most ``FEW_ROWS``, whose key hashes can be broadcast.
+
+    Only the stored rows that the batch may replace are shuffled and sorted for the join.
+    """
+    old = stored.alias("old")
+    hashes = F.broadcast(batch.alias("new").selectExpr(f"{_key_hash('new')} AS batch_hash"))
+    in_batch = F.expr(f"{_key_hash('old')} = batch_hash")
+    merged = replace_rows(old.join(hashes, in_batch, "left_semi"), batch)
+    return old.join(hashes, in_batch, "left_anti").unionByName(merged)
+
+
 def latest_writes(writes: DataFrame) -> DataFrame:
     """The valid write with the highest id per key, the key's write count and its first arrival."""
     return latest_per_key(
@@ -119,8 +131,12 @@ def write_outcomes(writes: DataFrame, usage: DataFrame) -> DataFrame:
     )
     sliced = with_slices(valid, F.col("write_id"), like=writes)
     chained = with_previous(sliced, _MERGE_KEY, "write_id", "content", "written_before")
-    stored = one_row_per_key(usage, *USAGE_VALUES).selectExpr(*USAGE_KEY, f"{content} AS stored")
-    outcomes = join_on(chained, stored, _MERGE_KEY, "left").selectExpr(
+    # Only a key's first write meets the stored row. The salt scatters the others over all tasks.
+    salted = chained.selectExpr("*", "IF(written_before IS NULL, NULL, write_id) AS salt")
+    stored = one_row_per_key(usage, *USAGE_VALUES).selectExpr(
+        *USAGE_KEY, f"{content} AS stored", "bigint(NULL) AS salt"
+    )
+    outcomes = join_on(salted, stored, [*_MERGE_KEY, "salt"], "left").selectExpr(
         "batch_id",
         """CASE WHEN coalesce(written_before, stored) IS NULL THEN 'inserted'
                 WHEN coalesce(written_before, stored) = content THEN 'replayed'
@@ -132,3 +148,8 @@ def write_outcomes(writes: DataFrame, usage: DataFrame) -> DataFrame:
         for outcome in ("rejected", "inserted", "changed", "replayed")
     ]
     return outcomes.union(rejected).groupBy("batch_id").agg(F.count("*").alias("writes"), *counts)
+
+
+def _key_hash(side: str) -> str:
+    """SQL for a hash of the usage key, which is far cheaper to sort and send than the key."""
+    return f"xxhash64({', '.join(f'{side}.{name}' for name in USAGE_KEY)})"

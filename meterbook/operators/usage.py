@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, HOUR, floor_time, midnight, utc_date
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.operators.ordered import with_running, with_slices
 from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import MEASUREMENT_BASES

@@ -1,13 +1,13 @@
 """Where each collector resumes, and how its watermark moves.
 
 A watermark is the exclusive end of the last window done. It advances over quiet windows too, so
-that they aren't scanned again, and it never moves back.
+that they aren't scanned again, and only an operator moves it back.
 """
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import (
@@ -20,7 +20,7 @@ from meterbook.functions.clock import (
     shift,
     whole_units,
 )
-from meterbook.operators.keyed import join_on, union_all
+from meterbook.operators.frames import join_on, union_all
 from meterbook.schema import PROXY
 
 
@@ -134,6 +134,15 @@ def advance(marks: DataFrame, ranges: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def rewind(marks: DataFrame, chosen: Column, to: datetime, now: datetime) -> DataFrame:
+    """The watermarks after an operator has set the ``chosen`` proxy marks back."""
+    moves = chosen & (F.col("source_system") == PROXY) & (F.col("last_processed_end") > to)
+    changes = {"last_processed_end": to, "updated_at": now, "notes": "rewound by an operator"}
+    return marks.withColumns(
+        {name: F.when(moves, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
+
+
 def resume_points(usage: DataFrame, collect_until: datetime) -> DataFrame:
     """Where each source, model and user left off in the fact table, and how much is pending."""
     last = usage.groupBy("source_system", "model_id", "user_id").agg(

@@ -5,6 +5,8 @@ windows, which replacement makes harmless, and never skip any.
 """
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange
 from meterbook.operators import watermarks
-from meterbook.operators.keyed import join_on
+from meterbook.operators.frames import join_on
 from meterbook.operators.upsert import stamp
 from meterbook.operators.usage import sums
 from meterbook.plans.loading import harvest, ingest
@@ -43,7 +45,7 @@ def watermark_backfill(
 ) -> DataFrame:
     """Run one capped backfill cycle and return the usage rows that it wrote."""
     workspace = Workspace(spark, data_dir, settings)
-    ranges = materialize(_next_ranges(workspace))
+    ranges = _record_plan(workspace, _next_ranges(workspace))
     source = CounterRollup(workspace.read, settings.window_width, ranges)
     rows, _ = run_together(
         spark, partial(ingest, workspace, source, _closed(workspace)), partial(_warn, ranges)
@@ -62,7 +64,7 @@ def backfill_catch_up(
     """
     workspace = Workspace(spark, data_dir, settings, copy_export=False)
     horizon = F.greatest("range_start", F.lit(workspace.horizon()))
-    outstanding = materialize(_next_ranges(workspace).withColumn("range_end", horizon))
+    outstanding = _record_plan(workspace, _next_ranges(workspace).withColumn("range_end", horizon))
     cycles = watermarks.tile(outstanding, settings.backfill_cap)
     cycles = cycles.withColumnRenamed("piece_no", "cycle_no")
     staged, last_cycle, _ = run_together(
@@ -114,6 +116,12 @@ def last_collected_windows(
     return watermarks.resume_points(workspace.usage(), workspace.now - settings.lag)
 
 
+def rewind_watermarks(workspace: Workspace, to: datetime, users: Sequence[str] = ()) -> None:
+    """Set the proxy watermarks of ``users``, or of all, back so that backfill starts there."""
+    chosen = F.col("user_id").isin(*users) if users else F.lit(True)
+    workspace.watermarks.rewrite(lambda marks: watermarks.rewind(marks, chosen, to, workspace.now))
+
+
 def _closed(workspace: Workspace) -> TimeRange:
     return TimeRange(workspace.settings.history_start, workspace.horizon())
 
@@ -132,6 +140,11 @@ def _next_ranges(workspace: Workspace) -> DataFrame:
     return watermarks.next_ranges(workspace.watermarks.read(), workspace.usage(), samples, limits)
 
 
+def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
+    """Keep the ranges in ``backfill_plan``. Once written, their size decides on a broadcast."""
+    return workspace.table("backfill_plan").overwrite(ranges)
+
+
 def _stage_cycles(workspace: Workspace, outstanding: DataFrame) -> Table:
     """The stamped rows of all outstanding ranges, in one scratch partition per cycle."""
     settings = workspace.settings
@@ -157,10 +170,10 @@ def _warn(ranges: DataFrame) -> None:
         "count_if(mark <> resume_at)", "count_if(lost_windows > 0)", "sum(lost_windows)"
     ).first()
     if off_grid:
-        log.warning("%d marks are off the grid and were snapped forward", off_grid)
+        log.warning("%d off-grid marks were snapped forward; see backfill_plan", off_grid)
     if users:
         log.warning(
-            "%d windows of %d users are older than the kept samples and can't be recovered",
+            "%d windows of %d users are older than the kept samples and lost; see backfill_plan",
             windows,
             users,
         )

@@ -1,5 +1,6 @@
 """The worker's collection cycle."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange
 from meterbook.functions.validity import WHOLE_INPUT
-from meterbook.operators.keyed import literal_frame, union_all
+from meterbook.operators.frames import literal_frame, union_all
 from meterbook.plans.loading import Breakdown, Harvest, harvest_each, store
 from meterbook.plans.monitoring import refresh_status
 from meterbook.schema import USAGE_COLUMNS
@@ -114,14 +115,14 @@ def _report(
     lines = [(each.source.source_system, *bounds, 0, 0, 0, "error") for each in breakdowns]
     counts = _count_outcomes(harvests)
     for number, each in enumerate(harvests):
-        inputs, failed, rows = (counts.get((number, kind), 0) for kind in ("input", "failed", "row"))
+        inputs, failed, rows = (counts[number, kind] for kind in ("input", "failed", "row"))
         status = "error" if failed else "ok"
         lines.append((each.source.source_system, *bounds, inputs, failed, rows, status))
     exit_code = SOURCE_ERROR_EXIT_CODE if any(line[-1] == "error" for line in lines) else 0
     return literal_frame(spark, lines, _REPORT_TYPES).withColumn("exit_code", F.lit(exit_code))
 
 
-def _count_outcomes(harvests: Sequence[Harvest]) -> dict[tuple[int, str], int]:
+def _count_outcomes(harvests: Sequence[Harvest]) -> Counter[tuple[int, str]]:
     """The inputs, failed inputs and rows of each harvest by its position, in one Spark job."""
     kind = f"""CASE WHEN rejection IS NULL THEN 'row'
                     WHEN rejection.record_no = {WHOLE_INPUT} THEN 'failed' END AS kind"""
@@ -130,4 +131,4 @@ def _count_outcomes(harvests: Sequence[Harvest]) -> dict[tuple[int, str], int]:
         tallies.append(each.inputs.selectExpr(f"{number} AS number", "'input' AS kind"))
         tallies.append(each.outcomes.selectExpr(f"{number} AS number", kind))
     counts = union_all(tallies).groupBy("number", "kind").count().collect() if tallies else []
-    return {(number, kind): count for number, kind, count in counts}
+    return Counter({(number, kind): count for number, kind, count in counts})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import WEEK, TimeRange
 from meterbook.operators import fitting, sketches
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.schema import DERIVED_ESTIMATE
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sources import copilot

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange
-from meterbook.functions.validity import invalid_usage
-from meterbook.operators.keyed import latest_per_key, union_all
+from meterbook.functions.validity import invalid_usage, is_valid
+from meterbook.operators.frames import latest_per_key, union_all
 from meterbook.operators.upsert import stamp
 from meterbook.schema import USAGE_COLUMNS, USAGE_KEY
 from meterbook.session import cached, materialize, run_together
@@ -114,7 +114,8 @@ def ingest(workspace: Workspace, source: Source, window: TimeRange | None = None
 
 def _settled(source: Source, records: DataFrame, window: TimeRange) -> DataFrame:
     """One row per usage key. Invalid rows stay apart, so that none displaces a valid one."""
-    checked = source.usage_rows(records, window).withColumn("rejection", invalid_usage("input_id"))
-    apart = checked.withColumn("invalid_content", F.expr("rejection.raw"))
+    content = F.when(~is_valid(), F.expr("to_json(struct(*))"))
+    apart = source.usage_rows(records, window).withColumn("invalid_content", content)
     key = [*USAGE_KEY, "invalid_content"]
-    return latest_per_key(apart, key, ["input_id", "record_no", "model"]).drop("invalid_content")
+    settled = latest_per_key(apart, key, ["input_id", "record_no", "model"])
+    return settled.drop("invalid_content").withColumn("rejection", invalid_usage("input_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import HOUR, SECOND
 from meterbook.operators import freshness
-from meterbook.operators.keyed import literal_frame
+from meterbook.operators.frames import literal_frame
 from meterbook.schema import HEARTBEAT, STATUS_TYPES
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.workspace import Workspace
@@ -89,7 +89,7 @@ def record_status(workspace: Workspace, ingests: DataFrame) -> None:
 
 def refresh_status(workspace: Workspace) -> None:
     """The check after a cycle. It reads only the fact partitions written since the last one."""
-    facts = workspace.facts
+    facts, now, checked_by = workspace.facts, workspace.now, workspace.settings.checked_by
     version = facts.version()
 
     def check(stored: DataFrame) -> DataFrame:
@@ -98,8 +98,7 @@ def refresh_status(workspace: Workspace) -> None:
         writes = facts.read(changed, version).select("source_system", "updated_at")
         if checked is not None:
             writes = writes.union(stored.select("source_system", "last_ingest_at"))
-        ingests = freshness.last_ingests(writes)
-        return freshness.checked_status(stored, ingests, workspace.now, workspace.settings.checked_by)
+        return freshness.checked_status(stored, freshness.last_ingests(writes), now, checked_by)
 
     workspace.status.rewrite(check, marks={_FACTS_CHECKED: version.number})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import DAY, date_of
 from meterbook.functions.validity import WHOLE_INPUT
 from meterbook.operators import quality
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.schema import COPILOT, MANUAL, PROXY
 from meterbook.session import materialize
 from meterbook.settings import DEFAULTS, Settings

@@ -35,7 +35,8 @@ def vendor_results(body: str) -> str:
 
     def bound(name: str, alias: str) -> str:
         text = f"coalesce(bucket ->> '{name}', bucket ->> '{alias}')"
-        return f"""CASE source_system WHEN 'openai_api' THEN to_timestamp(TRY_CAST({text} AS DOUBLE))
+        return f"""CASE source_system
+            WHEN 'openai_api' THEN to_timestamp(TRY_CAST({text} AS DOUBLE))
             ELSE TRY_CAST({text} AS TIMESTAMPTZ) END"""
 
     return f"""(
@@ -136,7 +137,8 @@ GROUP BY due.org, due_day HAVING count(*) FILTER (is_sound AND NOT is_void) = 0
 MANUAL_FILE_RECORDS_SQL = rf"""
 WITH csv_files AS (
     SELECT file_id, [line FOR line IN string_split_regex(
-        regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n') IF regexp_matches(line, '\S')] AS lines
+        regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n'
+    ) IF regexp_matches(line, '\S')] AS lines
     FROM {MANUAL_FILES} WHERE is_sound AND NOT is_json
 ), csv_lines AS (
     SELECT file_id, generate_subscripts(lines, 1)::INT - 1 AS record_no,

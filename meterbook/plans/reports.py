@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, HOUR, WEEK, TimeRange
 from meterbook.operators import spend, usage
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.session import materialize
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.workspace import Workspace

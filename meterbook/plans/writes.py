@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import MINUTE
 from meterbook.functions.validity import invalid_usage, is_valid, violations
 from meterbook.operators import quality, upsert, usage
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.schema import FACT_COLUMNS, PROXY, USAGE_COLUMNS, VENDOR_APIS, ddl
 from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings

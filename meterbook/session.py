@@ -18,12 +18,16 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(config: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``config``."""
+    """The running session, or a new one with the recommended settings and ``config`` on top."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("meterbook")
     return builder.config(map=RECOMMENDED_CONFIG | (config or {})).getOrCreate()
 

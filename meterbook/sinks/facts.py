@@ -1,10 +1,12 @@
 """The usage fact table: one row per usage key, replaced and never added to."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange, date_of, utc_date
-from meterbook.operators.upsert import adopt_export, replace_rows
+from meterbook.operators.upsert import FEW_ROWS, adopt_export, replace_few_rows, replace_rows
 from meterbook.schema import STORED_FACT_TYPES, SUBSCRIPTION, ddl
 from meterbook.sinks.table import Seed, Table
 
@@ -31,11 +33,13 @@ class FactTable(Table):
     def upsert(self, batch: DataFrame) -> int:
         """Merge in stamped rows, one per usage key, and return their number.
 
-        ``batch`` is read more than once, so it should be materialised or cached.
+        ``batch`` is read more than once, so it should be materialised.
         """
         extent = self.extent(batch)
-        self.rewrite(lambda stored: replace_rows(stored, batch), extent)
-        return sum(extent.values())
+        size = sum(extent.values())
+        is_few = size <= FEW_ROWS and self.is_split()
+        self.rewrite(partial(replace_few_rows if is_few else replace_rows, batch=batch), extent)
+        return size
 
     def read_range(self, period: TimeRange) -> DataFrame:
         """The rows whose window starts in ``period``, without opening other partitions."""

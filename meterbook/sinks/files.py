@@ -20,6 +20,11 @@ class Folder:
         """Whether there is a file or folder called ``name``."""
         return self._system.exists(self._hadoop_path(self / name))
 
+    def is_small_file(self, name: str, max_bytes: int) -> bool:
+        """Whether ``name`` is a single file of at most ``max_bytes``."""
+        status = self._system.getFileStatus(self._hadoop_path(self / name))
+        return status.isFile() and status.getLen() <= max_bytes
+
     def children(self, name: str) -> list[str]:
         """The names inside the sub-folder ``name``, sorted."""
         entries = self._system.listStatus(self._hadoop_path(self / name))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import utc_date
 from meterbook.functions.validity import REJECTION_SCHEMA
+from meterbook.operators.frames import keep_parsed
 from meterbook.sinks.table import Table
 
 
 def rejections_of(records: DataFrame, feed: str) -> DataFrame:
     """The quarantine entries in the ``rejection`` column of ``records``."""
-    return records.where("rejection IS NOT NULL").select(F.lit(feed).alias("feed"), "rejection.*")
+    rejected = keep_parsed(records, "rejection IS NOT NULL")
+    return rejected.select(F.lit(feed).alias("feed"), "rejection.*")
 
 
 class Quarantine(Table):

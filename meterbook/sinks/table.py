@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.operators.keyed import empty_frame
+from meterbook.operators.frames import empty_frame
 from meterbook.schema import ddl
 from meterbook.sinks.files import Folder
 from meterbook.sinks.versions import Version, VersionLog
@@ -74,6 +74,10 @@ class Table:
         """Whether any write has completed."""
         return self.version().number > 0
 
+    def is_split(self) -> bool:
+        """Whether the table has grown large enough to be stored by partition."""
+        return any(map(_partition_of, self.version().folders))
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -120,13 +124,22 @@ class Table:
         """
         self._commit(change, extent, marks or {}, replace=True)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, key: str | None = None) -> None:
-        """Add ``rows``, which are read twice; with a ``key``, only those not yet stored."""
+    def append(
+        self,
+        rows: DataFrame,
+        extent: Extent | None = None,
+        marks: Marks | None = None,
+        key: str | None = None,
+    ) -> None:
+        """Add ``rows``; with a ``key``, only those whose value of it isn't stored yet.
+
+        Without an ``extent`` that covers them, the rows are read a second time to find it.
+        """
 
         def unseen(stored: DataFrame) -> DataFrame:
             return rows.join(stored.select(key), key, "left_anti") if key else rows
 
-        extent = self.extent(rows)
+        extent = self.extent(rows) if extent is None else extent
         pieces = Counter(map(_partition_of, _covering(self.version(), extent)))
         if max(pieces.values(), default=0) > _COMPACT_ABOVE_FOLDERS:
             self.rewrite(lambda stored: stored.unionByName(unseen(stored)), extent, marks)

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import MICROSECOND, TimeRange, date_of, midnight
-from meterbook.functions.numbers import has_activity
 from meterbook.functions.text import STRICT_JSON, filled_lines, first_filled, is_json, parse_json
 from meterbook.functions.validity import WHOLE_INPUT, rejection
-from meterbook.operators.keyed import latest_per_key
+from meterbook.operators.frames import keep_parsed, latest_per_key
 from meterbook.schema import COPILOT, DERIVED_ESTIMATE, PROVIDER_AGGREGATE
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.fetches import ACCESS_REFUSED, ANSWERED, failure_cause
-from meterbook.sources.landed import spread
 
 # The tokens that one line of code stands for where a report gives no token counts.
 INPUT_TOKENS_PER_LINE = 18
@@ -43,7 +41,7 @@ COUNTED_RECORD_TYPES = {
 }
 
 _RECORD_FIELDS = [f"{name} string" for name in NAME_FIELDS]
-_RECORD_FIELDS += [f"{name} decimal(17,0)" for name in COUNT_FIELDS]
+_RECORD_FIELDS += [f"{name} decimal(30,0)" for name in COUNT_FIELDS]
 _ENVELOPE_SCHEMA = "download_url string, models array<string>, data array<string>"
 _REPORT = ("report_id", "org", "report_day", "run_at", "http_status")
 
@@ -56,7 +54,7 @@ def open_reports(reports: DataFrame) -> DataFrame:
     """
     body = F.col("report_body")
     as_object = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"models":'), body, F.lit("}")))
-    opened = spread(reports).withColumns(
+    opened = reports.withColumns(
         {
             "is_json": is_json(body),
             "envelope": F.from_json(as_object.otherwise(body), _ENVELOPE_SCHEMA, STRICT_JSON),
@@ -102,7 +100,7 @@ def report_records(reports: DataFrame) -> DataFrame:
         "record_no",
         "is_malformed",
         *(f"record.{name}" for name in NAME_FIELDS),
-        *(f"bigint(record.{name}) AS {name}" for name in COUNT_FIELDS),
+        *(f"try_cast(record.{name} AS bigint) AS {name}" for name in COUNT_FIELDS),
         "rejection",
     )
 
@@ -114,8 +112,8 @@ def with_token_counts(records: DataFrame) -> DataFrame:
         ("total_tokens_prompted", "total_tokens_generated", PROVIDER_AGGREGATE),
         ("total_prompt_tokens", "total_completion_tokens", PROVIDER_AGGREGATE),
         (
-            f"{lines} * {INPUT_TOKENS_PER_LINE}",
-            f"{lines} * {OUTPUT_TOKENS_PER_LINE}",
+            f"try_multiply({lines}, {INPUT_TOKENS_PER_LINE})",
+            f"try_multiply({lines}, {OUTPUT_TOKENS_PER_LINE})",
             DERIVED_ESTIMATE,
         ),
     ]
@@ -124,8 +122,8 @@ def with_token_counts(records: DataFrame) -> DataFrame:
         f"THEN struct({tokens_in} AS input, {tokens_out} AS output, '{basis}' AS basis)"
         for tokens_in, tokens_out, basis in ways
     )
-    counted = records.selectExpr("*", f"CASE {branches} END AS tokens").where("tokens IS NOT NULL")
-    return counted.withColumns(
+    counted = records.selectExpr("*", f"CASE {branches} END AS tokens")
+    return keep_parsed(counted, "tokens.input <> 0 OR tokens.output <> 0").withColumns(
         {
             "model": first_filled("model", "model_name", default=DEFAULT_MODEL),
             "model_id": first_filled("model_id", "model_version", default=DEFAULT_MODEL_ID),
@@ -133,7 +131,7 @@ def with_token_counts(records: DataFrame) -> DataFrame:
             "input_tokens": F.expr("tokens.input"),
             "output_tokens": F.expr("tokens.output"),
         }
-    ).where(has_activity())
+    )
 
 
 def without_refused_runs(rows: DataFrame, reports: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from meterbook.functions.models import UNKNOWN, named_provider, undated
 from meterbook.functions.numbers import has_activity
 from meterbook.functions.text import first_filled
 from meterbook.operators import counters
+from meterbook.operators.frames import join_on
 from meterbook.schema import EXACT, PROXY, WINDOW_LENGTHS
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.proxy import priced_proxy_rows
@@ -41,9 +42,13 @@ class CounterRollup(Source):
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
         readings = counters.readings(records.where(F.col("ts") < window.end))
         if self._ranges is None:
-            totals = counters.window_totals(readings, self._width)
+            segments = counters.window_segments(readings, self._width)
         else:
-            totals = counters.range_totals(readings, self._ranges, self._width)
+            bounds = self._ranges.select("user_id", "range_start", "range_end")
+            ranged = join_on(readings, bounds.where("range_start < range_end"), ["user_id"])
+            relevant = ranged.where("ts < range_end").drop("range_end")
+            segments = counters.segments_since(relevant, self._width)
+        totals = counters.window_totals(segments, self._width)
         return priced_proxy_rows(totals, self._read("model_prices"))
 
 

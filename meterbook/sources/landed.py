@@ -5,19 +5,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from meterbook.operators.keyed import empty_frame
+from meterbook.operators.frames import empty_frame
 from meterbook.schema import LANDED_SCHEMAS
 from meterbook.sinks.files import Folder
 from meterbook.sources import raw_files
 
+_STRICT_TEXT = {"timeZone": "UTC", "mode": "FAILFAST"}
 # The endings under which an input may land as a table, with the format and its options.
 _TABLE_FORMATS = {
     ".parquet": ("parquet", {}),
-    ".jsonl": ("json", {"timeZone": "UTC", "mode": "FAILFAST"}),
-    ".csv": ("csv", {"timeZone": "UTC", "mode": "FAILFAST", "header": True, "enforceSchema": False}),
+    ".jsonl": ("json", _STRICT_TEXT),
+    ".csv": ("csv", {**_STRICT_TEXT, "header": True, "enforceSchema": False, "escape": '"'}),
 }
 _RAW_FOLDER = ""
-_OPTIONAL_INPUTS = ("manual_files",)
+# The fewest bytes of a file that Spark gives to one task.
+_SPLIT = 4 * 2**20
+# An installation may simply have none of these.
+_OPTIONAL_INPUTS = ("manual_files", "subscription_plans", "model_prices")
 
 
 class LandingZone:
@@ -40,14 +44,21 @@ class LandingZone:
         ending = self._ending(name)
         if ending is None and name in _OPTIONAL_INPUTS:
             return empty_frame(self._spark, LANDED_SCHEMAS[name])
-        return self._load(self._spark.read, name, ending)
-
-    def read_stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
+        rows = self._load(self._spark.read, name, ending)
+        cores = self._spark.sparkContext.defaultParallelism
+        if name in raw_files.READERS and self._folder.is_small_file(name + ending, cores * _SPLIT):
+            # Payload text compresses so well that a file too small to split takes long to parse.
+            return rows.repartition(cores)
+        return rows
+
+    def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that land in its folder."""
         ending = self._ending(name)
         if ending == _RAW_FOLDER and name not in raw_files.STREAMABLE:
             raise ValueError(f"one row of {name} spans several raw files; land it as a table")
-        reader = self._spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self._spark.readStream
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader, name, ending)
 
     @cached_property
@@ -69,12 +80,3 @@ class LandingZone:
             return raw_files.READERS[name](reader.load(path, "binaryFile", raw_files.FILE_SCHEMA))
         file_format, options = _TABLE_FORMATS[ending]
         return reader.load(path, file_format, LANDED_SCHEMAS[name], **options)
-
-
-def spread(payloads: DataFrame) -> DataFrame:
-    """Deal payload rows out to all cores if they come from too few files to keep them busy.
-
-    Text compresses so well that one small file can hold minutes of parsing.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores / 2 else payloads

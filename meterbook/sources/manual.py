@@ -125,7 +125,7 @@ def _record_texts(files: DataFrame) -> DataFrame:
     # Blanking the strings that are array elements keeps one that spells an object from passing
     # for that object once the elements are read as text.
     elements = F.from_json(F.regexp_replace("file_text", _JSON_STRING, "$1$2$3"), "array<string>")
-    lines = filled_lines(F.regexp_replace("file_text", r"\A﻿", ""))
+    lines = filled_lines(F.regexp_replace("file_text", r"\A\x{FEFF}", ""))
     header = F.transform(csv_cells(F.get("parts", 0)), csv_value)
     opened = (
         files.withColumnRenamed("user_id", "uploader")
@@ -137,14 +137,15 @@ def _record_texts(files: DataFrame) -> DataFrame:
             "IF(has_failed, file_text, NULL) AS failed_text",
             # The header is searched from its end, so that the last of a repeated name wins.
             f"""transform(array{FIELDS},
-                name -> int(size(header) - nullif(array_position(header, name), 0))) AS positions""",
+                name -> int(size(header) - nullif(array_position(header, name), 0))
+            ) AS positions""",
             """CASE WHEN has_failed THEN NULL WHEN is_json THEN parts
                     ELSE slice(parts, 2, size(parts)) END AS texts""",
         )
     )
     records = opened.selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (position, text)")
     # One upload can dwarf all others; from here on its records are shared out among the tasks.
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return records.selectExpr(
         "* EXCEPT (position)", f"coalesce(position + 1, {WHOLE_INPUT}) AS record_no"
     ).repartition(tasks, "file_id", "record_no")

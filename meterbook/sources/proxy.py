@@ -11,11 +11,11 @@ from meterbook.functions.models import routed_provider
 from meterbook.functions.numbers import has_activity, parse_number
 from meterbook.functions.text import parse_json
 from meterbook.operators.counters import TOKEN_METRICS, token_totals
+from meterbook.operators.frames import keep_parsed
 from meterbook.operators.pricing import list_cost, with_prices
 from meterbook.schema import EXACT, PROXY, WINDOW_LENGTHS
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.fetches import failed_pull, failure_cause
-from meterbook.sources.landed import spread
 
 # Instant results have one pair of time and value, range results a list of them.
 _ANSWER_SCHEMA = """struct<status string, data struct<result array<struct<
@@ -33,7 +33,7 @@ def pull_failure() -> Column:
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:
     """One row per pull with its ``answers`` by token kind, or else a ``rejection``."""
-    parsed = spread(pulls).withColumns(
+    parsed = pulls.withColumns(
         {kind: parse_json(body, _ANSWER_SCHEMA) for kind, body in _BODIES.items()}
     )
     cause = _failure([F.col(kind) for kind in _BODIES])
@@ -62,19 +62,16 @@ def response_points(parsed: DataFrame) -> DataFrame:
         "coalesce(result.metric.model_id, '') AS model_id",
         "posexplode(coalesce(result.`values`, array(result.value))) AS (point_index, pair)",
     )
-    return (
-        pairs.withColumn("number", parse_number(F.get("pair", 1)))
-        .where("number IS NOT NULL")
-        .selectExpr(
-            *pull,
-            "token_kind",
-            "series_no",
-            "point_index + 1 AS point_no",
-            "model",
-            "model_id",
-            "timestamp_seconds(try_cast(pair[0] AS decimal(18,6))) AS point_ts",
-            "greatest(0D, number) AS tokens",
-        )
+    numbered = pairs.withColumn("number", parse_number(F.get("pair", 1)))
+    return keep_parsed(numbered, "number IS NOT NULL").selectExpr(
+        *pull,
+        "token_kind",
+        "series_no",
+        "point_index + 1 AS point_no",
+        "model",
+        "model_id",
+        "timestamp_seconds(try_cast(pair[0] AS decimal(18,6))) AS point_ts",
+        "greatest(0D, number) AS tokens",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import HOUR, TimeRange, ceil_instant, floor_instant, floor_time, shift
+from meterbook.functions.clock import HOUR, TimeRange, floor_time, shift
 from meterbook.functions.models import UNKNOWN
 from meterbook.functions.numbers import has_activity
 from meterbook.functions.text import first_filled, parse_json
@@ -66,8 +66,7 @@ class TraceSpans(Source):
         return read("trace_spans")
 
     def collect(self, inputs: DataFrame, window: TimeRange) -> DataFrame:
-        hours = TimeRange(floor_instant(window.start, HOUR), ceil_instant(window.end, HOUR))
-        return inputs.where(hours.holds("started_at"))
+        return inputs.where(window.widened(HOUR).holds("started_at"))
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
         active = hourly_totals(distinct_spans(records)).where(has_activity())

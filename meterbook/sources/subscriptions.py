@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange, date_of, midnight
 from meterbook.functions.validity import rejection
-from meterbook.operators.keyed import latest_per_key
+from meterbook.operators.frames import latest_per_key
 from meterbook.schema import DERIVED_ESTIMATE, SUBSCRIPTION
 from meterbook.sources.base import Capabilities, Reader, Source
 
@@ -30,7 +30,8 @@ class Subscriptions(Source):
 
     def parse(self, inputs: DataFrame) -> DataFrame:
         reason = F.expr(
-            "CASE WHEN plan_name IS NULL THEN 'no_name' WHEN provider IS NULL THEN 'no_provider' END"
+            """CASE WHEN plan_name IS NULL THEN 'no_name'
+                    WHEN provider IS NULL THEN 'no_provider' END"""
         )
         entry = rejection(reason, "plan_id", F.expr("to_json(struct(*))"), 1, origin="user_id")
         return inputs.where("enabled").withColumn("rejection", entry)

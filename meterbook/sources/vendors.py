@@ -5,18 +5,17 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import DAY, TimeRange, ceil_instant, floor_instant, floor_time
+from meterbook.functions.clock import DAY, TimeRange, floor_time
 from meterbook.functions.models import UNKNOWN
 from meterbook.functions.numbers import has_activity, to_cost
 from meterbook.functions.text import first_filled, is_json, parse_json
-from meterbook.operators.keyed import latest_per_key, union_all
+from meterbook.operators.frames import latest_per_key, union_all
 from meterbook.schema import ANTHROPIC_API, EXACT, OPENAI_API
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.fetches import failed_pull, failure_cause
-from meterbook.sources.landed import spread
 
 # Read as a decimal, a whole count is also accepted when it is spelled 12.0 or 1e3.
-_COUNT = "decimal(18,0)"
+_COUNT = "decimal(30,0)"
 _BILLED_ITEM = ("pull_id", "user_id", "bucket_start", "model")
 # Costs add up as decimals, so that the order of the lines can't tip a rounding. The sum is null
 # if a line is too large for that.
@@ -51,8 +50,8 @@ class VendorReports(Source):
         """The pulls that asked for whole days among those which the window touches."""
         start, end = F.col("range_start"), F.col("range_end")
         whole_days = (start == floor_time(start, DAY)) & (end == floor_time(end, DAY))
-        first, last = floor_instant(window.start, DAY), ceil_instant(window.end, DAY)
-        return inputs.where(whole_days & (start >= first) & (end <= last) & (start < end))
+        days = window.widened(DAY)
+        return inputs.where(whole_days & (start >= days.start) & (end <= days.end) & (start < end))
 
     def parse(self, inputs: DataFrame) -> DataFrame:
         """One row per pull with its ``usage`` and ``costs`` buckets, or else a ``rejection``."""
@@ -62,15 +61,11 @@ class VendorReports(Source):
         }
         cause = failure_cause(F.expr("usage IS NOT NULL AND costs IS NOT NULL"))
         usable = cause.isNull()
-        return (
-            spread(inputs)
-            .withColumns(reports)
-            .select(
-                "pull_id",
-                "user_id",
-                *(F.when(usable, F.expr(f"{name}.value.data")).alias(name) for name in reports),
-                failed_pull(cause, ["usage_body", "cost_body"]).alias("rejection"),
-            )
+        return inputs.withColumns(reports).select(
+            "pull_id",
+            "user_id",
+            *(F.when(usable, F.expr(f"{name}.value.data")).alias(name) for name in reports),
+            failed_pull(cause, ["usage_body", "cost_body"]).alias("rejection"),
         )
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
@@ -171,4 +166,4 @@ class AnthropicReports(VendorReports):
 
 
 def _total(*fields: str) -> Column:
-    return F.expr(" + ".join(f"coalesce(bigint(result.{field}), 0)" for field in fields))
+    return F.expr(" + ".join(f"coalesce(result.{field}, 0)" for field in fields))

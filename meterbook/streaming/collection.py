@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.operators.keyed import union_all
+from meterbook.operators.frames import union_all
 from meterbook.plans.cycle import store_and_check
 from meterbook.plans.loading import harvest, harvest_each, store
 from meterbook.schema import USAGE_COLUMNS, ddl

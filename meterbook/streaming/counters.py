@@ -10,12 +10,13 @@ from meterbook.functions.clock import (
     DAY,
     MICROSECOND,
     floor_instant,
+    floor_time,
     from_micros,
     to_micros,
     utc_date,
 )
 from meterbook.operators import counters
-from meterbook.operators.keyed import empty_frame, join_on
+from meterbook.operators.frames import empty_frame, join_on
 from meterbook.schema import LANDED_SCHEMAS
 from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
@@ -36,8 +37,8 @@ class CounterRollupStream(StreamJob):
     """Keeps totals per window in which every sample counts, however late it comes.
 
     A late sample changes its own window and that of the next sample of its series. So the totals
-    of the users and models in a batch are recomputed from the batch's first day on. The samples of
-    earlier days aren't read: each series' closing reading per day stands in for them.
+    of each user and model in a batch are recomputed from its earliest sample there. Days before
+    the batch's first aren't read: each series' closing reading per day stands in for them.
     """
 
     name = "counter_rollup"
@@ -49,49 +50,45 @@ class CounterRollupStream(StreamJob):
             Table(workspace.spark, f"{self.folder}/{name}", counters.READING_SCHEMA, _day_of("ts"))
             for name in ("readings", "closing_readings")
         )
+        self._affected = Table(workspace.spark, f"{self.folder}/affected_models")
         self._totals = workspace.table("counter_totals", _TOTALS_SCHEMA, _day_of("window_start"))
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return counters.readings(streams[0])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        touched = self._readings.extent(arrived)
+        spark, width = self.workspace.spark, self.workspace.settings.window_width
+        touched = self._readings.extent(batch)
         if not touched:
             return
-        _append_once(self._readings, arrived, batch_id)
+        arrived = counters.readings(batch)
+        earliest = floor_time(F.min("ts"), width).alias("range_start")
+        _, affected = run_together(
+            spark,
+            partial(_append_once, self._readings, arrived, batch_id, touched),
+            partial(self._affected.overwrite, arrived.groupBy(*counters.MODEL_GROUP).agg(earliest)),
+        )
+        close_days = partial(counters.last_readings, width=DAY)
         run_together(
-            self.workspace.spark,
-            partial(self._recompute, arrived, touched),
-            partial(
-                refresh_summary,
-                self._closings,
-                self._readings,
-                partial(counters.last_readings, width=DAY),
-            ),
+            spark,
+            partial(self._recompute, affected, touched),
+            partial(refresh_summary, self._closings, self._readings, close_days),
         )
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
-    def _recompute(self, arrived: DataFrame, touched: Extent) -> None:
+    def _recompute(self, affected: DataFrame, touched: Extent) -> None:
+        width, group = self.workspace.settings.window_width, counters.MODEL_GROUP
         days = self._readings.version().changed_in
-        later = [day for day in days if day >= min(touched)]
-        earlier = [day for day in days if day < min(touched)]
-        group = counters.MODEL_GROUP
-        affected = arrived.selectExpr(*group, "true AS is_affected").distinct()
-        known = self._readings.read(later).unionByName(self._closings.read(earlier))
-        totals = counters.window_totals(
-            join_on(known, affected, group, "left_semi"), self.workspace.settings.window_width
-        )
-        fresh = totals.where(self._totals.within(later)).drop("resets")
+        later = {day: touched.get(day, 0) for day in days if day >= min(touched)}
+        known = self._readings.read(later).unionByName(self._closings.read(days.keys() - later))
+        segments = counters.segments_since(join_on(known, affected, group), width)
+        fresh = counters.window_totals(segments, width).drop("resets")
 
         def swap(stored: DataFrame) -> DataFrame:
-            outdated = F.expr("is_affected IS NOT NULL") & self._totals.within(later)
-            kept = join_on(stored, affected, group, "left").where(~outdated).drop("is_affected")
-            return kept.unionByName(fresh)
+            unaffected = "range_start IS NULL OR window_start < range_start"
+            kept = join_on(stored, affected, group, "left").where(unaffected)
+            return kept.drop("range_start").unionByName(fresh)
 
-        self._totals.rewrite(swap, {**dict.fromkeys(later, 0), **touched})
+        self._totals.rewrite(swap, later)
 
 
 class ClosedWindowStream(StreamJob):
@@ -121,17 +118,16 @@ class ClosedWindowStream(StreamJob):
         late = counters.is_late(settings.window_width, settings.lag)
         if closed_until := _closed_until(self._state):
             late |= F.col("ts") < closed_until
-        newest, on_time, _ = run_together(
+        newest, _ = run_together(
             self.workspace.spark,
             lambda: batch.selectExpr("unix_micros(max(landed_at))").first()[0],
-            lambda: materialize(counters.readings(batch.where(~late))),
             lambda: _append_once(self._late, materialize(batch.where(late)), batch_id),
         )
         if newest is not None:
             # Another sample may still have landed at the very same instant as the newest.
             passed = from_micros(newest) - settings.lag - MICROSECOND
             until = min(floor_instant(passed, settings.window_width), self.workspace.horizon())
-            self._close(on_time, until, {_LAST_BATCH: batch_id})
+            self._close(counters.readings(batch.where(~late)), until, {_LAST_BATCH: batch_id})
 
     def caught_up(self) -> None:
         closed_until, horizon = _closed_until(self._state), self.workspace.horizon()
@@ -142,20 +138,21 @@ class ClosedWindowStream(StreamJob):
         return self._closed.read()
 
     def _close(self, arrived: DataFrame, until: datetime, marks: Marks) -> None:
-        """Emit the windows that end by ``until`` and weren't emitted yet, then drop their readings."""
-        readings = self._state.read().unionByName(arrived)
+        """Emit the new windows that end by ``until``, and then drop their readings."""
+        width = self.workspace.settings.window_width
         emitted_until = _closed_until(self._closed)
         until = max(until, emitted_until or until)
         progress = {_CLOSED_UNTIL: to_micros(until)}
+        readings = self._state.read().unionByName(arrived)
         is_closed = F.col("ts") < until
+        segments = materialize(counters.window_segments(readings.where(is_closed), width))
         if until != emitted_until:
-            width = self.workspace.settings.window_width
-            totals = counters.window_totals(readings.where(is_closed), width)
-            if emitted_until:
-                totals = totals.where(F.col("window_start") >= emitted_until)
-            self._closed.append(materialize(totals), progress)
-        carried = counters.last_readings(readings.where(is_closed))
-        self._state.overwrite(carried.unionByName(readings.where(~is_closed)), {**marks, **progress})
+            is_new = F.col("window_start") >= emitted_until if emitted_until else F.lit(True)
+            due = segments.where(is_new)
+            totals = counters.window_totals(due, width)
+            self._closed.append(totals, self._closed.extent(due), progress)
+        state = counters.closing_readings(segments).unionByName(readings.where(~is_closed))
+        self._state.overwrite(state, {**marks, **progress})
 
 
 def stream_counter_rollup(
@@ -180,9 +177,11 @@ def _is_applied(table: Table, batch_id: int) -> bool:
     return table.version().marks.get(_LAST_BATCH, -1) >= batch_id
 
 
-def _append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def _append_once(
+    table: Table, rows: DataFrame, batch_id: int, extent: Extent | None = None
+) -> None:
     if not _is_applied(table, batch_id):
-        table.append(rows, {_LAST_BATCH: batch_id})
+        table.append(rows, extent, {_LAST_BATCH: batch_id})
 
 
 def _closed_until(table: Table) -> datetime | None:

@@ -1,10 +1,12 @@
 """What all streaming jobs have in common, and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterbook.sources.landed import LandingZone
 from meterbook.workspace import Workspace
@@ -44,33 +46,34 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has built up so far."""
 
-    def drain(self, landing: LandingZone | None = None) -> None:
-        """Process what has landed since the last run, in as many batches as that takes."""
-        workspace = self.workspace
-        landing = landing or workspace.landing
-        limit = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
+    def writer(
+        self,
+        landing: LandingZone,
+        max_bytes_per_batch: int | None = None,
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> DataStreamWriter:
+        """The job's query over the files in ``landing``, ready to be given a trigger."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self.process(batch, batch_id)
+            after_batch()
+
         streams = [
-            workspace.with_default_user(name, landing.read_stream(name, limit))
+            self.workspace.with_default_user(name, landing.read_stream(name, max_bytes_per_batch))
             for name in self.inputs
         ]
-        query = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.process)
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(run)
+
+    def drain(self) -> None:
+        """Process what has landed since the last run, in as many batches as that takes."""
+        self.workspace = workspace = self.workspace.next_cycle()
+        limit = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
+        self.writer(workspace.landing, limit).trigger(availableNow=True).start().awaitTermination()
+        self.caught_up()
 
     def follow(self, every: timedelta, stop: Event) -> None:
         """Drain again and again, each time with the clock read anew, until ``stop`` is set."""
-        while True:
-            self.workspace = self.workspace.next_cycle()
+        self.drain()
+        while not stop.wait(every.total_seconds()):
             self.drain()
-            self.caught_up()
-            if stop.wait(every.total_seconds()):
-                return

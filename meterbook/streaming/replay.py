@@ -15,7 +15,7 @@ from meterbook.sinks.files import Folder
 from meterbook.sources.landed import LandingZone
 from meterbook.streaming.job import StreamJob
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_BATCHES = 3
 
 _ARRIVAL_COLUMNS = {
     "counter_samples": "landed_at",
@@ -26,38 +26,46 @@ _ARRIVAL_COLUMNS = {
     "trace_spans": "started_at",
     "usage_writes": "written_at",
 }
+_PART_PREFIX = "slice_no="
 
 
-def replay(job: StreamJob, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-    """Stream all rows of the job's inputs, unchanged, in ``deliveries`` parts; return its result.
+def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Stream all rows of the job's inputs, unchanged, in ``batches`` parts; return its result.
 
-    Rows that arrived at the same instant stay together. A replay that was stopped goes on with
-    the first delivery that the job hasn't finished.
+    Rows that arrived at the same instant stay together. Each part lands when the one before it is
+    processed, and a replay that was stopped goes on where it was.
     """
     spark = job.workspace.spark
     folder = Folder(spark, job.folder)
-    run_together(spark, *(partial(_queue, job, folder, name, deliveries) for name in job.inputs))
-    waiting = {name: folder.children(f"backlog/{name}") for name in job.inputs}
-    parts = {part for names in waiting.values() for part in names if part.startswith("slice_no=")}
+    queues = run_together(spark, *(partial(_queue, job, name, batches) for name in job.inputs))
+
+    def land_next_parts() -> None:
+        for name, waiting in zip(job.inputs, queues, strict=True):
+            if waiting:
+                part = waiting.pop(0)
+                if not folder.rename(f"backlog/{name}/{part}", f"landing/{name}.parquet/{part}"):
+                    raise OSError(f"couldn't land {part} of {name} in {folder.path}")
+
+    land_next_parts()
     landing = LandingZone(spark, folder / "landing")
-    for part in sorted(parts, key=lambda name: int(name.removeprefix("slice_no="))):
-        for name in job.inputs:
-            if part in waiting[name]:
-                folder.rename(f"backlog/{name}/{part}", f"landing/{name}.parquet/{part}")
-        job.drain(landing)
-    if not parts:
-        job.drain(landing)
+    query = job.writer(landing, after_batch=land_next_parts).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     job.caught_up()
     return job.result()
 
 
-def _queue(job: StreamJob, folder: Folder, name: str, deliveries: int) -> None:
-    """Write an input to the backlog, one folder per delivery, unless it is already there."""
+def _queue(job: StreamJob, name: str, batches: int) -> list[str]:
+    """Cut an input into parts unless that was done; return those yet to land, oldest first."""
+    folder = Folder(job.workspace.spark, job.folder)
     folder.make(f"landing/{name}.parquet")
-    if folder.has(f"backlog/{name}"):
-        return
-    arrival = F.unix_micros(_ARRIVAL_COLUMNS[name])
-    sliced = with_slices(job.workspace.landing.read(name), arrival, count=deliveries)
-    draft = f"backlog/draft-{uuid.uuid4().hex}"
-    sliced.write.partitionBy("slice_no").parquet(folder / draft)
-    folder.rename(draft, f"backlog/{name}")
+    if not folder.has(f"backlog/{name}"):
+        arrival = F.unix_micros(_ARRIVAL_COLUMNS[name])
+        sliced = with_slices(job.workspace.landing.read(name), arrival, count=batches)
+        draft = f"backlog/draft-{uuid.uuid4().hex}"
+        sliced.write.partitionBy("slice_no").parquet(folder / draft)
+        folder.rename(draft, f"backlog/{name}")
+    parts = [part for part in folder.children(f"backlog/{name}") if part.startswith(_PART_PREFIX)]
+    return sorted(parts, key=lambda part: int(part.removeprefix(_PART_PREFIX)))

@@ -1,17 +1,38 @@
-"""Helpers to compare results with their SQL statements."""
+"""Helpers to read results, compare them with SQL statements and stop jobs halfway."""
 
 import math
+import re
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from meterbook.plans.shared_sql import statement_of
 from meterbook.schema import LANDED_SCHEMAS
+from meterbook.sinks.files import Folder
 
-sql_of = statement_of
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stopped_before(table: str, version: int | None = None) -> Iterator[None]:
+    """Expect the block to die when it has written a version of ``table`` but not published it."""
+    rename: Callable = Folder.rename
+
+    def die(folder: Folder, name: str, new_name: str) -> bool:
+        if folder.path.endswith(f"/{table}") and version in (None, int(Path(new_name).name)):
+            raise Stopped(f"stopped before {new_name} of {table}")
+        return rename(folder, name, new_name)
+
+    with mock.patch.object(Folder, "rename", die), pytest.raises(Exception, match="stopped before"):
+        yield
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -27,38 +48,45 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a frame in a stable order, with timestamps as aware datetimes."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    """The rows of a frame, sorted with nulls last, with timestamps as aware datetimes."""
+    return _sorted(_rows((frame.select(*columns) if columns else frame).toArrow()))
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Require the same columns, types and rows, with doubles nearly equal; return the row count."""
-    actual, expected = frame.toArrow(), pa.table(connection.sql(sql))
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, sql: str) -> None:
+    """Require the statement's columns, types, rows and final order; doubles may differ slightly."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    with duck(data_dir) as connection:
+        expected = pa.table(connection.sql(sql))
     assert _layout(actual) == _layout(expected)
-    ours, theirs = _sorted_rows(actual), _sorted_rows(expected)
+    _assert_same(_sorted(_rows(actual)), _sorted(_rows(expected)))
+    if ordering := re.search(r"ORDER BY ([\w, ]+)\s*\Z", sql):
+        keys = [term.split()[0] for term in ordering[1].split(",")]
+        _assert_same(_rows(actual.select(keys)), _rows(expected.select(keys)))
+
+
+def _assert_same(ours: list[tuple], theirs: list[tuple]) -> None:
     if len(ours) != len(theirs) or not all(map(_same_row, ours, theirs)):
         surplus, lacking = Counter(ours) - Counter(theirs), Counter(theirs) - Counter(ours)
         raise AssertionError(
             f"{len(ours)} rows for {len(theirs)} expected\n"
             f"surplus: {list(surplus)[:3]}\nlacking: {list(lacking)[:3]}"
         )
-    return len(ours)
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def exact_values_first(row: tuple) -> tuple:
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return repr(exact), repr(row)
-
+def _rows(table: pa.Table) -> list[tuple]:
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+
+
+def _sorted(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def _same_row(ours: tuple, theirs: tuple) -> bool:
