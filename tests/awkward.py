@@ -9,7 +9,6 @@ from tests.builders import (
     NOW,
     YESTERDAY,
     answer,
-    at,
     buckets,
     copilot_report,
     instant_result,
@@ -71,7 +70,9 @@ TABLES = {
         metric_pull(9, instant_result("9"), http_status=None),
         metric_pull(10, instant_result("9"), http_status=403),
         metric_pull(11, {"value": [1.5, "2.5"]}, output_body='{"status":"success"}'),
-        metric_pull(12, range_result({"10:15": "1", "10:30": None, "10:45": "3"}), query_kind="range"),
+        metric_pull(
+            12, range_result({"10:15": "1", "10:30": None, "10:45": "3"}), query_kind="range"
+        ),
         metric_pull(13, range_result({"10:15": "0", "10:45": "4.5"}), query_kind="range"),
     ],
     "vendor_pulls": [
@@ -82,7 +83,9 @@ TABLES = {
             [{"model": "a", "cost": 0.0000004}, {"model": "a", "cost": 0.0000001}, {"cost": 3}],
         ),
         vendor_pull(2, "openai", [{"model": "", "input_tokens": 5}], [{"cost": 1}, {"cost": -1}]),
-        vendor_pull(3, "openai", [{"model": "b", "input_tokens": 5}], [{"model": "b", "cost": 1e6}]),
+        vendor_pull(
+            3, "openai", [{"model": "b", "input_tokens": 5}], [{"model": "b", "cost": 1e6}]
+        ),
         vendor_pull(4, "openai", [{"model": "b", "input_tokens": 6}], cost_body=""),
         vendor_pull(5, "openai", [], usage_body="{}", cost_body='{"data":null}', user_id=None),
         vendor_pull(
@@ -111,7 +114,9 @@ TABLES = {
         vendor_pull(8, "anthropic", [{"model": "c", "output_tokens": 9}], http_status=401),
     ],
     "copilot_reports": [
-        copilot_report(1, [{"lines_accepted": 0, "lines_suggested": 4}, {"lines_suggested": 4}, {}]),
+        copilot_report(
+            1, [{"lines_accepted": 0, "lines_suggested": 4}, {"lines_suggested": 4}, {}]
+        ),
         copilot_report(
             2,
             {"download_url": "https://reports.invalid/2", "models": [{"lines_accepted": 1}]},

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -24,10 +24,10 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before(table: str, version: int | None = None) -> Iterator[None]:
     """Expect the block to die when it has written a version of ``table`` but not published it."""
-    rename: Callable = Folder.rename
+    rename = Folder.rename
 
     def die(folder: Folder, name: str, new_name: str) -> bool:
-        if folder.path.endswith(f"/{table}") and version in (None, int(Path(new_name).name)):
+        if re.search(rf"/{table}/versions/{version or '.*'}\Z", folder / new_name):
             raise Stopped(f"stopped before {new_name} of {table}")
         return rename(folder, name, new_name)
 
