@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterbook import catalog
 from meterbook.functions.clock import WEEK, TimeRange
 from meterbook.functions.text import JSON_OUTPUT
+from meterbook.operators.freshness import STATES
 from meterbook.operators.usage import GROUPS, report_pages
 from meterbook.plans import backfill, cycle, monitoring, quality, reports
 from meterbook.session import build_session
@@ -79,7 +80,7 @@ def _watchdog(workspace: Workspace, options: argparse.Namespace) -> int:
     verdict = _call(monitoring.watchdog_verdict, workspace, look_ahead=[timedelta(0)]).first()
     if options.json:
         _print_json(monitoring.status_document(workspace, workspace.recorded_status()))
-    log.info("%s", verdict.asDict())
+    log.info("%s", ", ".join(f"{verdict[f'{state}_count']} {state}" for state in STATES))
     report = _call(monitoring.watchdog_report, workspace)
     for line in report.where("alert_line IS NOT NULL").toLocalIterator():
         log.warning("stale: %s", line.alert_line)

@@ -99,6 +99,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)))
 
 
+def day_name(time: Column | str) -> Column:
+    """The UTC date of a timestamp as ``YYYY-MM-DD``, by which partitions are named."""
+    return utc_date(time).cast("string")
+
+
 def midnight(day: Column | str) -> Column:
     """The UTC midnight that starts a date."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * (DAY // SECOND))

@@ -7,7 +7,7 @@ is running.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, whole_units
@@ -122,15 +122,14 @@ def verdicts(status: DataFrame, check_times: Sequence[datetime]) -> DataFrame:
 
 def status_report(status: DataFrame, now: datetime) -> DataFrame:
     """The stored states as numbered lines, worst first, with an alert line for stale sources."""
-    severity = F.expr(f"nullif(array_position(array{STATES}, status), 0)")
-    # The table has one row per watched source, so one task can number them.
-    worst_first = Window.orderBy(severity.asc_nulls_last(), "source_system")
-    lines = status.withColumns(
-        {
-            "line_no": F.row_number().over(worst_first),
-            "since_check": F.round(elapsed("last_check_at", now, SECOND)),
-            "message": F.expr("coalesce(message, '')"),
-        }
+    severity = f"coalesce(nullif(array_position(array{STATES}, status), 0), {len(STATES) + 1})"
+    # The table has one row per watched source, however much usage there is.
+    worst_first = f"sort_array(collect_list(struct({severity}, source_system, struct(*) AS state)))"
+    lines = (
+        status.selectExpr(f"posexplode({worst_first}.state) AS (position, state)")
+        .selectExpr("position + 1 AS line_no", "state.*")
+        .withColumn("since_check", F.round(elapsed("last_check_at", now, SECOND)))
+        .fillna({"message": ""})
     )
     return lines.selectExpr(
         "line_no",

@@ -46,7 +46,7 @@ def watermark_backfill(
     """Run one capped backfill cycle and return the usage rows that it wrote."""
     workspace = Workspace(spark, data_dir, settings)
     ranges = _record_plan(workspace, _next_ranges(workspace))
-    source = CounterRollup(workspace.read, settings.window_width, ranges)
+    source = CounterRollup(workspace.read, settings.window_width, ranges=ranges)
     rows, _ = run_together(
         spark, partial(ingest, workspace, source, _closed(workspace)), partial(_warn, ranges)
     )
@@ -148,7 +148,7 @@ def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
 def _stage_cycles(workspace: Workspace, outstanding: DataFrame) -> Table:
     """The stamped rows of all outstanding ranges, in one scratch partition per cycle."""
     settings = workspace.settings
-    source = CounterRollup(workspace.read, settings.window_width, outstanding)
+    source = CounterRollup(workspace.read, settings.window_width, ranges=outstanding)
     rows = harvest(source, source.inputs(workspace.read), _closed(workspace)).rows
     numbered = watermarks.with_piece_no(
         stamp(rows, source.feed, workspace.now), outstanding, settings.backfill_cap, "cycle_no"

@@ -12,15 +12,17 @@ from meterbook.sources.counters import CounterRollup, CounterSnapshots
 from meterbook.workspace import Workspace
 
 
-def counter_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store all kept counter samples as priced usage per closed window.
+def counter_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, job: str | None = None
+) -> DataFrame:
+    """Store the kept counter samples, of one scrape job or all, as priced usage per window.
 
     The first kept sample of a series counts in full, so this is for the first load. From then on
     ``watermark_backfill`` adds the new windows.
     """
     workspace = Workspace(spark, data_dir, settings, copy_export=False)
     closed = TimeRange(settings.history_start, workspace.horizon())
-    return ingest(workspace, CounterRollup(workspace.read, settings.window_width), closed)
+    return ingest(workspace, CounterRollup(workspace.read, settings.window_width, job), closed)
 
 
 def counter_snapshot_ingest(

@@ -97,12 +97,12 @@ def store(workspace: Workspace, harvests: Sequence[Harvest]) -> None:
         return
     batch = union_all(stamp(each.rows, each.source.feed, workspace.now) for each in harvests)
     rejects = union_all(rejections_of(each.outcomes, each.source.feed) for each in harvests)
-    upserted, _ = run_together(
+    upserted, rejected = run_together(
         workspace.spark,
         partial(workspace.facts.upsert, batch),
         partial(workspace.quarantine.add, rejects),
     )
-    log.info("upserted %d rows into %s", upserted, workspace.warehouse)
+    log.info("upserted %d rows and quarantined %d in %s", upserted, rejected, workspace.warehouse)
 
 
 def ingest(workspace: Workspace, source: Source, window: TimeRange | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def refresh_status(workspace: Workspace) -> None:
     version = facts.version()
 
     def check(stored: DataFrame) -> DataFrame:
-        checked = workspace.status.version().marks.get(_FACTS_CHECKED)
+        checked = workspace.status.mark(_FACTS_CHECKED)
         changed = None if checked is None else version.changed_since(checked)
         writes = facts.read(changed, version).select("source_system", "updated_at")
         if checked is not None:

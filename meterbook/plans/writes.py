@@ -173,9 +173,9 @@ def apply_writes(workspace: Workspace, writes: DataFrame, now: datetime | None)
     """Upsert each key's last valid write, dated ``now`` or on arrival; quarantine bad ones."""
     invalid = writes.where(~is_valid())
     rejects = invalid.withColumn("rejection", invalid_usage("write_id", "written_at"))
-    applied, _ = run_together(
+    applied, rejected = run_together(
         workspace.spark,
         lambda: workspace.facts.upsert(materialize(upsert.writes_as_batch(writes, now))),
         partial(workspace.quarantine.add, rejections_of(rejects, upsert.WRITE_LOG_FEED)),
     )
-    log.info("applied %d records to %s", applied, workspace.warehouse)
+    log.info("applied %d records and quarantined %d in %s", applied, rejected, workspace.warehouse)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import utc_date
+from meterbook.functions.clock import day_name
 from meterbook.functions.validity import REJECTION_SCHEMA
 from meterbook.operators.frames import keep_parsed
 from meterbook.sinks.table import Table
@@ -19,10 +19,12 @@ class Quarantine(Table):
     """What couldn't be used, with its reason and raw content, by day of arrival."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        day = F.coalesce(utc_date("received_at").cast("string"), F.lit("undated"))
+        day = F.coalesce(day_name("received_at"), F.lit("undated"))
         super().__init__(spark, path, f"entry_id string, feed string, {REJECTION_SCHEMA}", day)
 
-    def add(self, entries: DataFrame) -> None:
-        """Store those of ``entries`` that earlier runs haven't."""
+    def add(self, entries: DataFrame) -> int:
+        """Store those of ``entries`` that earlier runs haven't, and return the number of all."""
         identity = "sha2(to_json(struct(feed, input_id, record_no, origin, reason, raw)), 256)"
-        self.append(entries.selectExpr(f"{identity} AS entry_id", "*"), key="entry_id")
+        extent = self.extent(entries)
+        self.append(entries.selectExpr(f"{identity} AS entry_id", "*"), extent, key="entry_id")
+        return sum(extent.values())

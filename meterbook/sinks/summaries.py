@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from meterbook.session import materialize
 from meterbook.sinks.table import Change, Table
 
 _SOURCE_VERSION = "source_version"
@@ -14,18 +15,18 @@ def refresh_summary(summary: Table, source: Table, summarize: Change) -> None:
     summary records the version it shows, so a refresh that a stop prevented is made up next time.
     """
     version = source.version()
-    shown = summary.version().marks.get(_SOURCE_VERSION)
+    shown = summary.mark(_SOURCE_VERSION)
     if shown == version.number:
         return
-    marks = {_SOURCE_VERSION: version.number}
-    if shown is None:
-        summary.rewrite(lambda _: summarize(source.read(version=version)), marks=marks)
-        return
-
-    changed = version.changed_since(shown)
-    rows = source.read(changed, version)
+    changed = None if shown is None else version.changed_since(shown)
+    fresh = summarize(source.read(changed, version))
+    extent = None if changed is None else dict.fromkeys(changed, 0)
+    if source.is_split():
+        # Only the summary of a large table can be large enough for its size to matter.
+        fresh = materialize(fresh)
+        extent = {**(extent or {}), **summary.extent(fresh)}
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.where(~summary.within(changed)).unionByName(summarize(rows))
+        return stored.where(~summary.within(changed or [])).unionByName(fresh)
 
-    summary.rewrite(swap, {**dict.fromkeys(changed, 0), **source.extent(rows)}, marks)
+    summary.rewrite(swap, extent, {_SOURCE_VERSION: version.number})

@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from meterbook.sinks.versions import Version, VersionLog
 # A table that has taken in fewer rows stays in one folder: a file per day would cost more to open
 # than pruning saves.
 SPLIT_ABOVE_ROWS = 1_000_000
-_FILES_BEFORE_SPLIT = 8
 _COMPACT_ABOVE_FOLDERS = 32
 _MAX_ATTEMPTS = 50
+_LONGEST_WRITE = timedelta(days=7)
 _PARTITION = "part"
 
 # The rows that a write brings in, counted per partition.
@@ -74,6 +75,10 @@ class Table:
         """Whether any write has completed."""
         return self.version().number > 0
 
+    def mark(self, name: str) -> int | None:
+        """The progress that a writer last recorded under ``name``."""
+        return self.version().marks.get(name)
+
     def is_split(self) -> bool:
         """Whether the table has grown large enough to be stored by partition."""
         return any(map(_partition_of, self.version().folders))
@@ -101,7 +106,11 @@ class Table:
 
     def create(self) -> None:
         """Store the seed, or an empty table, unless the table exists."""
-        self.rewrite(lambda stored: stored, extent={})
+        self.record({})
+
+    def record(self, marks: Marks) -> None:
+        """Record progress without changing a row."""
+        self.rewrite(lambda stored: stored, {}, marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace the whole table and return the rows as stored."""
@@ -137,7 +146,9 @@ class Table:
         """
 
         def unseen(stored: DataFrame) -> DataFrame:
-            return rows.join(stored.select(key), key, "left_anti") if key else rows
+            new = rows.join(stored.select(key), key, "left_anti") if key else rows
+            # A few rows sifted from a huge input would otherwise make one tiny file per task.
+            return new.hint("rebalance")
 
         extent = self.extent(rows) if extent is None else extent
         pieces = Counter(map(_partition_of, _covering(self.version(), extent)))
@@ -147,12 +158,16 @@ class Table:
             self._commit(unseen, extent, marks or {}, replace=False)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that only versions before the last ``keep_versions`` need."""
+        """The data folders of versions before the last ``keep_versions``, and of failed writes."""
         versions = [self._log.get(number) for number in range(self.version().number, 0, -1)]
         recent = versions[: max(keep_versions, 1)]
         kept = {folder for version in recent for folder in version.folders}
         known = {folder for version in versions for folder in version.folders}
-        return [self._folder / folder for folder in sorted(known - kept)]
+        published = {folder.split("/")[1] for folder in known}
+        cutoff = f"{datetime.now(UTC) - _LONGEST_WRITE:%Y%m%d}"
+        writes = self._folder.children("data") if self._folder.has("data") else []
+        failed = {f"data/{name}" for name in writes if name < cutoff and name not in published}
+        return [self._folder / folder for folder in sorted((known - kept) | failed)]
 
     def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         if version.number == 0 and self._seed:
@@ -210,10 +225,9 @@ class Table:
         return False
 
     def _write(self, rows: DataFrame, split: bool) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{datetime.now(UTC):%Y%m%d}-{uuid.uuid4().hex}"
         if not split:
-            few_files = rows if self.partition is None else rows.coalesce(_FILES_BEFORE_SPLIT)
-            few_files.write.parquet(self._folder / folder)
+            rows.write.parquet(self._folder / folder)
             return [folder]
         # Rebalancing spreads a busy day over many tasks and packs quiet days into few.
         balanced = rows.withColumn(_PARTITION, self.partition).hint("rebalance", F.col(_PARTITION))

@@ -24,23 +24,31 @@ class CounterRollup(Source):
     """Priced usage per closed window, from the differences between all consecutive samples.
 
     Args:
+        job: If given, only the samples of this scrape job.
         ranges: If given, only the windows from ``range_start`` to ``range_end`` of each user.
     """
 
     source_system = PROXY
     feed = f"{PROXY}_counters"
 
-    def __init__(self, read: Reader, width: timedelta, ranges: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        read: Reader,
+        width: timedelta,
+        job: str | None = None,
+        ranges: DataFrame | None = None,
+    ) -> None:
         self.capabilities = Capabilities(_GRANULARITY_OF[width], EXACT, reports_cache_reads=True)
         self._read = read
         self._width = width
+        self._job = job
         self._ranges = ranges
 
     def inputs(self, read: Reader) -> DataFrame:
         return read("counter_samples")
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
-        readings = counters.readings(records.where(F.col("ts") < window.end))
+        readings = counters.readings(records.where(F.col("ts") < window.end), self._job)
         if self._ranges is None:
             segments = counters.window_segments(readings, self._width)
         else:

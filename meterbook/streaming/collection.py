@@ -1,19 +1,19 @@
 """The worker as a stream: each batch of landed fetches or uploads is one collection cycle."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.operators.frames import union_all
+from meterbook.functions.clock import TimeRange, date_of, from_micros, to_micros
+from meterbook.operators.frames import empty_frame, union_all
 from meterbook.plans.cycle import store_and_check
-from meterbook.plans.loading import harvest, harvest_each, store
-from meterbook.schema import USAGE_COLUMNS, ddl
+from meterbook.plans.loading import harvest, harvest_each, ingest, store
+from meterbook.schema import LANDED_SCHEMAS, USAGE_COLUMNS, ddl
 from meterbook.session import cached, materialize
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.table import Table
 from meterbook.sources import copilot
-from meterbook.sources.base import Reader, Source
 from meterbook.sources.manual import ManualFiles
 from meterbook.sources.proxy import HourlyProxyPulls, RangeProxyPulls
 from meterbook.sources.subscriptions import Subscriptions
@@ -22,9 +22,15 @@ from meterbook.streaming.job import StreamJob
 from meterbook.streaming.replay import replay
 from meterbook.workspace import Workspace
 
+_SUMMED_BEFORE = "summed_before_day"
+_IMPORTED_UNTIL = "imported_until_micros"
+
 
 class RememberedCopilotReports(copilot.CopilotReports):
-    """Keeps each organisation's counting record, as a day's sum spans reports of many batches."""
+    """Keeps each organisation's counting record, as a day's sum spans reports of many batches.
+
+    A day is summed whenever reports for it arrive, and once more when it has ended.
+    """
 
     def __init__(self, ledger: Table) -> None:
         self._ledger = ledger
@@ -35,7 +41,14 @@ class RememberedCopilotReports(copilot.CopilotReports):
         self._ledger.rewrite(
             lambda stored: copilot.last_per_organisation(stored.unionByName(arrived)), days
         )
-        return self._ledger.read(days)
+        open_since = date.fromordinal(self._ledger.mark(_SUMMED_BEFORE) or 1).isoformat()
+        waiting = [day for day in self._ledger.version().changed_in if day >= open_since]
+        return self._ledger.read({*days, *waiting})
+
+    def close_days_before(self, day: date) -> None:
+        """Note that the sums of all earlier days are stored."""
+        if self._ledger.mark(_SUMMED_BEFORE) != day.toordinal():
+            self._ledger.record({_SUMMED_BEFORE: day.toordinal()})
 
 
 class CollectionDaemon(StreamJob):
@@ -50,7 +63,8 @@ class CollectionDaemon(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         by_day = F.expr("string(report_day)")
-        self._ledger = workspace.table("copilot_ledger", ddl(copilot.COUNTED_RECORD_TYPES), by_day)
+        ledger = workspace.table("copilot_ledger", ddl(copilot.COUNTED_RECORD_TYPES), by_day)
+        self._copilot = RememberedCopilotReports(ledger)
         self._last_cycle_at: datetime | None = None
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -60,50 +74,68 @@ class CollectionDaemon(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def read(name: str) -> DataFrame:
-            if name in self.inputs:
-                return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
-            return self.workspace.read(name)
-
-        sources = [
-            HourlyProxyPulls(read),
-            RangeProxyPulls(read),
-            OpenAiReports(),
-            AnthropicReports(),
-            RememberedCopilotReports(self._ledger),
-        ]
+        arrived = {
+            name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs
+        }
         with cached(batch):
-            self._cycle(sources, read)
+            self._cycle(arrived)
 
     def caught_up(self) -> None:
         if self._last_cycle_at != self.workspace.now:
-            self._cycle([], self.workspace.read)
+            spark = self.workspace.spark
+            self._cycle({name: empty_frame(spark, LANDED_SCHEMAS[name]) for name in self.inputs})
 
     def result(self) -> DataFrame:
         return self.workspace.facts.read().selectExpr(*USAGE_COLUMNS)
 
-    def _cycle(self, sources: list[Source], read: Reader) -> None:
-        workspace = self.workspace
+    def _cycle(self, arrived: dict[str, DataFrame]) -> None:
+        workspace, window = self.workspace, self.workspace.closed_history()
+
+        def read(name: str) -> DataFrame:
+            return arrived[name] if name in arrived else workspace.read(name)
+
+        sources = [
+            HourlyProxyPulls(read),
+            RangeProxyPulls(read),
+            OpenAiReports(),
+            AnthropicReports(),
+            self._copilot,
+        ]
         if self._last_cycle_at != workspace.now:
-            sources = [*sources, Subscriptions()]
-        harvests, breakdowns = harvest_each(
-            workspace, sources, workspace.closed_history(), read, whole_history=True
-        )
+            sources.append(Subscriptions())
+        harvests, breakdowns = harvest_each(workspace, sources, window, read, whole_history=True)
         store_and_check(workspace, harvests)
         if breakdowns:
             # The other sources are stored. Failing the batch keeps this one's inputs for a retry.
             raise breakdowns[0].error
+        self._copilot.close_days_before(date_of(window.end))
         self._last_cycle_at = workspace.now
 
 
 class ManualImportStream(StreamJob):
-    """Imports hand-made files as they land, as rows of a table or as files in a drop folder."""
+    """Imports hand-made files as they land, as rows of a table or as files in a drop folder.
+
+    A record dated after the last closed hour is imported once its hour has closed.
+    """
 
     name = "manual_import"
     inputs = ("manual_files",)
 
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self._progress = self.private_table("progress")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        store(self.workspace, [harvest(ManualFiles(), batch, self.workspace.closed_history())])
+        window = self.workspace.closed_history()
+        if self._progress.mark(_IMPORTED_UNTIL) is None:
+            self._progress.record({_IMPORTED_UNTIL: to_micros(window.end)})
+        store(self.workspace, [harvest(ManualFiles(), batch, window)])
+
+    def caught_up(self) -> None:
+        since, until = self._progress.mark(_IMPORTED_UNTIL), self.workspace.closed_history().end
+        if since is not None and since < to_micros(until):
+            ingest(self.workspace, ManualFiles(), TimeRange(from_micros(since), until))
+            self._progress.record({_IMPORTED_UNTIL: to_micros(until)})
 
     def result(self) -> DataFrame:
         return self.workspace.facts.read().selectExpr(*USAGE_COLUMNS)

@@ -3,17 +3,17 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import (
     DAY,
     MICROSECOND,
+    day_name,
     floor_instant,
     floor_time,
     from_micros,
     to_micros,
-    utc_date,
 )
 from meterbook.operators import counters
 from meterbook.operators.frames import empty_frame, join_on
@@ -47,11 +47,11 @@ class CounterRollupStream(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self._readings, self._closings = (
-            Table(workspace.spark, f"{self.folder}/{name}", counters.READING_SCHEMA, _day_of("ts"))
+            self.private_table(name, counters.READING_SCHEMA, day_name("ts"))
             for name in ("readings", "closing_readings")
         )
-        self._affected = Table(workspace.spark, f"{self.folder}/affected_models")
-        self._totals = workspace.table("counter_totals", _TOTALS_SCHEMA, _day_of("window_start"))
+        self._affected = self.private_table("affected_models")
+        self._totals = workspace.table("counter_totals", _TOTALS_SCHEMA, day_name("window_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, width = self.workspace.spark, self.workspace.settings.window_width
@@ -103,12 +103,12 @@ class ClosedWindowStream(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._state = Table(workspace.spark, f"{self.folder}/state", counters.READING_SCHEMA)
+        self._state = self.private_table("state", counters.READING_SCHEMA)
         self._closed = workspace.table(
-            "closed_windows", f"{_TOTALS_SCHEMA}, resets bigint", _day_of("window_start")
+            "closed_windows", f"{_TOTALS_SCHEMA}, resets bigint", day_name("window_start")
         )
         self._late = workspace.table(
-            "late_samples", LANDED_SCHEMAS["counter_samples"], _day_of("landed_at")
+            "late_samples", LANDED_SCHEMAS["counter_samples"], day_name("landed_at")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -169,12 +169,8 @@ def stream_closed_windows(
     return replay(ClosedWindowStream(Workspace(spark, data_dir, settings)))
 
 
-def _day_of(column: str) -> Column:
-    return utc_date(column).cast("string")
-
-
 def _is_applied(table: Table, batch_id: int) -> bool:
-    return table.version().marks.get(_LAST_BATCH, -1) >= batch_id
+    return table.mark(_LAST_BATCH) == batch_id
 
 
 def _append_once(
@@ -185,5 +181,5 @@ def _append_once(
 
 
 def _closed_until(table: Table) -> datetime | None:
-    micros = table.version().marks.get(_CLOSED_UNTIL)
+    micros = table.mark(_CLOSED_UNTIL)
     return None if micros is None else from_micros(micros)

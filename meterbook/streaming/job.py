@@ -5,9 +5,10 @@ from collections.abc import Callable
 from datetime import timedelta
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterbook.sinks.table import Table
 from meterbook.sources.landed import LandingZone
 from meterbook.workspace import Workspace
 
@@ -31,6 +32,12 @@ class StreamJob(ABC):
         self.workspace = workspace
         self.folder = f"{workspace.warehouse}/streams/{self.name}"
 
+    def private_table(
+        self, name: str, schema: str | None = None, partition: Column | None = None
+    ) -> Table:
+        """A table of the job's own state, kept beside its checkpoint."""
+        return Table(self.workspace.spark, f"{self.folder}/{name}", schema, partition)
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming frame to process, from one stream for each of ``inputs``."""
         return streams[0]

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.functions.clock import utc_date
+from meterbook.functions.clock import day_name
 from meterbook.session import materialize
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.summaries import refresh_summary
-from meterbook.sinks.table import Table
 from meterbook.sources import spans
 from meterbook.streaming.job import StreamJob
 from meterbook.streaming.replay import replay
@@ -29,8 +28,8 @@ class SpanRollupStream(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        by_day = utc_date("window_start").cast("string")
-        self._seen = Table(workspace.spark, f"{self.folder}/seen_spans", spans.SPAN_SCHEMA, by_day)
+        by_day = day_name("window_start")
+        self._seen = self.private_table("seen_spans", spans.SPAN_SCHEMA, by_day)
         self._totals = workspace.table("hourly_span_totals", _TOTALS_SCHEMA, by_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

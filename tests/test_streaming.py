@@ -158,6 +158,21 @@ def test_the_daemon_settles_fetches_across_batches(landing, drain, workspace):
     assert set(rows_of(workspace.status.read(), "last_check_at")) == {(NOW + HOUR,)}
 
 
+def test_a_report_that_lands_before_its_day_has_closed_is_booked_afterwards(landing, drain):
+    today = copilot_report(1, [{"lines_accepted": 1}], NOW.date())
+    landing.add(metric_pulls=[], vendor_pulls=[], copilot_reports=[today])
+    assert drain(CollectionDaemon).count() == 0
+    assert rows_of(drain(CollectionDaemon, NOW + DAY), "input_tokens") == [(18,)]
+
+
+def test_a_record_dated_ahead_is_imported_when_its_hour_has_closed(landing, drain, workspace):
+    landing.add_text("manual_files/a.csv", "date,input_tokens\n2024-03-14,1\n2024-03-15,2")
+    assert drain(ManualImportStream).count() == 1
+    drain(ManualImportStream, NOW + HOUR)
+    facts = workspace.facts.read()
+    assert rows_of(facts, "input_tokens", "updated_at") == [(1, NOW), (2, NOW + HOUR)]
+
+
 def test_a_late_sample_moves_tokens_out_of_a_window_days_later(landing, drain):
     landing.add(counter_samples=[sample("2024-03-10 08:00", 10), sample("10:00", 50)])
     drain(CounterRollupStream)

@@ -110,6 +110,14 @@ def test_appends_skip_known_keys_and_are_compacted(open_table, amounts, monkeypa
     assert table.superseded_folders(keep_versions=2) == []
 
 
+def test_an_unpublished_write_is_superseded_only_when_it_is_old(open_table, amounts, tmp_path):
+    with stopped_before("amounts"):
+        open_table().append(amounts(("a", 1)))
+    old = tmp_path / "amounts/data/20200101-made-up"
+    old.mkdir()
+    assert open_table().superseded_folders(keep_versions=1) == [str(old)]
+
+
 @pytest.mark.usefixtures("large_tables")
 def test_a_summary_catches_up_on_changed_partitions_only(open_table, amounts):
     source, summary = open_table(), open_table("sums")
@@ -128,7 +136,7 @@ def test_a_summary_catches_up_on_changed_partitions_only(open_table, amounts):
     refresh()
 
     assert rows_of(summary.read()) == [("a", 11), ("c", 3)]
-    assert summary.version().changed_since(1) == ["a", "b"]
+    assert summary.version().changed_in == {"a": 2, "b": 2, "c": 1}
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
