@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import (
+    DAY,
     MICROSECOND,
     SECOND,
     ceil_instant,
@@ -43,10 +44,16 @@ class BackfillLimits:
     default_start: datetime
 
 
-def retention_floor(samples: DataFrame, fallback: datetime, width: timedelta) -> datetime:
-    """The oldest sample's time, or ``fallback`` without samples, rounded up to the grid."""
-    oldest = samples.selectExpr("unix_micros(min(ts))").first()[0]
-    return ceil_instant(fallback if oldest is None else from_micros(oldest), width)
+def retention_floor(samples: DataFrame, expired: datetime, width: timedelta) -> datetime:
+    """The oldest sample's time, or ``expired`` without samples, rounded up to the grid.
+
+    It is first looked for in the day after ``expired``, which lets the scan skip all newer files.
+    """
+    for candidates in (samples.where(F.col("ts") < expired + DAY), samples):
+        oldest = candidates.selectExpr("unix_micros(min(ts))").first()[0]
+        if oldest is not None:
+            return ceil_instant(from_micros(oldest), width)
+    return ceil_instant(expired, width)
 
 
 def alignment(marks: DataFrame, width: timedelta) -> DataFrame:
@@ -95,8 +102,8 @@ def next_ranges(
     )
 
 
-def tile(ranges: DataFrame, step: timedelta) -> DataFrame:
-    """Cut each user's range into pieces of ``step``, numbered from 1; the last may be shorter."""
+def tile(ranges: DataFrame, step: timedelta, name: str) -> DataFrame:
+    """Cut each user's range into pieces of at most ``step``, numbered from 1 in ``name``."""
     micros = step // MICROSECOND
     starts = f"sequence(unix_micros(range_start), unix_micros(range_end) - 1, {micros})"
     return (
@@ -104,7 +111,7 @@ def tile(ranges: DataFrame, step: timedelta) -> DataFrame:
         .selectExpr("user_id", "range_end", f"posexplode({starts}) AS (position, start)")
         .selectExpr(
             "user_id",
-            "position + 1 AS piece_no",
+            f"position + 1 AS {name}",
             "timestamp_micros(start) AS range_start",
             f"least(timestamp_micros(start + {micros}), range_end) AS range_end",
         )

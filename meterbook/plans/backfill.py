@@ -5,6 +5,7 @@ windows, which replacement makes harmless, and never skip any.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -12,9 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import TimeRange
+from meterbook.functions.clock import from_micros
 from meterbook.operators import watermarks
-from meterbook.operators.frames import join_on
+from meterbook.operators.frames import join_on, union_all
 from meterbook.operators.upsert import stamp
 from meterbook.operators.usage import sums
 from meterbook.plans.loading import harvest, ingest
@@ -36,8 +37,9 @@ def backfill_windows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every window that the next backfill cycle will process for each user, in order."""
-    pieces = watermarks.tile(backfill_ranges(spark, data_dir, settings), settings.window_width)
-    return pieces.toDF("user_id", "window_no", "window_start", "window_end")
+    ranges = backfill_ranges(spark, data_dir, settings)
+    windows = watermarks.tile(ranges, settings.window_width, "window_no")
+    return windows.withColumnsRenamed({"range_start": "window_start", "range_end": "window_end"})
 
 
 def watermark_backfill(
@@ -46,11 +48,11 @@ def watermark_backfill(
     """Run one capped backfill cycle and return the usage rows that it wrote."""
     workspace = Workspace(spark, data_dir, settings)
     ranges = _record_plan(workspace, _next_ranges(workspace))
-    source = CounterRollup(workspace.read, settings.window_width, ranges=ranges)
-    rows, _ = run_together(
-        spark, partial(ingest, workspace, source, _closed(workspace)), partial(_warn, ranges)
-    )
+    source = _rollup(workspace, ranges)
+    load = partial(ingest, workspace, source, workspace.closed_history(settings.window_width))
+    rows, _ = run_together(spark, load, partial(_warn, ranges))
     _advance(workspace, ranges)
+    _move_baselines(workspace, source, ranges)
     return rows
 
 
@@ -64,23 +66,14 @@ def backfill_catch_up(
     """
     workspace = Workspace(spark, data_dir, settings, copy_export=False)
     horizon = F.greatest("range_start", F.lit(workspace.horizon()))
-    outstanding = _record_plan(workspace, _next_ranges(workspace).withColumn("range_end", horizon))
-    cycles = watermarks.tile(outstanding, settings.backfill_cap)
-    cycles = cycles.withColumnRenamed("piece_no", "cycle_no")
-    staged, last_cycle, _ = run_together(
-        spark,
-        partial(_stage_cycles, workspace, outstanding),
-        lambda: cycles.selectExpr("coalesce(max(cycle_no), 0)").first()[0],
-        partial(_warn, outstanding),
-    )
-
-    # While one cycle's watermarks are being stored, the next cycle's rows already go in.
-    finishing = []
-    for cycle_no in range(1, last_cycle + 1):
-        upsert = partial(workspace.facts.upsert, staged.read([str(cycle_no)]))
-        run_together(spark, upsert, *finishing)
-        finishing = [partial(_advance, workspace, cycles.where(f"cycle_no = {cycle_no}"))]
-    run_together(spark, *finishing)
+    uncapped = _next_ranges(workspace).withColumn("range_end", horizon).drop("planned_windows")
+    outstanding = _record_plan(workspace, uncapped)
+    source = _rollup(workspace, outstanding)
+    cycles = watermarks.tile(outstanding, settings.backfill_cap, "cycle_no")
+    stage = partial(_stage_cycles, workspace, source, outstanding)
+    staged, _ = run_together(spark, stage, partial(_warn, outstanding))
+    _commit_cycles(workspace, staged, cycles)
+    _move_baselines(workspace, source, outstanding)
 
     figures = ("input_tokens", "output_tokens", "cost_usd")
     written = staged.read().groupBy("user_id", "cycle_no")
@@ -119,15 +112,12 @@ def last_collected_windows(
 def rewind_watermarks(workspace: Workspace, to: datetime, users: Sequence[str] = ()) -> None:
     """Set the proxy watermarks of ``users``, or of all, back so that backfill starts there."""
     chosen = F.col("user_id").isin(*users) if users else F.lit(True)
+    workspace.baselines.forget()
     workspace.watermarks.rewrite(lambda marks: watermarks.rewind(marks, chosen, to, workspace.now))
 
 
-def _closed(workspace: Workspace) -> TimeRange:
-    return TimeRange(workspace.settings.history_start, workspace.horizon())
-
-
 def _next_ranges(workspace: Workspace) -> DataFrame:
-    settings = workspace.settings
+    settings, baselines = workspace.settings, workspace.baselines
     samples = workspace.read("counter_samples")
     expired = workspace.now - settings.retention
     limits = watermarks.BackfillLimits(
@@ -137,7 +127,8 @@ def _next_ranges(workspace: Workspace) -> DataFrame:
         cap=settings.backfill_cap,
         default_start=settings.history_start,
     )
-    return watermarks.next_ranges(workspace.watermarks.read(), workspace.usage(), samples, limits)
+    sampled = union_all([baselines.uncovered(samples), baselines.read()])
+    return watermarks.next_ranges(workspace.watermarks.read(), workspace.usage(), sampled, limits)
 
 
 def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
@@ -145,11 +136,17 @@ def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
     return workspace.table("backfill_plan").overwrite(ranges)
 
 
-def _stage_cycles(workspace: Workspace, outstanding: DataFrame) -> Table:
+def _rollup(workspace: Workspace, ranges: DataFrame) -> CounterRollup:
+    readings = workspace.baselines.readings(workspace.read("counter_samples"))
+    prices = workspace.read("model_prices")
+    return CounterRollup(readings, prices, workspace.settings.window_width, ranges)
+
+
+def _stage_cycles(workspace: Workspace, source: CounterRollup, outstanding: DataFrame) -> Table:
     """The stamped rows of all outstanding ranges, in one scratch partition per cycle."""
     settings = workspace.settings
-    source = CounterRollup(workspace.read, settings.window_width, ranges=outstanding)
-    rows = harvest(source, source.inputs(workspace.read), _closed(workspace)).rows
+    closed = workspace.closed_history(settings.window_width)
+    rows = harvest(source, source.inputs(workspace.read), closed).rows
     numbered = watermarks.with_piece_no(
         stamp(rows, source.feed, workspace.now), outstanding, settings.backfill_cap, "cycle_no"
     )
@@ -159,12 +156,37 @@ def _stage_cycles(workspace: Workspace, outstanding: DataFrame) -> Table:
     return staged
 
 
+def _commit_cycles(workspace: Workspace, staged: Table, cycles: DataFrame) -> None:
+    """Store each cycle's rows and then its watermarks, while the next cycle's rows go in."""
+    facts, extents = workspace.facts, defaultdict(dict)
+    for cycle_no, day, rows in staged.read().groupBy("cycle_no", facts.partition).count().collect():
+        extents[cycle_no][day] = rows
+    last_cycle = cycles.selectExpr("coalesce(max(cycle_no), 0)").first()[0]
+    finishing = []
+    for cycle_no in range(1, last_cycle + 1):
+        upsert = partial(facts.upsert, staged.read([str(cycle_no)]), extents[cycle_no])
+        run_together(workspace.spark, upsert, *finishing)
+        finishing = [partial(_advance, workspace, cycles.where(f"cycle_no = {cycle_no}"))]
+    run_together(workspace.spark, *finishing)
+
+
 def _advance(workspace: Workspace, ranges: DataFrame) -> None:
     workspace.watermarks.rewrite(
         lambda stored: watermarks.advance(stored, ranges, workspace.now).drop("advanced")
     )
 
 
+def _move_baselines(workspace: Workspace, source: CounterRollup, done: DataFrame) -> None:
+    """Spare the next run the samples that every user has passed; a trial run has no next."""
+    if workspace.settings.warehouse is None:
+        return
+    slowest = done.selectExpr("unix_micros(min(range_end))").first()[0]
+    if slowest is not None:
+        passed = min(from_micros(slowest), workspace.horizon())
+        landed = workspace.now - workspace.settings.lag
+        workspace.baselines.move_up(source.inputs(workspace.read), passed, landed)
+
+
 def _warn(ranges: DataFrame) -> None:
     off_grid, users, windows = ranges.selectExpr(
         "count_if(mark <> resume_at)", "count_if(lost_windows > 0)", "sum(lost_windows)"
@@ -172,8 +194,4 @@ def _warn(ranges: DataFrame) -> None:
     if off_grid:
         log.warning("%d off-grid marks were snapped forward; see backfill_plan", off_grid)
     if users:
-        log.warning(
-            "%d windows of %d users are older than the kept samples and lost; see backfill_plan",
-            windows,
-            users,
-        )
+        log.warning("%d windows of %d users are past retention; see backfill_plan", windows, users)

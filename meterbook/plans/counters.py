@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import HOUR, TimeRange
+from meterbook.functions.clock import HOUR
 from meterbook.operators import counters
 from meterbook.plans.loading import ingest
 from meterbook.session import materialize
@@ -21,8 +21,9 @@ def counter_rollup(
     ``watermark_backfill`` adds the new windows.
     """
     workspace = Workspace(spark, data_dir, settings, copy_export=False)
-    closed = TimeRange(settings.history_start, workspace.horizon())
-    return ingest(workspace, CounterRollup(workspace.read, settings.window_width, job), closed)
+    readings = counters.readings(workspace.read("counter_samples"), job)
+    source = CounterRollup(readings, workspace.read("model_prices"), settings.window_width)
+    return ingest(workspace, source, workspace.closed_history(settings.window_width))
 
 
 def counter_snapshot_ingest(

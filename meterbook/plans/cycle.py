@@ -1,7 +1,7 @@
 """The worker's collection cycle."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import TimeRange
 from meterbook.functions.validity import WHOLE_INPUT
 from meterbook.operators.frames import literal_frame, union_all
-from meterbook.plans.loading import Breakdown, Harvest, harvest_each, store
+from meterbook.plans.loading import Breakdown, Harvest, harvest, harvest_each, store
 from meterbook.plans.monitoring import refresh_status
 from meterbook.schema import USAGE_COLUMNS
 from meterbook.session import run_together
@@ -30,7 +30,10 @@ _REPORT_TYPES = {
     "failed_inputs": "bigint",
     "rows_upserted": "bigint",
     "status": "string",
+    "exit_code": "int",
 }
+# By source system and by what is counted.
+_Counts = Counter[tuple[str, str]]
 
 
 def collection_cycle(
@@ -84,17 +87,24 @@ def run_cycle(
     raise_breakdowns: bool = False,
 ) -> DataFrame:
     """Collect ``window`` from the sources, store what they gave and report on each."""
-    harvests, breakdowns = harvest_each(
-        workspace, sources, window, workspace.read, whole_history=False
-    )
-    _, report = run_together(
+    collected: dict[Source, DataFrame] = {}
+    reaches_back = window.start < workspace.last_closed_hour().start
+
+    def collect(source: Source) -> Harvest:
+        if reaches_back and not source.capabilities.supports_backfill:
+            raise ValueError(f"{source.source_system} can't collect past windows")
+        collected[source] = source.collect(source.inputs(workspace.read), window)
+        return harvest(source, collected[source], window)
+
+    harvests, breakdowns = harvest_each(workspace.spark, sources, collect)
+    _, counts = run_together(
         workspace.spark,
         partial(store_and_check, workspace, harvests),
-        partial(_report, workspace.spark, harvests, breakdowns, window),
+        partial(_count_outcomes, harvests, collected),
     )
     if breakdowns and raise_breakdowns:
         raise breakdowns[0].error
-    return report
+    return _report(workspace.spark, sources, window, counts, breakdowns)
 
 
 def store_and_check(workspace: Workspace, harvests: Sequence[Harvest]) -> None:
@@ -105,30 +115,40 @@ def store_and_check(workspace: Workspace, harvests: Sequence[Harvest]) -> None:
         refresh_status(workspace)
 
 
+def _count_outcomes(harvests: Sequence[Harvest], inputs: Mapping[Source, DataFrame]) -> _Counts:
+    """The inputs, failed inputs and rows of each source, in one Spark job."""
+    outcome = f"""CASE WHEN rejection IS NULL THEN 'row'
+                       WHEN rejection.record_no = {WHOLE_INPUT} THEN 'failed' END"""
+    tallies = [
+        rows.selectExpr(f"{kind} AS kind").withColumn("name", F.lit(each.source.source_system))
+        for each in harvests
+        for rows, kind in ((inputs[each.source], "'input'"), (each.outcomes, outcome))
+    ]
+    counts = union_all(tallies).groupBy("name", "kind").count().collect() if tallies else []
+    return Counter({(name, kind): count for name, kind, count in counts})
+
+
 def _report(
     spark: SparkSession,
-    harvests: Sequence[Harvest],
-    breakdowns: Sequence[Breakdown],
+    sources: Sequence[Source],
     window: TimeRange,
+    counts: _Counts,
+    breakdowns: Sequence[Breakdown],
 ) -> DataFrame:
-    bounds = (window.start, window.end)
-    lines = [(each.source.source_system, *bounds, 0, 0, 0, "error") for each in breakdowns]
-    counts = _count_outcomes(harvests)
-    for number, each in enumerate(harvests):
-        inputs, failed, rows = (counts[number, kind] for kind in ("input", "failed", "row"))
-        status = "error" if failed else "ok"
-        lines.append((each.source.source_system, *bounds, inputs, failed, rows, status))
-    exit_code = SOURCE_ERROR_EXIT_CODE if any(line[-1] == "error" for line in lines) else 0
-    return literal_frame(spark, lines, _REPORT_TYPES).withColumn("exit_code", F.lit(exit_code))
-
-
-def _count_outcomes(harvests: Sequence[Harvest]) -> Counter[tuple[int, str]]:
-    """The inputs, failed inputs and rows of each harvest by its position, in one Spark job."""
-    kind = f"""CASE WHEN rejection IS NULL THEN 'row'
-                    WHEN rejection.record_no = {WHOLE_INPUT} THEN 'failed' END AS kind"""
-    tallies = []
-    for number, each in enumerate(harvests):
-        tallies.append(each.inputs.selectExpr(f"{number} AS number", "'input' AS kind"))
-        tallies.append(each.outcomes.selectExpr(f"{number} AS number", kind))
-    counts = union_all(tallies).groupBy("number", "kind").count().collect() if tallies else []
-    return Counter({(number, kind): count for number, kind, count in counts})
+    names = [source.source_system for source in sources]
+    failing = {name for name in names if counts[name, "failed"]}
+    failing |= {breakdown.source.source_system for breakdown in breakdowns}
+    lines = [
+        (
+            name,
+            window.start,
+            window.end,
+            counts[name, "input"],
+            counts[name, "failed"],
+            counts[name, "row"],
+            "error" if name in failing else "ok",
+            SOURCE_ERROR_EXIT_CODE if failing else 0,
+        )
+        for name in names
+    ]
+    return literal_frame(spark, lines, _REPORT_TYPES)

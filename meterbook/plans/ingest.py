@@ -6,7 +6,7 @@ count or total.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.plans.loading import harvest_each, ingest, store
+from meterbook.plans.loading import harvest, harvest_each, ingest, store
 from meterbook.schema import FACT_COLUMNS
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sources.copilot import CopilotReports
@@ -95,8 +95,9 @@ def all_sources_load(
         Subscriptions(past_periods=True),
         ManualFiles(),
     ]
+    history = workspace.closed_history()
     harvests, breakdowns = harvest_each(
-        workspace, sources, workspace.closed_history(), workspace.read, whole_history=True
+        spark, sources, lambda source: harvest(source, source.inputs(workspace.read), history)
     )
     store(workspace, harvests)
     if breakdowns:

@@ -1,11 +1,12 @@
 """The one path from any source into the fact table: parse, check, settle, quarantine, upsert."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange
@@ -15,7 +16,7 @@ from meterbook.operators.upsert import stamp
 from meterbook.schema import USAGE_COLUMNS, USAGE_KEY
 from meterbook.session import cached, materialize, run_together
 from meterbook.sinks.quarantine import rejections_of
-from meterbook.sources.base import Reader, Source
+from meterbook.sources.base import Source
 from meterbook.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,6 @@ class Harvest:
     """
 
     source: Source
-    inputs: DataFrame
     outcomes: DataFrame
 
     @property
@@ -50,40 +50,31 @@ class Breakdown:
 def harvest(source: Source, inputs: DataFrame, window: TimeRange) -> Harvest:
     """Run a source over its inputs, parsing each of them once."""
     records = source.parse(inputs)
-    if "rejection" not in records.columns:
-        return Harvest(source, inputs, materialize(_settled(source, records, window)))
-    with cached(records):
-        rejected = records.where("rejection IS NOT NULL").select("rejection")
-        outcomes = union_all([_settled(source, records, window), rejected])
-        return Harvest(source, inputs, materialize(outcomes))
+    with cached(records) if "rejection" in records.columns else nullcontext():
+        return harvest_parsed(source, records, window)
+
+
+def harvest_parsed(source: Source, records: DataFrame, window: TimeRange) -> Harvest:
+    """Run a source over records that it has parsed before."""
+    outcomes = [_settled(source, records, window)]
+    if "rejection" in records.columns:
+        outcomes.append(records.where("rejection IS NOT NULL").select("rejection"))
+    return Harvest(source, materialize(union_all(outcomes)))
 
 
 def harvest_each(
-    workspace: Workspace,
-    sources: Sequence[Source],
-    window: TimeRange,
-    read: Reader,
-    whole_history: bool,
+    spark: SparkSession, sources: Sequence[Source], run: Callable[[Source], Harvest]
 ) -> tuple[list[Harvest], list[Breakdown]]:
-    """Run sources side by side, so that the failure of one never affects another.
-
-    Args:
-        whole_history: Use all inputs that ``read`` gives, not only those collected for ``window``.
-    """
+    """``run`` the sources side by side, so that the failure of one never affects another."""
 
     def attempt(source: Source) -> Harvest | Breakdown:
         try:
-            reaches_back = window.start < workspace.last_closed_hour().start
-            if reaches_back and not source.capabilities.supports_backfill:
-                raise ValueError(f"{source.source_system} can't collect past windows")
-            inputs = source.inputs(read)
-            chosen = inputs if whole_history else source.collect(inputs, window)
-            return harvest(source, chosen, window)
+            return run(source)
         except Exception as error:
             log.exception("source %s failed", source.feed)
             return Breakdown(source, error)
 
-    results = run_together(workspace.spark, *(partial(attempt, source) for source in sources))
+    results = run_together(spark, *(partial(attempt, source) for source in sources))
     harvests = [result for result in results if isinstance(result, Harvest)]
     return harvests, [result for result in results if isinstance(result, Breakdown)]
 

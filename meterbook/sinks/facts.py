@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import TimeRange, date_of, utc_date
 from meterbook.operators.upsert import FEW_ROWS, adopt_export, replace_few_rows, replace_rows
 from meterbook.schema import STORED_FACT_TYPES, SUBSCRIPTION, ddl
-from meterbook.sinks.table import Seed, Table
+from meterbook.sinks.table import Extent, Seed, Table
 
 
 def usage_partition(day: Column) -> Column:
@@ -30,12 +30,12 @@ class FactTable(Table):
         partition = usage_partition(utc_date("window_start"))
         super().__init__(spark, path, ddl(STORED_FACT_TYPES), partition, seed)
 
-    def upsert(self, batch: DataFrame) -> int:
+    def upsert(self, batch: DataFrame, extent: Extent | None = None) -> int:
         """Merge in stamped rows, one per usage key, and return their number.
 
         ``batch`` is read more than once, so it should be materialised.
         """
-        extent = self.extent(batch)
+        extent = self.extent(batch) if extent is None else extent
         size = sum(extent.values())
         is_few = size <= FEW_ROWS and self.is_split()
         self.rewrite(partial(replace_few_rows if is_few else replace_rows, batch=batch), extent)

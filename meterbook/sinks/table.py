@@ -87,8 +87,10 @@ class Table:
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of some or all partitions. Later writes don't change what it returns."""
-        rows = self._scan(version or self.version(), partitions)
-        return rows if partitions is None else rows.where(self.within(partitions))
+        version = version or self.version()
+        rows = self._scan(version, partitions)
+        is_pruned = version.number > 0 and all(map(_partition_of, version.folders))
+        return rows if partitions is None or is_pruned else rows.where(self.within(partitions))
 
     def read_matching(self, wanted: Callable[[str], bool]) -> DataFrame:
         """At least the rows of the partitions whose name is ``wanted``."""
@@ -98,7 +100,7 @@ class Table:
 
     def within(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of ``partitions``."""
-        return self.partition.isin(list(partitions))
+        return F.find_in_set(self.partition, F.lit(",".join(partitions))) > 0
 
     def extent(self, rows: DataFrame) -> Extent:
         """Count ``rows`` per partition; the calendar bounds the size of the answer."""
@@ -146,9 +148,7 @@ class Table:
         """
 
         def unseen(stored: DataFrame) -> DataFrame:
-            new = rows.join(stored.select(key), key, "left_anti") if key else rows
-            # A few rows sifted from a huge input would otherwise make one tiny file per task.
-            return new.hint("rebalance")
+            return rows.join(stored.select(key), key, "left_anti") if key else rows
 
         extent = self.extent(rows) if extent is None else extent
         pieces = Counter(map(_partition_of, _covering(self.version(), extent)))
@@ -207,6 +207,9 @@ class Table:
         if not idle:
             rows = build(self._scan(start, scope))
             split = self.partition is not None and start.rows_taken + taken > SPLIT_ABOVE_ROWS
+            if not (split or replace):
+                # A few rows sifted from a huge input would otherwise make one tiny file per task.
+                rows = rows.hint("rebalance")
             written, schema = self._write(rows, split), ddl(dict(rows.dtypes))
 
         dropped = set(read) if replace else set()

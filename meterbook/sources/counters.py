@@ -24,7 +24,7 @@ class CounterRollup(Source):
     """Priced usage per closed window, from the differences between all consecutive samples.
 
     Args:
-        job: If given, only the samples of this scrape job.
+        readings: The result of ``operators.counters.readings``.
         ranges: If given, only the windows from ``range_start`` to ``range_end`` of each user.
     """
 
@@ -33,22 +33,22 @@ class CounterRollup(Source):
 
     def __init__(
         self,
-        read: Reader,
+        readings: DataFrame,
+        prices: DataFrame,
         width: timedelta,
-        job: str | None = None,
         ranges: DataFrame | None = None,
     ) -> None:
         self.capabilities = Capabilities(_GRANULARITY_OF[width], EXACT, reports_cache_reads=True)
-        self._read = read
+        self._readings = readings
+        self._prices = prices
         self._width = width
-        self._job = job
         self._ranges = ranges
 
     def inputs(self, read: Reader) -> DataFrame:
-        return read("counter_samples")
+        return self._readings
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
-        readings = counters.readings(records.where(F.col("ts") < window.end), self._job)
+        readings = records.where(F.col("ts") < window.end)
         if self._ranges is None:
             segments = counters.window_segments(readings, self._width)
         else:
@@ -57,7 +57,7 @@ class CounterRollup(Source):
             relevant = ranged.where("ts < range_end").drop("range_end")
             segments = counters.segments_since(relevant, self._width)
         totals = counters.window_totals(segments, self._width)
-        return priced_proxy_rows(totals, self._read("model_prices"))
+        return priced_proxy_rows(totals, self._prices)
 
 
 class CounterSnapshots(Source):

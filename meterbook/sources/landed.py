@@ -18,8 +18,8 @@ _TABLE_FORMATS = {
     ".csv": ("csv", {**_STRICT_TEXT, "header": True, "enforceSchema": False, "escape": '"'}),
 }
 _RAW_FOLDER = ""
-# The fewest bytes of a file that Spark gives to one task.
-_SPLIT = 4 * 2**20
+# By default, the fewest bytes of a file that Spark gives to one task.
+_SPLIT_BYTES = 4 * 2**20
 # An installation may simply have none of these.
 _OPTIONAL_INPUTS = ("manual_files", "subscription_plans", "model_prices")
 
@@ -44,12 +44,17 @@ class LandingZone:
         ending = self._ending(name)
         if ending is None and name in _OPTIONAL_INPUTS:
             return empty_frame(self._spark, LANDED_SCHEMAS[name])
-        rows = self._load(self._spark.read, name, ending)
-        cores = self._spark.sparkContext.defaultParallelism
-        if name in raw_files.READERS and self._folder.is_small_file(name + ending, cores * _SPLIT):
-            # Payload text compresses so well that a file too small to split takes long to parse.
-            return rows.repartition(cores)
-        return rows
+        return self._load(self._spark.read, name, ending)
+
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """Like ``read``, but payloads from a file too small to split are dealt out to all cores.
+
+        Their text compresses so well that even such a file takes long to parse.
+        """
+        rows, cores = self.read(name), self._spark.sparkContext.defaultParallelism
+        ending = self._ending(name) if name in raw_files.READERS else None
+        is_small = ending and self._folder.is_small_file(name + ending, cores * _SPLIT_BYTES)
+        return rows.repartition(cores) if is_small else rows
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that land in its folder."""

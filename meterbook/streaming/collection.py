@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import TimeRange, date_of, from_micros, to_micros
 from meterbook.operators.frames import empty_frame, union_all
 from meterbook.plans.cycle import store_and_check
-from meterbook.plans.loading import harvest, harvest_each, ingest, store
+from meterbook.plans.loading import Harvest, harvest, harvest_each, harvest_parsed, ingest, store
 from meterbook.schema import LANDED_SCHEMAS, USAGE_COLUMNS, ddl
 from meterbook.session import cached, materialize
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.table import Table
 from meterbook.sources import copilot
+from meterbook.sources.base import Source
 from meterbook.sources.manual import ManualFiles
 from meterbook.sources.proxy import HourlyProxyPulls, RangeProxyPulls
 from meterbook.sources.subscriptions import Subscriptions
@@ -65,45 +66,47 @@ class CollectionDaemon(StreamJob):
         by_day = F.expr("string(report_day)")
         ledger = workspace.table("copilot_ledger", ddl(copilot.COUNTED_RECORD_TYPES), by_day)
         self._copilot = RememberedCopilotReports(ledger)
+        self._fetched = [
+            HourlyProxyPulls(workspace.read),
+            RangeProxyPulls(workspace.read),
+            OpenAiReports(),
+            AnthropicReports(),
+            self._copilot,
+        ]
         self._last_cycle_at: datetime | None = None
 
     def transform(self, *streams: DataFrame) -> DataFrame:
+        """The parsed records of all sources, each in a column named for its feed."""
+        read = dict(zip(self.inputs, streams, strict=True)).get
         return union_all(
-            stream.selectExpr(f"struct(*) AS {name}")
-            for name, stream in zip(self.inputs, streams, strict=True)
+            source.parse(source.inputs(read)).selectExpr(f"struct(*) AS {source.feed}")
+            for source in self._fetched
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = {
-            name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs
-        }
         with cached(batch):
-            self._cycle(arrived)
+            self._cycle(batch, self._fetched)
 
     def caught_up(self) -> None:
         if self._last_cycle_at != self.workspace.now:
             spark = self.workspace.spark
-            self._cycle({name: empty_frame(spark, LANDED_SCHEMAS[name]) for name in self.inputs})
+            nothing = [empty_frame(spark, LANDED_SCHEMAS[name]) for name in self.inputs]
+            self._cycle(self.transform(*nothing), [self._copilot])
 
     def result(self) -> DataFrame:
         return self.workspace.facts.read().selectExpr(*USAGE_COLUMNS)
 
-    def _cycle(self, arrived: dict[str, DataFrame]) -> None:
+    def _cycle(self, batch: DataFrame, fetched: list[Source]) -> None:
         workspace, window = self.workspace, self.workspace.closed_history()
 
-        def read(name: str) -> DataFrame:
-            return arrived[name] if name in arrived else workspace.read(name)
+        def run(source: Source) -> Harvest:
+            if source not in fetched:
+                return harvest(source, source.inputs(workspace.read), window)
+            records = batch.where(f"{source.feed} IS NOT NULL").select(f"{source.feed}.*")
+            return harvest_parsed(source, records, window)
 
-        sources = [
-            HourlyProxyPulls(read),
-            RangeProxyPulls(read),
-            OpenAiReports(),
-            AnthropicReports(),
-            self._copilot,
-        ]
-        if self._last_cycle_at != workspace.now:
-            sources.append(Subscriptions())
-        harvests, breakdowns = harvest_each(workspace, sources, window, read, whole_history=True)
+        plans = [Subscriptions()] if self._last_cycle_at != workspace.now else []
+        harvests, breakdowns = harvest_each(workspace.spark, fetched + plans, run)
         store_and_check(workspace, harvests)
         if breakdowns:
             # The other sources are stored. Failing the batch keeps this one's inputs for a retry.

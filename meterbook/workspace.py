@@ -15,6 +15,7 @@ from meterbook.operators.upsert import with_row_id
 from meterbook.schema import LANDED_SCHEMAS
 from meterbook.session import shared_folder
 from meterbook.settings import DEFAULTS, Settings
+from meterbook.sinks.baselines import Baselines
 from meterbook.sinks.facts import FactTable
 from meterbook.sinks.quarantine import Quarantine
 from meterbook.sinks.table import Seed, Table
@@ -71,9 +72,9 @@ class Workspace:
         """The window that a collection cycle covers."""
         return TimeRange(self.horizon(HOUR) - HOUR, self.horizon(HOUR))
 
-    def closed_history(self) -> TimeRange:
-        """From the start of collection to the end of the last closed hour."""
-        return TimeRange(self.settings.history_start, self.horizon(HOUR))
+    def closed_history(self, width: timedelta = HOUR) -> TimeRange:
+        """From the start of collection to the end of the last closed window of ``width``."""
+        return TimeRange(self.settings.history_start, self.horizon(width))
 
     def whole_days(self) -> TimeRange:
         """The UTC days from the start of collection that are fully over."""
@@ -86,7 +87,7 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """A landed input."""
-        return self.with_default_user(name, self.landing.read(name))
+        return self.with_default_user(name, self.landing.read_for_parsing(name))
 
     def with_default_user(self, name: str, rows: DataFrame) -> DataFrame:
         """Give the default user, if there is one, to rows of the input ``name`` without a user."""
@@ -131,6 +132,11 @@ class Workspace:
         """How far each collector has got."""
         return self._seeded("rollup_watermark", self._export("rollup_watermark"))
 
+    @cached_property
+    def baselines(self) -> Baselines:
+        """The counter values from which the next backfill goes on."""
+        return Baselines(self.spark, f"{self.warehouse}/backfill_baselines")
+
     @cached_property
     def status(self) -> Table:
         """The watched sources with their staleness budgets and last known states."""

@@ -1,11 +1,12 @@
 """Planning, running, stopping and repeating watermark-driven backfills."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from meterbook import Settings, Workspace
-from meterbook.functions.clock import DAY, MINUTE
+from meterbook.functions.clock import DAY, HOUR, MINUTE
 from meterbook.plans import backfill
 from tests.builders import HORIZON, at, mark, sample, stored
 from tests.counter_walk import random_samples, window_sums
@@ -78,6 +79,27 @@ def test_catching_up_resumes_after_the_last_finished_cycle(spark, landing, setti
     assert Counter(written) == window_sums(samples)
 
 
+def test_later_cycles_scan_only_new_samples_and_miss_nothing(spark, landing, settings):
+    def cycle(now: str) -> list[tuple]:
+        rows = backfill.watermark_backfill(spark, landing.path, replace(settings, now=at(now)))
+        return rows_of(rows, "user_id", "window_start", "input_tokens")
+
+    landing.add(counter_samples=[sample("08:00", 100), sample("08:00", 10, user="bo")])
+    cycle("10:05")
+    late = [sample("09:00", 15, user=user, delay=2 * HOUR) for user in ("bo", "newcomer")]
+    landing.add(counter_samples=[*late, sample("10:30", 130), sample("10:30", 16, user="bo")])
+    workspace = Workspace(spark, landing.path, settings)
+
+    assert workspace.baselines.uncovered(workspace.read("counter_samples")).count() == 4
+    assert cycle("11:05") == [
+        ("ada", at("10:30"), 30),
+        ("bo", at("10:30"), 1),
+        ("newcomer", at("09:00"), 15),
+    ]
+    backfill.rewind_watermarks(workspace, at("09:00"), ["bo"])
+    assert cycle("11:05") == [("bo", at("09:00"), 5), ("bo", at("10:30"), 1)]
+
+
 def test_rewinding_moves_only_the_chosen_proxy_marks_and_only_back(spark, landing, settings):
     marks = [mark("a", "12:00"), mark("b", "08:00"), mark("c", "12:00"), mark("a", "13:00", "x")]
     workspace = Workspace(spark, landing.add(rollup_watermark=marks), settings)
