@@ -51,11 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(workspace: Workspace, options: argparse.Namespace) -> int:
     """Run any job, and show its result or write it to a new folder."""
-    result = _call(catalog.jobs()[options.job], workspace)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(_call(catalog.jobs()[options.job], workspace), options)
+    return 0
+
+
+def _sql(workspace: Workspace, options: argparse.Namespace) -> int:
+    """Query token_usage, rollup_watermark, watchdog_status and quarantine with Spark SQL."""
+    _deliver(workspace.sql(options.query), options)
     return 0
 
 
@@ -133,6 +135,13 @@ def _call(job: catalog.Job, workspace: Workspace, **parameters: object) -> DataF
     return job(workspace.spark, workspace.landing.path, workspace.settings, **parameters)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _print_json(documents: DataFrame) -> None:
     for (text,) in documents.select(F.to_json(F.struct("*"), JSON_OUTPUT)).toLocalIterator():
         print(text)
@@ -182,10 +191,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=action)
         return sub.add_argument
 
-    add = command(_run)
-    add("job", choices=sorted(catalog.jobs()), metavar="JOB")
-    add("--output", help="new folder for the result, as Parquet")
-    add("--rows", type=int, default=20, help="how many rows to show")
+    add_to_run, add_to_sql = command(_run), command(_sql)
+    add_to_run("job", choices=sorted(catalog.jobs()), metavar="JOB")
+    add_to_sql("query")
+    for add in (add_to_run, add_to_sql):
+        add("--output", help="new folder for the result, as Parquet")
+        add("--rows", type=int, default=20, help="how many rows to show")
 
     add = command(_cycle)
     add("--sources", nargs="+", help="source systems to run; default: all")

@@ -131,7 +131,9 @@ def snapshot_increases(rows: DataFrame, carried: DataFrame, width: timedelta) ->
 
 def sample_deltas(samples: DataFrame) -> DataFrame:
     """One row per series and scrape time, with the tokens it adds and whether it is a reset."""
-    sliced = with_slices(_once(_usable(samples, _LABEL_TEXT)), F.unix_micros("ts"), like=samples)
+    rows = _once(_usable(samples, _LABEL_TEXT))
+    # A series can only be hot if its user is, and users can be counted without reading labels.
+    sliced = with_slices(rows, F.unix_micros("ts"), like=samples, only_hot=["user_id"])
     return with_previous(sliced, SERIES, "ts", "value", "previous").selectExpr(
         *_NAMED_SERIES,
         "ts",

@@ -122,5 +122,6 @@ def _with_covered_until(usage: DataFrame) -> DataFrame:
     """Each distinct, non-empty window with the greatest end of all before it in its series."""
     bounds = ("window_start", "window_end")
     windows = usage.where("window_start < window_end").selectExpr(*_SERIES, *bounds).distinct()
-    sliced = with_slices(windows, F.unix_micros("window_start"), like=usage)
-    return with_running(sliced, _SERIES[::-1], bounds, F.max, "window_end", "covered_until")
+    sliced = with_slices(windows, F.unix_micros("window_start"), like=usage, only_hot=_SERIES)
+    cheapest_to_sort = ("user_id", "model_id", "source_system")
+    return with_running(sliced, cheapest_to_sort, bounds, F.max, "window_end", "covered_until")

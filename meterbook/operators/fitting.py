@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, TimeRange, date_of, utc_date
 from meterbook.operators.frames import keep_parsed
-from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import PROVIDER_AGGREGATE, SUBSCRIPTION, VENDOR_APIS
 
 MIN_TRAINING_ROWS = 10
@@ -130,8 +129,7 @@ def forecast_daily_cost(usage: DataFrame, days: TimeRange, ahead: timedelta) ->
     day = utc_date("window_start")
     cost = F.col("cost_usd")
     sums = (
-        one_row_per_key(metered, "provider", "cost_usd")
-        .where(cost.isNotNull())
+        metered.where(cost.isNotNull())
         .groupBy("provider")
         .agg(
             F.sum(cost).alias("level"),

@@ -1,10 +1,11 @@
 """Ordered computations within groups of any size.
 
 A plain window sends a whole group to one task. Here the order is first cut into slices that each
-hold an equal share of all rows. Each slice of a group is summarised, a second, tiny window turns
+hold an equal share of all rows. Each slice of a hot group is summarised, a tiny window turns
 the summaries into what precedes each slice, and that value joins its slice as a leading row.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -16,27 +17,36 @@ _MAX_SLICES = 2048
 
 
 def with_slices(
-    rows: DataFrame, position: Column, like: DataFrame | None = None, count: int | None = None
+    rows: DataFrame,
+    position: Column,
+    like: DataFrame | None = None,
+    only_hot: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """Add ``slice_no``, which rises with the number ``position`` and cuts the rows evenly.
 
+    The cuts come from sketches. They decide how the work is shared, never what its result is.
+
     Args:
-        like: A frame with a similar spread of positions that is cheaper to scan than ``rows``.
+        like: A frame with similar positions and groups that is cheaper to scan than ``rows``.
+        only_hot: Columns that a group shares. If given, only the groups with more than a slice's
+            share of the rows are cut; the others get a null and cost no more than a plain window.
         count: The number of slices; by default it grows with the cluster.
     """
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         count = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
     position = position.cast("double").alias("slice_position")
-    shares = [step / count for step in range(1, count + 1)]
-    positions = (rows if like is None else like).select(position)
-    cuts = positions.approxQuantile("slice_position", shares, 0.1 / count)[:-1]
-    if not cuts:
-        return rows.withColumn("slice_no", F.lit(0))
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    group = f"xxhash64({', '.join(only_hot) or 0})"
+    profiled = (rows if like is None else like).select(position, F.expr(f"{group} AS slice_group"))
+    cuts, hot_groups = _profile(profiled, count)
+    if not hot_groups:
+        return rows.selectExpr("*", "int(NULL) AS slice_no")
+    splits = [float("-inf"), *cuts, sys.float_info.max, float("inf")]
     slicer = Bucketizer(splits=splits, inputCol="slice_position", outputCol="slice_index")
+    is_hot = f"{group} IN ({', '.join(f'{hashed}L' for hashed in hot_groups)})"
     sliced = slicer.transform(rows.select("*", position))
-    return sliced.selectExpr(*rows.columns, "int(slice_index) AS slice_no")
+    return sliced.selectExpr(*rows.columns, f"IF({is_hot}, int(slice_index), NULL) AS slice_no")
 
 
 def with_previous(
@@ -70,6 +80,18 @@ def with_running(
     return _with_preceding(sliced, group, order, value, name, combine(value), before)
 
 
+def _profile(rows: DataFrame, count: int) -> tuple[list[float], list[int]]:
+    """In one pass: where ``count`` equal slices meet, and the groups that would fill one."""
+    shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
+    total, quantiles, largest = rows.selectExpr(
+        "count(*)",
+        f"approx_percentile(slice_position, array({shares}), {10 * count})",
+        f"approx_top_k(slice_group, {count}, {20 * count})",
+    ).first()
+    hot_groups = [group for group, size in largest if size * count >= total]
+    return sorted(set((quantiles or [])[:-1])), hot_groups
+
+
 def _with_preceding(
     sliced: DataFrame,
     group: Sequence[str],
@@ -80,7 +102,8 @@ def _with_preceding(
     before: Callable[[WindowSpec], Column],
 ) -> DataFrame:
     leading = (
-        sliced.groupBy(*group, "slice_no")
+        sliced.where("slice_no IS NOT NULL")
+        .groupBy(*group, "slice_no")
         .agg(summary.alias(value))
         .withColumn(value, before(Window.partitionBy(*group).orderBy("slice_no")))
         .where(f"{value} IS NOT NULL")

@@ -20,7 +20,6 @@ from meterbook.functions.models import undated
 from meterbook.functions.numbers import known_tokens
 from meterbook.operators.frames import join_on
 from meterbook.operators.ordered import with_running, with_slices
-from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import (
     DERIVED_ESTIMATE,
     MEASURED_BASES,
@@ -30,8 +29,6 @@ from meterbook.schema import (
     VENDOR_APIS,
 )
 
-_FIGURES = ("input_tokens", "output_tokens", "cost_usd")
-
 
 def cost_by_provider(usage: DataFrame) -> DataFrame:
     """Cost, tokens and models per provider, over the rows that have a cost."""
@@ -82,15 +79,11 @@ def monthly_user_totals(usage: DataFrame) -> DataFrame:
     """Each user's metered and flat-rate spend per month, and their total of the month before."""
     month = F.trunc(utc_date("window_start"), "month").alias("month_start")
     is_flat = f"source_system = '{SUBSCRIPTION}'"
-    totals = (
-        one_row_per_key(usage, *_FIGURES)
-        .groupBy(month, "user_id")
-        .agg(
-            F.expr(f"{_cost_of(f'NOT {is_flat}')} AS metered_cost_usd"),
-            F.expr(f"{_cost_of(is_flat)} AS subscription_cost_usd"),
-            F.expr(f"{_cost_of('true')} AS total_cost_usd"),
-            F.sum(known_tokens()).alias("total_tokens"),
-        )
+    totals = usage.groupBy(month, "user_id").agg(
+        F.expr(f"{_cost_of(f'NOT {is_flat}')} AS metered_cost_usd"),
+        F.expr(f"{_cost_of(is_flat)} AS subscription_cost_usd"),
+        F.expr(f"{_cost_of('true')} AS total_cost_usd"),
+        F.sum(known_tokens()).alias("total_tokens"),
     )
     months = Window.partitionBy("user_id").orderBy("month_start")
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
@@ -119,7 +112,6 @@ def amortized_daily_cost(usage: DataFrame, days: TimeRange) -> DataFrame:
     """Spread each cost evenly over its window and add up the shares that fall on ``days``."""
     start = F.greatest("window_start", F.lit(days.start))
     end = F.least("window_end", F.lit(days.end))
-    rows = one_row_per_key(usage.where(start < end), "provider", "cost_usd")
     dates = F.sequence(utc_date(start), utc_date(shift(end, -MICROSECOND)))
     day_start = midnight("usage_date")
     inside = micros_between(
@@ -127,7 +119,7 @@ def amortized_daily_cost(usage: DataFrame, days: TimeRange) -> DataFrame:
     )
     share = inside / micros_between("window_start", "window_end")
     return (
-        rows.where("cost_usd IS NOT NULL")
+        usage.where((start < end) & F.expr("cost_usd IS NOT NULL"))
         .withColumn("usage_date", F.explode(dates))
         .groupBy("usage_date", "source_system", "provider")
         .agg(
@@ -140,7 +132,7 @@ def amortized_daily_cost(usage: DataFrame, days: TimeRange) -> DataFrame:
 def proxy_against_vendors(usage: DataFrame) -> DataFrame:
     """Per day, provider and user, what the proxies counted beside what the vendor reports."""
     compared = usage.where(f"source_system IN {(PROXY, *VENDOR_APIS)}")
-    rows = one_row_per_key(compared, "provider", *_FIGURES).withColumn("tokens", known_tokens())
+    rows = compared.withColumn("tokens", known_tokens())
     sides = {"proxy": f"source_system = '{PROXY}'", "vendor": f"source_system <> '{PROXY}'"}
     figures = []
     for side, belongs in sides.items():
@@ -168,10 +160,9 @@ def proxy_against_vendors(usage: DataFrame) -> DataFrame:
 
 def measured_model_totals(usage: DataFrame) -> DataFrame:
     """The tokens and cost of complete, measured rows per model, with dated versions merged."""
-    rows = one_row_per_key(usage, "provider", "model", "measurement_basis", *_FIGURES)
     return (
-        rows.where(f"measurement_basis IN {MEASURED_BASES}")
-        .dropna(subset=_FIGURES)
+        usage.where(f"measurement_basis IN {MEASURED_BASES}")
+        .dropna(subset=["input_tokens", "output_tokens", "cost_usd"])
         .groupBy("provider", undated("model").alias("friendly_model"))
         .agg(
             F.expr("sum(input_tokens + output_tokens) AS total_tokens"),

@@ -25,15 +25,19 @@ FEW_ROWS = 2_000_000
 _MERGE_KEY = ("window_start", "user_id", "model_id", "window_end", "source_system")
 
 
-def one_row_per_key(usage: DataFrame, *columns: str) -> DataFrame:
-    """Of rows that share a usage key, keep the highest id, with the key and ``columns``."""
-    return latest_per_key(usage.selectExpr("id", *USAGE_KEY, *columns), USAGE_KEY, ["id"])
+def one_row_per_key(usage: DataFrame) -> DataFrame:
+    """Of rows that share a usage key, keep the one with the highest id.
+
+    Each column is an aggregate of its own, so that those which a query ignores are never read.
+    """
+    values = [name for name in usage.columns if name not in USAGE_KEY]
+    kept = [F.expr(f"max_by({name}, id) AS {name}") for name in values]
+    return usage.groupBy(*_MERGE_KEY).agg(*kept)
 
 
 def superseded_rows(usage: DataFrame) -> DataFrame:
     """The rows that ``one_row_per_key`` leaves out. Matching by id spreads a hot key's copies."""
-    kept = usage.groupBy(*USAGE_KEY).agg(F.expr("max(id) AS id")).select("id")
-    return usage.join(kept, "id", "left_anti")
+    return usage.join(one_row_per_key(usage).select("id"), "id", "left_anti")
 
 
 def with_row_id(usage: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def with_row_id(usage: DataFrame) -> DataFrame:
 
 def adopt_export(export: DataFrame) -> DataFrame:
     """Turn the rows of an exported fact table into stored rows, each usage key once."""
-    kept = one_row_per_key(export, *USAGE_VALUES, "created_at", "updated_at")
+    kept = latest_per_key(export, USAGE_KEY, ["id"])
     return kept.selectExpr(
         *FACT_COLUMNS,
         f"'{EXPORT_FEED}' AS created_by",
@@ -123,19 +127,17 @@ def write_outcomes(writes: DataFrame, usage: DataFrame) -> DataFrame:
     """Count per batch how its writes fare when all are applied to ``usage`` in id order.
 
     A write is ``rejected`` if it is invalid, ``inserted`` if its key is new, ``replayed`` if it
-    equals the key's row just before it, and ``changed`` otherwise.
+    equals the key's row just before it, and ``changed`` otherwise. ``usage`` has each key once.
     """
     content = f"struct({', '.join(USAGE_VALUES)})"
     valid = writes.where(is_valid()).selectExpr(
         *USAGE_KEY, "write_id", "batch_id", f"{content} AS content"
     )
-    sliced = with_slices(valid, F.col("write_id"), like=writes)
+    sliced = with_slices(valid, F.col("write_id"), like=writes, only_hot=USAGE_KEY)
     chained = with_previous(sliced, _MERGE_KEY, "write_id", "content", "written_before")
     # Only a key's first write meets the stored row. The salt scatters the others over all tasks.
     salted = chained.selectExpr("*", "IF(written_before IS NULL, NULL, write_id) AS salt")
-    stored = one_row_per_key(usage, *USAGE_VALUES).selectExpr(
-        *USAGE_KEY, f"{content} AS stored", "bigint(NULL) AS salt"
-    )
+    stored = usage.selectExpr(*USAGE_KEY, f"{content} AS stored", "bigint(NULL) AS salt")
     outcomes = join_on(salted, stored, [*_MERGE_KEY, "salt"], "left").selectExpr(
         "batch_id",
         """CASE WHEN coalesce(written_before, stored) IS NULL THEN 'inserted'

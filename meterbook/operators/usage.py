@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import DAY, HOUR, floor_time, midnight, utc_date
 from meterbook.operators.frames import union_all
 from meterbook.operators.ordered import with_running, with_slices
-from meterbook.operators.upsert import one_row_per_key
 from meterbook.schema import MEASUREMENT_BASES
 
 # The ways to group a usage report, and the column behind each.
@@ -161,9 +160,8 @@ def grain_rollup(usage: DataFrame) -> DataFrame:
     repeated for the three grains.
     """
     amounts = (*_TOKENS, "cached_write_tokens", "cost_usd")
-    rows = one_row_per_key(usage, "provider", "granularity", "measurement_basis", *amounts)
     hour = floor_time("window_start", HOUR).alias("hour")
-    hourly = rows.groupBy(hour, "granularity", "source_system", "provider", "model_id").agg(
+    hourly = usage.groupBy(hour, "granularity", "source_system", "provider", "model_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"max(array_position(array{MEASUREMENT_BASES}, measurement_basis)) AS weakness"),
         *sums(*amounts),

@@ -49,7 +49,7 @@ def monthly_user_cost(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Attribute each month's metered and flat-rate spend to users, and rank them."""
-    totals = spend.monthly_user_totals(Workspace(spark, data_dir, settings).usage())
+    totals = spend.monthly_user_totals(Workspace(spark, data_dir, settings).usage_once())
     return spend.with_cost_rank(materialize(totals))
 
 
@@ -58,21 +58,21 @@ def daily_amortized_cost(
 ) -> DataFrame:
     """Spread every cost, monthly plans included, over its window to give a daily burn rate."""
     workspace = Workspace(spark, data_dir, settings)
-    return spend.amortized_daily_cost(workspace.usage(), workspace.whole_days())
+    return spend.amortized_daily_cost(workspace.usage_once(), workspace.whole_days())
 
 
 def proxy_vendor_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare the proxies with the vendors' reports, to reveal double counts and bypasses."""
-    return spend.proxy_against_vendors(Workspace(spark, data_dir, settings).usage())
+    return spend.proxy_against_vendors(Workspace(spark, data_dir, settings).usage_once())
 
 
 def model_cost_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare models by what a million tokens really cost, leaving out estimates."""
-    totals = spend.measured_model_totals(Workspace(spark, data_dir, settings).usage())
+    totals = spend.measured_model_totals(Workspace(spark, data_dir, settings).usage_once())
     return spend.with_cost_shares(materialize(totals))
 
 

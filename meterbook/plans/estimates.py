@@ -80,4 +80,4 @@ def cost_burn_forecast(
     """Forecast each provider's metered daily cost from its trend and weekend pattern."""
     workspace = Workspace(spark, data_dir, settings)
     days = workspace.whole_days()
-    return fitting.forecast_daily_cost(workspace.usage(days), days, ahead)
+    return fitting.forecast_daily_cost(workspace.usage_once(days), days, ahead)

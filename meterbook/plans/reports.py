@@ -146,7 +146,7 @@ def usage_grain_rollup(
     """Store totals per hour, day and month for each source and provider in ``usage_rollups``."""
     workspace = Workspace(spark, data_dir, settings)
     rollups = workspace.table("usage_rollups", partition=F.col("grain"))
-    return rollups.overwrite(usage.grain_rollup(workspace.usage()))
+    return rollups.overwrite(usage.grain_rollup(workspace.usage_once()))
 
 
 def dashboard_refresh(

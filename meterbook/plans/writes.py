@@ -166,7 +166,7 @@ def upsert_batch_counts(
 ) -> DataFrame:
     """Tell for each batch how many records applying it would reject, insert, change or replay."""
     workspace = Workspace(spark, data_dir, settings)
-    return upsert.write_outcomes(workspace.read("usage_writes"), workspace.usage())
+    return upsert.write_outcomes(workspace.read("usage_writes"), workspace.usage_once())
 
 
 def apply_writes(workspace: Workspace, writes: DataFrame, now: datetime | None) -> None:

@@ -51,17 +51,20 @@ def file_records(files: DataFrame) -> DataFrame:
         "cells", F.when(F.expr("NOT is_json"), csv_cells(F.col("text")))
     )
     fields = F.when(F.col("is_json"), _json_fields(F.col("text"))).otherwise(from_cells)
-    columns = {}
-    for index, name in enumerate(RECORD_COLUMNS):
-        value = F.expr(f"nullif(get(fields, {index}), '')")
-        columns[name] = parse_number(value) if name in NUMBER_FIELDS else value
-    return lines.withColumn("fields", fields).withColumns(columns)
+    filled = F.transform(fields, lambda field: F.nullif(field, F.lit("")))
+    columns = {name: F.get("fields", index) for index, name in enumerate(RECORD_COLUMNS)}
+    columns |= {name: parse_number(columns[name]) for name in NUMBER_FIELDS}
+    return lines.withColumn("fields", filled).withColumns(columns)
 
 
 def checked_records(files: DataFrame) -> DataFrame:
     """The records with their times read, and a ``rejection`` for bad records and failed files."""
-    timed = file_records(files).withColumns(
-        {name: parse_time(F.col(f"{name}_text")) for name in TIME_FIELDS}
+    # As a loop, because three inlined copies make the generated method too long for the JIT.
+    times = F.transform(F.array(*(f"{name}_text" for name in TIME_FIELDS)), parse_time)
+    timed = (
+        file_records(files)
+        .withColumn("times", times)
+        .withColumns({name: F.get("times", index) for index, name in enumerate(TIME_FIELDS)})
     )
     bad_time = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in TIME_FIELDS)
     reason = F.expr(

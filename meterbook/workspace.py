@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import DAY, HOUR, TimeRange, floor_instant
 from meterbook.functions.text import JSON_OUTPUT
 from meterbook.operators.freshness import default_watch_list
-from meterbook.operators.upsert import with_row_id
+from meterbook.operators.upsert import one_row_per_key, with_row_id
 from meterbook.schema import LANDED_SCHEMAS
 from meterbook.session import shared_folder
 from meterbook.settings import DEFAULTS, Settings
@@ -100,11 +100,29 @@ class Workspace:
 
         Until the fact table is first written these are the exported rows, repeated keys included.
         """
-        if self.settings.warehouse and (self.facts.exists() or not self.landing.has("token_usage")):
+        if self._usage_is_stored():
             return with_row_id(self.facts.read_range(period) if period else self.facts.read())
         export = self.landing.read("token_usage")
         return export.where(period.holds("window_start")) if period else export
 
+    def usage_once(self, period: TimeRange | None = None) -> DataFrame:
+        """``usage`` with each key once, which takes no work once the fact table is written."""
+        if self._usage_is_stored():
+            return self.usage(period)
+        return one_row_per_key(self.usage(period))
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the fact, watermark, status and quarantine tables."""
+        tables = {
+            "token_usage": self.usage(),
+            "rollup_watermark": self.watermarks.read(),
+            "watchdog_status": self.status.read(),
+            "quarantine": self.quarantine.read(),
+        }
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def recorded_status(self) -> DataFrame:
         """The status rows that a check last wrote; an error if there are none anywhere."""
         if self.settings.warehouse and self.status.exists():
@@ -164,6 +182,11 @@ class Workspace:
         run = f"{self.now:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
         document.write.options(**JSON_OUTPUT).json(f"{self.warehouse}/{name}/{run}")
 
+    def _usage_is_stored(self) -> bool:
+        if self.settings.warehouse is None:
+            return False
+        return self.facts.exists() or not self.landing.has("token_usage")
+
     def _export(self, name: str) -> DataFrame | None:
         return self.landing.read(name) if self.landing.has(name) else None
 

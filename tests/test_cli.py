@@ -67,6 +67,13 @@ def test_a_report_takes_the_parameters_of_the_endpoint(run, landing, capsys):
     assert (day["group_key"], day["input_tokens"]) == ("2024-02-01T00:00:00.000Z", 100)
 
 
+def test_ad_hoc_sql_writes_its_result(spark, run, landing, tmp_path):
+    landing.add(token_usage=[stored(1)])
+    query = "SELECT threshold_seconds FROM token_usage JOIN watchdog_status USING (source_system)"
+    assert run("sql", query, "--output", str(tmp_path / "result")) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [(1800,)]
+
+
 def test_streams_and_housekeeping(run, landing, capsys):
     landing.add(trace_spans=[span("a")], rollup_watermark=[mark("ada", "12:00")])
     assert run("stream", "span_rollup") == 0

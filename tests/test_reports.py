@@ -18,7 +18,8 @@ from tests.builders import NOW, at, stored
 from tests.support import rows_of, stopped_before
 
 
-def test_sliced_windows_equal_plain_ones_and_cut_up_a_dominant_group(spark):
+@pytest.mark.parametrize(("only_hot", "whole_teams"), [([], 0), (["team"], 50)])
+def test_sliced_windows_equal_plain_ones_and_cut_up_a_dominant_group(spark, only_hot, whole_teams):
     rows = spark.range(6000).selectExpr(
         "IF(id % 3 = 0, id % 50, NULL) AS team",
         "IF(id = 0, -1000000000000, id * id) AS place",
@@ -27,8 +28,9 @@ def test_sliced_windows_equal_plain_ones_and_cut_up_a_dominant_group(spark):
     ordered = Window.partitionBy("team").orderBy("place")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    sliced = with_slices(rows, F.col("place"))
+    sliced = with_slices(rows, F.col("place"), only_hot=only_hot)
 
+    assert sliced.where("slice_no IS NULL").select("team").distinct().count() == whole_teams
     assert sliced.groupBy("team", "slice_no").count().agg(F.max("count")).first()[0] < 6000 / 12
     assert rows_of(with_previous(sliced, ["team"], "place", "score", "before")) == rows_of(
         rows.withColumn("before", F.lag("score").over(ordered))
