@@ -1,5 +1,6 @@
 """The worker's collection cycle."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -20,6 +21,8 @@ from meterbook.sources.registry import SourceRegistry
 from meterbook.sources.relay import SESSION_TAILERS, RelayedUsage
 from meterbook.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 SOURCE_ERROR_EXIT_CODE = 2
 
 _REPORT_TYPES = {
@@ -108,11 +111,17 @@ def run_cycle(
 
 
 def store_and_check(workspace: Workspace, harvests: Sequence[Harvest]) -> None:
-    """End a cycle. Freshness and the heartbeat are written even if storing the rows fails."""
+    """End a cycle. Freshness and the heartbeat are written even if storing the rows fails.
+
+    A failed check doesn't fail the cycle; the watchdog will miss the heartbeat.
+    """
     try:
         store(workspace, harvests)
     finally:
-        refresh_status(workspace)
+        try:
+            refresh_status(workspace)
+        except Exception:
+            log.exception("the freshness check failed")
 
 
 def _count_outcomes(harvests: Sequence[Harvest], inputs: Mapping[Source, DataFrame]) -> _Counts:

@@ -32,6 +32,16 @@ def build_session(config: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=RECOMMENDED_CONFIG | (config or {})).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, config: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``config``; the caller's own settings stay as they are."""
+    if not config:
+        return spark
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | config).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get(CHECKPOINT_DIR, None)

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 from threading import Event
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterbook.session import sibling_session
 from meterbook.sinks.table import Table
 from meterbook.sources.landed import LandingZone
 from meterbook.workspace import Workspace
@@ -27,6 +29,7 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     output_mode = "append"
+    spark_config: ClassVar[dict[str, str]] = {}
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
@@ -55,16 +58,17 @@ class StreamJob(ABC):
 
     def writer(
         self,
-        landing: LandingZone,
+        data_dir: str,
         max_bytes_per_batch: int | None = None,
         after_batch: Callable[[], None] = lambda: None,
     ) -> DataStreamWriter:
-        """The job's query over the files in ``landing``, ready to be given a trigger."""
+        """The job's query over the files in ``data_dir``, ready to be given a trigger."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             self.process(batch, batch_id)
             after_batch()
 
+        landing = LandingZone(sibling_session(self.workspace.spark, self.spark_config), data_dir)
         streams = [
             self.workspace.with_default_user(name, landing.read_stream(name, max_bytes_per_batch))
             for name in self.inputs
@@ -76,7 +80,8 @@ class StreamJob(ABC):
         """Process what has landed since the last run, in as many batches as that takes."""
         self.workspace = workspace = self.workspace.next_cycle()
         limit = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
-        self.writer(workspace.landing, limit).trigger(availableNow=True).start().awaitTermination()
+        writer = self.writer(workspace.landing.path, limit)
+        writer.trigger(availableNow=True).start().awaitTermination()
         self.caught_up()
 
     def follow(self, every: timedelta, stop: Event) -> None:

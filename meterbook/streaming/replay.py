@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterbook.operators.ordered import with_slices
 from meterbook.session import run_together
 from meterbook.sinks.files import Folder
-from meterbook.sources.landed import LandingZone
 from meterbook.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -47,8 +46,7 @@ def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
                     raise OSError(f"couldn't land {part} of {name} in {folder.path}")
 
     land_next_parts()
-    landing = LandingZone(spark, folder / "landing")
-    query = job.writer(landing, after_batch=land_next_parts).start()
+    query = job.writer(folder / "landing", after_batch=land_next_parts).start()
     try:
         query.processAllAvailable()
     finally:

@@ -5,6 +5,7 @@ streaming state, which could never be expired. A batch touches only the days tha
 """
 
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,8 @@ class FreshnessStream(StreamJob):
     name = "freshness"
     inputs = ("usage_writes",)
     output_mode = "complete"
+    # The state is one row per source, pre-aggregated by every task; one store is enough for it.
+    spark_config: ClassVar[dict[str, str]] = {"spark.sql.shuffle.partitions": "1"}
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)

@@ -112,6 +112,14 @@ def test_the_heartbeat_is_written_even_if_the_upsert_fails(spark, landing, setti
     assert states(workspace) == {"subscription": "never_seen", "__heartbeat__": "ok"}
 
 
+def test_an_unreadable_status_table_does_not_fail_the_cycle(spark, landing, settings, caplog):
+    landing.add_text("watchdog_status.parquet", "made-up text instead of Parquet")
+    data = landing.add(subscription_plans=[plan(1)])
+    report = cycle.collection_cycle(spark, data, settings, ["subscription"])
+    assert rows_of(report, *OUTCOME) == [("subscription", 1, 0, 1, "ok", 0)]
+    assert "the freshness check failed" in caplog.text
+
+
 @pytest.mark.usefixtures("large_tables")
 def test_the_incremental_check_of_later_cycles_equals_a_full_one(spark, landing, settings):
     data = landing.add(
