@@ -39,6 +39,12 @@ class LandingZone:
         """Whether the input has landed."""
         return self._ending(name) is not None
 
+    def is_small(self, name: str) -> bool:
+        """Whether the input is one file that Spark wouldn't split among all cores."""
+        ending = self._ending(name)
+        limit = self._cores * _SPLIT_BYTES
+        return ending is not None and self._folder.is_small_file(name + ending, limit)
+
     def read(self, name: str) -> DataFrame:
         """Everything that has landed for the input."""
         ending = self._ending(name)
@@ -51,10 +57,9 @@ class LandingZone:
 
         Their text compresses so well that even such a file takes long to parse.
         """
-        rows, cores = self.read(name), self._spark.sparkContext.defaultParallelism
-        ending = self._ending(name) if name in raw_files.READERS else None
-        is_small = ending and self._folder.is_small_file(name + ending, cores * _SPLIT_BYTES)
-        return rows.repartition(cores) if is_small else rows
+        rows = self.read(name)
+        is_payload = name in raw_files.READERS
+        return rows.repartition(self._cores) if is_payload and self.is_small(name) else rows
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that land in its folder."""
@@ -66,6 +71,10 @@ class LandingZone:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader, name, ending)
 
+    @property
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self._spark, self.path)

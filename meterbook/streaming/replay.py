@@ -62,6 +62,8 @@ def _queue(job: StreamJob, name: str, batches: int) -> list[str]:
     if not folder.has(f"backlog/{name}"):
         arrival = F.unix_micros(_ARRIVAL_COLUMNS[name])
         sliced = with_slices(job.workspace.landing.read(name), arrival, count=batches)
+        if job.workspace.landing.is_small(name):
+            sliced = sliced.hint("rebalance")
         draft = f"backlog/draft-{uuid.uuid4().hex}"
         sliced.write.partitionBy("slice_no").parquet(folder / draft)
         folder.rename(draft, f"backlog/{name}")
