@@ -14,10 +14,7 @@ _RATE_OF = {
 
 
 def with_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``price``: the list entry for the row's model, else for its model id, else null.
-
-    There is no broadcast hint: Spark broadcasts the list after checking its size.
-    """
+    """Add ``price``: the list entry for the row's model, else for its model id, else null."""
     entry = f"struct(model, {', '.join(_RATE_OF.values())})"
     by_name = prices.selectExpr("model", f"{entry} AS name_price")
     by_id = prices.selectExpr("model AS model_id", f"{entry} AS id_price")

@@ -73,7 +73,8 @@ def basis_distribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count each source's rows per measurement basis, and mark the bases it shouldn't have."""
-    return quality.basis_distribution(Workspace(spark, data_dir, settings).usage())
+    counts = quality.basis_distribution(Workspace(spark, data_dir, settings).usage())
+    return counts.orderBy("source_system", "measurement_basis")
 
 
 def offgrid_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -68,7 +68,7 @@ SELECT source_system, basis AS measurement_basis,
     END AS is_expected
 FROM (SELECT *, unnest(['exact', 'provider_aggregate', 'derived_estimate']) AS basis
       FROM token_usage)
-GROUP BY source_system, basis
+GROUP BY source_system, basis ORDER BY source_system, measurement_basis
 """
 
 OFFGRID_WINDOWS_SQL = """

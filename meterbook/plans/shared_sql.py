@@ -1,8 +1,5 @@
 """DuckDB fragments that the SQL statements of several jobs use, for the default settings."""
 
-from collections.abc import Callable
-from importlib import import_module
-
 NOW = "TIMESTAMPTZ '2024-03-15 00:18:00+00'"
 HORIZON = "TIMESTAMPTZ '2024-03-15 00:00:00+00'"
 WEEK_AGO = "TIMESTAMPTZ '2024-03-08 00:18:00+00'"
@@ -26,11 +23,6 @@ ROUTED_PROVIDER = """CASE
     ELSE coalesce(nullif(split_part(model_id, '-', 1), ''), 'local') END"""
 
 
-def statement_of(job: Callable) -> str | None:
-    """The SQL that states a job's result, if SQL can: ``JOB_SQL`` in the module beside the job."""
-    return getattr(import_module(f"{job.__module__}_sql"), f"{job.__name__.upper()}_SQL", None)
-
-
 def floored(time: str, minutes: int) -> str:
     """``time`` rounded down to a UTC grid."""
     return f"(time_bucket(INTERVAL {minutes} MINUTE, {time} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"

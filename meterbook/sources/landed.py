@@ -20,6 +20,7 @@ _TABLE_FORMATS = {
 _RAW_FOLDER = ""
 # By default, the fewest bytes of a file that Spark gives to one task.
 _SPLIT_BYTES = 4 * 2**20
+_BROADCAST_BYTES = 4 * 2**20
 # An installation may simply have none of these.
 _OPTIONAL_INPUTS = ("manual_files", "subscription_plans", "model_prices")
 
@@ -39,10 +40,10 @@ class LandingZone:
         """Whether the input has landed."""
         return self._ending(name) is not None
 
-    def is_small(self, name: str) -> bool:
-        """Whether the input is one file that Spark wouldn't split among all cores."""
+    def is_small(self, name: str, max_bytes: int | None = None) -> bool:
+        """Whether the input is one file of ``max_bytes``, or too small to split among all cores."""
         ending = self._ending(name)
-        limit = self._cores * _SPLIT_BYTES
+        limit = max_bytes or self._cores * _SPLIT_BYTES
         return ending is not None and self._folder.is_small_file(name + ending, limit)
 
     def read(self, name: str) -> DataFrame:
@@ -52,14 +53,18 @@ class LandingZone:
             return empty_frame(self._spark, LANDED_SCHEMAS[name])
         return self._load(self._spark.read, name, ending)
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Like ``read``, but payloads from a file too small to split are dealt out to all cores.
+    def read_tuned(self, name: str) -> DataFrame:
+        """Like ``read``, making use of the input being small if it is.
 
-        Their text compresses so well that even such a file takes long to parse.
+        Payloads are dealt out to all cores, since even a file too small to split takes long to
+        parse. The price list is broadcast; a larger one is left to a shuffled join.
         """
         rows = self.read(name)
-        is_payload = name in raw_files.READERS
-        return rows.repartition(self._cores) if is_payload and self.is_small(name) else rows
+        if name in raw_files.READERS and self.is_small(name):
+            return rows.repartition(self._cores)
+        if name == "model_prices" and self.is_small(name, _BROADCAST_BYTES):
+            return rows.hint("broadcast")
+        return rows
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that land in its folder."""
@@ -67,6 +72,9 @@ class LandingZone:
         if ending == _RAW_FOLDER and name not in raw_files.STREAMABLE:
             raise ValueError(f"one row of {name} spans several raw files; land it as a table")
         reader = self._spark.readStream
+        if ending == _RAW_FOLDER:
+            # A file that is moved into the folder keeps its old date, and must not be skipped.
+            reader = reader.option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader, name, ending)

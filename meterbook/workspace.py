@@ -1,5 +1,6 @@
 """One run's view of the landed inputs, the stored tables and the clock."""
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -52,7 +53,7 @@ class Workspace:
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self.landing = LandingZone(spark, data_dir)
+        self.landing = LandingZone(spark, os.fspath(data_dir))
         self.now = (settings.now or datetime.now(UTC)).astimezone(UTC)
         self._copy_export = copy_export or settings.warehouse is not None
         self._run_id = uuid.uuid4().hex
@@ -87,7 +88,7 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """A landed input."""
-        return self.with_default_user(name, self.landing.read_for_parsing(name))
+        return self.with_default_user(name, self.landing.read_tuned(name))
 
     def with_default_user(self, name: str, rows: DataFrame) -> DataFrame:
         """Give the default user, if there is one, to rows of the input ``name`` without a user."""

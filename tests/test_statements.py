@@ -6,11 +6,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from meterbook import catalog
-from meterbook.plans.shared_sql import statement_of
 from meterbook.schema import LANDED_SCHEMAS
 from tests import awkward
 from tests.builders import Landing
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 
 JOBS = catalog.jobs()
 WITHOUT_STATEMENT = {"approx_distinct_usage", "approx_request_quantiles", "missing_cost_estimate"}

@@ -3,6 +3,7 @@
 The broken files are made up.
 """
 
+import os
 import random
 from collections import Counter
 from dataclasses import replace
@@ -125,8 +126,10 @@ def test_a_drop_folder_is_imported_file_by_file(landing, drain, workspace):
     with stopped_before("token_usage"):
         drain(ManualImportStream)
     landing.add_text("manual_files/c.json", '[{"date": "2024-02-02", "input_tokens": 20}]')
+    landing.add_text("manual_files/moved-in.csv", "date,input_tokens\n2024-02-03,30")
+    os.utime(f"{landing.path}/manual_files/moved-in.csv", (NOW.timestamp(),) * 2)
 
-    assert rows_of(drain(ManualImportStream), "input_tokens") == [(1,), (20,)]
+    assert rows_of(drain(ManualImportStream), "input_tokens") == [(1,), (20,), (30,)]
     assert rows_of(workspace.quarantine.read(), "reason") == [("bad_file",), ("bad_time",)]
 
 
