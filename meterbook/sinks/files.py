@@ -25,6 +25,10 @@ class Folder:
         status = self._system.getFileStatus(self._hadoop_path(self / name))
         return status.isFile() and status.getLen() <= max_bytes
 
+    def size(self, name: str) -> int:
+        """The bytes of the file ``name``, or of all files in the sub-folder ``name``."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def children(self, name: str) -> list[str]:
         """The names inside the sub-folder ``name``, sorted."""
         entries = self._system.listStatus(self._hadoop_path(self / name))
