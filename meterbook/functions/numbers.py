@@ -23,7 +23,8 @@ def parse_number(text: Column) -> Column:
 
 def to_count(number: Column | str) -> Column:
     """``number`` rounded half up to a token count; null if it doesn't fit."""
-    return F.round(number).try_cast("bigint")
+    # The cast alone would let the double 2^63 pass as the greatest count.
+    return F.when(F.abs(number) < float(2**63), F.round(number).try_cast("bigint"))
 
 
 def to_cost(amount: Column) -> Column:

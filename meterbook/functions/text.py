@@ -1,5 +1,7 @@
 """Lines, CSV cells and JSON documents that arrive inside text columns."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ JSON_OUTPUT = {"timeZone": "UTC", "ignoreNullFields": "false"}
 _WHITE_SPACE = " \t\r\n\f\v"
 _CSV_CELL = r'((?:[^,"]++|"[^"]*+"?)*+)(?:,|\z)'
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
+# A name that no text can know, and so can't imitate the frame around it with.
+_SEAL = f"seal_{uuid4().hex[:12]}"
 
 
 def first_filled(*texts: Column | str, default: str) -> Column:
@@ -41,27 +45,30 @@ def csv_value(cell: Column) -> Column:
     return strip(F.when(cell.contains('"'), unquoted).otherwise(cell))
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """A struct whose ``value`` is ``text`` read as ``schema``; null unless it is such JSON."""
-    return _read_framed(text, f"value {schema}, ")
+def parse_json(text: Column | str, fields: str) -> Column:
+    """A struct whose ``value`` is ``text`` read as an object; null unless it is such JSON."""
+    values = _read_framed(text, f"struct<{fields}, {_SEAL} boolean>", f'{{"{_SEAL}":true}}')
+    sealed = F.filter(values, lambda pair: F.get(pair, 1)[_SEAL])
+    return F.get(F.transform(sealed, lambda pair: F.struct(pair[0].alias("value"))), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is one complete JSON document of any shape."""
-    return _read_framed(text, "").isNotNull()
+    values = _read_framed(text, "string", f'"{_SEAL}"')
+    return F.exists(values, lambda pair: F.get(pair, 1).eqNullSafe(_SEAL))
 
 
-def _read_framed(text: Column | str, value_field: str) -> Column:
-    """Parse ``text`` inside an object whose last member only a flawless document lets through.
+def _read_framed(text: Column | str, element: str, seal: str) -> Column:
+    """The array of ``text`` and ``seal``, inside an array that is empty if it has a flaw.
 
     By itself ``from_json`` ignores trailing text and returns the readable part of a cut-off
-    document, so that a broken answer would pass for a small one.
+    document, so that a broken answer would pass for a small one. The seal only comes second if the
+    text is exactly one value.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
     parsed = F.from_json(
         framed,
-        f"{value_field}complete boolean, flaw string",
+        f"{_SEAL} array<{element}>, flaw string",
         STRICT_JSON | {"columnNameOfCorruptRecord": "flaw"},
     )
-    flawless = F.filter(F.array(parsed), lambda frame: frame["complete"] & frame["flaw"].isNull())
-    return F.get(flawless, 0)
+    return F.filter(F.array(parsed), lambda frame: frame["flaw"].isNull())[_SEAL]

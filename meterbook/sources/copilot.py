@@ -84,7 +84,7 @@ def report_records(reports: DataFrame) -> DataFrame:
     )
     records = (
         opened.selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (position, text)")
-        .withColumn("record", parse_json("text", f"struct<{', '.join(_RECORD_FIELDS)}>")["value"])
+        .withColumn("record", parse_json("text", ", ".join(_RECORD_FIELDS))["value"])
         .selectExpr(
             "*",
             f"coalesce(position + 1, {WHOLE_INPUT}) AS record_no",

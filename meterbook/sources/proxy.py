@@ -18,23 +18,23 @@ from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.fetches import failed_pull, failure_cause
 
 # Instant results have one pair of time and value, range results a list of them.
-_ANSWER_SCHEMA = """struct<status string, data struct<result array<struct<
+_ANSWER_FIELDS = """status string, data struct<result array<struct<
     metric struct<model string, model_id string>,
     value array<string>,
     `values` array<array<string>>
->>>>"""
+>>>"""
 _BODIES = {kind: f"{kind}_body" for kind in TOKEN_METRICS}
 
 
 def pull_failure() -> Column:
     """Why a metric pull failed, or null; this skips over the results without reading them."""
-    return _failure([parse_json(body, "struct<status string>") for body in _BODIES.values()])
+    return _failure([parse_json(body, "status string") for body in _BODIES.values()])
 
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:
     """One row per pull with its ``answers`` by token kind, or else a ``rejection``."""
     parsed = pulls.withColumns(
-        {kind: parse_json(body, _ANSWER_SCHEMA) for kind, body in _BODIES.items()}
+        {kind: parse_json(body, _ANSWER_FIELDS) for kind, body in _BODIES.items()}
     )
     cause = _failure([F.col(kind) for kind in _BODIES])
     answers = ", ".join(f"'{kind}', {kind}.value.data.result" for kind in _BODIES)

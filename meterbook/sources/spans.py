@@ -29,7 +29,7 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"`{key}` string" for key in _ATTRIBUTE_KEYS.values())
     incomplete = F.expr("input_tokens IS NULL OR output_tokens IS NULL OR coalesce(model, '') = ''")
-    attributes = F.when(incomplete, parse_json("attributes_json", f"struct<{schema}>")["value"])
+    attributes = F.when(incomplete, parse_json("attributes_json", schema)["value"])
     model = first_filled("model", f"attributes.`{_ATTRIBUTE_KEYS['model']}`", default=UNKNOWN)
     return (
         spans.withColumn("attributes", attributes)

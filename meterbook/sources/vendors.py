@@ -101,7 +101,7 @@ class VendorReports(Source):
 
     def _report_schema(self, result_fields: str) -> str:
         results = f"results array<struct<model string, {result_fields}>>"
-        return f"struct<data array<struct<{self.bounds_schema}, {results}>>>"
+        return f"data array<struct<{self.bounds_schema}, {results}>>"
 
     def _results(self, records: DataFrame, report: str) -> DataFrame:
         """One row per result of a report, with a ``record_no`` that follows the body's order."""

@@ -71,6 +71,7 @@ def test_only_complete_strict_json_is_json(spark):
     expected |= dict.fromkeys(
         ["", None, '{"a":[1]', '{"a":1} x', '{"a":1}}', "{'a':1}", "[NaN]", "[1,]", "<html>"], False
     )
+    expected |= dict.fromkeys(['[1],"note":"x"', "1,2", '1],"b":[2', '{},"complete":true}'], False)
     assert evaluate(spark, text.is_json, expected) == expected
 
 
