@@ -6,7 +6,7 @@ import os
 import pkgutil
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from threading import Event
@@ -19,7 +19,7 @@ from meterbook import catalog
 from meterbook.functions.clock import WEEK, TimeRange
 from meterbook.functions.text import JSON_OUTPUT
 from meterbook.operators.freshness import STATES
-from meterbook.operators.usage import GROUPS, report_pages
+from meterbook.operators.usage import GROUPS
 from meterbook.plans import backfill, cycle, monitoring, quality, reports
 from meterbook.session import build_session
 from meterbook.settings import Settings
@@ -92,11 +92,15 @@ def _watchdog(workspace: Workspace, options: argparse.Namespace) -> int:
 
 
 def _report(workspace: Workspace, options: argparse.Namespace) -> int:
-    """Print the usage endpoint's answer as JSON, one line per page."""
+    """Print the usage endpoint's answer as one JSON document, a group at a time."""
     period = TimeRange(options.start or workspace.now - WEEK, options.end or workspace.now)
     request = {name: getattr(options, name) for name in ("group", "source", "provider")}
     answer = _call(reports.usage_report, workspace, period=period, **request)
-    _print_json(report_pages(answer.where("NOT is_summary").drop("is_summary")).orderBy("page"))
+    print('{"rows":[', end="")
+    for number, row in enumerate(_json_lines(answer.where("NOT is_summary").drop("is_summary"))):
+        print("," if number else "", row, sep="", end="")
+    total = answer.where("is_summary").select("input_tokens", "output_tokens", "cost_usd")
+    print(f'],"summary":{next(_json_lines(total))}}}')
     return 0
 
 
@@ -143,10 +147,14 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _print_json(documents: DataFrame) -> None:
-    for (text,) in documents.select(F.to_json(F.struct("*"), JSON_OUTPUT)).toLocalIterator():
+    for text in _json_lines(documents):
         print(text)
 
 
+def _json_lines(rows: DataFrame) -> Iterator[str]:
+    return (row[0] for row in rows.select(F.to_json(F.struct("*"), JSON_OUTPUT)).toLocalIterator())
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

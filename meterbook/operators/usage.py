@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, HOUR, floor_time, midnight, utc_date
 from meterbook.operators.frames import union_all
-from meterbook.operators.ordered import with_running, with_slices
 from meterbook.schema import MEASUREMENT_BASES
 
 # The ways to group a usage report, and the column behind each.
@@ -66,29 +65,6 @@ def with_grand_total(groups: DataFrame) -> DataFrame:
     return union_all([rows, total]).orderBy("is_summary", F.desc("cost_usd"))
 
 
-def report_pages(groups: DataFrame, page_size: int = 10_000) -> DataFrame:
-    """The endpoint's answer: the ``rows``, dearest first, and their ``summary``.
-
-    That is one row unless there are more groups than fit a page. Then every ``page`` holds the
-    next ones, so that no task has to gather them all. ``groups`` should be materialised.
-    """
-    rows = groups.selectExpr("-cost_usd AS descending", "group_key", "struct(*) AS row", "1 AS one")
-    if groups.count() <= page_size:
-        paged = rows.selectExpr("*", "1L AS page")
-    else:
-        sliced = with_slices(rows, F.col("descending"))
-        counted = with_running(sliced, [], ["descending", "group_key"], F.sum, "one", "before")
-        paged = counted.selectExpr("*", f"coalesce(before, 0) div {page_size} + 1 AS page")
-    total = grand_total(groups).selectExpr("struct(*) AS summary")
-    entry = "IF(row IS NULL, NULL, struct(descending, row))"
-    return (
-        union_all([paged, total.selectExpr("1L AS page")])
-        .groupBy("page")
-        .agg(F.expr(f"sort_array(collect_list({entry})).row AS rows"))
-        .withColumn("summary", total.scalar())
-    )
-
-
 def tokens_over_time(usage: DataFrame, interval: timedelta) -> DataFrame:
     """Tokens per source and bucket; a row counts wholly in the bucket in which it starts."""
     bucket = floor_time("window_start", interval).alias("bucket_start")

@@ -22,7 +22,7 @@ def proxy_hourly_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the metrics server's hourly answers as priced hourly usage."""
-    workspace = Workspace(spark, data_dir, settings, copy_export=False)
+    workspace = Workspace(spark, data_dir, settings)
     return ingest(workspace, HourlyProxyPulls(workspace.read))
 
 
@@ -30,52 +30,52 @@ def proxy_range_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the metrics server's multi-window answers as priced quarter-hour usage."""
-    workspace = Workspace(spark, data_dir, settings, copy_export=False)
+    workspace = Workspace(spark, data_dir, settings)
     return ingest(workspace, RangeProxyPulls(workspace.read))
 
 
 def openai_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the latest daily usage per model that OpenAI reports, with its billed cost."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), OpenAiReports())
+    return ingest(Workspace(spark, data_dir, settings), OpenAiReports())
 
 
 def anthropic_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the latest daily usage per model that Anthropic reports, with cache counts and cost."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), AnthropicReports())
+    return ingest(Workspace(spark, data_dir, settings), AnthropicReports())
 
 
 def copilot_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the code assistant's completed days as organisation-level usage."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), CopilotReports())
+    return ingest(Workspace(spark, data_dir, settings), CopilotReports())
 
 
 def subscription_billing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Book each enabled flat plan once for its current billing period."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), Subscriptions())
+    return ingest(Workspace(spark, data_dir, settings), Subscriptions())
 
 
 def subscription_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Book every billing period of each enabled flat plan since the start of collection."""
-    workspace = Workspace(spark, data_dir, settings, copy_export=False)
+    workspace = Workspace(spark, data_dir, settings)
     return ingest(workspace, Subscriptions(past_periods=True))
 
 
 def manual_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the estimates in hand-made CSV and JSON files."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), ManualFiles())
+    return ingest(Workspace(spark, data_dir, settings), ManualFiles())
 
 
 def trace_span_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store editor trace spans of the old and the new schema as hourly usage."""
-    return ingest(Workspace(spark, data_dir, settings, copy_export=False), TraceSpans())
+    return ingest(Workspace(spark, data_dir, settings), TraceSpans())
 
 
 def all_sources_load(

@@ -49,7 +49,7 @@ def watchdog_verdict(
     """
     workspace = Workspace(spark, data_dir, settings)
     status = workspace.recorded_status()
-    workspace.write_document("watchdog_summary", status_document(workspace, status))
+    workspace.write_json("watchdog_summary", status_document(workspace, status))
     return freshness.verdicts(status, [workspace.now + offset for offset in look_ahead])
 
 
@@ -103,6 +103,14 @@ def refresh_status(workspace: Workspace) -> None:
     workspace.status.rewrite(check, marks={_FACTS_CHECKED: version.number})
 
 
+def finish_cycle(workspace: Workspace) -> None:
+    """Refresh freshness and the heartbeat. A failure is only logged: the watchdog will notice."""
+    try:
+        refresh_status(workspace)
+    except Exception:
+        log.exception("the freshness check failed")
+
+
 def watch_source(
     workspace: Workspace, source: str, budget: timedelta | None = None, paused: str | None = None
 ) -> None:

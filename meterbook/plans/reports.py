@@ -27,7 +27,7 @@ def usage_report(
 ) -> DataFrame:
     """Answer a request of the usage endpoint: one row per group, then the grand total.
 
-    The answer is also written as the JSON document ``usage_report``.
+    The answer is also written as JSON under ``usage_report``: all ``rows``, then one ``summary``.
 
     Args:
         period: The last week by default.
@@ -36,7 +36,8 @@ def usage_report(
     workspace = Workspace(spark, data_dir, settings)
     rows = workspace.usage(period or workspace.until_now(WEEK))
     groups = materialize(usage.usage_by(rows, group, source, provider))
-    workspace.write_document("usage_report", usage.report_pages(groups))
+    workspace.write_json("usage_report", groups.orderBy(F.desc("cost_usd"), "group_key"), "rows")
+    workspace.write_json("usage_report", usage.grand_total(groups), "summary")
     return usage.with_grand_total(groups)
 
 

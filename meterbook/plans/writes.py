@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -60,8 +59,8 @@ def concurrent_collector_upserts(
 ) -> DataFrame:
     """Let several collectors apply their parts of the write log at once, and return the table.
 
-    The collectors share nothing but the warehouse folder, as separate applications would. One
-    that finds its partitions changed merges again, so the result is that of ``usage_upsert``.
+    The collectors share nothing but the warehouse folder, as separate applications would. Each
+    source has partitions of its own, so each merges once and the result is that of one upsert.
     """
     workspace = Workspace(spark, data_dir, settings)
     workspace.facts.create()
@@ -71,7 +70,7 @@ def concurrent_collector_upserts(
     shares.append(source.isNull() | ~source.isin(separate))
 
     def collect(share: Column) -> None:
-        own = Workspace(spark, data_dir, replace(settings, warehouse=workspace.warehouse))
+        own = workspace.next_cycle()
         apply_writes(own, own.read("usage_writes").where(share), own.now)
 
     run_together(spark, *(partial(collect, share) for share in shares))
@@ -120,13 +119,10 @@ def offgrid_cleanup(
     """Delete the off-grid rows that a test run just wrote for ``source``, and return them.
 
     They are recorded in ``deleted_rows`` first. Where there is no fact table yet, the rows are
-    deleted from ``token_usage_copy``, a row-by-row copy of the export.
+    deleted from a copy of the export, which reports and the migration read from then on.
     """
     workspace = Workspace(spark, data_dir, settings)
-    table = workspace.facts
-    if not table.exists():
-        export = Seed(workspace.usage())
-        table = workspace.table("token_usage_copy", partition=table.partition, seed=export)
+    table = workspace.facts if workspace.facts.exists() else workspace.export_copy
     doomed = quality.is_test_pollution(source, workspace.now - look_back)
     deleted = materialize(upsert.with_row_id(table.read().where(doomed)))
     entries = deleted.selectExpr("*", "concat(id, '@', unix_micros(updated_at)) AS entry_id")

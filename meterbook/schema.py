@@ -27,6 +27,7 @@ COPILOT = "copilot"
 SUBSCRIPTION = "subscription"
 MANUAL = "manual"
 VENDOR_APIS = (OPENAI_API, ANTHROPIC_API)
+BUILT_IN_SOURCES = (PROXY, *VENDOR_APIS, COPILOT, SUBSCRIPTION, MANUAL)
 HEARTBEAT = "__heartbeat__"
 
 # A null cache count means "not reported" and a null cost "no price"; neither is the same as 0.

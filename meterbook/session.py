@@ -21,6 +21,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

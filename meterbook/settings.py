@@ -1,12 +1,14 @@
 """The parameters that all jobs share."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from meterbook.functions.clock import DAY, QUARTER_HOUR
 from meterbook.schema import WINDOW_LENGTHS
 
 SNAPSHOT_TIME = datetime(2024, 3, 15, 0, 18, tzinfo=UTC)
+# The same instant as another object, by which a time that was left out is told from a stated one.
+_UNSTATED_TIME = SNAPSHOT_TIME.replace()
 
 
 @dataclass(frozen=True)
@@ -14,8 +16,8 @@ class Settings:
     """How a run sees time and where it stores its tables.
 
     Attributes:
-        now: The instant of the run. It is pinned by default so that results can be reproduced;
-            None follows the wall clock, as the command line does.
+        now: The instant of the run; None follows the wall clock, as the command line does. A trial
+            run may leave it out and is then pinned, so that its results can be reproduced.
         lag: How long after its end a window counts as complete.
         window_width: The grid of counter rollups and watermarks.
         history_start: Where collection begins when nothing is stored yet.
@@ -28,7 +30,7 @@ class Settings:
             ``spark.checkpoint.dir``, which makes it a trial run.
     """
 
-    now: datetime | None = SNAPSHOT_TIME
+    now: datetime | None = _UNSTATED_TIME
     lag: timedelta = timedelta(minutes=5)
     window_width: timedelta = QUARTER_HOUR
     history_start: datetime = datetime(2024, 1, 1, tzinfo=UTC)
@@ -40,6 +42,8 @@ class Settings:
     warehouse: str | None = None
 
     def __post_init__(self) -> None:
+        if self.warehouse is not None and self.now is _UNSTATED_TIME:
+            raise ValueError("a warehouse needs now to be stated: an instant, or None for the clock")
         if any(time and time.tzinfo is None for time in (self.now, self.history_start)):
             raise ValueError("now and history_start need a time zone")
         if self.lag < timedelta(0):
@@ -49,5 +53,9 @@ class Settings:
         if self.backfill_cap < self.window_width or self.backfill_cap % self.window_width:
             raise ValueError("backfill_cap must be a whole number of windows")
 
+    def storing_in(self, warehouse: str) -> "Settings":
+        """The same settings, with the same time, for the tables in ``warehouse``."""
+        return replace(self, now=self.now and self.now.replace(), warehouse=warehouse)
+
 
 DEFAULTS = Settings()

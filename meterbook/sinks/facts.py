@@ -6,24 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange, date_of, utc_date
+from meterbook.operators.frames import join_on
 from meterbook.operators.upsert import FEW_ROWS, adopt_export, replace_few_rows, replace_rows
-from meterbook.schema import STORED_FACT_TYPES, SUBSCRIPTION, ddl
+from meterbook.schema import BUILT_IN_SOURCES, STORED_FACT_TYPES, SUBSCRIPTION, USAGE_KEY, ddl
 from meterbook.sinks.table import Extent, Seed, Table
 
+# Any text can name a source, so all but the built-in ones are hashed to this many partitions a day.
+_CUSTOM_SHARES = 32
+
 
 def usage_partition(day: Column) -> Column:
-    """The partition for usage of ``day``: ``YYYY-MM-DD``, or ``YYYY-MM`` for flat plans.
+    """The partition for a source's usage of ``day``, as ``YYYY-MM-DD_source``.
 
-    Every cycle rewrites the current period of every plan. Kept with the days on which their
-    periods start, plans would make each cycle rewrite a month of all other usage.
+    Collectors of different sources thus never rewrite each other's rows. Flat plans are kept by
+    month instead, since every cycle rewrites the current period of every plan.
     """
-    name = day.cast("string")
-    month = F.substring(name, 1, len("YYYY-MM"))
-    return F.when(F.col("source_system") == SUBSCRIPTION, month).otherwise(name)
+    source, name = F.col("source_system"), day.cast("string")
+    period = F.when(source == SUBSCRIPTION, F.substring(name, 1, len("YYYY-MM"))).otherwise(name)
+    share = F.expr(f"concat('custom', pmod(xxhash64(source_system), {_CUSTOM_SHARES}))")
+    return F.concat_ws("_", period, F.when(source.isin(*BUILT_IN_SOURCES), source).otherwise(share))
 
 
 class FactTable(Table):
-    """Usage rows partitioned by the start of their window, seeded from an optional export."""
+    """Usage rows by source and start of their window, seeded from an optional export."""
 
     def __init__(self, spark: SparkSession, path: str, export: DataFrame | None = None) -> None:
         seed = None if export is None else Seed(export, adopt_export)
@@ -37,16 +42,21 @@ class FactTable(Table):
         """
         extent = self.extent(batch) if extent is None else extent
         size = sum(extent.values())
-        is_few = size <= FEW_ROWS and self.is_split()
+        is_few = size <= FEW_ROWS and self.exists()
         self.rewrite(partial(replace_few_rows if is_few else replace_rows, batch=batch), extent)
         return size
 
+    def remove(self, keys: DataFrame) -> None:
+        """Delete the rows that have one of the usage ``keys``, which should be materialised."""
+        self.rewrite(lambda stored: join_on(stored, keys, USAGE_KEY, "left_anti"), self.extent(keys))
+
     def read_range(self, period: TimeRange) -> DataFrame:
         """The rows whose window starts in ``period``, without opening other partitions."""
         first = date_of(period.start).isoformat()
         last = date_of(period.end).isoformat() if period.end else None
 
         def overlaps(partition: str) -> bool:
-            return first[: len(partition)] <= partition and (last is None or partition <= last)
+            days = partition.partition("_")[0]
+            return first[: len(days)] <= days and (last is None or days <= last)
 
         return self.read_matching(overlaps).where(period.holds("window_start"))

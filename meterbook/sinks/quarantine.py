@@ -16,11 +16,11 @@ def rejections_of(records: DataFrame, feed: str) -> DataFrame:
 
 
 class Quarantine(Table):
-    """What couldn't be used, with its reason and raw content, by day of arrival."""
+    """What couldn't be used, with its reason and raw content, by month of arrival."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        day = F.coalesce(day_name("received_at"), F.lit("undated"))
-        super().__init__(spark, path, f"entry_id string, feed string, {REJECTION_SCHEMA}", day)
+        month = F.coalesce(F.substring(day_name("received_at"), 1, 7), F.lit("undated"))
+        super().__init__(spark, path, f"entry_id string, feed string, {REJECTION_SCHEMA}", month)
 
     def add(self, entries: DataFrame) -> int:
         """Store those of ``entries`` that earlier runs haven't, and return the number of all."""

@@ -1,8 +1,5 @@
 """Summary tables that follow another table partition by partition."""
 
-from pyspark.sql import DataFrame
-
-from meterbook.session import materialize
 from meterbook.sinks.table import Change, Table
 
 _SOURCE_VERSION = "source_version"
@@ -21,12 +18,4 @@ def refresh_summary(summary: Table, source: Table, summarize: Change) -> None:
     changed = None if shown is None else version.changed_since(shown)
     fresh = summarize(source.read(changed, version))
     extent = None if changed is None else dict.fromkeys(changed, 0)
-    if source.is_split():
-        # Only the summary of a large table can be large enough for its size to matter.
-        fresh = materialize(fresh)
-        extent = {**(extent or {}), **summary.extent(fresh)}
-
-    def swap(stored: DataFrame) -> DataFrame:
-        return stored.where(~summary.within(changed or [])).unionByName(fresh)
-
-    summary.rewrite(swap, extent, {_SOURCE_VERSION: version.number})
+    summary.rewrite(lambda outdated: fresh, extent, {_SOURCE_VERSION: version.number})

@@ -1,5 +1,7 @@
 """A Parquet table whose writes are all-or-nothing and touch only the partitions they change."""
 
+import random
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
@@ -14,11 +16,9 @@ from meterbook.schema import ddl
 from meterbook.sinks.files import Folder
 from meterbook.sinks.versions import Version, VersionLog
 
-# A table that has taken in fewer rows stays in one folder: a file per day would cost more to open
-# than pruning saves.
-SPLIT_ABOVE_ROWS = 1_000_000
 _COMPACT_ABOVE_FOLDERS = 32
 _MAX_ATTEMPTS = 50
+_LONGEST_PAUSE_SECONDS = 30
 _LONGEST_WRITE = timedelta(days=7)
 _PARTITION = "part"
 
@@ -79,28 +79,21 @@ class Table:
         """The progress that a writer last recorded under ``name``."""
         return self.version().marks.get(name)
 
-    def is_split(self) -> bool:
-        """Whether the table has grown large enough to be stored by partition."""
-        return any(map(_partition_of, self.version().folders))
-
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of some or all partitions. Later writes don't change what it returns."""
         version = version or self.version()
         rows = self._scan(version, partitions)
-        is_pruned = version.number > 0 and all(map(_partition_of, version.folders))
-        return rows if partitions is None or is_pruned else rows.where(self.within(partitions))
+        if partitions is None or version.number:
+            return rows
+        return rows.where(self.partition.isin(list(partitions)))
 
     def read_matching(self, wanted: Callable[[str], bool]) -> DataFrame:
         """At least the rows of the partitions whose name is ``wanted``."""
         version = self.version()
         names = set(map(_partition_of, version.folders))
-        return self._scan(version, [name for name in names if not name or wanted(name)])
-
-    def within(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of ``partitions``."""
-        return F.find_in_set(self.partition, F.lit(",".join(partitions))) > 0
+        return self._scan(version, list(filter(wanted, names)))
 
     def extent(self, rows: DataFrame) -> Extent:
         """Count ``rows`` per partition; the calendar bounds the size of the answer."""
@@ -116,7 +109,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace the whole table and return the rows as stored."""
-        folders = self._write(rows, split=self.partition is not None)
+        folders = self._write(rows)
         while True:
             base = self.version()
             marked = {**base.marks, **(marks or {})}
@@ -129,9 +122,9 @@ class Table:
     ) -> None:
         """Replace stored rows by ``change(stored)``.
 
-        ``change`` is given at least the partitions of ``extent``, or the whole table without one,
-        and must pass on the rows that it leaves alone. It is called again on the newer rows if
-        another writer changes the same partitions first.
+        ``change`` is given the partitions of ``extent``, or without one the whole table, or a seed
+        that isn't stored yet. It must pass on the rows that it leaves alone, and is called again on
+        the newer rows if another writer changes the same partitions first.
         """
         self._commit(change, extent, marks or {}, replace=True)
 
@@ -183,9 +176,10 @@ class Table:
     def _commit(self, build: Change, extent: Extent | None, marks: Marks, replace: bool) -> None:
         if self._seed and not replace:
             self.create()
-        for _ in range(_MAX_ATTEMPTS):
+        for attempt in range(_MAX_ATTEMPTS):
             if self._try_commit(build, extent, marks, replace):
                 return
+            time.sleep(random.uniform(0, min(0.25 * 2**attempt, _LONGEST_PAUSE_SECONDS)))
         raise WriteConflict(f"gave up on {self._folder.path} after {_MAX_ATTEMPTS} attempts")
 
     def _try_commit(
@@ -200,17 +194,10 @@ class Table:
             return True
 
         read = _covering(start, scope)
-        taken = sum((extent or {}).values())
-        if seeding and self.partition is not None:
-            taken += self._seed.rows.count()
         written, schema = [], start.schema or self._schema
         if not idle:
             rows = build(self._scan(start, scope))
-            split = self.partition is not None and start.rows_taken + taken > SPLIT_ABOVE_ROWS
-            if not (split or replace):
-                # A few rows sifted from a huge input would otherwise make one tiny file per task.
-                rows = rows.hint("rebalance")
-            written, schema = self._write(rows, split), ddl(dict(rows.dtypes))
+            written, schema = self._write(rows), ddl(dict(rows.dtypes))
 
         dropped = set(read) if replace else set()
         while _covering(base := self.version(), scope) == read:
@@ -219,7 +206,6 @@ class Table:
                 number=number,
                 folders=[folder for folder in base.folders if folder not in dropped] + written,
                 schema=schema,
-                rows_taken=base.rows_taken + taken,
                 changed_in=base.changed_in | dict.fromkeys(extent or (), number),
                 marks={**base.marks, **marks},
             )
@@ -227,9 +213,9 @@ class Table:
                 return True
         return False
 
-    def _write(self, rows: DataFrame, split: bool) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{datetime.now(UTC):%Y%m%d}-{uuid.uuid4().hex}"
-        if not split:
+        if self.partition is None:
             rows.write.parquet(self._folder / folder)
             return [folder]
         # Rebalancing spreads a busy day over many tasks and packs quiet days into few.
@@ -240,13 +226,13 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    """The one partition that a folder holds; empty if it may hold rows of any."""
+    """The one partition that a folder holds; empty in a table without partitions."""
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
 def _covering(version: Version, partitions: Collection[str] | None) -> list[str]:
-    """The folders that may hold rows of ``partitions``."""
+    """The folders that hold rows of ``partitions``."""
     if partitions is None:
         return version.folders
-    wanted = {"", *partitions} if partitions else set()
+    wanted = set(partitions)
     return [folder for folder in version.folders if _partition_of(folder) in wanted]

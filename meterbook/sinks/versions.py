@@ -19,7 +19,6 @@ class Version:
     Attributes:
         folders: The Parquet folders, relative to the table.
         schema: The columns, as DDL.
-        rows_taken: How many rows all writes so far have brought in, replacements included.
         changed_in: For each partition, the number of the version that last changed it.
         marks: Progress that writers record in the same step as their rows.
     """
@@ -27,7 +26,6 @@ class Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: str | None = None
-    rows_taken: int = 0
     changed_in: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int | None] = field(default_factory=dict)
 

@@ -147,12 +147,14 @@ class ManualImportStream(StreamJob):
 def stream_collection_daemon(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay all fetched answers and reports through the streaming worker; return the facts."""
-    return replay(CollectionDaemon(Workspace(spark, data_dir, settings, copy_export=False)))
+    """Replay all fetches through the streaming worker into an empty fact table, and return that."""
+    workspace = Workspace(spark, data_dir, settings).apart("replays/collection")
+    return replay(CollectionDaemon(workspace))
 
 
 def stream_manual_import(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay all uploads through the streaming import, and return the fact table."""
-    return replay(ManualImportStream(Workspace(spark, data_dir, settings, copy_export=False)))
+    """Replay all uploads through the streaming import into an empty fact table, and return that."""
+    workspace = Workspace(spark, data_dir, settings).apart("replays/manual_import")
+    return replay(ManualImportStream(workspace))

@@ -2,14 +2,13 @@
 
 import os
 import uuid
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import DAY, HOUR, TimeRange, floor_instant
+from meterbook.functions.clock import DAY, HOUR, TimeRange, floor_instant, utc_date
 from meterbook.functions.text import JSON_OUTPUT
 from meterbook.operators.freshness import default_watch_list
 from meterbook.operators.upsert import one_row_per_key, with_row_id
@@ -17,7 +16,7 @@ from meterbook.schema import LANDED_SCHEMAS
 from meterbook.session import shared_folder
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.baselines import Baselines
-from meterbook.sinks.facts import FactTable
+from meterbook.sinks.facts import FactTable, usage_partition
 from meterbook.sinks.quarantine import Quarantine
 from meterbook.sinks.table import Seed, Table
 from meterbook.sources.landed import LandingZone
@@ -40,8 +39,7 @@ class Workspace:
     ``watchdog_status``. Each stored table reads as its export until a job first writes it.
 
     Args:
-        copy_export: False lets a trial run start from an empty fact table instead of copying the
-            exported one. A named warehouse always starts from the export.
+        starts_empty: The fact table ignores the export.
     """
 
     def __init__(
@@ -49,21 +47,24 @@ class Workspace:
         spark: SparkSession,
         data_dir: str,
         settings: Settings = DEFAULTS,
-        copy_export: bool = True,
+        starts_empty: bool = False,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self.landing = LandingZone(spark, os.fspath(data_dir))
         self.now = (settings.now or datetime.now(UTC)).astimezone(UTC)
-        self._copy_export = copy_export or settings.warehouse is not None
+        self._starts_empty = starts_empty
         self._run_id = uuid.uuid4().hex
 
     def next_cycle(self) -> "Workspace":
         """The same folders with the clock read again."""
-        settings = replace(self.settings, warehouse=self.warehouse)
-        following = Workspace(self.spark, self.landing.path, settings)
-        following.facts = self.facts
-        return following
+        settings = self.settings.storing_in(self.warehouse)
+        return Workspace(self.spark, self.landing.path, settings, self._starts_empty)
+
+    def apart(self, name: str) -> "Workspace":
+        """The same inputs with tables of their own under ``name``, the fact table empty at first."""
+        settings = self.settings.storing_in(f"{self.warehouse}/{name}")
+        return Workspace(self.spark, self.landing.path, settings, starts_empty=True)
 
     def horizon(self, width: timedelta | None = None) -> datetime:
         """The end of the newest window whose lag has passed."""
@@ -87,7 +88,9 @@ class Workspace:
         return TimeRange(self.now - span if span else self.settings.history_start, self.now, closed)
 
     def read(self, name: str) -> DataFrame:
-        """A landed input."""
+        """A landed input. Once rows were deleted from a copy of the exported usage, that copy."""
+        if name == "token_usage" and self.settings.warehouse and self.export_copy.exists():
+            return self.export_copy.read()
         return self.with_default_user(name, self.landing.read_tuned(name))
 
     def with_default_user(self, name: str, rows: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ class Workspace:
         """
         if self._usage_is_stored():
             return with_row_id(self.facts.read_range(period) if period else self.facts.read())
-        export = self.landing.read("token_usage")
+        export = self.read("token_usage")
         return export.where(period.holds("window_start")) if period else export
 
     def usage_once(self, period: TimeRange | None = None) -> DataFrame:
@@ -143,9 +146,16 @@ class Workspace:
     @cached_property
     def facts(self) -> FactTable:
         """The usage fact table."""
-        export = self._export("token_usage") if self._copy_export else None
+        export = None if self._starts_empty else self._export("token_usage")
         return FactTable(self.spark, f"{self.warehouse}/token_usage", export)
 
+    @cached_property
+    def export_copy(self) -> Table:
+        """The exported usage row by row, for deleting from it before the fact table is made."""
+        by_day = usage_partition(utc_date("window_start"))
+        seed = Seed(self.landing.read("token_usage")) if self.landing.has("token_usage") else None
+        return self.table("token_usage_copy", LANDED_SCHEMAS["token_usage"], by_day, seed)
+
     @cached_property
     def watermarks(self) -> Table:
         """How far each collector has got."""
@@ -178,10 +188,10 @@ class Workspace:
         """Any other table of the warehouse."""
         return Table(self.spark, f"{self.warehouse}/{name}", schema, partition, seed)
 
-    def write_document(self, name: str, document: DataFrame) -> None:
-        """Write a one-row answer as JSON to a new folder, named for the run, under ``name``."""
-        run = f"{self.now:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        document.write.options(**JSON_OUTPUT).json(f"{self.warehouse}/{name}/{run}")
+    def write_json(self, name: str, rows: DataFrame, part: str = "") -> None:
+        """Write an answer, or a ``part`` of it, as JSON lines to the run's folder under ``name``."""
+        run = f"{self.now:%Y%m%dT%H%M%SZ}-{self._run_id[:8]}"
+        rows.write.options(**JSON_OUTPUT).json(f"{self.warehouse}/{name}/{run}/{part}")
 
     def _usage_is_stored(self) -> bool:
         if self.settings.warehouse is None:
@@ -189,7 +199,7 @@ class Workspace:
         return self.facts.exists() or not self.landing.has("token_usage")
 
     def _export(self, name: str) -> DataFrame | None:
-        return self.landing.read(name) if self.landing.has(name) else None
+        return self.read(name) if self.landing.has(name) else None
 
     def _seeded(self, name: str, rows: DataFrame | None) -> Table:
         return self.table(name, LANDED_SCHEMAS[name], seed=None if rows is None else Seed(rows))

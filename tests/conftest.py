@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from meterbook import Settings
 from meterbook.session import build_session
-from meterbook.sinks import table
-from tests.builders import Landing
+from tests.builders import NOW, Landing
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +30,17 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_root() -> str:
+    """The folder of the sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture
@@ -45,10 +52,4 @@ def landing(tmp_path: Path) -> Landing:
 @pytest.fixture
 def settings(tmp_path: Path) -> Settings:
     """The default settings with a warehouse that lasts for the test."""
-    return Settings(warehouse=str(tmp_path / "warehouse"))
-
-
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes tables store even a few rows the way they store billions: a folder per partition."""
-    monkeypatch.setattr(table, "SPLIT_ABOVE_ROWS", 0)
+    return Settings(now=NOW, warehouse=str(tmp_path / "warehouse"))

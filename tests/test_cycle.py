@@ -120,7 +120,6 @@ def test_an_unreadable_status_table_does_not_fail_the_cycle(spark, landing, sett
     assert "the freshness check failed" in caplog.text
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_the_incremental_check_of_later_cycles_equals_a_full_one(spark, landing, settings):
     data = landing.add(
         token_usage=[stored(1, updated_at=NOW), stored(2, source_system="lab", updated_at=NOW)],

@@ -96,8 +96,8 @@ def test_without_training_rows_the_estimate_is_zero(spark, landing):
     assert rows_of(rows, "estimated_cost_usd") == [(0,)]
 
 
-def test_held_out_error_is_under_half_that_of_one_flat_rate(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_error_is_under_half_that_of_one_flat_rate(spark, data_root):
+    data = os.path.join(data_root, "sf0.1")
     with duck(data) as connection:
         connection.register("estimated", estimates.missing_cost_estimate(spark, data).toArrow())
         [(count, ours, flat)] = connection.sql(

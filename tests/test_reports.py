@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterbook import Workspace
 from meterbook.functions.clock import HOUR, WEEK
 from meterbook.operators.ordered import with_previous, with_running, with_slices
-from meterbook.operators.usage import report_pages
 from meterbook.plans import costs, quality, reports
 from tests.builders import NOW, at, stored
 from tests.support import rows_of, stopped_before
@@ -61,24 +60,27 @@ def test_users_with_equal_cost_share_a_rank(spark, landing):
     }
 
 
+def written_answer(settings, part: str) -> list[dict]:
+    files = sorted(Path(settings.warehouse).glob(f"usage_report/*/{part}/*.json"))
+    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+
+
 def test_the_usage_report_is_written_as_json_with_rows_and_summary(spark, landing, settings):
     rows = [stored(1), stored(2, provider="flat", cost_usd=20, input_tokens=None)]
     reports.usage_report(spark, landing.add(token_usage=rows), settings)
 
-    [text] = [path.read_text() for path in Path(settings.warehouse).glob("usage_report/*/*.json")]
-
-    answer = json.loads(text)
-    groups = [(row["group_key"], row["input_tokens"]) for row in answer["rows"]]
+    groups = [(row["group_key"], row["input_tokens"]) for row in written_answer(settings, "rows")]
     assert groups == [("flat", None), ("acme", 100)]
-    assert answer["summary"] == {"input_tokens": 100, "output_tokens": 20, "cost_usd": 21}
+    total = {"input_tokens": 100, "output_tokens": 20, "cost_usd": 21}
+    assert written_answer(settings, "summary") == [total]
 
 
-def test_a_long_report_is_paged_without_losing_a_group(spark, landing):
-    rows = [stored(number, model_id=str(number), cost_usd=number // 2) for number in range(7)]
-    groups = reports.usage_by_model(spark, landing.add(token_usage=rows))
-    pages = report_pages(groups, page_size=3).orderBy("page").collect()
-    assert ["".join(row.group_key for row in page.rows) for page in pages] == ["645", "230", "1"]
-    assert {page.summary.cost_usd for page in pages} == {9}
+def test_a_long_report_has_the_same_shape_and_every_group(spark, landing, settings):
+    rows = [stored(number, model_id=str(number), cost_usd=number) for number in range(10_050)]
+    reports.usage_report(spark, landing.add(token_usage=rows), settings, group="model")
+    costs_in_order = [row["cost_usd"] for row in written_answer(settings, "rows")]
+    assert costs_in_order == list(range(10_050))[::-1]
+    assert [row["cost_usd"] for row in written_answer(settings, "summary")] == [sum(range(10_050))]
 
 
 def test_unknown_groups_and_bases_are_refused(spark, landing):

@@ -211,7 +211,6 @@ def test_spans_of_both_schemas_count_once_under_the_default_user(spark, landing,
     ]
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_stopped_or_repeated_full_load_ends_with_the_same_table(spark, landing, settings):
     data = landing.add(**awkward.TABLES)
     workspace = Workspace(spark, data, settings)

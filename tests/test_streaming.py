@@ -72,7 +72,6 @@ def test_a_write_that_lands_late_never_displaces_a_newer_one(landing, drain, wor
     assert rows_of(workspace.quarantine.read(), "input_id") == [(7,)]
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_replacement_takes_the_earlier_cost_out_of_the_burn(landing, drain):
     landing.add(usage_writes=[write(2, cost_usd=5), write(3, "2024-03-01 08:00", cost_usd=3)])
     drain(CostBurnStream)
@@ -109,7 +108,6 @@ def test_a_silent_source_turns_stale_while_the_heartbeat_goes_on(landing, drain,
     ]
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_spans_read_again_in_a_later_batch_add_nothing(landing, drain):
     first = span("a", "2024-01-05 10:10", input_tokens=1)
     landing.add(trace_spans=[first, span("b", input_tokens=10)])
@@ -186,7 +184,6 @@ def test_a_late_sample_moves_tokens_out_of_a_window_days_later(landing, drain):
     ]
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("table", ["closing_readings", "counter_totals"])
 def test_corrected_totals_equal_the_walk_despite_disorder_and_a_stop(landing, drain, table):
     samples = sorted(random_samples(5, 400), key=lambda row: row["ts"])

@@ -50,13 +50,9 @@ def test_a_stopped_write_is_invisible_and_readers_keep_their_state(open_table, a
     assert rows_of(earlier) == [("a", 1)]
 
 
-def test_a_table_is_split_as_it_grows_and_then_rewrites_single_partitions(
-    open_table, amounts, monkeypatch
-):
-    monkeypatch.setattr(table_module, "SPLIT_ABOVE_ROWS", 2)
+def test_a_table_of_any_size_rewrites_single_partitions(open_table, amounts):
     table = open_table()
     table.append(amounts(("a", 1), ("b", 2)))
-    assert not table.is_split()
     table.append(amounts(("b", 3), ("c", 4)))
     table.rewrite(double_day("a"), {"a": 0})
     others = set(table.read(["a", "c"]).inputFiles())
@@ -67,7 +63,6 @@ def test_a_table_is_split_as_it_grows_and_then_rewrites_single_partitions(
     assert set(table.read().inputFiles()) - set(table.read(["b"]).inputFiles()) == others
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("rival", "attempts", "expected"),
     [(("a", 5), 2, [("a", 2), ("a", 10)]), (("b", 5), 1, [("a", 2), ("b", 5)])],
@@ -92,7 +87,7 @@ def test_a_writer_starts_over_only_if_its_own_partition_changed(
 def test_exactly_one_of_many_racing_writers_gets_each_version(spark, tmp_path):
     logs = [VersionLog(Folder(spark, str(tmp_path))) for _ in range(8)]
     for number in range(1, 6):
-        drafts = [Version(number, rows_taken=writer) for writer in range(len(logs))]
+        drafts = [Version(number, marks={"writer": writer}) for writer in range(len(logs))]
         won = run_together(spark, *map(partial, (log.publish for log in logs), drafts))
         assert won.count(True) == 1
         assert VersionLog(Folder(spark, str(tmp_path))).latest() == drafts[won.index(True)]
@@ -118,7 +113,6 @@ def test_an_unpublished_write_is_superseded_only_when_it_is_old(open_table, amou
     assert open_table().superseded_folders(keep_versions=1) == [str(old)]
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_summary_catches_up_on_changed_partitions_only(open_table, amounts):
     source, summary = open_table(), open_table("sums")
 

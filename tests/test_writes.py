@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from meterbook import TimeRange, Workspace
 from meterbook.functions.clock import DAY, HOUR, QUARTER_HOUR
 from meterbook.plans import costs, quality, writes
 from meterbook.schema import USAGE_COLUMNS, USAGE_KEY
+from meterbook.sinks import facts as fact_sink
 from tests.builders import HORIZON, NOW, YESTERDAY, at, mark, stored, watched, write
 from tests.support import rows_of, stopped_before
 
@@ -73,7 +75,6 @@ def test_a_write_replaces_values_with_nulls_and_keeps_the_creation_time(spark, l
     ]
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("job", [writes.usage_upsert, writes.concurrent_collector_upserts])
 def test_set_based_merges_equal_applying_writes_one_by_one(spark, landing, settings, job):
     rows, log = random_log(1)
@@ -83,6 +84,26 @@ def test_set_based_merges_equal_applying_writes_one_by_one(spark, landing, setti
         assert Counter(rows_of(job(spark, data, settings), *USAGE_COLUMNS)) == expected
 
 
+def test_collectors_of_different_sources_merge_once_each(spark, landing, settings):
+    sources = ["litellm", "openai_api", "lab"]
+    data = landing.add(
+        token_usage=[stored(n, source_system=name) for n, name in enumerate([*sources, "manual"])],
+        usage_writes=[write(n, source_system=name, cost_usd=2) for n, name in enumerate(sources)],
+    )
+    table = Workspace(spark, data, settings).facts
+    table.create()
+    before = set(table.read().inputFiles())
+    merge = mock.Mock(wraps=fact_sink.replace_few_rows)
+
+    with mock.patch.object(fact_sink, "replace_few_rows", merge):
+        after = writes.concurrent_collector_upserts(spark, data, settings)
+
+    assert merge.call_count == 3
+    assert rows_of(after, "cost_usd") == [(1,), (2,), (2,), (2,)]
+    [untouched] = before & set(after.inputFiles())
+    assert "part=2024-03-14_manual" in untouched
+
+
 def test_batch_counts_of_a_hot_key_equal_applying_writes_one_by_one(spark, landing):
     rows, log = random_log(2)
     counts = writes.upsert_batch_counts(spark, landing.add(token_usage=rows, usage_writes=log))
@@ -114,7 +135,6 @@ def test_a_migration_is_all_or_nothing_and_keeps_what_it_removes(spark, landing,
     assert quality.verification_run(spark, data, settings).first().passed
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_reports_read_the_warehouse_and_open_only_their_days(spark, landing, settings):
     flat_plan = {"source_system": "subscription", "provider": "flat"}
     old_rows = [stored(1, "2024-02-01 10:00"), stored(2, "2024-02-14", **flat_plan)]
@@ -126,7 +146,7 @@ def test_reports_read_the_warehouse_and_open_only_their_days(spark, landing, set
 
     assert rows_of(report, "provider", "total_cost_usd") == [("acme", 5), ("flat", 20)]
     opened = {path.split("/")[-2] for path in report.inputFiles()}
-    assert opened == {"part=2024-03-14", "part=2024-03"}
+    assert opened == {"part=2024-03-14_litellm", "part=2024-03_subscription"}
 
 
 def test_the_daily_summary_drops_a_group_whose_rows_moved(spark, landing):
@@ -158,8 +178,11 @@ def test_cleanup_deletes_only_fresh_offgrid_rows_and_keeps_a_list(spark, landing
 
     assert [rows_of(run, "window_start") for run in deleted] == [[(at("10:07"),)], []]
     assert rows_of(workspace.table("deleted_rows").read(), "window_start") == [(at("10:07"),)]
-    remaining = rows_of(workspace.table(table).read(), "window_start")
-    assert remaining == [(row["window_start"],) for row in rows[1:]]
+    remaining = [(row["window_start"],) for row in rows[1:]]
+    assert rows_of(workspace.table(table).read(), "window_start") == remaining
+    assert rows_of(workspace.usage(), "window_start") == remaining
+    assert rows_of(writes.fact_table_migration(spark, data, settings), "window_start") == remaining
+    assert writes.offgrid_cleanup(spark, data, settings).count() == 0
 
 
 def test_valid_and_invalid_outputs_together_hold_every_write(spark, landing, settings):
