@@ -8,16 +8,16 @@ No step sorts a whole series in one task. Samples are compared within short *seg
 each segment is reduced to one row, and only those rows are chained along the series.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import HOUR, floor_time, shift, utc_date
+from meterbook.functions.clock import floor_time, shift, utc_date
 from meterbook.functions.models import UNKNOWN, named_provider, routed_provider, undated
 from meterbook.functions.numbers import has_activity, or_zero, parse_number, to_count
 from meterbook.functions.text import first_filled
-from meterbook.operators.frames import join_on, keep_parsed, union_all
+from meterbook.operators.frames import keep_parsed, union_all
 from meterbook.operators.ordered import with_previous, with_slices
 
 # The metric that counts each kind of token; "cached" means cache reads.
@@ -31,17 +31,32 @@ TOKEN_METRICS = {
 # fingerprint of the three through the shuffles instead.
 SERIES = ("series_high", "series_low")
 MODEL_GROUP = ("user_id", "model", "model_id")
+SEGMENT = (*SERIES, "window_start")
 READING_SCHEMA = """
     series_high bigint, series_low bigint, token_kind string, user_id string, model string,
     model_id string, ts timestamp, value double"""
 
+# What a segment tells about its readings, and how that follows from chained shorter ones.
+_FIGURES = {
+    "samples": "sum(samples)",
+    "first_ts": "min(first_ts)",
+    "last_ts": "max(last_ts)",
+    "first_value": "min_by(first_value, first_ts)",
+    "last_value": "max_by(last_value, last_ts)",
+    "increase": "sum(increase)",
+    "resets": "sum(resets)",
+    "longest_gap_micros": "max(longest_gap_micros)",
+}
+_VARYING = {*_FIGURES, "ts", "value", "window_start", "points", "previous", "previous_ts"}
+
 _LABELS = "sort_array(map_entries(label_set))"
 _FINGERPRINT = [
     f"xxhash64({seed}, metric, {_LABELS}, user_id) AS {half}" for seed, half in enumerate(SERIES)
 ]
 _MODEL_LABELS = [f"coalesce(label_set['{name}'], '') AS {name}" for name in ("model", "model_id")]
-_LABEL_PAIRS = f"transform({_LABELS}, label -> concat(label.key, '=', label.value))"
-_LABEL_TEXT = f"array_join({_LABEL_PAIRS}, ',') AS series_labels"
+_ESCAPED = r"replace(replace(replace(label.{}, '\\', '\\\\'), ',', '\\,'), '=', '\\=')"
+_LABEL_PAIR = f"concat({_ESCAPED.format('key')}, '=', {_ESCAPED.format('value')})"
+_LABEL_TEXT = f"array_join(transform({_LABELS}, label -> {_LABEL_PAIR}), ',') AS series_labels"
 _KIND_OF_METRIC = " ".join(f"WHEN '{name}' THEN '{kind}'" for kind, name in TOKEN_METRICS.items())
 _METRIC_OF_KIND = " ".join(f"WHEN '{kind}' THEN '{name}'" for kind, name in TOKEN_METRICS.items())
 _NAMED_SERIES = ("user_id", f"CASE token_kind {_METRIC_OF_KIND} END AS metric", "series_labels")
@@ -73,23 +88,95 @@ def token_totals(amount: str) -> list[Column]:
     ]
 
 
-def last_readings(rows: DataFrame, width: timedelta | None = None) -> DataFrame:
-    """The last reading of each series, or of each series and window of ``width``."""
-    return _last(rows, floor_time("ts", width)) if width else _last(rows)
+def labelled_readings(samples: DataFrame) -> DataFrame:
+    """Like ``readings``, with all labels spelled out as ``series_labels`` instead of the model."""
+    return _usable(samples, _LABEL_TEXT)
 
 
 def window_segments(rows: DataFrame, width: timedelta) -> DataFrame:
     """One row per series and window, with the ``increase`` and ``resets`` of its readings."""
-    return _chained(_segments(_once(rows), width))
+    return with_first_steps(_linked(_segments(rows, width)))
+
+
+def segments_since(rows: DataFrame, width: timedelta, passed: datetime) -> DataFrame:
+    """``window_segments`` that are whole from the ``range_start`` that each reading carries.
+
+    Of all history before that, each task passes on at most two readings per series: the last one,
+    and the last before ``passed``.
+    """
+    period = F.when(F.expr("ts >= range_start"), F.col("ts")).when(F.col("ts") >= passed, passed)
+    last = rows.groupBy(*_identity(rows), period).agg(F.expr("max(struct(ts, value)) AS last"))
+    return window_segments(last.selectExpr(*_identity(rows), "last.ts", "last.value"), width)
 
 
-def segments_since(rows: DataFrame, width: timedelta) -> DataFrame:
-    """``window_segments`` from the ``range_start`` that each reading carries.
+def packed_segments(rows: DataFrame, width: timedelta, last_only: bool = False) -> DataFrame:
+    """Unlinked segments that keep their readings as ``points``, so that late ones can join them.
 
-    Of all history before that, each task passes on only the last reading per series.
+    With ``last_only``, all but the last reading of a window are ignored.
     """
-    reduced = _last(rows, F.expr("IF(ts < range_start, NULL, ts)"))
-    return _chained(_segments(reduced, width)).where("first_ts >= range_start")
+    if last_only:
+        latest_first = Window.partitionBy(*SEGMENT).orderBy(F.desc("ts"), F.desc("value"))
+        placed = rows.withColumn("window_start", floor_time("ts", width))
+        ranked = placed.withColumn("place", F.row_number().over(latest_first))
+        rows = ranked.where("place = 1").drop("place")
+    return _segments(rows, width, F.expr("sort_array(collect_list(struct(ts, value))) AS points"))
+
+
+def grown_segments(
+    arrived: DataFrame, stored: DataFrame, width: timedelta, last_only: bool = False
+) -> DataFrame:
+    """The packed segments that ``arrived`` ones add to the ``stored`` ones, or give new readings."""
+    known = stored.selectExpr(*SEGMENT, "points AS known_points")
+    differing = arrived.join(known, list(SEGMENT), "left").where("NOT points <=> known_points")
+    together = differing.where("known_points IS NOT NULL").selectExpr(
+        *_identity(arrived), "inline(concat(points, known_points))"
+    )
+    merged = packed_segments(together, width, last_only)
+    grown = merged.join(stored, [*SEGMENT, "points"], "left_anti")
+    return differing.where("known_points IS NULL").drop("known_points").unionByName(grown)
+
+
+def relinked_segments(grown: DataFrame, stored: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``grown`` segments, and the ``stored`` ones that now follow another reading, linked.
+
+    ``others`` sums up the times for which ``stored`` has no segments. ``old_increase`` is what a
+    segment added before, its first step included, and null for a new one.
+    """
+    series = grown.select(*SERIES).distinct()
+    nearby = stored.join(series, list(SERIES), "left_semi")
+    unchanged = nearby.join(grown, list(SEGMENT), "left_anti")
+    chain = union_all(
+        [
+            grown.selectExpr("*", "true AS is_grown"),
+            unchanged.selectExpr("*", "struct(previous, previous_ts) AS old_link"),
+            others.join(series, list(SERIES), "left_semi").drop("window_start"),
+        ]
+    )
+    old = with_first_steps(nearby).selectExpr(*SEGMENT, "increase AS old_increase")
+    return (
+        _linked(chain)
+        .where("is_grown OR old_link != struct(previous, previous_ts)")
+        .select(*stored.columns)
+        .join(old, list(SEGMENT), "left")
+    )
+
+
+def with_first_steps(segments: DataFrame) -> DataFrame:
+    """Add to each linked segment the step from the reading before it, however long ago that was."""
+    gap = "unix_micros(first_ts) - unix_micros(previous_ts)"
+    return segments.withColumns(
+        {
+            "increase": F.expr(f"increase + {_increase('first_value', 'previous')}"),
+            "resets": F.expr("resets + IF(first_value < previous, 1, 0)"),
+            "longest_gap_micros": F.expr(f"greatest(longest_gap_micros, {gap})"),
+        }
+    )
+
+
+def summed_up(segments: DataFrame, *periods: Column) -> DataFrame:
+    """Join segments that include their first steps into one per series, or series and period."""
+    figures = (F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items())
+    return segments.groupBy(*_identity(segments), *periods).agg(*figures)
 
 
 def closing_readings(segments: DataFrame) -> DataFrame:
@@ -110,28 +197,9 @@ def window_totals(segments: DataFrame, width: timedelta) -> DataFrame:
     )
 
 
-def snapshot_increases(rows: DataFrame, carried: DataFrame, width: timedelta) -> DataFrame:
-    """The last reading per series and window, with its ``increase`` over the previous such one.
-
-    ``carried`` holds the readings at which an earlier run stopped. They are the starting points,
-    and the windows up to theirs are done.
-    """
-    closing = union_all([last_readings(rows, width), carried.selectExpr("*", "ts AS carried_ts")])
-    series = Window.partitionBy(*SERIES)
-    return (
-        closing.withColumns(
-            {"window_start": floor_time("ts", width), "done_ts": F.max("carried_ts").over(series)}
-        )
-        .where("done_ts IS NULL OR carried_ts IS NOT NULL OR window_start > done_ts")
-        .withColumn("previous", F.lag("value").over(series.orderBy("ts")))
-        .where("carried_ts IS NULL")
-        .selectExpr(*rows.columns, "window_start", f"{_increase('value', 'previous')} AS increase")
-    )
-
-
 def sample_deltas(samples: DataFrame) -> DataFrame:
     """One row per series and scrape time, with the tokens it adds and whether it is a reset."""
-    rows = _once(_usable(samples, _LABEL_TEXT))
+    rows = _once(labelled_readings(samples))
     # A series can only be hot if its user is, and users can be counted without reading labels.
     sliced = with_slices(rows, F.unix_micros("ts"), like=samples, only_hot=["user_id"])
     return with_previous(sliced, SERIES, "ts", "value", "previous").selectExpr(
@@ -143,40 +211,8 @@ def sample_deltas(samples: DataFrame) -> DataFrame:
     )
 
 
-def series_state(samples: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per series: its last value, and its samples, resets, increase and longest gap.
-
-    An ``earlier`` result is continued with the samples after each series' last, so that nothing
-    is counted twice and nothing is lost when old samples expire.
-    """
-    rows = _usable(samples, _LABEL_TEXT)
-    identity = _identity(rows)
-    fresh = _once(rows)
-    if earlier is None:
-        segments = _segments(fresh, HOUR)
-    else:
-        seen = earlier.select(*SERIES, "last_ts")
-        fresh = join_on(fresh, seen, SERIES, "left").where("last_ts IS NULL OR ts > last_ts")
-        # A first value of 0 adds nothing at the head of the chain; the stored increase has it all.
-        head = earlier.selectExpr("*", "0D AS first_value")
-        segments = union_all([head, _segments(fresh.drop("last_ts"), HOUR)])
-    return (
-        _chained(segments)
-        .groupBy(*identity)
-        .agg(
-            F.expr("sum(samples) AS samples"),
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("max_by(last_value, last_ts) AS last_value"),
-            F.expr("sum(resets) AS resets"),
-            F.expr("sum(increase) AS increase"),
-            F.expr("max(longest_gap_micros) AS longest_gap_micros"),
-        )
-    )
-
-
 def describe_series(state: DataFrame) -> DataFrame:
-    """``series_state`` for people: with the metric's name and without the fingerprint."""
+    """Series that are ``summed_up``, for people: with the metric's name and without the fingerprint."""
     return state.selectExpr(
         *_NAMED_SERIES,
         "samples",
@@ -249,7 +285,7 @@ def _usable(samples: DataFrame, *labels: str) -> DataFrame:
 
 def _identity(rows: DataFrame) -> list[str]:
     """The columns that are the same for all readings of a series."""
-    return [name for name in rows.columns if name not in ("ts", "value")]
+    return [name for name in rows.columns if name not in _VARYING]
 
 
 def _increase(value: str, previous: str) -> str:
@@ -261,20 +297,18 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_identity(rows), "ts").agg(F.expr("max(value) AS value"))
 
 
-def _last(rows: DataFrame, *periods: Column) -> DataFrame:
-    identity = _identity(rows)
-    return (
-        rows.groupBy(*identity, *periods)
-        .agg(F.expr("max(struct(ts, value)) AS last"))
-        .selectExpr(*identity, "last.ts", "last.value")
-    )
-
+def _segments(rows: DataFrame, width: timedelta, *more: Column) -> DataFrame:
+    """One row per series and window, on what happened between its first and last reading.
 
-def _segments(rows: DataFrame, width: timedelta) -> DataFrame:
-    """One row per series and window, on what happened between its first and last reading."""
-    ordered = Window.partitionBy(*SERIES, "window_start").orderBy("ts")
-    steps = rows.withColumn("window_start", floor_time("ts", width)).withColumns(
-        {"previous": F.lag("value").over(ordered), "previous_ts": F.lag("ts").over(ordered)}
+    One shuffle and one sort serve to drop repeats, to compare neighbours and to add up.
+    """
+    if "window_start" not in rows.columns:
+        rows = rows.withColumn("window_start", floor_time("ts", width))
+    ordered = Window.partitionBy(*SEGMENT).orderBy("ts", F.desc("value"))
+    steps = (
+        rows.withColumn("previous_ts", F.lag("ts").over(ordered))
+        .where("NOT previous_ts <=> ts")
+        .withColumn("previous", F.lag("value").over(ordered))
     )
     return steps.groupBy(*_identity(rows), "window_start").agg(
         F.expr("count(*) AS samples"),
@@ -285,23 +319,16 @@ def _segments(rows: DataFrame, width: timedelta) -> DataFrame:
         F.expr(f"sum(IF(previous IS NULL, 0, {_increase('value', 'previous')})) AS increase"),
         F.expr("count_if(value < previous) AS resets"),
         F.expr("max(unix_micros(ts) - unix_micros(previous_ts)) AS longest_gap_micros"),
+        *more,
     )
 
 
-def _chained(segments: DataFrame) -> DataFrame:
-    """Add to each segment the step from the end of the one before, however long ago that was."""
+def _linked(segments: DataFrame) -> DataFrame:
+    """Tell each segment the value and the time of the reading before it."""
     ordered = Window.partitionBy(*SERIES).orderBy("first_ts")
-    linked = segments.withColumns(
+    return segments.withColumns(
         {
             "previous": F.lag("last_value").over(ordered),
             "previous_ts": F.lag("last_ts").over(ordered),
         }
     )
-    gap = "unix_micros(first_ts) - unix_micros(previous_ts)"
-    return linked.withColumns(
-        {
-            "increase": F.expr(f"increase + {_increase('first_value', 'previous')}"),
-            "resets": F.expr("resets + IF(first_value < previous, 1, 0)"),
-            "longest_gap_micros": F.expr(f"greatest(longest_gap_micros, {gap})"),
-        }
-    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import DAY, TimeRange, date_of, utc_date
 from meterbook.operators.frames import keep_parsed
+from meterbook.operators.ordered import spread_join
 from meterbook.schema import PROVIDER_AGGREGATE, SUBSCRIPTION, VENDOR_APIS
 
 MIN_TRAINING_ROWS = 10
@@ -96,17 +97,17 @@ def train_cost_rates(usage: DataFrame) -> DataFrame:
 
 def with_estimated_cost(usage: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``estimated_cost_usd`` by the most specific ``rates``; 0 if nothing was learned."""
-    choices = []
+    choices, rated = [], usage
     for number, level in enumerate(_RATE_LEVELS):
         is_level = " AND ".join(f"isnotnull({key}) = {key in level}" for key in _RATE_KEYS)
         learned = rates.where(is_level).selectExpr(
             *level, f"struct(input_per_million, output_per_million) AS rates_{number}"
         )
         if level:
-            usage = usage.join(learned, list(level), "left")
+            rated = spread_join(rated, learned, level, ["id"], "left", like=usage)
         choices.append(F.col(f"rates_{number}") if level else learned.scalar())
     cost = "input_tokens * rates.input_per_million + output_tokens * rates.output_per_million"
-    return usage.withColumn("rates", F.coalesce(*choices)).selectExpr(
+    return rated.withColumn("rates", F.coalesce(*choices)).selectExpr(
         "*", f"coalesce(({cost}) / 1e6, 0D) AS estimated_cost_usd"
     )
 

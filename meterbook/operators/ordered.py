@@ -1,4 +1,4 @@
-"""Ordered computations within groups of any size.
+"""Ordered computations and joins within groups of any size.
 
 A plain window sends a whole group to one task. Here the order is first cut into slices that each
 hold an equal share of all rows. Each slice of a hot group is summarised, a tiny window turns
@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterbook.operators.frames import join_on
+
 _MIN_SLICES = 16
 _MAX_SLICES = 2048
 
@@ -33,9 +35,7 @@ def with_slices(
             share of the rows are cut; the others get a null and cost no more than a plain window.
         count: The number of slices; by default it grows with the cluster.
     """
-    if count is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
+    count = count or _slice_count(rows)
     position = position.cast("double").alias("slice_position")
     group = f"xxhash64({', '.join(only_hot) or 0})"
     profiled = (rows if like is None else like).select(position, F.expr(f"{group} AS slice_group"))
@@ -44,11 +44,34 @@ def with_slices(
         return rows.selectExpr("*", "int(NULL) AS slice_no")
     splits = [float("-inf"), *cuts, sys.float_info.max, float("inf")]
     slicer = Bucketizer(splits=splits, inputCol="slice_position", outputCol="slice_index")
-    is_hot = f"{group} IN ({', '.join(f'{hashed}L' for hashed in hot_groups)})"
+    is_hot = _is_among(group, hot_groups)
     sliced = slicer.transform(rows.select("*", position))
     return sliced.selectExpr(*rows.columns, f"IF({is_hot}, int(slice_index), NULL) AS slice_no")
 
 
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left ``join_on`` to a ``table`` with one row per key, even if a key is hot.
+
+    The rows of a key that would fill a slice are salted by the columns ``spread_by``, and only its
+    row of the table is copied for each salt. ``like`` is a cheaper frame to find those keys in.
+    """
+    count, group = _slice_count(rows), f"xxhash64({', '.join(key)})"
+    profiled = (rows if like is None else like).selectExpr(
+        "double(NULL) AS slice_position", f"{group} AS slice_group"
+    )
+    salts = f"IF({_is_among(group, _profile(profiled, count)[1])}, {count}L, 1L)"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {salts}) AS salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
+    return join_on(salted, copies, [*key, "salt"], how).drop("salt")
+
+
 def with_previous(
     sliced: DataFrame, group: Sequence[str], order: str, value: str, name: str
 ) -> DataFrame:
@@ -80,6 +103,15 @@ def with_running(
     return _with_preceding(sliced, group, order, value, name, combine(value), before)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
+
+
+def _is_among(group: str, hashes: Sequence[int]) -> str:
+    return f"{group} IN ({', '.join(f'{hashed}L' for hashed in hashes)})" if hashes else "false"
+
+
 def _profile(rows: DataFrame, count: int) -> tuple[list[float], list[int]]:
     """In one pass: where ``count`` equal slices meet, and the groups that would fill one."""
     shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))

@@ -19,7 +19,7 @@ from meterbook.functions.clock import (
 from meterbook.functions.models import undated
 from meterbook.functions.numbers import known_tokens
 from meterbook.operators.frames import join_on
-from meterbook.operators.ordered import with_running, with_slices
+from meterbook.operators.ordered import spread_join, with_running, with_slices
 from meterbook.schema import (
     DERIVED_ESTIMATE,
     MEASURED_BASES,
@@ -101,7 +101,7 @@ def with_cost_rank(totals: DataFrame) -> DataFrame:
     levels = ranked.groupBy(*ranked.columns).agg(F.expr("count(*) AS users"))
     sliced = with_slices(levels, F.col("descending"), like=ranked)
     ahead = with_running(sliced, ["month_start"], ["descending"], F.sum, "users", "ahead")
-    return join_on(totals, ahead.select(*level, "ahead"), level).selectExpr(
+    return spread_join(totals, ahead.select(*level, "ahead"), level, ["user_id"]).selectExpr(
         "* EXCEPT (ahead, previous_cost_usd)",
         "coalesce(ahead, 0) + 1 AS cost_rank",
         "previous_cost_usd",

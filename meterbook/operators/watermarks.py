@@ -22,6 +22,7 @@ from meterbook.functions.clock import (
     whole_units,
 )
 from meterbook.operators.frames import join_on, union_all
+from meterbook.operators.ordered import spread_join
 from meterbook.schema import PROXY
 
 
@@ -66,34 +67,27 @@ def alignment(marks: DataFrame, width: timedelta) -> DataFrame:
     )
 
 
-def next_ranges(
-    marks: DataFrame, usage: DataFrame, samples: DataFrame, limits: BackfillLimits
-) -> DataFrame:
-    """The next range of each user with a proxy watermark or samples, oldest windows first.
+def due_users(marks: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each user with a proxy watermark or samples, and that watermark as ``marked``."""
+    of_proxy = marks.where(f"source_system = '{PROXY}'").select("user_id", "last_processed_end")
+    evidence = union_all([of_proxy, samples.select("user_id")])
+    return evidence.groupBy("user_id").agg(F.expr("max(last_processed_end) AS marked"))
+
+
+def next_ranges(users: DataFrame, usage: DataFrame, limits: BackfillLimits) -> DataFrame:
+    """The next range of each of the ``due_users``, oldest windows first.
 
     A user resumes at the watermark, else after the last stored proxy row, else at the default
     start. ``lost_windows`` counts those between there and the retention floor.
     """
-    of_proxy = f"source_system = '{PROXY}'"
-    evidence = union_all(
-        [
-            marks.where(of_proxy).selectExpr("user_id", "last_processed_end", "true AS is_due"),
-            samples.selectExpr("user_id", "true AS is_due"),
-            usage.where(of_proxy).selectExpr("user_id", "window_end"),
-        ]
-    )
-    known = evidence.groupBy("user_id").agg(
-        F.expr("max(last_processed_end) AS marked"),
-        F.expr("max(window_end) AS stored"),
-        F.expr("any(is_due) AS is_due"),
-    )
+    of_proxy = usage.where(f"source_system = '{PROXY}'").groupBy("user_id")
+    known = join_on(users, of_proxy.agg(F.expr("max(window_end) AS stored")), ["user_id"], "left")
     origin = """CASE WHEN marked IS NOT NULL THEN 'watermark'
                      WHEN stored IS NOT NULL THEN 'stored' ELSE 'default' END AS mark_origin"""
     mark = F.coalesce("marked", "stored", F.lit(limits.default_start))
     capped_end = F.least(shift("range_start", limits.cap), F.lit(limits.horizon))
     return (
-        known.where("is_due")
-        .select("user_id", mark.alias("mark"), F.expr(origin))
+        known.select("user_id", mark.alias("mark"), F.expr(origin))
         .withColumn("resume_at", ceil_time("mark", limits.width))
         .withColumn("range_start", F.greatest("resume_at", F.lit(limits.floor)))
         .withColumn("range_end", F.greatest("range_start", capped_end))
@@ -122,7 +116,8 @@ def with_piece_no(rows: DataFrame, ranges: DataFrame, step: timedelta, name: str
     """Add ``name``: the number that ``tile`` gives the piece in which a row's window starts."""
     starts = ranges.select("user_id", "range_start")
     number = (whole_units("range_start", "window_start", step) + 1).cast("int")
-    return join_on(rows, starts, ["user_id"]).withColumn(name, number).drop("range_start")
+    ranged = spread_join(rows, starts, ["user_id"], ["model_id", "window_start"])
+    return ranged.withColumn(name, number).drop("range_start")
 
 
 def advance(marks: DataFrame, ranges: DataFrame, now: datetime) -> DataFrame:

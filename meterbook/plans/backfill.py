@@ -1,12 +1,14 @@
 """Jobs that fill in missed proxy windows, steered by each user's watermark.
 
 Rows are always stored before the watermark moves. A stop in between makes the next run repeat
-windows, which replacement makes harmless, and never skip any.
+windows, which replacement makes harmless, and never skip any. Runs take turns, and each ends with
+the freshness check and the heartbeat.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -14,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import from_micros
-from meterbook.operators import watermarks
-from meterbook.operators.frames import join_on, union_all
+from meterbook.operators import counters, watermarks
+from meterbook.operators.frames import empty_frame, join_on, union_all
+from meterbook.operators.ordered import spread_join
 from meterbook.operators.upsert import stamp
 from meterbook.operators.usage import sums
 from meterbook.plans.loading import harvest, ingest
+from meterbook.plans.monitoring import finish_cycle
+from meterbook.schema import HEARTBEAT, LANDED_SCHEMAS, PROXY
 from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
+from meterbook.sinks.lease import lease
 from meterbook.sinks.table import Table
 from meterbook.sources.counters import CounterRollup
 from meterbook.workspace import Workspace
@@ -46,14 +52,19 @@ def watermark_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run one capped backfill cycle and return the usage rows that it wrote."""
+    return _tick(Workspace(spark, data_dir, settings))[0]
+
+
+def backfill_tick(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run one capped backfill cycle, and return each watched source's state and what changed."""
     workspace = Workspace(spark, data_dir, settings)
-    ranges = _record_plan(workspace, _next_ranges(workspace))
-    source = _rollup(workspace, ranges)
-    load = partial(ingest, workspace, source, workspace.closed_history(settings.window_width))
-    rows, _ = run_together(spark, load, partial(_warn, ranges))
-    _advance(workspace, ranges)
-    _move_baselines(workspace, source, ranges)
-    return rows
+    rows, ranges = _tick(workspace)
+    advanced = ranges.where("range_start < range_end").withColumn("source_system", F.lit(PROXY))
+    counted = {"rows_upserted": rows, "fact_rows": workspace.facts.read(), "marks_advanced": advanced}
+    ones = union_all(of.selectExpr("source_system", f"1 AS {name}") for name, of in counted.items())
+    counts = ones.where(F.col("source_system") != HEARTBEAT).groupBy("source_system")
+    report = workspace.status.read().join(counts.agg(*sums(*counted)), "source_system", "left")
+    return report.fillna(0, list(counted))
 
 
 def backfill_catch_up(
@@ -66,14 +77,13 @@ def backfill_catch_up(
     """
     workspace = Workspace(spark, data_dir, settings)
     horizon = F.greatest("range_start", F.lit(workspace.horizon()))
-    uncapped = _next_ranges(workspace).withColumn("range_end", horizon).drop("planned_windows")
-    outstanding = _record_plan(workspace, uncapped)
-    source = _rollup(workspace, outstanding)
-    cycles = watermarks.tile(outstanding, settings.backfill_cap, "cycle_no")
-    stage = partial(_stage_cycles, workspace, source, outstanding)
-    staged, _ = run_together(spark, stage, partial(_warn, outstanding))
-    _commit_cycles(workspace, staged, cycles)
-    _move_baselines(workspace, source, outstanding)
+    with _turn(workspace):
+        uncapped = _next_ranges(workspace).withColumn("range_end", horizon).drop("planned_windows")
+        outstanding = _record_plan(workspace, uncapped)
+        cycles = watermarks.tile(outstanding, settings.backfill_cap, "cycle_no")
+        with _rollup(workspace, outstanding) as source:
+            staged = _stage_cycles(workspace, source, outstanding)
+            _commit_cycles(workspace, staged, cycles)
 
     figures = ("input_tokens", "output_tokens", "cost_usd")
     written = staged.read().groupBy("user_id", "cycle_no")
@@ -116,6 +126,26 @@ def rewind_watermarks(workspace: Workspace, to: datetime, users: Sequence[str] =
     workspace.watermarks.rewrite(lambda marks: watermarks.rewind(marks, chosen, to, workspace.now))
 
 
+def _tick(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Run one cycle; return the rows that it wrote and the ranges that it covered."""
+    with _turn(workspace):
+        ranges = _record_plan(workspace, _next_ranges(workspace))
+        with _rollup(workspace, ranges) as source:
+            rows = ingest(workspace, source)
+            _advance(workspace, ranges)
+    return rows, ranges
+
+
+@contextmanager
+def _turn(workspace: Workspace) -> Iterator[None]:
+    """Keep other backfills out for the block, and tell the watchdog afterwards."""
+    with lease(workspace.spark, f"{workspace.warehouse}/backfill_lease"):
+        try:
+            yield
+        finally:
+            finish_cycle(workspace)
+
+
 def _next_ranges(workspace: Workspace) -> DataFrame:
     settings, baselines = workspace.settings, workspace.baselines
     samples = workspace.read("counter_samples")
@@ -128,7 +158,11 @@ def _next_ranges(workspace: Workspace) -> DataFrame:
         default_start=settings.history_start,
     )
     sampled = union_all([baselines.uncovered(samples), baselines.read()])
-    return watermarks.next_ranges(workspace.watermarks.read(), workspace.usage(), sampled, limits)
+    users = materialize(watermarks.due_users(workspace.watermarks.read(), sampled))
+    # The fact table only matters for a user who has no watermark yet.
+    all_marked = users.where("marked IS NULL").isEmpty()
+    no_usage = empty_frame(workspace.spark, LANDED_SCHEMAS["token_usage"])
+    return watermarks.next_ranges(users, no_usage if all_marked else workspace.usage(), limits)
 
 
 def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
@@ -136,10 +170,28 @@ def _record_plan(workspace: Workspace, ranges: DataFrame) -> DataFrame:
     return workspace.table("backfill_plan").overwrite(ranges)
 
 
-def _rollup(workspace: Workspace, ranges: DataFrame) -> CounterRollup:
-    readings = workspace.baselines.readings(workspace.read("counter_samples"))
-    prices = workspace.read("model_prices")
-    return CounterRollup(readings, prices, workspace.settings.window_width, ranges)
+@contextmanager
+def _rollup(workspace: Workspace, ranges: DataFrame) -> Iterator[CounterRollup]:
+    """The usage of ``ranges``, for the block to store.
+
+    The same pass over the samples then gives the baselines, which spare the next run all that every
+    user has passed.
+    """
+    width, horizon = workspace.settings.window_width, workspace.horizon()
+    passed, reached = (min(end or horizon, horizon) for end in _outline(ranges))
+    samples = workspace.read("counter_samples").where(F.col("ts") < reached)
+    ranged = spread_join(
+        workspace.baselines.readings(samples),
+        ranges.select("user_id", "range_start", "range_end"),
+        ["user_id"],
+        [*counters.SERIES, "ts"],
+        like=workspace.baselines.uncovered(samples),
+    )
+    relevant = ranged.where("ts < range_end").drop("range_end")
+    segments = materialize(counters.segments_since(relevant, width, passed))
+    due = segments.where("first_ts >= range_start")
+    yield CounterRollup(due, workspace.read("model_prices"), width)
+    workspace.baselines.move_up(segments, passed, workspace.now - workspace.settings.lag)
 
 
 def _stage_cycles(workspace: Workspace, source: CounterRollup, outstanding: DataFrame) -> Table:
@@ -176,22 +228,17 @@ def _advance(workspace: Workspace, ranges: DataFrame) -> None:
     )
 
 
-def _move_baselines(workspace: Workspace, source: CounterRollup, done: DataFrame) -> None:
-    """Spare the next run the samples that every user has passed; a trial run has no next."""
-    if workspace.settings.warehouse is None:
-        return
-    slowest = done.selectExpr("unix_micros(min(range_end))").first()[0]
-    if slowest is not None:
-        passed = min(from_micros(slowest), workspace.horizon())
-        landed = workspace.now - workspace.settings.lag
-        workspace.baselines.move_up(source.inputs(workspace.read), passed, landed)
-
-
-def _warn(ranges: DataFrame) -> None:
-    off_grid, users, windows = ranges.selectExpr(
-        "count_if(mark <> resume_at)", "count_if(lost_windows > 0)", "sum(lost_windows)"
+def _outline(ranges: DataFrame) -> list[datetime | None]:
+    """Warn of what the ranges skip, and give their earliest and their latest end."""
+    off_grid, users, windows, *ends = ranges.selectExpr(
+        "count_if(mark <> resume_at)",
+        "count_if(lost_windows > 0)",
+        "sum(lost_windows)",
+        "unix_micros(min(range_end))",
+        "unix_micros(max(range_end))",
     ).first()
     if off_grid:
         log.warning("%d off-grid marks were snapped forward; see backfill_plan", off_grid)
     if users:
         log.warning("%d windows of %d users are past retention; see backfill_plan", windows, users)
+    return [None if end is None else from_micros(end) for end in ends]

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import HOUR
+from meterbook.functions.clock import HOUR, shift
 from meterbook.operators import counters
+from meterbook.operators.frames import join_on
 from meterbook.plans.loading import ingest
-from meterbook.session import materialize
+from meterbook.schema import PROXY, USAGE_KEY
 from meterbook.settings import DEFAULTS, Settings
-from meterbook.sources.counters import CounterRollup, CounterSnapshots
+from meterbook.sinks.segments import SegmentStore
+from meterbook.sources.counters import CounterRollup, CounterSnapshots, snapshot_readings
 from meterbook.workspace import Workspace
 
 
@@ -21,9 +23,10 @@ def counter_rollup(
     ``watermark_backfill`` adds the new windows.
     """
     workspace = Workspace(spark, data_dir, settings)
-    readings = counters.readings(workspace.read("counter_samples"), job)
-    source = CounterRollup(readings, workspace.read("model_prices"), settings.window_width)
-    return ingest(workspace, source, workspace.closed_history(settings.window_width))
+    samples = workspace.read("counter_samples").where(F.col("ts") < workspace.horizon())
+    segments = counters.window_segments(counters.readings(samples, job), settings.window_width)
+    prices = workspace.read("model_prices")
+    return ingest(workspace, CounterRollup(segments, prices, settings.window_width))
 
 
 def counter_snapshot_ingest(
@@ -31,16 +34,22 @@ def counter_snapshot_ingest(
 ) -> DataFrame:
     """Store one scrape job's counters as unpriced hourly usage, from one reading per hour.
 
-    Each series' last reading is stored after the rows, and the next run goes on from there.
+    The readings are stored after the rows. A later run books, from all series of the model, only
+    the hours that new or late samples change, and returns those.
     """
     workspace = Workspace(spark, data_dir, settings)
-    carried = workspace.table(f"last_readings/{job}", counters.READING_SCHEMA)
     samples = workspace.read("counter_samples").where(F.col("ts") < workspace.horizon(HOUR))
-    readings = counters.readings(samples, job)
-    increases = materialize(counters.snapshot_increases(readings, carried.read(), HOUR))
-    rows = ingest(workspace, CounterSnapshots(increases))
-    taken = increases.selectExpr(*readings.columns)
-    carried.rewrite(lambda stored: counters.last_readings(stored.unionByName(taken)))
+    readings = snapshot_readings(samples, job)
+    path = f"{workspace.warehouse}/hourly_readings/{job}"
+    history = SegmentStore(path, readings, HOUR, last_only=True)
+    revision = history.revise(readings)
+    rows = ingest(workspace, CounterSnapshots(history.moved_windows(revision)))
+    # A late reading can take over all the tokens that a later hour was booked with.
+    booked = revision.moved.where("old_increase > 0").withColumns(
+        {"source_system": F.lit(PROXY), "window_end": shift("window_start", HOUR)}
+    )
+    workspace.facts.remove(join_on(booked.select(*USAGE_KEY), rows, USAGE_KEY, "left_anti"))
+    history.commit(revision)
     return rows
 
 
@@ -54,10 +63,11 @@ def counter_series_state(
 ) -> DataFrame:
     """Bring each series' stored last value, resets, increase and longest gap up to date."""
     workspace = Workspace(spark, data_dir, settings)
-    state = workspace.table("counter_series_state")
-    earlier = state.read() if state.exists() else None
-    stored = state.overwrite(counters.series_state(workspace.read("counter_samples"), earlier))
-    return counters.describe_series(stored)
+    readings = counters.labelled_readings(workspace.read("counter_samples"))
+    history = SegmentStore(f"{workspace.warehouse}/series_history", readings, HOUR)
+    history.commit(history.revise(readings))
+    state = counters.describe_series(history.series())
+    return workspace.table("counter_series_state").overwrite(state)
 
 
 def counter_sample_audit(

@@ -13,6 +13,9 @@ from meterbook.plans.shared_sql import (
 
 IS_LATE = f"landed_at > {floored('ts', 15)} + INTERVAL 20 MINUTE"
 
+_LABEL_PAIR = " || '=' || ".join(
+    rf"regexp_replace(l.{part}, '[\\,=]', '\\\0', 'g')" for part in ("key", "value")
+)
 _SAMPLES = f"""(
     SELECT *, list_sort(map_entries(label_set)) AS labels, {number("raw_value")} AS amount,
         coalesce(label_set['model'], '') AS model, coalesce(label_set['model_id'], '') AS model_id,
@@ -33,7 +36,7 @@ def readings(condition: str = "true") -> str:
 def deltas(rows: str) -> str:
     """``rows`` of readings, each compared with the one before it in its series."""
     return f"""(
-        SELECT *, array_to_string([l.key || '=' || l.value FOR l IN labels], ',') AS series_labels,
+        SELECT *, array_to_string([{_LABEL_PAIR} FOR l IN labels], ',') AS series_labels,
             coalesce(counter_value < lag(counter_value) OVER series, false) AS had_reset,
             counter_value - IF(had_reset, 0, lag(counter_value, 1, 0) OVER series) AS token_delta,
             epoch_us(ts) - epoch_us(lag(ts) OVER series) AS gap_micros

@@ -34,9 +34,9 @@ class Baselines(Table):
         """All readings that later windows depend on."""
         return counters.readings(self.uncovered(samples)).unionByName(self.read())
 
-    def move_up(self, readings: DataFrame, passed: datetime, landed: datetime) -> None:
-        """Stand in for the ``readings`` before ``passed``, which include all before ``landed``."""
-        last = counters.last_readings(readings.where(F.col("ts") < passed))
+    def move_up(self, segments: DataFrame, passed: datetime, landed: datetime) -> None:
+        """Stand in for the ``segments`` before ``passed``, made of all that was ``landed``."""
+        last = counters.closing_readings(segments.where(F.col("last_ts") < passed))
         self.overwrite(last, {"ts": to_micros(passed), "landed_at": to_micros(landed)})
 
     def forget(self) -> None:

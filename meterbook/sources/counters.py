@@ -5,12 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import HOUR, TimeRange, shift
+from meterbook.functions.clock import HOUR, TimeRange
 from meterbook.functions.models import UNKNOWN, named_provider, undated
-from meterbook.functions.numbers import has_activity
 from meterbook.functions.text import first_filled
 from meterbook.operators import counters
-from meterbook.operators.frames import join_on
 from meterbook.schema import EXACT, PROXY, WINDOW_LENGTHS
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.proxy import priced_proxy_rows
@@ -24,73 +22,51 @@ class CounterRollup(Source):
     """Priced usage per closed window, from the differences between all consecutive samples.
 
     Args:
-        readings: The result of ``operators.counters.readings``.
-        ranges: If given, only the windows from ``range_start`` to ``range_end`` of each user.
+        segments: The result of ``operators.counters.window_segments`` for the windows to book.
     """
 
     source_system = PROXY
     feed = f"{PROXY}_counters"
 
-    def __init__(
-        self,
-        readings: DataFrame,
-        prices: DataFrame,
-        width: timedelta,
-        ranges: DataFrame | None = None,
-    ) -> None:
+    def __init__(self, segments: DataFrame, prices: DataFrame, width: timedelta) -> None:
         self.capabilities = Capabilities(_GRANULARITY_OF[width], EXACT, reports_cache_reads=True)
-        self._readings = readings
+        self._segments = segments
         self._prices = prices
         self._width = width
-        self._ranges = ranges
 
     def inputs(self, read: Reader) -> DataFrame:
-        return self._readings
+        return self._segments
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
-        readings = records.where(F.col("ts") < window.end)
-        if self._ranges is None:
-            segments = counters.window_segments(readings, self._width)
-        else:
-            bounds = self._ranges.select("user_id", "range_start", "range_end")
-            ranged = join_on(readings, bounds.where("range_start < range_end"), ["user_id"])
-            relevant = ranged.where("ts < range_end").drop("range_end")
-            segments = counters.segments_since(relevant, self._width)
-        totals = counters.window_totals(segments, self._width)
-        return priced_proxy_rows(totals, self._prices)
+        return priced_proxy_rows(counters.window_totals(records, self._width), self._prices)
 
 
 class CounterSnapshots(Source):
     """Unpriced hourly usage from one reading per series and hour, keyed by the model label alone.
 
     Args:
-        increases: The result of ``operators.counters.snapshot_increases`` for hours.
+        segments: Hourly segments of the last ``snapshot_readings``, for the hours to book.
     """
 
     source_system = PROXY
     feed = f"{PROXY}_snapshots"
     capabilities = Capabilities("hour", EXACT, reports_cache_reads=True)
 
-    def __init__(self, increases: DataFrame) -> None:
-        self._increases = increases
+    def __init__(self, segments: DataFrame) -> None:
+        self._segments = segments
 
     def inputs(self, read: Reader) -> DataFrame:
-        return self._increases
+        return self._segments
 
     def normalize(self, records: DataFrame, window: TimeRange) -> DataFrame:
-        totals = (
-            records.withColumn("model_id", first_filled("model", default=UNKNOWN))
-            .groupBy("user_id", "model_id", "window_start")
-            .agg(*counters.token_totals("increase"))
-            .where(has_activity())
-            .withColumn("provider", named_provider(F.col("model_id")))
-        )
-        return totals.withColumns(
-            {
-                "model": undated("model_id"),
-                "window_end": shift("window_start", HOUR),
-                "cached_read_tokens": F.expr(
-                    f"IF(provider IN {_CACHING_PROVIDERS}, cached_read_tokens, NULL)"
-                ),
-            }
+        totals = counters.window_totals(records, HOUR)
+        cache_reads = F.expr(f"IF(provider IN {_CACHING_PROVIDERS}, cached_read_tokens, NULL)")
+        return totals.withColumn("provider", named_provider(F.col("model_id"))).withColumns(
+            {"model": undated("model_id"), "cached_read_tokens": cache_reads}
         )
+
+
+def snapshot_readings(samples: DataFrame, job: str) -> DataFrame:
+    """The readings of one scrape job, with the model label in place of the model id."""
+    label = first_filled("model", default=UNKNOWN)
+    return counters.readings(samples, job).withColumns({"model": label, "model_id": label})

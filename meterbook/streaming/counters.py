@@ -1,27 +1,18 @@
 """Token totals from a stream of counter samples: corrected for late ones, or final once emitted."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import (
-    DAY,
-    MICROSECOND,
-    day_name,
-    floor_instant,
-    floor_time,
-    from_micros,
-    to_micros,
-)
+from meterbook.functions.clock import MICROSECOND, day_name, floor_instant, from_micros, to_micros
 from meterbook.operators import counters
 from meterbook.operators.frames import empty_frame, join_on
 from meterbook.schema import LANDED_SCHEMAS
 from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
-from meterbook.sinks.summaries import refresh_summary
-from meterbook.sinks.table import Extent, Marks, Table
+from meterbook.sinks.segments import MODEL_WINDOW, SegmentStore
+from meterbook.sinks.table import Marks, Table
 from meterbook.streaming.job import StreamJob
 from meterbook.streaming.replay import replay
 from meterbook.workspace import Workspace
@@ -36,9 +27,8 @@ _CLOSED_UNTIL = "closed_until_micros"
 class CounterRollupStream(StreamJob):
     """Keeps totals per window in which every sample counts, however late it comes.
 
-    A late sample changes its own window and that of the next sample of its series. So the totals
-    of each user and model in a batch are recomputed from its earliest sample there. Days before
-    the batch's first aren't read: each series' closing reading per day stands in for them.
+    A late sample changes its own window and that of the next sample of its series. Only the totals
+    of those windows are recomputed, and only the days on which one changes are rewritten.
     """
 
     name = "counter_rollup"
@@ -46,49 +36,24 @@ class CounterRollupStream(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._readings, self._closings = (
-            self.private_table(name, counters.READING_SCHEMA, day_name("ts"))
-            for name in ("readings", "closing_readings")
-        )
-        self._affected = self.private_table("affected_models")
+        no_readings = empty_frame(workspace.spark, counters.READING_SCHEMA)
+        self._history = SegmentStore(self.folder, no_readings, workspace.settings.window_width)
         self._totals = workspace.table("counter_totals", _TOTALS_SCHEMA, day_name("window_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, width = self.workspace.spark, self.workspace.settings.window_width
-        touched = self._readings.extent(batch)
-        if not touched:
-            return
-        arrived = counters.readings(batch)
-        earliest = floor_time(F.min("ts"), width).alias("range_start")
-        _, affected = run_together(
-            spark,
-            partial(_append_once, self._readings, arrived, batch_id, touched),
-            partial(self._affected.overwrite, arrived.groupBy(*counters.MODEL_GROUP).agg(earliest)),
-        )
-        close_days = partial(counters.last_readings, width=DAY)
-        run_together(
-            spark,
-            partial(self._recompute, affected, touched),
-            partial(refresh_summary, self._closings, self._readings, close_days),
-        )
-
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
-    def _recompute(self, affected: DataFrame, touched: Extent) -> None:
-        width, group = self.workspace.settings.window_width, counters.MODEL_GROUP
-        days = self._readings.version().changed_in
-        later = {day: touched.get(day, 0) for day in days if day >= min(touched)}
-        known = self._readings.read(later).unionByName(self._closings.read(days.keys() - later))
-        segments = counters.segments_since(join_on(known, affected, group), width)
-        fresh = counters.window_totals(segments, width).drop("resets")
+        revision = self._history.revise(counters.readings(batch))
+        segments = self._history.moved_windows(revision)
+        fresh = counters.window_totals(segments, self.workspace.settings.window_width)
 
         def swap(stored: DataFrame) -> DataFrame:
-            unaffected = "range_start IS NULL OR window_start < range_start"
-            kept = join_on(stored, affected, group, "left").where(unaffected)
-            return kept.drop("range_start").unionByName(fresh)
+            kept = join_on(stored, revision.moved.select(*MODEL_WINDOW), MODEL_WINDOW, "left_anti")
+            return kept.unionByName(fresh.drop("resets"))
+
+        self._totals.rewrite(swap, revision.moved_days)
+        self._history.commit(revision)
 
-        self._totals.rewrite(swap, later)
+    def result(self) -> DataFrame:
+        return self._totals.read()
 
 
 class ClosedWindowStream(StreamJob):
@@ -99,7 +64,7 @@ class ClosedWindowStream(StreamJob):
     """
 
     name = "closed_windows"
-    inputs = ("counter_samples",)
+    inputs = ordered_inputs = ("counter_samples",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -173,11 +138,9 @@ def _is_applied(table: Table, batch_id: int) -> bool:
     return table.mark(_LAST_BATCH) == batch_id
 
 
-def _append_once(
-    table: Table, rows: DataFrame, batch_id: int, extent: Extent | None = None
-) -> None:
+def _append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     if not _is_applied(table, batch_id):
-        table.append(rows, extent, {_LAST_BATCH: batch_id})
+        table.append(rows, marks={_LAST_BATCH: batch_id})
 
 
 def _closed_until(table: Table) -> datetime | None:

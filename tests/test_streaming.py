@@ -184,7 +184,7 @@ def test_a_late_sample_moves_tokens_out_of_a_window_days_later(landing, drain):
     ]
 
 
-@pytest.mark.parametrize("table", ["closing_readings", "counter_totals"])
+@pytest.mark.parametrize("table", ["segments", "series_days", "counter_totals"])
 def test_corrected_totals_equal_the_walk_despite_disorder_and_a_stop(landing, drain, table):
     samples = sorted(random_samples(5, 400), key=lambda row: row["ts"])
     shuffled = random.Random(5).sample(samples[:300], 300)
