@@ -20,6 +20,10 @@ class Folder:
         """Whether there is a file or folder called ``name``."""
         return self._system.exists(self._hadoop_path(self / name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether ``name``, which must exist, is a folder."""
+        return self._system.getFileStatus(self._hadoop_path(self / name)).isDirectory()
+
     def is_small_file(self, name: str, max_bytes: int) -> bool:
         """Whether ``name`` is a single file of at most ``max_bytes``."""
         status = self._system.getFileStatus(self._hadoop_path(self / name))

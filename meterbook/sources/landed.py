@@ -66,15 +66,24 @@ class LandingZone:
             return rows.hint("broadcast")
         return rows
 
+    def size(self, name: str) -> int:
+        """The bytes that have landed for the input."""
+        return self._folder.size(name + self._ending(name)) if self.has(name) else 0
+
+    def is_streamable(self, name: str) -> bool:
+        """Whether the input is a folder in which every file holds whole rows."""
+        ending = self._ending(name)
+        if ending is None or ending == _RAW_FOLDER and name not in raw_files.STREAMABLE:
+            return False
+        return self._folder.is_folder(name + ending)
+
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that land in its folder."""
         ending = self._ending(name)
         if ending == _RAW_FOLDER and name not in raw_files.STREAMABLE:
             raise ValueError(f"one row of {name} spans several raw files; land it as a table")
-        reader = self._spark.readStream
-        if ending == _RAW_FOLDER:
-            # A file that is moved into the folder keeps its old date, and must not be skipped.
-            reader = reader.option("maxFileAge", "36500d")
+        # A file that is moved or restored into the folder keeps its old date, and must be read too.
+        reader = self._spark.readStream.option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader, name, ending)

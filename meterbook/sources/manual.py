@@ -147,11 +147,10 @@ def _record_texts(files: DataFrame) -> DataFrame:
         )
     )
     records = opened.selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (position, text)")
-    # One upload can dwarf all others; from here on its records are shared out among all cores.
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    # One upload can dwarf all others; from here on its records are shared out evenly.
     return records.selectExpr(
         "* EXCEPT (position)", f"coalesce(position + 1, {WHOLE_INPUT}) AS record_no"
-    ).repartition(cores, "file_id", "record_no")
+    ).hint("rebalance", F.col("file_id"), F.col("record_no"))
 
 
 def _json_fields(element: Column) -> Column:

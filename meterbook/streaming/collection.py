@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import TimeRange, date_of, from_micros, to_micros
+from meterbook.functions.clock import TimeRange, date_of, day_name, from_micros, to_micros
 from meterbook.operators.frames import empty_frame, union_all
 from meterbook.plans.cycle import store_and_check
-from meterbook.plans.loading import Harvest, harvest, harvest_each, harvest_parsed, ingest, store
+from meterbook.plans.loading import Harvest, harvest, harvest_each, harvest_parsed, store
 from meterbook.schema import LANDED_SCHEMAS, USAGE_COLUMNS, ddl
 from meterbook.session import cached, materialize
 from meterbook.settings import DEFAULTS, Settings
@@ -25,6 +25,7 @@ from meterbook.workspace import Workspace
 
 _SUMMED_BEFORE = "summed_before_day"
 _IMPORTED_UNTIL = "imported_until_micros"
+_RECORD_DATE = "coalesce(date, window_start)"
 
 
 class RememberedCopilotReports(copilot.CopilotReports):
@@ -60,6 +61,8 @@ class CollectionDaemon(StreamJob):
 
     name = "collection"
     inputs = ("metric_pulls", "vendor_pulls", "copilot_reports")
+    # A refused report voids the others of its run, so those must share a batch.
+    ordered_inputs = ("copilot_reports",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -118,7 +121,7 @@ class CollectionDaemon(StreamJob):
 class ManualImportStream(StreamJob):
     """Imports hand-made files as they land, as rows of a table or as files in a drop folder.
 
-    A record dated after the last closed hour is imported once its hour has closed.
+    A record dated after the last closed hour waits in a table until its hour has closed.
     """
 
     name = "manual_import"
@@ -126,19 +129,25 @@ class ManualImportStream(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._progress = self.private_table("progress")
+        self._waiting = self.private_table("waiting", partition=day_name(F.expr(_RECORD_DATE)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        window = self.workspace.closed_history()
-        if self._progress.mark(_IMPORTED_UNTIL) is None:
-            self._progress.record({_IMPORTED_UNTIL: to_micros(window.end)})
-        store(self.workspace, [harvest(ManualFiles(), batch, window)])
+        source, window = ManualFiles(), self.workspace.closed_history()
+        with cached(source.parse(batch)) as records:
+            ahead = records.where("rejection IS NULL").where(F.expr(_RECORD_DATE) >= window.end)
+            if extent := self._waiting.extent(ahead):
+                since = self._waiting.mark(_IMPORTED_UNTIL) or to_micros(window.end)
+                self._waiting.append(ahead, extent, {_IMPORTED_UNTIL: since})
+            store(self.workspace, [harvest_parsed(source, records, window)])
 
     def caught_up(self) -> None:
-        since, until = self._progress.mark(_IMPORTED_UNTIL), self.workspace.closed_history().end
+        since, until = self._waiting.mark(_IMPORTED_UNTIL), self.workspace.closed_history().end
         if since is not None and since < to_micros(until):
-            ingest(self.workspace, ManualFiles(), TimeRange(from_micros(since), until))
-            self._progress.record({_IMPORTED_UNTIL: to_micros(until)})
+            window = TimeRange(from_micros(since), until)
+            first, last = (date_of(bound).isoformat() for bound in (window.start, until))
+            due = self._waiting.read_matching(lambda day: first <= day <= last)
+            store(self.workspace, [harvest_parsed(ManualFiles(), due, window)])
+            self._waiting.record({_IMPORTED_UNTIL: to_micros(until)})
 
     def result(self) -> DataFrame:
         return self.workspace.facts.read().selectExpr(*USAGE_COLUMNS)

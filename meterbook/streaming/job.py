@@ -1,7 +1,7 @@
 """What all streaming jobs have in common, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import timedelta
 from threading import Event
 from typing import ClassVar
@@ -24,16 +24,22 @@ class StreamJob(ABC):
     Spark runs the batches of a query one at a time and, after a stop, repeats the unfinished one
     from the checkpoint in the warehouse. So ``process`` must give the same tables when it is
     called again with the same batch, however far its first call got.
+
+    Attributes:
+        inputs: The landed inputs that it reads.
+        ordered_inputs: Those whose rows must reach it in the order in which they arrived.
     """
 
     name: str
     inputs: tuple[str, ...]
+    ordered_inputs: tuple[str, ...] = ()
     output_mode = "append"
     spark_config: ClassVar[dict[str, str]] = {}
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
         self.folder = f"{workspace.warehouse}/streams/{self.name}"
+        self.batch_bytes = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
 
     def private_table(
         self, name: str, schema: str | None = None, partition: Column | None = None
@@ -57,31 +63,34 @@ class StreamJob(ABC):
         """What the job has built up so far."""
 
     def writer(
-        self,
-        data_dir: str,
-        max_bytes_per_batch: int | None = None,
-        after_batch: Callable[[], None] = lambda: None,
+        self, staged: Collection[str] = (), after_batch: Callable[[], None] = lambda: None
     ) -> DataStreamWriter:
-        """The job's query over the files in ``data_dir``, ready to be given a trigger."""
+        """The job's query, ready to be given a trigger.
+
+        It reads the landed files in place, ``batch_bytes`` of each input at a time. The inputs that
+        are ``staged`` are read from the job's own ``landing`` instead, in the parts that land there.
+        """
 
         def run(batch: DataFrame, batch_id: int) -> None:
             self.process(batch, batch_id)
             after_batch()
 
-        landing = LandingZone(sibling_session(self.workspace.spark, self.spark_config), data_dir)
-        streams = [
-            self.workspace.with_default_user(name, landing.read_stream(name, max_bytes_per_batch))
-            for name in self.inputs
-        ]
+        session = sibling_session(self.workspace.spark, self.spark_config)
+
+        def stream(name: str) -> DataFrame:
+            if name in staged:
+                return LandingZone(session, f"{self.folder}/landing").read_stream(name)
+            landing = LandingZone(session, self.workspace.landing.path)
+            return landing.read_stream(name, self.batch_bytes)
+
+        streams = [self.workspace.with_default_user(name, stream(name)) for name in self.inputs]
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(run)
 
     def drain(self) -> None:
         """Process what has landed since the last run, in as many batches as that takes."""
-        self.workspace = workspace = self.workspace.next_cycle()
-        limit = _BATCH_BYTES_PER_CORE * workspace.spark.sparkContext.defaultParallelism
-        writer = self.writer(workspace.landing.path, limit)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        self.workspace = self.workspace.next_cycle()
+        self.writer().trigger(availableNow=True).start().awaitTermination()
         self.caught_up()
 
     def follow(self, every: timedelta, stop: Event) -> None:

@@ -1,10 +1,11 @@
-"""Feeds stored history to a streaming job in the order in which it once arrived.
+"""Feeds stored history to a streaming job.
 
 This rebuilds a job's tables, or tries a job out, through the very code that runs live.
 """
 
 import uuid
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +30,27 @@ _PART_PREFIX = "slice_no="
 
 
 def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream all rows of the job's inputs, unchanged, in ``batches`` parts; return its result.
+    """Stream all rows of the job's inputs, unchanged, and return its result.
 
-    Rows that arrived at the same instant stay together. Each part lands when the one before it is
-    processed, and a replay that was stopped goes on where it was.
+    A folder is streamed in place, in batches of bounded bytes. An input that can't be, such as a
+    single file, is first cut by arrival into ``batches`` parts, or more if the bound needs that.
+    Rows that arrived at the same instant stay together, and each part lands when the one before it
+    is processed. A replay that was stopped goes on where it was.
     """
     spark = job.workspace.spark
     folder = Folder(spark, job.folder)
-    queues = run_together(spark, *(partial(_queue, job, name, batches) for name in job.inputs))
+    staged = [name for name in job.inputs if _needs_cutting(job, name)]
+    queues = run_together(spark, *(partial(_queue, job, name, batches) for name in staged))
 
     def land_next_parts() -> None:
-        for name, waiting in zip(job.inputs, queues, strict=True):
+        for name, waiting in zip(staged, queues, strict=True):
             if waiting:
                 part = waiting.pop(0)
                 if not folder.rename(f"backlog/{name}/{part}", f"landing/{name}.parquet/{part}"):
                     raise OSError(f"couldn't land {part} of {name} in {folder.path}")
 
     land_next_parts()
-    query = job.writer(folder / "landing", after_batch=land_next_parts).start()
+    query = job.writer(staged, after_batch=land_next_parts).start()
     try:
         query.processAllAvailable()
     finally:
@@ -55,13 +59,21 @@ def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
     return job.result()
 
 
+def _needs_cutting(job: StreamJob, name: str) -> bool:
+    """The files of stored history may be in any order, which matters once they fill two batches."""
+    landing = job.workspace.landing
+    needs_order = name in job.ordered_inputs and landing.size(name) > job.batch_bytes
+    return needs_order or not landing.is_streamable(name)
+
+
 def _queue(job: StreamJob, name: str, batches: int) -> list[str]:
     """Cut an input into parts unless that was done; return those yet to land, oldest first."""
     folder = Folder(job.workspace.spark, job.folder)
     folder.make(f"landing/{name}.parquet")
     if not folder.has(f"backlog/{name}"):
         arrival = F.unix_micros(_ARRIVAL_COLUMNS[name])
-        sliced = with_slices(job.workspace.landing.read(name), arrival, count=batches)
+        parts = max(batches, ceil(job.workspace.landing.size(name) / job.batch_bytes))
+        sliced = with_slices(job.workspace.landing.read(name), arrival, count=parts)
         if job.workspace.landing.is_small(name):
             sliced = sliced.hint("rebalance")
         draft = f"backlog/draft-{uuid.uuid4().hex}"
