@@ -1,9 +1,9 @@
 """Scores toxicity by how much better a toxic zstandard dictionary compresses than an ordinary one.
 
-Toxic and ordinary documents share nearly all their words, so dictionaries trained on their raw bytes
-differ mostly by chance. Two steps take that noise out. Each word is rewritten as an 8-byte code,
-so only whole words can match. And each dictionary is trained on what is left of its class's texts
-without the words that the other class uses about as often.
+Toxic and ordinary documents share nearly all their words, so dictionaries trained on their raw
+bytes differ mostly by chance. Two steps take that noise out. Each word is rewritten as an 8-byte
+code, so only whole words can match. And each dictionary is trained on what is left of its class's
+texts without the words that the other class uses about as often.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,8 +23,9 @@ from meterbook.session import materialize
 
 _CODE_BYTES = 8
 _WINDOW_BYTES = 32 * _CODE_BYTES
-# Zstandard stores a window as it is unless it shrinks noticeably. This run makes sure it does.
-_LEAD_IN = bytes(32)
+# Zstandard stores a window as it is unless it shrinks noticeably, and looks for no match near its
+# end. Such a run on either side takes care of both.
+_MARGIN = bytes(24)
 _FOLDS = 4
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16)
 _MIN_RATE_RATIO = 10
@@ -52,24 +53,17 @@ class _Compressors:
     """Compares the lengths of windows under the two dictionaries."""
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
-        self._ordinary, self._toxic = self._compressor(ordinary), self._compressor(toxic)
+        # Zstandard tunes its search to a dictionary's size, so both are given the same.
+        size = max(len(ordinary), len(toxic)) + len(_MARGIN)
+        self._ordinary, self._toxic = (_compressor(d.ljust(size, b"\0")) for d in (ordinary, toxic))
 
     def savings(self, codes: np.ndarray) -> np.ndarray:
         """How many bytes shorter each window gets with the toxic dictionary."""
         data = codes.astype("<u8", copy=False).tobytes()
         starts = range(0, len(data), _WINDOW_BYTES)
-        windows = (_LEAD_IN + data[start : start + _WINDOW_BYTES] for start in starts)
+        windows = (_MARGIN + data[start : start + _WINDOW_BYTES] + _MARGIN for start in starts)
         return np.array([len(self._ordinary(w)) - len(self._toxic(w)) for w in windows], int)
 
-    @staticmethod
-    def _compressor(content: bytes) -> Callable[[bytes], bytes]:
-        """Only the content is used. With their own entropy tables, the two would differ by those."""
-        parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=17, window_log=17
-        )
-        dictionary = zstandard.ZstdCompressionDict(content + _LEAD_IN, zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-
 
 def fit_toxicity(
     labelled: DataFrame, sample_size: int = 4000, dictionary_bytes: int = 32_768
@@ -116,6 +110,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", per_text("text", prepare, pa.float64()))
 
 
+def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    """Only a dictionary's content is used, so that lengths don't differ by its entropy tables."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=17, window_log=17
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+
+
 def _prepare_codes() -> Callable[[str], np.ndarray]:
     alphabet = Alphabet()
     return lambda text: alphabet.words(text).hashes.view(np.int64)
@@ -136,7 +139,8 @@ def _train_dictionaries(sample: DataFrame, size: int) -> list[tuple[bytes, bytes
         texts = [codes.values.to_numpy().tobytes() for codes in group.sort_by("text_id")["codes"]]
         content = b"".join(texts)
         if len(content) > size:
-            windows = [content[i : i + _WINDOW_BYTES] for i in range(0, len(content), _WINDOW_BYTES)]
+            starts = range(0, len(content), _WINDOW_BYTES)
+            windows = [content[start : start + _WINDOW_BYTES] for start in starts]
             content = zstandard.train_dictionary(
                 size, windows, k=2 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
             ).as_bytes()
@@ -151,7 +155,7 @@ def _train_dictionaries(sample: DataFrame, size: int) -> list[tuple[bytes, bytes
 
 def _typical_words(sample: DataFrame, words: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` codes that are most ``typical_of`` each class ``without`` a fold, by G-test."""
-    sizes = {(fold, label): n for fold, label, n in sample.groupBy("fold", "label").count().collect()}
+    sizes = {row[:2]: row[2] for row in sample.groupBy("fold", "label").count().collect()}
     cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
     counts = (F.expr(f"count_if(fold = {f} AND label = {c}) AS n_{f}_{c}") for f, c in cells)
 
@@ -173,10 +177,8 @@ def _typical_words(sample: DataFrame, words: DataFrame, limit: int) -> DataFrame
         words.groupBy("code")
         .agg(*counts, F.count("*").alias("n"))
         .where("n > 1")
-        .selectExpr(
-            "code",
-            f"inline(array({views})) AS (without, typical_of, hits, texts, other_hits, other_texts)",
-        )
+        .selectExpr("code", f"inline(array({views}))")
+        .toDF("code", "without", "typical_of", "hits", "texts", "other_hits", "other_texts")
         .where(f"hits * other_texts > {_MIN_RATE_RATIO} * other_hits * texts")
         .selectExpr("*", f"{significance} AS significance")
         .where(f"significance >= {_MIN_SIGNIFICANCE}")
