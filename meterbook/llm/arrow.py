@@ -27,7 +27,9 @@ def per_batch(
     return function(F.coalesce(F.col(texts).cast("string"), F.lit("")))
 
 
-def per_text(texts: str, prepare: Callable[[], Callable[[str], Any]], result: pa.DataType) -> Column:
+def per_text(
+    texts: str, prepare: Callable[[], Callable[[str], Any]], result: pa.DataType
+) -> Column:
     """Like ``per_batch`` for a function of one text. Only one text is decoded at a time."""
 
     def prepare_for_batches() -> Callable[[pa.Array], pa.Array]:

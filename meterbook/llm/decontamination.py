@@ -1,7 +1,7 @@
 """Finds benchmark items in documents, also with other numbers, names and units.
 
 Items and documents are cut into windows, word for word and as templates, which are joined by their
-hash. A Bloom filter of the items' windows keeps nearly all windows of the documents out of the join.
+hash. A Bloom filter of the items' windows keeps nearly all others out of the join.
 """
 
 from collections.abc import Callable
@@ -98,9 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None =
         .where(f"passage >= {rules.passage_tokens} OR coverage >= {rules.min_coverage}")
         .groupBy("key", "item")
         .agg(F.expr("max(struct(coverage, NOT is_changed AS is_same)) AS best"))
-        .selectExpr(
-            "key.doc_id", "item.item_id", "best.coverage", "NOT best.is_same AS reparameterised", "key"
-        )
+        .withColumn("reparameterised", ~F.col("best.is_same"))
+        .select("key.doc_id", "item.item_id", "best.coverage", "reparameterised", "key")
     )
 
 
@@ -109,7 +108,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the leak with the highest coverage.
 
-    That is ``item_id`` (null if clean; the smallest in a tie), ``coverage`` and ``reparameterised``.
+    That is ``item_id`` (null if clean; the least in a tie), ``coverage`` and ``reparameterised``.
     """
     worst = F.expr("min(struct(-coverage, item_id, coverage, reparameterised)) AS worst")
     leaks = find_leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n"), worst)

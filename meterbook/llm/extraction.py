@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -106,22 +106,23 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules | None = None) -
         texts = pa.array(_main_texts(part, repeats.sort_by("repeat"), rules), pa.string())
         return part.select(["page_id", "url"]).append_column("text", texts)
 
-    def for_each_part(rows: DataFrame):
-        return rows.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").groupBy("host", "part")
-
     candidates = parts.applyInArrow(propose, "host long, parts long, repeat long").distinct()
     repeats = (
-        parts.cogroup(for_each_part(candidates))
+        parts.cogroup(_for_each_part(candidates))
         .applyInArrow(count, "host long, parts long, repeat long, found long, seen long")
         .groupBy("host", "parts", "repeat")
         .agg(F.sum("found").alias("found"), F.sum("seen").alias("seen"))
         .where(f"found >= greatest(2, {rules.min_share} * seen)")
     )
-    return parts.cogroup(for_each_part(repeats)).applyInArrow(
+    return parts.cogroup(_for_each_part(repeats)).applyInArrow(
         strip, "page_id long, url string, text string"
     )
 
 
+def _for_each_part(rows: DataFrame) -> GroupedData:
+    return rows.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").groupBy("host", "part")
+
+
 def _for_host(part: pa.Table, **columns: np.ndarray) -> pa.Table:
     first_row = np.zeros(len(columns["repeat"]), int)
     return pa.table({name: part[name].take(first_row) for name in ("host", "parts")} | columns)
@@ -146,7 +147,8 @@ def _main_texts(part: pa.Table, repeats: pa.Table, rules: BoilerplateRules) -> I
         spreads = _spreads(stream, starting, rules)
         blocks = np.array(page["text"].split("\n"), object)
         sizes = np.fromiter(map(len, blocks), int)
-        yield "\n".join(blocks[_is_main(sizes, roles, slots, spreads, site_wide, page["is_marked"])])
+        is_main = _is_main(sizes, roles, slots, spreads, site_wide, page["is_marked"])
+        yield "\n".join(blocks[is_main])
 
 
 def _spreads(stream: np.ndarray, starting: np.ndarray, rules: BoilerplateRules) -> np.ndarray:

@@ -106,7 +106,7 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> Self:
         """Take out every document that has a ``doc_id`` of ``docs``. Unknown ids do nothing."""
-        ids = Lookup(docs.selectExpr("struct(CAST(doc_id AS long) AS doc_id) AS id").distinct(), "id")
+        ids = Lookup(docs.selectExpr("struct(bigint(doc_id) AS doc_id) AS id").distinct(), "id")
         stored = self.documents.selectExpr("struct(key.doc_id) AS id", "*")
         staying = ids.join(stored, "left_anti").drop("id")
         return replace(self._counted(ids.join(stored, "left_semi"), -1), documents=staying)
@@ -188,9 +188,8 @@ def drop_common_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFr
 
     A text that loses all its lines is empty, and a null text stays null. No rows give no rows.
     """
-    text = F.expr("IF(n_dropped = 0, document.text, kept_text)")
-    cleaned = dedup_lines(docs, rules).select(F.col("document").withField("text", text).alias("row"))
-    return cleaned.select("row.*")
+    row = F.col("document").withField("text", F.expr("IF(n_dropped = 0, document.text, kept_text)"))
+    return dedup_lines(docs, rules).select(row.alias("row")).select("row.*")
 
 
 def _line_digests(text: str, min_chars: int) -> list[bytes | None]:

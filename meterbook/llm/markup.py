@@ -114,18 +114,18 @@ class _Reader:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while tag != "br" and (top := self._stack[-1].box.tag) in ("p", *_ENDED_BY.get(tag, ())):
-                self._end(top)
+            while tag != "br" and self._stack[-1].box.tag in ("p", *_ENDED_BY.get(tag, ())):
+                self._end(self._stack[-1].box.tag)
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
         top = self._stack[-1]
         element = _Element(tag, top.box, values.get("class", ""), box=top.box)
         element.is_link = top.is_link or tag == "a" and "href" in values
-        element.is_hidden = top.is_hidden or tag in _INVISIBLE or bool(values) and _hides(values)
+        element.is_hidden = top.is_hidden or tag in _INVISIBLE or _hides(values)
         if tag in _BLOCKS:
             element.box = element
-            element.is_furniture = tag in _FURNITURE_TAGS or bool(values) and _names_furniture(values)
+            element.is_furniture = tag in _FURNITURE_TAGS or _names_furniture(values)
             self.boxes.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -176,7 +176,7 @@ def _hides(attributes: dict[str, str]) -> bool:
 
 
 def _names_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
     return not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
 
 

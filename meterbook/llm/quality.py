@@ -137,6 +137,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFr
     for cohort in _COHORTS:
         fitted = fits.join(rows.withColumn("cohort", F.expr(cohort)), "left", spread_by="key")
         rows = fitted.withColumn("chosen", F.expr(first_fit)).drop("cohort", "fit")
+    limit = chi_square_quantile(rules.level, size) ** 0.5
     return (
         rows.selectExpr("*", "chosen.*")
         .selectExpr(
@@ -145,10 +146,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFr
             "level AS judged_with",
             f"sqrt(abs({squared_distance(size)})) AS distance",
         )
-        .selectExpr(
-            "*",
-            f"NOT base_failed AND distance <= {chi_square_quantile(rules.level, size) ** 0.5} AS kept",
-        )
+        .selectExpr("*", f"NOT base_failed AND distance <= {limit} AS kept")
     )
 
 

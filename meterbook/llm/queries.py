@@ -105,7 +105,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and give a checksum of what remains."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).selectExpr(
         "document.doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256"
     )
 
@@ -114,7 +115,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document, without showing them."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        spelled = F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+        return F.array_join(spelled, ",")
 
     counts = (
         F.expr(f"CAST(size(filter(spans, s -> s.kind = '{kind}')) AS long) AS n_{kind}")

@@ -8,7 +8,7 @@ coordinate that is constant in a cohort keeps a spread of 1 instead of making th
 import math
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.lookup import Lookup
@@ -40,8 +40,8 @@ def fit_cohorts(points: DataFrame, size: int, is_fitted: str, support: float = 0
             break
     best = fits.table.groupBy("cohort").agg(F.expr("min_by(fit, (fit.log_det, start)) AS fit"))
     cutoff = chi_square_quantile(_REWEIGHTING_LEVEL, size)
-    regular = _lookup(best, size).join(points, spread_by="x")
-    sums = regular.where(f"{squared_distance(size)} <= {cutoff}").groupBy("cohort").agg(*_sums(size))
+    fitted = _lookup(best, size).join(points, spread_by="x")
+    sums = fitted.where(f"{squared_distance(size)} <= {cutoff}").groupBy("cohort").agg(*_sums(size))
     reweighted = _fit(size, _consistency(_REWEIGHTING_LEVEL, size))
     return _lookup(sums.selectExpr("cohort", f"{reweighted} AS fit"), size)
 
@@ -106,7 +106,8 @@ def _concentrate(fitted_points: DataFrame, size: int, support: float) -> DataFra
         rings.selectExpr("*", f"greatest(0, least(1, ({subset} - ({inner})) / n)) AS share")
         .groupBy("cohort", "start", "before")
         .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in _moments(size)))
-        .selectExpr("cohort", "start", "before", f"{_fit(size, _consistency(support, size))} AS fit")
+        .withColumn("fit", F.expr(_fit(size, _consistency(support, size))))
+        .select("cohort", "start", "before", "fit")
     )
 
 
@@ -116,7 +117,7 @@ def _moments(size: int) -> dict[str, str]:
     return {"n": "1D", **firsts, **{f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}}
 
 
-def _sums(size: int) -> list:
+def _sums(size: int) -> list[Column]:
     return [F.expr(f"sum({term}) AS {name}") for name, term in _moments(size).items()]
 
 

@@ -1,8 +1,8 @@
 """Finds credentials in documents, and links the parts that belong to one.
 
 Some parts are secrets on their own. Others, such as a user name, a host or a short password, mean
-little alone, and are reported only next to a part that completes them. Everything here is a built-in
-Spark function, and only offsets are shuffled or stored, never the secrets themselves.
+little alone, and are reported only next to a part that completes them. Everything here is a
+built-in Spark function, and only offsets are shuffled or stored, never the secrets themselves.
 """
 
 from typing import NamedTuple

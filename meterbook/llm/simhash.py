@@ -61,7 +61,8 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 <= radius < 32:
         raise ValueError("shingle_words must be positive and radius from 0 to 31")
-    simhash = per_text("text", lambda: partial(fingerprint, shingle_words=shingle_words), pa.int64())
+    of_text = partial(fingerprint, shingle_words=shingle_words)
+    simhash = per_text("text", lambda: of_text, pa.int64())
     rows = materialize(docs.select(document_key(), simhash.alias("fingerprint")))
     nodes = materialize(
         rows.groupBy("fingerprint").agg(
@@ -152,9 +153,8 @@ def _spanning_links(nodes: DataFrame, radius: int, task_rows: int) -> DataFrame:
         .join(placed, "left", spread_by="fingerprint")
         .selectExpr("*", "pmod(xxhash64(fingerprint), slabs) AS own")
         .selectExpr("*", "explode_outer(array_remove(sequence(0, slabs - 1), own)) AS other")
-        .selectExpr(
-            "cell", "least(own, other) AS low", "greatest(own, other) AS high", "bucket", "fingerprint"
-        )
+        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+        .select("cell", "low", "high", "bucket", "fingerprint")
     )
 
     def link(task: pa.Table) -> pa.Table:
