@@ -20,7 +20,7 @@ from meterbook.functions.clock import WEEK, TimeRange
 from meterbook.functions.text import JSON_OUTPUT
 from meterbook.operators.freshness import STATES
 from meterbook.operators.usage import GROUPS
-from meterbook.plans import backfill, cycle, monitoring, quality, reports
+from meterbook.plans import acceptance, backfill, cycle, monitoring, quality, reports
 from meterbook.session import build_session
 from meterbook.settings import Settings
 from meterbook.workspace import Workspace
@@ -70,6 +70,21 @@ def _cycle(workspace: Workspace, options: argparse.Namespace) -> int:
     return report.first().exit_code or verified
 
 
+def _catchup(workspace: Workspace, options: argparse.Namespace) -> int:
+    """Load the windows that skipped or failed cycles left due, and count them by reason."""
+    custom = [pkgutil.resolve_name(factory)() for factory in options.custom]
+    rows = _call(cycle.collection_catch_up, workspace, enabled=options.sources, custom=custom)
+    _print_json(rows.groupBy("source_system", "load_reason").count())
+    return 0
+
+
+def _accept(workspace: Workspace, options: argparse.Namespace) -> int:
+    """Bring an installation up and judge it. Ends with 0 if every check passes, else 1."""
+    checks = _call(acceptance.deployment_acceptance, workspace, enabled=options.sources)
+    checks.show(truncate=False)
+    return 0 if checks.where("NOT passed").isEmpty() else 1
+
+
 def _verify(workspace: Workspace, options: argparse.Namespace) -> int:
     """Check the fact table. Ends with 0 if it passes, else 1."""
     verdict = _call(quality.verification_run, workspace)
@@ -206,10 +221,12 @@ def _parser() -> argparse.ArgumentParser:
         add("--output", help="new folder for the result, as Parquet")
         add("--rows", type=int, default=20, help="how many rows to show")
 
-    add = command(_cycle)
-    add("--sources", nargs="+", help="source systems to run; default: all")
-    add("--custom", nargs="+", default=[], metavar="MODULE:CLASS", help="further sources")
-    add("--verify", action="store_true", help="check the fact table afterwards")
+    add_to_cycle, add_to_catchup = command(_cycle), command(_catchup)
+    for add in (add_to_cycle, add_to_catchup, command(_accept)):
+        add("--sources", nargs="+", help="source systems to run; default: all")
+    for add in (add_to_cycle, add_to_catchup):
+        add("--custom", nargs="+", default=[], metavar="MODULE:CLASS", help="further sources")
+    add_to_cycle("--verify", action="store_true", help="check the fact table afterwards")
 
     command(_verify)
     command(_watchdog)("--json", action="store_true", help="print the summary as JSON")

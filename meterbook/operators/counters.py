@@ -125,7 +125,7 @@ def packed_segments(rows: DataFrame, width: timedelta, last_only: bool = False)
 def grown_segments(
     arrived: DataFrame, stored: DataFrame, width: timedelta, last_only: bool = False
 ) -> DataFrame:
-    """The packed segments that ``arrived`` ones add to the ``stored`` ones, or give new readings."""
+    """The packed segments that are new in ``arrived``, or in which it adds to ``stored``."""
     known = stored.selectExpr(*SEGMENT, "points AS known_points")
     differing = arrived.join(known, list(SEGMENT), "left").where("NOT points <=> known_points")
     together = differing.where("known_points IS NOT NULL").selectExpr(
@@ -212,7 +212,7 @@ def sample_deltas(samples: DataFrame) -> DataFrame:
 
 
 def describe_series(state: DataFrame) -> DataFrame:
-    """Series that are ``summed_up``, for people: with the metric's name and without the fingerprint."""
+    """Series that are ``summed_up``, with the metric's name instead of the fingerprint."""
     return state.selectExpr(
         *_NAMED_SERIES,
         "samples",

@@ -18,7 +18,6 @@ from meterbook.functions.clock import (
 )
 from meterbook.functions.models import undated
 from meterbook.functions.numbers import known_tokens
-from meterbook.operators.frames import join_on
 from meterbook.operators.ordered import spread_join, with_running, with_slices
 from meterbook.schema import (
     DERIVED_ESTIMATE,

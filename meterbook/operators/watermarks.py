@@ -23,7 +23,7 @@ from meterbook.functions.clock import (
 )
 from meterbook.operators.frames import join_on, union_all
 from meterbook.operators.ordered import spread_join
-from meterbook.schema import PROXY
+from meterbook.schema import PROXY, USAGE_KEY
 
 
 @dataclass(frozen=True)
@@ -152,3 +152,19 @@ def resume_points(usage: DataFrame, collect_until: datetime) -> DataFrame:
     )
     pending = F.greatest(whole_units("last_collected", collect_until, SECOND), F.lit(0))
     return last.withColumns({"collect_until": F.lit(collect_until), "pending_seconds": pending})
+
+
+def due_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidates that ``stored`` lacks, or whose input arrived after it last wrote them.
+
+    Adds ``last_collected``, where the row's source, model and user had got to, and ``load_reason``:
+    a ``gap`` before that, ``resumed`` from there, or ``refetched``. Both sides have each key once.
+    """
+    collector = ["source_system", "model_id", "user_id"]
+    matched = join_on(candidates, stored.select(*USAGE_KEY, "updated_at"), USAGE_KEY, "left")
+    due = matched.where("updated_at IS NULL OR arrived_at > updated_at")
+    last = stored.groupBy(*collector).agg(F.expr("max(window_end) AS last_collected"))
+    reason = """CASE WHEN updated_at IS NOT NULL THEN 'refetched'
+                     WHEN window_start < last_collected THEN 'gap' ELSE 'resumed' END"""
+    placed = spread_join(due, last, collector, ["window_start"], "left", like=candidates)
+    return placed.withColumn("load_reason", F.expr(reason)).drop("updated_at")

@@ -60,7 +60,8 @@ def backfill_tick(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     workspace = Workspace(spark, data_dir, settings)
     rows, ranges = _tick(workspace)
     advanced = ranges.where("range_start < range_end").withColumn("source_system", F.lit(PROXY))
-    counted = {"rows_upserted": rows, "fact_rows": workspace.facts.read(), "marks_advanced": advanced}
+    facts = workspace.facts.read()
+    counted = {"rows_upserted": rows, "fact_rows": facts, "marks_advanced": advanced}
     ones = union_all(of.selectExpr("source_system", f"1 AS {name}") for name, of in counted.items())
     counts = ones.where(F.col("source_system") != HEARTBEAT).groupBy("source_system")
     report = workspace.status.read().join(counts.agg(*sums(*counted)), "source_system", "left")

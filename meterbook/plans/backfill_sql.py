@@ -1,7 +1,16 @@
 """The results of ``plans.backfill`` as DuckDB SQL."""
 
 from meterbook.plans.counters_sql import COUNTER_ROLLUP_SQL
-from meterbook.plans.shared_sql import HISTORY_START, HORIZON, NOW, next_quarter, seconds
+from meterbook.plans.monitoring_sql import FRESHNESS_CHECK_SQL
+from meterbook.plans.shared_sql import (
+    HISTORY_START,
+    HORIZON,
+    NOW,
+    next_quarter,
+    over,
+    seconds,
+    upserted,
+)
 
 _OLDEST_SAMPLE = f"(SELECT coalesce(min(ts), {NOW} - INTERVAL 360 HOUR) FROM counter_samples)"
 
@@ -70,6 +79,20 @@ FROM rollup_watermark w FULL JOIN reached r
     ON w.source_system = r.source_system AND w.user_id IS NOT DISTINCT FROM r.user_id
 """
 
+_AFTER_TICK = f"""
+SELECT *, (SELECT count(*) FROM token_usage u WHERE u.source_system = s.source_system
+           AND s.source_system <> '__heartbeat__') AS fact_rows
+FROM ({FRESHNESS_CHECK_SQL}) s"""
+
+BACKFILL_TICK_SQL = f"""
+WITH written AS MATERIALIZED ({WATERMARK_BACKFILL_SQL})
+SELECT * EXCLUDE (fact_rows),
+    IF(source_system = 'litellm', (SELECT count(*) FROM written), 0) AS rows_upserted, fact_rows,
+    IF(source_system = 'litellm',
+        (SELECT count(*) FROM ({WATERMARK_ADVANCE_SQL}) WHERE advanced), 0) AS marks_advanced
+FROM ({over("token_usage", upserted("written"), _AFTER_TICK)})
+"""
+
 WATERMARK_ALIGNMENT_SQL = f"""
 SELECT source_system, user_id, last_processed_end,
     {next_quarter("last_processed_end")} AS snapped_end,

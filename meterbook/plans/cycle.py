@@ -1,6 +1,5 @@
 """The worker's collection cycle."""
 
-import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -9,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange
-from meterbook.functions.validity import WHOLE_INPUT
-from meterbook.operators.frames import literal_frame, union_all
+from meterbook.functions.validity import WHOLE_INPUT, rejection
+from meterbook.operators.frames import empty_frame, literal_frame, union_all
+from meterbook.operators.watermarks import due_rows
 from meterbook.plans.loading import Breakdown, Harvest, harvest, harvest_each, store
-from meterbook.plans.monitoring import refresh_status
-from meterbook.schema import USAGE_COLUMNS
-from meterbook.session import run_together
+from meterbook.plans.monitoring import finish_cycle
+from meterbook.schema import SUBSCRIPTION, USAGE_COLUMNS, USAGE_TYPES, ddl
+from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
+from meterbook.sinks.quarantine import rejections_of
 from meterbook.sources.base import Source
 from meterbook.sources.registry import SourceRegistry
 from meterbook.sources.relay import SESSION_TAILERS, RelayedUsage
 from meterbook.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 SOURCE_ERROR_EXIT_CODE = 2
 
 _REPORT_TYPES = {
@@ -60,6 +59,44 @@ def collection_cycle(
     return run_cycle(workspace, sources, workspace.last_closed_hour())
 
 
+def collection_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    enabled: Iterable[str] | None = None,
+    custom: Sequence[Source] = (),
+) -> DataFrame:
+    """Load the windows that skipped or failed cycles left due, and leave settled rows alone.
+
+    A closed window is due if it isn't stored, or if its input arrived after it was. All due rows go
+    in with one write, so a stopped run skips none. A source that breaks down is noted in the
+    quarantine as a ``source_error``, and the others go on.
+
+    Returns:
+        The rows written, with ``last_collected`` and ``load_reason`` as ``due_rows`` gives them.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    sources = SourceRegistry(workspace.read, past_periods=True).register(*custom).select(enabled)
+    harvests, breakdowns = harvest_each(spark, sources, partial(_candidates, workspace))
+    # A flat plan is booked when its period begins; all other windows when they have closed.
+    is_closed = (F.col("source_system") == SUBSCRIPTION) | (
+        (F.col("window_start") >= settings.history_start)
+        & (F.col("window_end") <= workspace.now - settings.lag)
+    )
+    nothing = empty_frame(spark, f"{ddl(USAGE_TYPES)}, arrived_at timestamp")
+    candidates = union_all([nothing, *(each.rows for each in harvests)]).where(is_closed)
+    is_enabled = F.col("source_system").isin([source.source_system for source in sources])
+    due = materialize(due_rows(candidates, workspace.facts.read().where(is_enabled)))
+
+    def narrowed(each: Harvest) -> Harvest:
+        rows = due.where(F.col("source_system") == each.source.source_system)
+        return Harvest(each.source, union_all([rows, each.outcomes.where("rejection IS NOT NULL")]))
+
+    store_and_check(workspace, list(map(narrowed, harvests)))
+    _record_breakdowns(workspace, breakdowns)
+    return due.select(*USAGE_COLUMNS, "last_collected", "load_reason")
+
+
 def custom_source_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -111,17 +148,27 @@ def run_cycle(
 
 
 def store_and_check(workspace: Workspace, harvests: Sequence[Harvest]) -> None:
-    """End a cycle. Freshness and the heartbeat are written even if storing the rows fails.
-
-    A failed check doesn't fail the cycle; the watchdog will miss the heartbeat.
-    """
+    """End a cycle. Freshness and the heartbeat are written even if storing the rows fails."""
     try:
         store(workspace, harvests)
     finally:
-        try:
-            refresh_status(workspace)
-        except Exception:
-            log.exception("the freshness check failed")
+        finish_cycle(workspace)
+
+
+def _candidates(workspace: Workspace, source: Source) -> Harvest:
+    """All that a source can say about closed windows; without backfill, only the last hour."""
+    inputs, hour = source.inputs(workspace.read), workspace.last_closed_hour()
+    if source.capabilities.supports_backfill:
+        return harvest(source, inputs, workspace.closed_history())
+    return harvest(source, source.collect(inputs, hour), hour)
+
+
+def _record_breakdowns(workspace: Workspace, breakdowns: Sequence[Breakdown]) -> None:
+    for each in breakdowns:
+        error, at = F.lit(str(each.error).partition("\n")[0]), F.lit(workspace.now)
+        entry = rejection(F.lit("source_error"), F.lit(None), error, received_at=at)
+        rows = workspace.spark.range(1).select(entry.alias("rejection"))
+        workspace.quarantine.add(rejections_of(rows, each.source.feed))
 
 
 def _count_outcomes(harvests: Sequence[Harvest], inputs: Mapping[Source, DataFrame]) -> _Counts:

@@ -2,64 +2,89 @@
 
 from meterbook.plans import ingest_sql
 from meterbook.plans.payloads_sql import COPILOT_REPORTS, MANUAL_FILES, METRIC_PULLS, VENDOR_PULLS
-from meterbook.plans.shared_sql import HISTORY_START, HORIZON, KEY
+from meterbook.plans.shared_sql import HISTORY_START, HORIZON, KEY, NOW, STORED_ONCE, over
 
 _WINDOW_START = f"{HORIZON} - INTERVAL 1 HOUR"
 _WHOLE_DAY = f"range_start = {HORIZON} - INTERVAL 24 HOUR AND range_end = {HORIZON}"
 
-
-def _outcome(source: str, table: str, collected: str, inputs: str, rows: str) -> str:
-    """One source's counts, with ``table`` narrowed to the ``collected`` rows for its statements."""
-    return f"""
-    WITH collected AS (SELECT * FROM {table} WHERE {collected})
-    SELECT * FROM (
-        WITH {table} AS (SELECT * FROM collected)
-        SELECT '{source}' AS source_system, count(*) AS inputs,
-            count(*) FILTER (NOT is_sound) AS failed_inputs,
-            (SELECT count(*) FROM ({rows})) AS rows_upserted
-        FROM {inputs}
-    )"""
-
-
-_OUTCOMES = ingest_sql.stacked(
-    _outcome(
-        "litellm",
+# Per source: its table, which rows of it a cycle collects, how they are judged, and their usage.
+_COLLECTED = {
+    "litellm": (
         "metric_pulls",
         f"query_kind = 'instant' AND range_end = {HORIZON}",
         METRIC_PULLS,
         ingest_sql.PROXY_HOURLY_INGEST_SQL,
     ),
-    _outcome(
-        "openai_api",
+    "openai_api": (
         "vendor_pulls",
         f"source_system = 'openai_api' AND {_WHOLE_DAY}",
         VENDOR_PULLS,
         ingest_sql.OPENAI_INGEST_SQL,
     ),
-    _outcome(
-        "anthropic_api",
+    "anthropic_api": (
         "vendor_pulls",
         f"source_system = 'anthropic_api' AND {_WHOLE_DAY}",
         VENDOR_PULLS,
         ingest_sql.ANTHROPIC_INGEST_SQL,
     ),
-    _outcome(
-        "copilot",
+    "copilot": (
         "copilot_reports",
         "report_day = DATE '2024-03-14'",
         COPILOT_REPORTS,
         ingest_sql.COPILOT_INGEST_SQL,
     ),
-    _outcome(
-        "subscription",
+    "subscription": (
         "subscription_plans",
         "true",
         "(SELECT true AS is_sound FROM subscription_plans)",
         ingest_sql.SUBSCRIPTION_BILLING_SQL,
     ),
-    _outcome("manual", "manual_files", "true", MANUAL_FILES, ingest_sql.manual_rows(_WINDOW_START)),
+    "manual": (
+        "manual_files",
+        "true",
+        MANUAL_FILES,
+        ingest_sql.plain(ingest_sql.manual_rows(_WINDOW_START)),
+    ),
+}
+
+
+def _outcome(source: str, table: str, collected: str, inputs: str, rows: str) -> str:
+    counts = f"""
+        SELECT '{source}' AS source_system, count(*) AS inputs,
+            count(*) FILTER (NOT is_sound) AS failed_inputs,
+            (SELECT count(*) FROM ({rows})) AS rows_upserted
+        FROM {inputs}"""
+    return over(table, f"SELECT * FROM {table} WHERE {collected}", counts)
+
+
+_OUTCOMES = ingest_sql.stacked(*(_outcome(source, *how) for source, how in _COLLECTED.items()))
+
+CYCLE_ROWS = ingest_sql.stacked(
+    *(
+        over(table, f"SELECT * FROM {table} WHERE {collected}", rows)
+        for table, collected, _, rows in _COLLECTED.values()
+    )
 )
 
+_DUE = f"""
+SELECT c.* EXCLUDE (arrived_at), (
+        SELECT max(window_end) FROM token_usage u WHERE u.source_system = c.source_system
+            AND u.model_id = c.model_id AND u.user_id IS NOT DISTINCT FROM c.user_id
+    ) AS last_collected, s.id
+FROM ({ingest_sql.ARRIVED_USAGE}) c
+LEFT JOIN {STORED_ONCE} s ON s.source_system = c.source_system AND s.model_id = c.model_id
+    AND s.window_start = c.window_start AND s.window_end = c.window_end
+    AND s.user_id IS NOT DISTINCT FROM c.user_id
+WHERE (s.id IS NULL OR arrived_at > s.updated_at) AND (c.source_system = 'subscription'
+    OR (c.window_start >= {HISTORY_START} AND c.window_end <= {NOW} - INTERVAL 5 MINUTE))
+"""
+
+COLLECTION_CATCH_UP_SQL = f"""
+SELECT * EXCLUDE (id), CASE WHEN id IS NOT NULL THEN 'refetched'
+    WHEN window_start < last_collected THEN 'gap' ELSE 'resumed' END AS load_reason
+FROM ({_DUE})
+"""
+
 COLLECTION_CYCLE_SQL = f"""
 SELECT source_system, {_WINDOW_START} AS window_start, {HORIZON} AS window_end, inputs,
     failed_inputs, rows_upserted, IF(failed_inputs > 0, 'error', 'ok') AS status,

@@ -24,11 +24,11 @@ _NO_CACHE = "NULL::BIGINT AS cached_read_tokens, NULL::BIGINT AS cached_write_to
 
 def _proxy_pulls(query_kind: str, window_end: str, minutes: int, granularity: str) -> str:
     totals = f"""(
-        SELECT pull_id, p.user_id, model, model_id, {window_end} AS window_end,
+        SELECT pull_id, fetched_at, p.user_id, model, model_id, {window_end} AS window_end,
             {window_end} - INTERVAL {minutes} MINUTE AS window_start, {token_sums("tokens")}
         FROM ({METRIC_RESPONSE_POINTS_SQL}) JOIN metric_pulls p USING (pull_id)
         WHERE query_kind = '{query_kind}' GROUP BY ALL)"""
-    return proxy_usage(totals, granularity, "pull_id DESC, model DESC")
+    return proxy_usage(totals, granularity, "pull_id DESC, model DESC", "fetched_at AS arrived_at")
 
 
 def _vendor(provider: str, tokens: str) -> str:
@@ -36,7 +36,8 @@ def _vendor(provider: str, tokens: str) -> str:
     SELECT u.source_system, '{provider}' AS provider, model, model AS model_id,
         bucket_start AS window_start, bucket_end AS window_end, 'day' AS granularity,
         'exact' AS measurement_basis, {tokens},
-        TRY_CAST(nullif(billed, 0) AS DECIMAL(12, 6)) AS cost_usd, u.user_id
+        TRY_CAST(nullif(billed, 0) AS DECIMAL(12, 6)) AS cost_usd, u.user_id,
+        (SELECT fetched_at FROM vendor_pulls p WHERE p.pull_id = u.pull_id) AS arrived_at
     FROM {vendor_results("usage_body")} u
     LEFT JOIN {VENDOR_BILLS} USING (pull_id, bucket_start, model)
     WHERE u.source_system = '{provider}_api' AND (input_tokens <> 0 OR output_tokens <> 0)
@@ -97,7 +98,8 @@ def manual_rows(dated_from: str) -> str:
         coalesce(TRY_CAST(round(input_tokens) AS BIGINT), 0) AS input_tokens,
         coalesce(TRY_CAST(round(output_tokens) AS BIGINT), 0) AS output_tokens, {_NO_CACHE},
         TRY_CAST(cost_usd::TEXT AS DECIMAL(12, 6)) AS cost_usd,
-        coalesce(user_id, uploader) AS user_id
+        coalesce(user_id, uploader) AS user_id,
+        (SELECT uploaded_at FROM manual_files f WHERE f.file_id = dated.file_id) AS arrived_at
     FROM dated
     QUALIFY row_number() OVER (
         PARTITION BY named_id, window_start, window_end, coalesce(dated.user_id, uploader)
@@ -118,19 +120,26 @@ def stacked(*statements: str) -> str:
     return " UNION ALL ".join(f"SELECT * FROM ({statement})" for statement in statements)
 
 
-PROXY_HOURLY_INGEST_SQL = _proxy_pulls("instant", "range_end", 60, "hour")
-PROXY_RANGE_INGEST_SQL = _proxy_pulls("range", "point_ts", 15, "15min")
+def plain(rows: str) -> str:
+    """Usage ``rows`` without the time at which their input arrived."""
+    return f"SELECT * EXCLUDE (arrived_at) FROM ({rows})"
 
-OPENAI_INGEST_SQL = _vendor(
+
+_PROXY_HOURS = _proxy_pulls("instant", "range_end", 60, "hour")
+PROXY_HOURLY_INGEST_SQL = plain(_PROXY_HOURS)
+PROXY_RANGE_INGEST_SQL = plain(_proxy_pulls("range", "point_ts", 15, "15min"))
+
+_OPENAI_DAYS = _vendor(
     "openai",
     f"""{_count("input_tokens")} AS input_tokens, {_count("output_tokens")} AS output_tokens,
         {_NO_CACHE}""",
 )
+OPENAI_INGEST_SQL = plain(_OPENAI_DAYS)
 
 _CACHE_WRITES = _count(
     "cache_creation.ephemeral_5m_input_tokens", "cache_creation.ephemeral_1h_input_tokens"
 )
-ANTHROPIC_INGEST_SQL = _vendor(
+_ANTHROPIC_DAYS = _vendor(
     "anthropic",
     f"""{_count("uncached_input_tokens", "cache_read_input_tokens")} + {_CACHE_WRITES}
             AS input_tokens,
@@ -138,8 +147,9 @@ ANTHROPIC_INGEST_SQL = _vendor(
         {_count("cache_read_input_tokens")} AS cached_read_tokens,
         {_CACHE_WRITES} AS cached_write_tokens""",
 )
+ANTHROPIC_INGEST_SQL = plain(_ANTHROPIC_DAYS)
 
-COPILOT_INGEST_SQL = f"""
+_COPILOT_DAYS = f"""
 WITH counted AS (
     SELECT * FROM ({COPILOT_NORMALIZE_SQL})
     WHERE report_day < DATE '2024-03-15'
@@ -151,13 +161,24 @@ SELECT 'copilot' AS source_system, 'github' AS provider, min(model) AS model, mo
     {start_of("report_day")} AS window_start, {start_of("report_day + 1")} AS window_end,
     'day' AS granularity, min(measurement_basis) AS measurement_basis,
     sum(input_tokens)::BIGINT AS input_tokens, sum(output_tokens)::BIGINT AS output_tokens,
-    {_NO_CACHE}, NULL::DECIMAL(12, 6) AS cost_usd, NULL::TEXT AS user_id
-FROM counted GROUP BY report_day, model_id
+    {_NO_CACHE}, NULL::DECIMAL(12, 6) AS cost_usd, NULL::TEXT AS user_id, max(run_at) AS arrived_at
+FROM counted JOIN (SELECT report_id, run_at FROM copilot_reports) USING (report_id)
+GROUP BY report_day, model_id
 """
+COPILOT_INGEST_SQL = plain(_COPILOT_DAYS)
 
 SUBSCRIPTION_BILLING_SQL = _subscriptions(HORIZON)
 SUBSCRIPTION_BACKFILL_SQL = _subscriptions(HISTORY_START)
-MANUAL_IMPORT_SQL = manual_rows(HISTORY_START)
+MANUAL_IMPORT_SQL = plain(manual_rows(HISTORY_START))
+
+ARRIVED_USAGE = stacked(
+    _PROXY_HOURS,
+    _OPENAI_DAYS,
+    _ANTHROPIC_DAYS,
+    _COPILOT_DAYS,
+    manual_rows(HISTORY_START),
+    f"SELECT *, NULL FROM ({SUBSCRIPTION_BACKFILL_SQL})",
+)
 
 DISTINCT_SPANS = f"""(
     SELECT user_id, {floored("started_at", 60)} AS window_start, cached_tokens,

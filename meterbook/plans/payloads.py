@@ -1,5 +1,7 @@
 """Jobs that look into the fetched answers and uploads before they become usage rows."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from meterbook.functions.validity import WHOLE_INPUT
 from meterbook.operators import quality
 from meterbook.operators.frames import union_all
 from meterbook.schema import COPILOT, MANUAL, PROXY
-from meterbook.session import materialize
+from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.quarantine import rejections_of
-from meterbook.sources import copilot, manual, proxy, vendors
+from meterbook.sources import copilot, intake, manual, proxy, vendors
 from meterbook.sources.fetches import BODY_FAILURE
 from meterbook.workspace import Workspace
 
@@ -138,3 +140,25 @@ def source_failure_report(
         reports.selectExpr(f"'{COPILOT}' AS source_system", "run_at AS received_at", "failure"),
     ]
     return quality.daily_failures(union_all(every_input))
+
+
+def raw_fetch_intake(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every landed fetch its outcome, and mark the last try of each unanswered request.
+
+    Refused and failed fetches are quarantined. The requests to make again replace the table
+    ``fetches_to_retry``, which the collectors can work off.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    fetches = intake.with_outcome(materialize(intake.checked_fetches(workspace.read)))
+    rejects = fetches.where("rejection IS NOT NULL").selectExpr("loader AS feed", "rejection.*")
+    retries, _ = run_together(
+        spark,
+        partial(workspace.table("fetches_to_retry").overwrite, intake.open_requests(fetches)),
+        partial(workspace.quarantine.add, rejects),
+    )
+    key = ["feed", "fetch_id"]
+    return fetches.join(retries.select(*key, "attempts"), key, "left").selectExpr(
+        *key, "http_status", "outcome", "attempts IS NOT NULL AS needs_retry"
+    )

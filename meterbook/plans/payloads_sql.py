@@ -239,3 +239,27 @@ SELECT source_system, {day_of("received_at")} AS run_date, count(*) AS inputs,
     max(received_at) FILTER (is_sound) AS last_success_at
 FROM fetches GROUP BY ALL
 """
+
+RAW_FETCH_INTAKE_SQL = f"""
+WITH fetches AS (
+    SELECT 'metric_pulls' AS feed, pull_id AS fetch_id, http_status, is_sound, false AS is_void,
+        user_id AS asker, query_kind AS kind, range_start, range_end
+    FROM {METRIC_PULLS}
+    UNION ALL
+    SELECT 'vendor_pulls', pull_id, http_status, is_sound, false, user_id, source_system,
+        range_start, range_end
+    FROM {VENDOR_PULLS}
+    UNION ALL
+    SELECT 'copilot_reports', report_id, http_status, is_sound, is_void, org, report_day::TEXT,
+        NULL, NULL
+    FROM {COPILOT_REPORTS}
+), judged AS (
+    SELECT *, CASE WHEN http_status IN (401, 403) OR is_void THEN 'refused'
+        WHEN feed = 'copilot_reports' AND http_status = 404 THEN 'quiet'
+        WHEN is_sound THEN 'ok' ELSE 'failed' END AS outcome
+    FROM fetches
+)
+SELECT feed, fetch_id, http_status, outcome, fetch_id = max(fetch_id) OVER request
+    AND bool_and(outcome IN ('refused', 'failed')) OVER request AS needs_retry
+FROM judged WINDOW request AS (PARTITION BY feed, asker, kind, range_start, range_end)
+"""

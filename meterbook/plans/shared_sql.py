@@ -85,13 +85,13 @@ def priced(rows: str) -> str:
         LEFT JOIN model_prices p ON p.model = coalesce(by_name.model, r.model_id))"""
 
 
-def proxy_usage(totals: str, granularity: str, winner: str) -> str:
+def proxy_usage(totals: str, granularity: str, winner: str, more: str = "") -> str:
     """Priced usage rows from active proxy ``totals``, keeping the ``winner`` of each key."""
     return f"""
         SELECT 'litellm' AS source_system, {ROUTED_PROVIDER} AS provider, model, model_id,
             window_start, window_end, '{granularity}' AS granularity, 'exact' AS measurement_basis,
             input_tokens, output_tokens, cached_read_tokens, NULL::BIGINT AS cached_write_tokens,
-            list_cost::DECIMAL(12, 6) AS cost_usd, user_id
+            list_cost::DECIMAL(12, 6) AS cost_usd, user_id, {more}
         FROM {priced(totals)}
         WHERE input_tokens <> 0 OR output_tokens <> 0
         QUALIFY row_number() OVER (PARTITION BY user_id, window_end, model_id ORDER BY {winner}) = 1
@@ -118,3 +118,10 @@ def upserted(batch: str, created_at: str = NOW, updated_at: str = NOW) -> str:
         )
         QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY is_new DESC) = 1
     """
+
+
+def over(table: str, rows: str, statement: str) -> str:
+    """``statement`` as it would come out if ``table`` held the result of the statement ``rows``."""
+    return f"""
+        WITH replacement AS MATERIALIZED ({rows})
+        SELECT * FROM (WITH {table} AS (SELECT * FROM replacement) SELECT * FROM ({statement}))"""

@@ -43,7 +43,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.warehouse is not None and self.now is _UNSTATED_TIME:
-            raise ValueError("a warehouse needs now to be stated: an instant, or None for the clock")
+            raise ValueError("a warehouse needs now to be stated; None follows the clock")
         if any(time and time.tzinfo is None for time in (self.now, self.history_start)):
             raise ValueError("now and history_start need a time zone")
         if self.lag < timedelta(0):

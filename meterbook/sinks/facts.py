@@ -48,7 +48,7 @@ class FactTable(Table):
 
     def remove(self, keys: DataFrame) -> None:
         """Delete the rows that have one of the usage ``keys``, which should be materialised."""
-        self.rewrite(lambda stored: join_on(stored, keys, USAGE_KEY, "left_anti"), self.extent(keys))
+        self.rewrite(lambda rows: join_on(rows, keys, USAGE_KEY, "left_anti"), self.extent(keys))
 
     def read_range(self, period: TimeRange) -> DataFrame:
         """The rows whose window starts in ``period``, without opening other partitions."""

@@ -32,7 +32,10 @@ def lease(spark: SparkSession, path: str, seconds: int = 120) -> Iterator[None]:
                 raise TimeoutError(f"the lease at {path} ran out and was taken over")
         log.publish(Version(number + 1))
 
-    while (last := log.latest()).marks.get(_HELD_UNTIL, 0) > time.time() or not hold(last.number + 1):
+    while True:
+        last = log.latest()
+        if last.marks.get(_HELD_UNTIL, 0) <= time.time() and hold(last.number + 1):
+            break
         time.sleep(_POLL_SECONDS)
     with ThreadPoolExecutor(1) as pool:
         renewing = pool.submit(renew, last.number + 1)

@@ -60,7 +60,7 @@ class SegmentStore:
     def __init__(
         self, path: str, like: DataFrame, width: timedelta, last_only: bool = False
     ) -> None:
-        self._width, self._last_only = width, last_only
+        self._packing = {"width": width, "last_only": last_only}
         segments = counters.packed_segments(like, width).selectExpr(
             "*", "last_value AS previous", "last_ts AS previous_ts"
         )
@@ -72,10 +72,10 @@ class SegmentStore:
     def revise(self, readings: DataFrame) -> Revision:
         """Work out what ``readings`` change. Those that are known already change nothing."""
         table, summaries = self._segments, self._summaries()
-        grown = materialize(counters.packed_segments(readings, self._width, self._last_only))
+        grown = materialize(counters.packed_segments(readings, **self._packing))
         if table.exists():
             stored = table.read(table.extent(grown))
-            grown = materialize(counters.grown_segments(grown, stored, self._width, self._last_only))
+            grown = materialize(counters.grown_segments(grown, stored, **self._packing))
         near = self._days_near(grown, summaries) if table.exists() else []
         others = summaries.where(~table.partition.isin(near))
         segments = materialize(counters.relinked_segments(grown, table.read(near), others))

@@ -200,13 +200,14 @@ class Table:
             written, schema = self._write(rows), ddl(dict(rows.dtypes))
 
         dropped = set(read) if replace else set()
+        changed = {*map(_partition_of, [*dropped, *written])} - {""} if extent is None else extent
         while _covering(base := self.version(), scope) == read:
             number = base.number + 1
             version = Version(
                 number=number,
                 folders=[folder for folder in base.folders if folder not in dropped] + written,
                 schema=schema,
-                changed_in=base.changed_in | dict.fromkeys(extent or (), number),
+                changed_in=base.changed_in | dict.fromkeys(changed, number),
                 marks={**base.marks, **marks},
             )
             if self._log.publish(version):

@@ -13,6 +13,8 @@ from meterbook.schema import GRANULARITIES, MEASUREMENT_BASES, USAGE_TYPES
 # Gives the landed input of a name.
 Reader = Callable[[str], DataFrame]
 
+_ORIGIN_TYPES = {"input_id": "bigint", "record_no": "bigint", "arrived_at": "timestamp"}
+
 
 @dataclass(frozen=True)
 class Capabilities:
@@ -75,7 +77,8 @@ class Source(ABC):
         """Turn records into rows with usage columns, leaving out those to be skipped.
 
         Columns that the capabilities settle may be left out. Of rows with one usage key the
-        highest ``input_id`` wins, then the highest ``record_no``, then the greatest model.
+        highest ``input_id`` wins, then the highest ``record_no``, then the greatest model. An
+        ``arrived_at`` lets a catch-up see that a stored row has been fetched again since.
         """
 
     def measurement_basis(self) -> Column:
@@ -83,9 +86,9 @@ class Source(ABC):
         return F.lit(self.capabilities.measurement_basis)
 
     def usage_rows(self, records: DataFrame, window: TimeRange) -> DataFrame:
-        """The normalised records with exactly the usage columns, ``input_id`` and ``record_no``."""
+        """The normalised records with exactly the usage columns and those on their origin."""
         rows = self.normalize(records, window)
-        types = {**USAGE_TYPES, "input_id": "bigint", "record_no": "bigint"}
+        types = USAGE_TYPES | _ORIGIN_TYPES
         settled = {
             "source_system": F.lit(self.source_system),
             "measurement_basis": self.measurement_basis(),

@@ -34,6 +34,7 @@ COUNTED_RECORD_TYPES = {
     "model_id": "string",
     "report_id": "bigint",
     "record_no": "int",
+    "run_at": "timestamp",
     "model": "string",
     "measurement_basis": "string",
     "input_tokens": "bigint",
@@ -187,6 +188,7 @@ class CopilotReports(Source):
         completed = self.counted_records(records).where(F.col("report_day") < date_of(window.end))
         totals = completed.groupBy("report_day", "model_id").agg(
             F.expr("min(model) AS model"),
+            F.expr("max(run_at) AS arrived_at"),
             F.expr("sum(input_tokens) AS input_tokens"),
             F.expr("sum(output_tokens) AS output_tokens"),
             F.expr(f"any(measurement_basis = '{DERIVED_ESTIMATE}') AS has_estimates"),

@@ -77,7 +77,7 @@ def checked_records(files: DataFrame) -> DataFrame:
     entry = rejection(reason, "file_id", raw, F.col("record_no"), "source_path", "uploaded_at")
     kept = [name for name in FIELDS if name != "notes"]
     return timed.withColumn("rejection", entry).selectExpr(
-        "file_id", "record_no", "uploader", *kept, "rejection"
+        "file_id", "record_no", "uploader", "uploaded_at AS arrived_at", *kept, "rejection"
     )
 
 

@@ -42,6 +42,7 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
         "pull_id",
         "user_id",
         "range_end",
+        F.col("fetched_at").alias("arrived_at"),
         F.when(cause.isNull(), F.expr(f"map({answers})")).alias("answers"),
         failed_pull(cause, list(_BODIES.values())).alias("rejection"),
     )
@@ -50,7 +51,7 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
 def response_points(parsed: DataFrame) -> DataFrame:
     """One row per finite value in the answers, numbered as received; negatives count 0."""
     # The outer forms stop Spark from inferring a filter that would parse every body again.
-    pull = ("pull_id", "user_id", "range_end")
+    pull = ("pull_id", "user_id", "range_end", "arrived_at")
     series = parsed.selectExpr(*pull, "explode_outer(answers) AS (token_kind, results)").selectExpr(
         *pull, "token_kind", "posexplode_outer(results) AS (series_index, result)"
     )
@@ -106,7 +107,7 @@ class ProxyPulls(Source):
         totals = (
             response_points(records)
             .withColumnsRenamed({"pull_id": "input_id", self.window_end_column: "window_end"})
-            .groupBy("input_id", "user_id", "model", "model_id", "window_end")
+            .groupBy("input_id", "arrived_at", "user_id", "model", "model_id", "window_end")
             .agg(*token_totals("tokens"))
             .where(has_activity())
             .withColumn("window_start", shift("window_end", -length))

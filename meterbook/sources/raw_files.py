@@ -1,23 +1,28 @@
 """Raw answers and uploads, one file each, brought into the shape of the landed tables.
 
 Folders named ``key=value`` say what a file is. ``user_id`` is optional, further levels may tell
-repeated fetches apart, and range bounds are epoch seconds::
+repeated fetches apart, and times are epoch seconds::
 
     manual_files/user_id=U/any-name.csv or .json
     metric_pulls/user_id=U/query_kind=K/range_start=S/range_end=E/{input,output,cached}.json
     vendor_pulls/user_id=U/source_system=V/range_start=S/range_end=E/{usage,cost}.json
-    copilot_reports/org=O/report_day=YYYY-MM-DD/{report.json,download.ndjson}
+    copilot_reports/org=O/run_at=T/report_day=YYYY-MM-DD/{report.json,download.ndjson}
 
-A file that was saved stands for a successful request, and a later file gets a higher id.
+A file ``status.txt`` beside the bodies, or in place of them, holds the request's HTTP status, or a
+word such as ``none`` if there was no answer. Without that file the status is 200. ``run_at`` is
+optional, and tells which reports were fetched in one run. A later file gets a higher id.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.text import strip
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _IDS_PER_MILLISECOND = 2**20
-_HTTP_OK = 200
+_STATUS_FILE = "status.txt"
+_HTTP_OK = "200"
 
 
 def manual_files(files: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def copilot_reports(files: DataFrame) -> DataFrame:
         _serial("fetched_at", "path").alias("report_id"),
         _folder_value("org"),
         _folder_value("report_day").try_cast("date").alias("report_day"),
-        F.col("fetched_at").alias("run_at"),
+        F.coalesce(_folder_time("run_at"), "fetched_at").alias("run_at"),
         "http_status",
         *bodies,
     )
@@ -68,14 +73,10 @@ STREAMABLE = ("manual_files",)
 
 
 def _pulls(files: DataFrame, bodies: dict[str, str], *described_by: str) -> DataFrame:
-    bounds = [
-        F.timestamp_seconds(_folder_value(bound).try_cast("decimal(12,0)")).alias(bound)
-        for bound in ("range_start", "range_end")
-    ]
     return _fetches(files, bodies).select(
         _serial("fetched_at", "path").alias("pull_id"),
         *map(_folder_value, described_by),
-        *bounds,
+        *map(_folder_time, ("range_start", "range_end")),
         "fetched_at",
         "http_status",
         *bodies,
@@ -86,11 +87,12 @@ def _fetches(files: DataFrame, bodies: dict[str, str]) -> DataFrame:
     """One row per folder, with the text of each named file in its own column."""
     name = F.substring_index("path", "/", -1)
     texts = [F.max(F.when(name == file, _text())).alias(body) for body, file in bodies.items()]
+    status = F.coalesce(F.max(F.when(name == _STATUS_FILE, _text())), F.lit(_HTTP_OK))
+    texts.append(strip(status).try_cast("int").alias("http_status"))
     return (
         files.groupBy(F.regexp_replace("path", "[^/]*$", "").alias("folder"))
         .agg(F.max("modificationTime").alias("fetched_at"), *texts)
         .withColumnRenamed("folder", "path")
-        .withColumn("http_status", F.lit(_HTTP_OK))
     )
 
 
@@ -102,6 +104,10 @@ def _folder_value(key: str) -> Column:
     return F.nullif(F.regexp_extract("path", f"/{key}=([^/]*)/", 1), F.lit("")).alias(key)
 
 
+def _folder_time(key: str) -> Column:
+    return F.timestamp_seconds(_folder_value(key).try_cast("decimal(18,6)")).alias(key)
+
+
 def _serial(saved_at: str, path: str) -> Column:
     tie_break = F.pmod(F.xxhash64(path), _IDS_PER_MILLISECOND)
     return F.unix_millis(saved_at) * _IDS_PER_MILLISECOND + tie_break

@@ -11,16 +11,19 @@ from meterbook.sources.vendors import AnthropicReports, OpenAiReports
 
 
 class SourceRegistry:
-    """The six built-in sources and any that a user adds, by source system."""
+    """The six built-in sources and any that a user adds, by source system.
 
-    def __init__(self, read: Reader) -> None:
+    With ``past_periods``, flat plans are booked for every billing period and not just the current.
+    """
+
+    def __init__(self, read: Reader, past_periods: bool = False) -> None:
         self._sources: dict[str, Source] = {}
         self.register(
             HourlyProxyPulls(read),
             OpenAiReports(),
             AnthropicReports(),
             CopilotReports(),
-            Subscriptions(),
+            Subscriptions(past_periods),
             ManualFiles(),
         )
 

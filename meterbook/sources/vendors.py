@@ -9,7 +9,7 @@ from meterbook.functions.clock import DAY, TimeRange, floor_time
 from meterbook.functions.models import UNKNOWN
 from meterbook.functions.numbers import has_activity, to_cost
 from meterbook.functions.text import first_filled, is_json, parse_json
-from meterbook.operators.frames import latest_per_key, union_all
+from meterbook.operators.frames import latest_per_key
 from meterbook.schema import ANTHROPIC_API, EXACT, OPENAI_API
 from meterbook.sources.base import Capabilities, Reader, Source
 from meterbook.sources.fetches import failed_pull, failure_cause
@@ -64,6 +64,7 @@ class VendorReports(Source):
         return inputs.withColumns(reports).select(
             "pull_id",
             "user_id",
+            F.col("fetched_at").alias("arrived_at"),
             *(F.when(usable, F.expr(f"{name}.value.data")).alias(name) for name in reports),
             failed_pull(cause, ["usage_body", "cost_body"]).alias("rejection"),
         )
@@ -84,16 +85,12 @@ class VendorReports(Source):
 
     def billed_items(self, records: DataFrame) -> DataFrame:
         """Per user, bucket and model: what the last pull to bill it says, and if it has usage."""
-        lines = union_all(
-            [
-                self._results(records, "costs").selectExpr(*_BILLED_ITEM, "result", "1 AS line"),
-                self._results(records, "usage").selectExpr(*_BILLED_ITEM),
-            ]
-        )
+        both = F.concat(_as_lines("costs", is_billed=True), _as_lines("usage", is_billed=False))
+        lines = self._results(records.withColumn("lines", both), "lines")
         per_pull = lines.groupBy(*_BILLED_ITEM).agg(
-            F.expr("count(line) AS cost_lines"),
+            F.expr("count_if(result.is_billed) AS cost_lines"),
             F.expr(f"try_cast({_BILLED_SUM} AS decimal(22,6)) AS cost_usd"),
-            F.expr("count(*) > count(line) AS has_usage"),
+            F.expr("any(NOT result.is_billed) AS has_usage"),
         )
         billed = per_pull.where("cost_lines > 0")
         latest = latest_per_key(billed, ["user_id", "bucket_start", "model"], ["pull_id"])
@@ -107,7 +104,7 @@ class VendorReports(Source):
         """One row per result of a report, with a ``record_no`` that follows the body's order."""
         start, end = self.bounds()
         buckets = records.selectExpr(
-            "pull_id", "user_id", f"posexplode_outer({report}) AS (bucket_no, bucket)"
+            "pull_id", "user_id", "arrived_at", f"posexplode_outer({report}) AS (bucket_no, bucket)"
         )
         results = buckets.withColumns({"bucket_start": start, "bucket_end": end}).selectExpr(
             "* EXCEPT (bucket)", "posexplode(bucket.results) AS (result_no, result)"
@@ -165,5 +162,19 @@ class AnthropicReports(VendorReports):
         }
 
 
+def _as_lines(report: str, is_billed: bool) -> Column:
+    """The buckets of either report, with results of one shape so that both are read in one pass."""
+
+    def line(result: Column) -> Column:
+        cost = result["cost"] if is_billed else F.lit(0.0)
+        fields = {"model": result["model"], "cost": cost, "is_billed": F.lit(is_billed)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def bucket(whole: Column) -> Column:
+        return whole.withField("results", F.transform(whole["results"], line))
+
+    return F.coalesce(F.transform(report, bucket), F.array())
+
+
 def _total(*fields: str) -> Column:
     return F.expr(" + ".join(f"coalesce(result.{field}, 0)" for field in fields))

@@ -129,7 +129,9 @@ class ManualImportStream(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._waiting = self.private_table("waiting", partition=day_name(F.expr(_RECORD_DATE)))
+        records = ManualFiles().parse(empty_frame(workspace.spark, LANDED_SCHEMAS["manual_files"]))
+        by_day = day_name(F.expr(_RECORD_DATE))
+        self._waiting = self.private_table("waiting", ddl(dict(records.dtypes)), by_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         source, window = ManualFiles(), self.workspace.closed_history()

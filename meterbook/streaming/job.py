@@ -68,7 +68,7 @@ class StreamJob(ABC):
         """The job's query, ready to be given a trigger.
 
         It reads the landed files in place, ``batch_bytes`` of each input at a time. The inputs that
-        are ``staged`` are read from the job's own ``landing`` instead, in the parts that land there.
+        are ``staged`` are read from the job's own ``landing`` instead, a whole part at a time.
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:

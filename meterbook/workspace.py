@@ -62,7 +62,7 @@ class Workspace:
         return Workspace(self.spark, self.landing.path, settings, self._starts_empty)
 
     def apart(self, name: str) -> "Workspace":
-        """The same inputs with tables of their own under ``name``, the fact table empty at first."""
+        """The same inputs with tables of their own under ``name``, at first without facts."""
         settings = self.settings.storing_in(f"{self.warehouse}/{name}")
         return Workspace(self.spark, self.landing.path, settings, starts_empty=True)
 
@@ -189,7 +189,7 @@ class Workspace:
         return Table(self.spark, f"{self.warehouse}/{name}", schema, partition, seed)
 
     def write_json(self, name: str, rows: DataFrame, part: str = "") -> None:
-        """Write an answer, or a ``part`` of it, as JSON lines to the run's folder under ``name``."""
+        """Write an answer, or a ``part`` of it, as JSON to the run's folder under ``name``."""
         run = f"{self.now:%Y%m%dT%H%M%SZ}-{self._run_id[:8]}"
         rows.write.options(**JSON_OUTPUT).json(f"{self.warehouse}/{name}/{run}/{part}")
 

@@ -34,10 +34,13 @@ class Landing:
     def add(self, **inputs: list[dict]) -> str:
         """Land rows; columns that a row lacks are null. Returns the folder."""
         for name, rows in inputs.items():
-            schema = to_arrow_schema(DataType.fromDDL(LANDED_SCHEMAS[name]))
-            path = self._new_file(f"{name}.parquet/{self._files}.parquet")
-            pq.write_table(pa.Table.from_pylist(rows, schema), path)
-            self._date(path)
+            self._write(name, rows, f"{name}.parquet/{self._files}.parquet")
+        return self.path
+
+    def add_whole(self, **inputs: list[dict]) -> str:
+        """Land each input as a single file instead of a folder. Returns the folder."""
+        for name, rows in inputs.items():
+            self._write(name, rows, f"{name}.parquet")
         return self.path
 
     def add_text(self, name: str, text: str) -> str:
@@ -47,6 +50,12 @@ class Landing:
         self._date(path)
         return self.path
 
+    def _write(self, name: str, rows: list[dict], file: str) -> None:
+        schema = to_arrow_schema(DataType.fromDDL(LANDED_SCHEMAS[name]))
+        path = self._new_file(file)
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        self._date(path)
+
     def _new_file(self, name: str) -> Path:
         path = Path(self.path, name)
         path.parent.mkdir(parents=True, exist_ok=True)

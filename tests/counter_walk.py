@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from meterbook.functions.clock import DAY, MINUTE, QUARTER_HOUR, floor_instant
+from meterbook.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_instant
 from tests.builders import HORIZON, sample
 
 
@@ -38,6 +38,16 @@ def walk(samples: list[dict]) -> list[tuple]:
     return steps
 
 
+def last_per_hour(samples: list[dict]) -> list[dict]:
+    """Each series' last usable sample of every hour."""
+    usable = (row for row in samples if row["raw_value"] != "NaN")
+    last = {
+        (row["user_id"], frozenset(row["label_set"]), floor_instant(row["ts"], HOUR)): row
+        for row in sorted(usable, key=lambda row: (row["ts"], int(row["raw_value"])))
+    }
+    return list(last.values())
+
+
 def window_sums(samples: list[dict], width=QUARTER_HOUR) -> Counter:
     """The active windows as a multiset of user, start and tokens."""
     sums = Counter()

@@ -58,6 +58,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(_rows((frame.select(*columns) if columns else frame).toArrow()))
 
 
+def rows_in_order(frame: DataFrame) -> list[tuple]:
+    """Like ``rows_of``, in the frame's own order."""
+    return _rows(frame.toArrow())
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, sql: str) -> None:
     """Require the statement's columns, types, rows and final order; doubles may differ slightly."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()

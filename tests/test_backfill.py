@@ -1,14 +1,20 @@
 """Planning, running, stopping and repeating watermark-driven backfills."""
 
+import time
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from meterbook import Settings, Workspace
 from meterbook.functions.clock import DAY, HOUR, MINUTE
 from meterbook.plans import backfill
-from tests.builders import HORIZON, at, mark, sample, stored
+from meterbook.session import run_together
+from meterbook.sinks.files import Folder
+from meterbook.sinks.lease import lease
+from meterbook.sinks.versions import Version, VersionLog
+from tests.builders import HORIZON, NOW, at, mark, sample, stored, watched
 from tests.counter_walk import random_samples, window_sums
 from tests.support import rows_of, stopped_before
 
@@ -110,3 +116,43 @@ def test_rewinding_moves_only_the_chosen_proxy_marks_and_only_back(spark, landin
         ("b", at("08:00")),
         ("c", at("12:00")),
     ]
+
+
+def test_of_two_ticks_at_once_one_does_the_work_and_both_renew_the_heartbeat(
+    spark, landing, settings
+):
+    data = landing.add(
+        rollup_watermark=[mark("ada", "23:00"), mark("quiet", "23:00")],
+        counter_samples=[sample("22:00", 1), sample("23:05", 5)],
+        watchdog_status=[watched("litellm", "stale")],
+        token_usage=[stored(1)],
+    )
+
+    def tick(now=NOW) -> list[tuple]:
+        status = backfill.backfill_tick(spark, data, replace(settings, now=now))
+        counts = ("rows_upserted", "fact_rows", "marks_advanced")
+        return rows_of(status, "source_system", "status", "last_ingest_at", *counts)
+
+    assert sorted(run_together(spark, tick, tick)) == [
+        [("__heartbeat__", "ok", NOW, 0, 0, 0), ("litellm", "ok", NOW, 0, 2, 0)],
+        [("__heartbeat__", "ok", NOW, 0, 0, 0), ("litellm", "ok", NOW, 1, 2, 2)],
+    ]
+    assert tick(NOW + HOUR) == [
+        ("__heartbeat__", "ok", NOW + HOUR, 0, 0, 0),
+        ("litellm", "stale", NOW, 0, 2, 2),
+    ]
+
+
+def test_a_lease_is_renewed_while_held_and_taken_over_from_a_dead_holder(spark, tmp_path):
+    dead = Version(1, marks={"held_until_seconds": int(time.time()) + 1})
+    VersionLog(Folder(spark, str(tmp_path))).publish(dead)
+    events = []
+
+    def work(name: str) -> None:
+        with lease(spark, str(tmp_path), seconds=2):
+            events.append(name)
+            time.sleep(2.5 if len(events) == 1 else 0)
+            events.append(name)
+
+    run_together(spark, partial(work, "a"), partial(work, "b"))
+    assert "".join(events) in ("aabb", "bbaa")

@@ -9,7 +9,7 @@ from meterbook import Settings, Workspace
 from meterbook.functions.clock import DAY, HOUR, QUARTER_HOUR
 from meterbook.plans import counters
 from tests.builders import HORIZON, Landing, at, sample
-from tests.counter_walk import random_samples, walk, window_sums
+from tests.counter_walk import last_per_hour, random_samples, walk, window_sums
 from tests.support import rows_of
 
 
@@ -24,8 +24,10 @@ def test_a_restart_counts_the_new_value_and_label_order_means_nothing(spark, lan
 
 def test_labels_that_only_read_alike_are_different_series(spark, landing):
     samples = [sample("10:00", 5, a="1,b=2"), sample("10:01", 7, a="1", b="2")]
-    rows = counters.counter_rollup(spark, landing.add(counter_samples=samples))
-    assert rows_of(rows, "input_tokens") == [(12,)]
+    data = landing.add(counter_samples=samples)
+    assert rows_of(counters.counter_rollup(spark, data), "input_tokens") == [(12,)]
+    labels = counters.counter_deltas(spark, data).selectExpr("split_part(series_labels, ',job', 1)")
+    assert rows_of(labels) == [("a=1,b=2",), (r"a=1\,b\=2",)]
 
 
 def test_deltas_of_a_dominant_series_equal_the_walk(spark, landing):
@@ -71,3 +73,42 @@ def test_snapshots_go_on_from_the_stored_reading(spark, tmp_path, settings):
 
     facts = Workspace(spark, data, settings).facts.read()
     assert rows_of(facts, "window_start", "input_tokens") == [(at("09:00"), 100), (at("12:00"), 30)]
+
+
+def test_a_late_series_adds_to_the_stored_hour(spark, landing, settings):
+    for instance, value in (("a", 1000), ("b", 7)):
+        data = landing.add(counter_samples=[sample("10:30", value, instance=instance)])
+        counters.counter_snapshot_ingest(spark, data, settings)
+    assert rows_of(Workspace(spark, data, settings).usage(), "input_tokens") == [(1007,)]
+    assert counters.counter_snapshot_ingest(spark, data, settings).count() == 0
+
+
+def test_an_hour_whose_tokens_a_late_reading_takes_over_is_removed(spark, landing, settings):
+    for ts in ("12:30", "2024-03-12 11:30"):
+        data = landing.add(counter_samples=[sample(ts, 50)])
+        counters.counter_snapshot_ingest(spark, data, settings)
+    booked = rows_of(Workspace(spark, data, settings).usage(), "window_start", "input_tokens")
+    assert booked == [(at("2024-03-12 11:00"), 50)]
+
+
+def test_a_late_sample_in_the_middle_of_a_series_counts(spark, landing, settings):
+    for batch in ([sample("10:00", 100), sample("12:00", 150)], [sample("11:00", 500)]):
+        state = counters.counter_series_state(spark, landing.add(counter_samples=batch), settings)
+    assert rows_of(state, "samples", "resets", "total_increase") == [(3, 1, 650)]
+
+
+def test_samples_that_land_in_any_order_over_several_runs_equal_the_walk(spark, tmp_path, settings):
+    samples = random_samples(7, 600)
+    for run, part in enumerate((samples[:300], samples[250:590], samples[590:])):
+        data = Landing(tmp_path / str(run)).add(counter_samples=part)
+        counters.counter_snapshot_ingest(spark, data, settings)
+        state = counters.counter_series_state(spark, data, settings)
+
+    facts = Workspace(spark, data, settings).usage()
+    booked = Counter(rows_of(facts, "user_id", "window_start", "input_tokens"))
+    assert booked == window_sums(last_per_hour(samples), HOUR)
+    steps = [increase for _, _, increase in walk(samples)]
+    totals = state.selectExpr("sum(samples)", "sum(total_increase)")
+    assert rows_of(totals) == [(len(steps), sum(steps))]
+    at_once = Landing(tmp_path / "all").add(counter_samples=samples)
+    assert rows_of(state) == rows_of(counters.counter_series_state(spark, at_once))

@@ -3,53 +3,19 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
-from meterbook import Capabilities, Source, Workspace
+from meterbook import Settings, Workspace
 from meterbook.functions.clock import DAY, HOUR, MINUTE, SECOND
 from meterbook.operators import freshness
 from meterbook.plans import cycle, monitoring
 from meterbook.sources.manual import ManualFiles
 from tests.builders import NOW, instant_result, metric_pull, plan, span, stored, watched
+from tests.custom_sources import Exploding, Requests
 from tests.support import rows_of, stopped_before
 
 OUTCOME = ("source_system", "inputs", "failed_inputs", "rows_upserted", "status", "exit_code")
 
 
-class Requests(Source):
-    """A custom source that books each span of the cycle's hour as an estimate."""
-
-    source_system = "requests"
-    capabilities = Capabilities("hour", "derived_estimate", supports_backfill=False)
-
-    def inputs(self, read):
-        return read("trace_spans")
-
-    def collect(self, inputs, window):
-        return inputs.where(window.holds("started_at"))
-
-    def normalize(self, records, window):
-        return records.withColumns(
-            {
-                "provider": F.lit("acme"),
-                "model_id": F.lit("one"),
-                "window_start": F.lit(window.start),
-                "window_end": F.lit(window.end),
-                "cached_read_tokens": F.lit(0),
-                "input_id": F.col("span_id"),
-            }
-        )
-
-
-class Exploding(Requests):
-    """A custom source whose tasks fail."""
-
-    source_system = "exploding"
-
-    def normalize(self, records, window):
-        return super().normalize(records, window).withColumn("model", F.raise_error("made up"))
-
-
 def states(workspace: Workspace) -> dict[str, str]:
     return dict(rows_of(workspace.status.read(), "source_system", "status"))
 
@@ -97,6 +63,24 @@ def test_a_custom_source_is_held_to_its_capabilities_and_the_table_rules(spark,
         cycle.custom_source_ingest(spark, data, settings, [Requests()])
 
 
+def test_a_cycle_leaves_the_files_of_other_sources_alone(spark, landing, settings):
+    rows = [stored(1), stored(2, source_system="manual"), stored(3, source_system="lab")]
+    data = landing.add(token_usage=rows, metric_pulls=[metric_pull(1, instant_result("5"))])
+    facts = Workspace(spark, data, settings).facts
+    facts.create()
+    before = set(facts.read().inputFiles())
+    cycle.collection_cycle(spark, data, settings, ["litellm"])
+    [rewritten] = before - set(facts.read().inputFiles())
+    assert "part=2024-03-14_litellm" in rewritten
+
+
+def test_a_warehouse_needs_the_time_to_be_stated():
+    with pytest.raises(ValueError, match="needs now to be stated"):
+        Settings(warehouse="anywhere")
+    assert Settings(now=None, warehouse="anywhere").now is None
+    assert Settings().storing_in("anywhere").now == NOW
+
+
 def test_unknown_and_doubled_source_names_are_refused(spark, landing):
     with pytest.raises(ValueError, match="unknown sources"):
         cycle.collection_cycle(spark, landing.path, enabled=["typo"])

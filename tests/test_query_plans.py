@@ -5,9 +5,13 @@ import re
 import pytest
 
 from meterbook import Workspace, catalog
-from meterbook.operators import fitting
+from meterbook.functions.clock import QUARTER_HOUR
+from meterbook.operators import counters, fitting
+from meterbook.operators.ordered import spread_join
+from meterbook.session import sibling_session
 from meterbook.sinks.quarantine import rejections_of
 from meterbook.sources import copilot, manual
+from tests.support import rows_of
 
 JOBS = catalog.jobs()
 
@@ -49,6 +53,7 @@ def test_no_python_and_no_nested_loops(spark, sample_dir, plan_of, name):
 
 def test_each_body_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(JOBS["metric_response_points"](spark, sample_dir)).count("from_json(") == 3
+    assert plan_of(JOBS["vendor_cost_by_model"](spark, sample_dir)).count("from_json(") == 2 * 2
 
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark, sample_dir, plan_of):
@@ -63,3 +68,24 @@ def test_copies_of_a_key_collapse_before_the_only_shuffle(spark, sample_dir, pla
     plan = plan_of(JOBS["latest_write_per_key"](spark, sample_dir))
     assert "partial_max(" in plan
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_a_rollup_shuffles_the_samples_once(spark, sample_dir, plan_of):
+    readings = counters.readings(Workspace(spark, sample_dir).read("counter_samples"))
+    totals = counters.window_totals(counters.window_segments(readings, QUARTER_HOUR), QUARTER_HOUR)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(totals))
+    assert [" ts#" in columns for columns in shuffled] == [True, False, False]
+
+
+def test_a_hot_key_is_spread_over_tasks_with_broadcasts_off(spark):
+    config = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    session = sibling_session(spark, config)
+    rows = session.range(4000).selectExpr("id", "IF(id % 2 = 0, NULL, id % 100) AS user_id")
+    ranges = rows.select("user_id").distinct().selectExpr("*", "coalesce(user_id, -1) AS start")
+
+    joined = spread_join(rows, ranges, ["user_id"], ["id"])
+
+    placed = rows_of(joined.selectExpr("start", "spark_partition_id()"))
+    assert len(placed) == 4000
+    assert len({task for start, task in placed if start == -1}) > 2
+    assert len({task for start, task in placed if start == 1}) == 1

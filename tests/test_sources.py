@@ -7,8 +7,6 @@ import json
 from dataclasses import replace
 from datetime import date
 
-import pytest
-
 from meterbook import Workspace
 from meterbook.functions.clock import DAY, HOUR
 from meterbook.plans import ingest, payloads
@@ -220,3 +218,30 @@ def test_a_stopped_or_repeated_full_load_ends_with_the_same_table(spark, landing
 
     assert rows_of(ingest.all_sources_load(spark, data, settings)) == first
     assert workspace.quarantine.read().select("feed").distinct().count() == 6
+
+
+def test_json_with_a_tail_is_rejected_by_every_source(spark, landing, settings):
+    # The tail is made up: it would be further members if the text were pasted into an object.
+    tail = ',"note":"x"'
+    pull = vendor_pull(1, "openai", [{"input_tokens": 5}])
+    linked = {"download_url": "https://reports.invalid/2"}
+    data = landing.add(
+        metric_pulls=[metric_pull(1, input_body=answer(instant_result("5")) + tail)],
+        vendor_pulls=[pull | {"usage_body": pull["usage_body"] + tail}],
+        copilot_reports=[
+            copilot_report(1, '[{"lines_accepted":5}]' + tail),
+            copilot_report(2, linked, download_body='{"lines_accepted":5}' + tail),
+        ],
+        manual_files=[upload(1, '[{"date":"2024-03-01","input_tokens":5}]' + tail, "json")],
+        trace_spans=[span("a", attributes='{"gen_ai.usage.prompt_tokens":5}' + tail)],
+    )
+    assert ingest.all_sources_load(spark, data, settings).count() == 0
+    assert ingest.trace_span_ingest(spark, data, settings).count() == 0
+    reasons = rows_of(Workspace(spark, data, settings).quarantine.read(), "reason")
+    assert reasons == [("bad_file",), *[("body_failure",)] * 3, ("malformed_line",)]
+
+
+def test_a_count_that_does_not_fit_is_zero(spark, landing):
+    text = f"date,input_tokens,output_tokens\n2024-03-01,{2**63},{2**62}"
+    rows = ingest.manual_import(spark, landing.add(manual_files=[upload(1, text)]))
+    assert rows_of(rows, "input_tokens", "output_tokens") == [(0, 2**62)]

@@ -3,17 +3,25 @@
 The broken files are made up.
 """
 
+import json
 import os
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from threading import Event
 
 import pytest
 
 from meterbook import Workspace
 from meterbook.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, SECOND, floor_instant
-from meterbook.streaming.collection import CollectionDaemon, ManualImportStream
+from meterbook.schema import LANDED_SCHEMAS
+from meterbook.streaming.collection import (
+    CollectionDaemon,
+    ManualImportStream,
+    stream_collection_daemon,
+    stream_manual_import,
+)
 from meterbook.streaming.counters import ClosedWindowStream, CounterRollupStream
 from meterbook.streaming.replay import replay
 from meterbook.streaming.spans import SpanRollupStream
@@ -28,6 +36,7 @@ from tests.builders import (
     sample,
     span,
     stored,
+    upload,
     vendor_pull,
     watched,
     write,
@@ -36,6 +45,7 @@ from tests.counter_walk import random_samples, window_sums
 from tests.support import rows_of, stopped_before
 
 WINDOW_TOKENS = ("user_id", "window_start", "input_tokens")
+SPAN_COLUMNS = [column.split()[0] for column in LANDED_SCHEMAS["trace_spans"].split(",")]
 
 
 @pytest.fixture
@@ -86,7 +96,8 @@ def test_a_replacement_takes_the_earlier_cost_out_of_the_burn(landing, drain):
 
 def test_a_stopped_replay_counts_every_write_once(landing, workspace):
     log = [write(number, written_at=NOW - number * SECOND) for number in range(1, 31)]
-    landing.add(usage_writes=log, watchdog_status=[watched("litellm"), watched("lab")])
+    landing.add(watchdog_status=[watched("litellm"), watched("lab")])
+    landing.add_whole(usage_writes=log)
     with stopped_before("watchdog_status", version=2):
         replay(FreshnessStream(workspace), batches=4)
 
@@ -206,7 +217,7 @@ def test_closed_windows_are_emitted_once_despite_a_stop(landing, workspace, tabl
         for row in samples
         if row["landed_at"] <= floor_instant(row["ts"], QUARTER_HOUR) + 20 * MINUTE
     ]
-    landing.add(counter_samples=samples)
+    landing.add_whole(counter_samples=samples)
     with stopped_before(table, version=2):
         replay(ClosedWindowStream(workspace))
 
@@ -243,3 +254,78 @@ def test_following_picks_up_files_until_it_is_stopped(landing, workspace):
     job = Observed(workspace)
     job.follow(SECOND / 100, stop)
     assert rows_of(job.result(), "spans") == [(2,)]
+
+
+@pytest.mark.parametrize("ending", ["parquet", "jsonl", "csv"])
+def test_a_file_with_an_old_date_reaches_a_running_stream(landing, drain, ending):
+    def land(name: str) -> None:
+        row = dict.fromkeys(SPAN_COLUMNS, "") | {"span_id": name, "started_at": NOW.isoformat()}
+        if ending == "parquet":
+            landing.add(trace_spans=[span(name)])
+        elif ending == "csv":
+            lines = f"{','.join(row)}\n{','.join(row.values())}"
+            landing.add_text(f"trace_spans.csv/{name}.csv", lines)
+        else:
+            filled = {key: value for key, value in row.items() if value}
+            landing.add_text(f"trace_spans.jsonl/{name}.jsonl", json.dumps(filled))
+
+    land("first")
+    drain(SpanRollupStream)
+    land("new")
+    land("restored")
+    newest = max(Path(landing.path).glob("*/*"), key=os.path.getmtime)
+    os.utime(newest, (NOW.timestamp(),) * 2)
+    assert rows_of(drain(SpanRollupStream), "spans") == [(3,)]
+
+
+def test_replays_start_from_an_empty_fact_table_in_a_named_warehouse(
+    spark, landing, settings, workspace
+):
+    data = landing.add(
+        token_usage=[stored(1)],
+        manual_files=[upload(1, "date,input_tokens\n2024-03-01,1")],
+        metric_pulls=[metric_pull(1, instant_result("2"))],
+        vendor_pulls=[],
+        copilot_reports=[],
+    )
+    workspace.facts.create()
+    for job, tokens in ((stream_manual_import, 1), (stream_collection_daemon, 2)):
+        with stopped_before("token_usage"):
+            job(spark, data, settings)
+        assert rows_of(job(spark, data, settings), "input_tokens") == [(tokens,)]
+    assert rows_of(workspace.usage(), "input_tokens") == [(100,)]
+
+
+def test_a_folder_is_replayed_in_place_in_bounded_batches_and_resumes(landing, workspace):
+    for number in range(3):
+        landing.add(usage_writes=[write(number, user_id=str(number))])
+    job = UsageUpsertStream(workspace)
+    job.batch_bytes = 1
+
+    with stopped_before("token_usage", version=2):
+        replay(job)
+    assert workspace.facts.read().count() == 1
+
+    assert rows_of(replay(job), "user_id") == [("0",), ("1",), ("2",)]
+    assert os.listdir(job.folder) == ["checkpoint"]
+
+
+def test_files_out_of_order_are_cut_by_arrival_for_a_job_that_needs_it(landing, workspace):
+    samples = [sample("2024-03-14 10:00", 30), sample("2024-03-13 10:00", 10)]
+    for row in samples:
+        landing.add(counter_samples=[row])
+    job = ClosedWindowStream(workspace)
+    job.batch_bytes = workspace.landing.size("counter_samples") - 1
+    assert Counter(rows_of(replay(job), *WINDOW_TOKENS)) == window_sums(samples)
+
+
+def test_a_late_sample_rewrites_only_the_days_whose_totals_change(landing, drain, workspace):
+    landing.add(counter_samples=[sample(f"2024-03-{day} 10:00", day) for day in range(10, 15)])
+    drain(CounterRollupStream)
+    landing.add(counter_samples=[sample("2024-03-10 23:00", 11), sample("2024-03-13 10:01", 13)])
+
+    totals = drain(CounterRollupStream).selectExpr("day(window_start)", "input_tokens")
+
+    assert rows_of(totals) == [(10, 1), (10, 10), (12, 1), (13, 1), (14, 1)]
+    changed = workspace.table("counter_totals").version().changed_since(1)
+    assert sorted(changed) == ["2024-03-10", "2024-03-11"]
