@@ -10,6 +10,7 @@ parts count them, and the result is that of one suffix array over the whole host
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -20,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from meterbook.llm.arrow import per_text
 from meterbook.llm.lookup import Lookup
-from meterbook.llm.markup import FURNITURE, HEADLINE, LINKS, TEXT, read_page
+from meterbook.llm.markup import FURNITURE, HEADLINE, LINKS, TEXT, Page, read_page
 from meterbook.llm.suffixes import shared_substrings
 from meterbook.llm.words import MAX_WINDOW, values_of, window_hashes
 
@@ -35,6 +36,8 @@ _PAGE = pa.struct(
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
 # The tokens around each block. UTF-8 text never has these bytes.
 _OPEN, _CLOSE = b"\xfe", b"\xff"
+# Near copies of an article differ a little in how many of them have each of its blocks.
+_MORE_COMMON = 1.25
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,8 @@ class BoilerplateRules:
         min_share: A repeat must be on this share of the host's pages, and on two at least.
         min_coverage: Repeats cover a block if they hold this share of its tokens.
         site_wide_share: Articles do quote one another, so among the article's own paragraphs a
-            covered block only goes if it is on this share of the pages, and on three at least.
+            covered block only goes if this share of the host's other pages have it,
+        witnesses: and at least this many, or twice as many if the page marks it as its article.
         part_pages: The pages per suffix array. This only affects memory and speed.
     """
 
@@ -54,6 +58,7 @@ class BoilerplateRules:
     min_share: float = 0.05
     min_coverage: float = 0.8
     site_wide_share: float = 2 / 3
+    witnesses: int = 2
     part_pages: int = 256
 
     def __post_init__(self) -> None:
@@ -136,19 +141,15 @@ def _streams(part: pa.Table) -> Iterator[np.ndarray]:
 
 def _main_texts(part: pa.Table, repeats: pa.Table, rules: BoilerplateRules) -> Iterator[str]:
     hashes, found = repeats["repeat"].to_numpy(), repeats["found"].to_numpy()
-    site_wide = max(3, rules.site_wide_share * repeats["seen"][0].as_py()) if len(repeats) else 3
+    host_pages = repeats["seen"][0].as_py() if len(repeats) else 0
     for value, stream in zip(part["page"], _streams(part), strict=True):
-        page = value.as_py()
-        roles, slots = np.array(page["roles"]), np.array(page["slots"])
-        if not (roles != FURNITURE).any():
+        page = Page(**value.as_py())
+        if set(page.roles) <= {FURNITURE}:
             yield ""
             continue
         starting = values_of(window_hashes(stream, rules.min_tokens), hashes, found)
-        spreads = _spreads(stream, starting, rules)
-        blocks = np.array(page["text"].split("\n"), object)
-        sizes = np.fromiter(map(len, blocks), int)
-        is_main = _is_main(sizes, roles, slots, spreads, site_wide, page["is_marked"])
-        yield "\n".join(blocks[is_main])
+        is_main = _is_main(page, _spreads(stream, starting, rules), host_pages, rules)
+        yield "\n".join(compress(page.text.split("\n"), is_main))
 
 
 def _spreads(stream: np.ndarray, starting: np.ndarray, rules: BoilerplateRules) -> np.ndarray:
@@ -163,27 +164,30 @@ def _spreads(stream: np.ndarray, starting: np.ndarray, rules: BoilerplateRules)
     return np.where(is_covered, rarest, 1)
 
 
-def _is_main(
-    sizes: np.ndarray,
-    roles: np.ndarray,
-    slots: np.ndarray,
-    spreads: np.ndarray,
-    site_wide: float,
-    is_marked: bool,
-) -> np.ndarray:
+def _is_main(page: Page, spreads: np.ndarray, pages: int, rules: BoilerplateRules) -> np.ndarray:
     """Which blocks are the article. Its body is the slot with the most text of the page's own."""
-    weights = sizes * (roles <= HEADLINE) / spreads
-    in_body = slots == np.bincount(slots, weights).argmax()
-    body = (in_body & (weights > 0)).nonzero()[0]
+    roles, slots = np.array(page.roles), np.array(page.slots)
+    sizes = np.fromiter(map(len, page.text.split("\n")), int)
+    own_text = sizes * (roles <= HEADLINE) / spreads
+    in_body = slots == np.bincount(slots, own_text).argmax()
+    body = (in_body & (own_text > 0)).nonzero()[0]
     if not len(body):
-        return (roles != FURNITURE) & is_marked
-    by_spread = body[np.argsort(spreads[body])]
-    reached = np.cumsum(sizes[by_spread] * (roles[by_spread] == TEXT) / spreads[by_spread] ** 0.5)
-    copies = spreads[by_spread[reached.searchsorted(reached[-1] / 2)]]
-    is_boilerplate = (spreads >= 1.5 * copies) & (~in_body | (spreads >= site_wide))
-    is_kept = (roles != FURNITURE) & ~is_boilerplate & (in_body | (roles != LINKS))
-    if not is_marked:
+        return (roles != FURNITURE) & page.is_marked
+
+    copies = _typical_spread(spreads[body], sizes[body] * (roles[body] == TEXT))
+    least = 2 * rules.witnesses if page.is_marked else rules.witnesses
+    witnesses = max(least, rules.site_wide_share * (pages - copies))
+    is_covered = (spreads >= _MORE_COMMON * copies) & (~in_body | (spreads - copies >= witnesses))
+    is_kept = (roles != FURNITURE) & ~is_covered & (in_body | (roles != LINKS))
+    if not page.is_marked:
         body = body[is_kept[body]]
         headlines = (is_kept & (roles == HEADLINE))[: body[-1] + 1].nonzero()[0]
         is_kept[: min([body[0], *headlines[-1:]])] = is_kept[body[-1] + 1 :] = False
     return is_kept
+
+
+def _typical_spread(spreads: np.ndarray, sizes: np.ndarray) -> int:
+    """On how many pages the article itself is: a median by size that leans to the rarer blocks."""
+    order = np.argsort(spreads)
+    reached = np.cumsum((sizes / np.sqrt(spreads))[order])
+    return spreads[order[reached.searchsorted(reached[-1] / 2)]]
