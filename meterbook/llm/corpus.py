@@ -39,21 +39,21 @@ def without(docs: DataFrame, unwanted: DataFrame, *more: str) -> DataFrame:
     return keys.join(keyed(docs, *more), "left_anti").select("document.*")
 
 
-def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts for each ``label``, drawn evenly by the hash of the text.
+def sample_per_label(labelled: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` distinct values of ``column`` for each ``label``, drawn by their hash.
 
-    Returns ``label``, ``text`` and ``population``, the number of rows that have the label. The
-    scan already thins each label to a little over ``size``, so only that much is shuffled.
+    Returns both columns and ``population``, the number of rows that have the label. The scan
+    already thins each label to a little over ``size``, so only that much is shuffled.
     """
     populations = Lookup(labelled.groupBy("label").agg(F.count("*").alias("population")), "label")
-    drawn = labelled.select("label", "text", F.pmod(F.xxhash64("text"), F.lit(_LOTS)).alias("lot"))
+    drawn = labelled.select("label", column, F.pmod(F.xxhash64(column), F.lit(_LOTS)).alias("lot"))
     thinned = populations.join(drawn, spread_by="lot").where(
         F.col("lot") / _LOTS * F.col("population") < 1.25 * size
     )
-    place = F.row_number().over(Window.partitionBy("label").orderBy("lot", "text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("lot", column))
     return (
         thinned.distinct()
         .withColumn("place", place)
         .where(F.col("place") <= size)
-        .select("label", "text", "population")
+        .select("label", column, "population")
     )

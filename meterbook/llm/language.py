@@ -64,7 +64,7 @@ def fit_languages(
         )
 
     fitted = (
-        sample_per_label(labelled, sample_size)
+        sample_per_label(labelled, "text", sample_size)
         .repartition(MAX_LANGUAGES // 8, "label")
         .groupBy("label")
         .applyInArrow(cluster, "label string, centroid array<float>, min_cosine double")

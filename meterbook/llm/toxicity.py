@@ -66,20 +66,24 @@ class _Compressors:
 
 
 def fit_toxicity(
-    labelled: DataFrame, sample_size: int = 4000, dictionary_bytes: int = 32_768
+    docs: DataFrame, labels: DataFrame, sample_size: int = 4000, dictionary_bytes: int = 32_768
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic``, which is 0 or 1; rows with another value are left out.
+    """Learn from the documents for whose ``doc_id`` the ``labels`` say that ``toxic`` is 0 or 1.
 
-    At most ``sample_size`` distinct texts of each class are used. The threshold and the weights are
-    calibrated on texts that were scored by dictionaries trained without them, and for the share of
-    toxic rows in the whole input. Without toxic examples, no text will score 0.5 or more.
+    At most ``sample_size`` documents of each class are used, and copies among them count once. The
+    threshold and the weights are calibrated on texts that were scored by dictionaries trained
+    without them, and for the share of toxic rows among all labels. Other labels and null ids are
+    left out. Without toxic examples, no text will score 0.5 or more.
     """
-    classes = labelled.selectExpr("CAST(toxic AS int) AS label", "text").where("label IN (0, 1)")
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    classes = labels.selectExpr("int(toxic) AS label", "doc_id").where("label IN (0, 1)").dropna()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     codes = per_text("text", _prepare_codes, pa.list_(pa.int64())).alias("codes")
     sample = materialize(
-        sample_per_label(classes, sample_size)
+        Lookup(sample_per_label(classes, "doc_id", sample_size), "doc_id")
+        .join(docs.select("doc_id", "text"))
+        .select("label", "population", "text")
         .repartition(cores, "text")
+        .distinct()
         .select("label", "population", F.xxhash64("text", "label").alias("text_id"), codes)
         .selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold")
     )
