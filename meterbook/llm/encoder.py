@@ -27,10 +27,12 @@ _LIBRARY_BATCH_BYTES = 32 * 2**10
 _REMEMBERED_BYTES = 16 * 2**20
 _FRAGMENTS_PER_RUN = 64
 _IDS = pa.list_(pa.uint32())
-# First UTF-8 bytes that no white space, control character or visible space symbol starts with.
+# First UTF-8 bytes that no white space, control character or visible space symbol starts with,
+# but for the ideographic space.
 _IS_VISIBLE = np.isin(
-    np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEE), 0xF0]
+    np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE3, 0xEE), 0xF0]
 )
+_IDEOGRAPHIC_SPACE = list("\u3000".encode())
 _PROBE = " It's 3.5 km, isn't it?\nNo.  Of the\nin a 12 345 (é) - \"x\" 's\n\n東京 は\n#1 ... ok \n"
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
@@ -159,14 +161,23 @@ def _safe_boundaries(data: np.ndarray, separators: bytes) -> np.ndarray:
     for separator in separators:
         is_safe[1:-2] |= data[1:-1] == separator
     places = np.flatnonzero(is_safe)
-    previous = data[places - 1]
-    for back in (2, 3, 4):
-        is_inside_character = np.flatnonzero(previous & 0xC0 == 0x80)
-        previous[is_inside_character] = data[places[is_inside_character] - back]
-    is_safe[places] = _IS_VISIBLE[previous] & _IS_VISIBLE[data[places + 1]]
+    previous = places - 1
+    inside = np.flatnonzero(data[previous] & 0xC0 == 0x80)
+    while len(inside):
+        previous[inside] -= 1
+        inside = inside[data[previous[inside]] & 0xC0 == 0x80]
+    is_safe[places] = _is_visible(data, previous) & _is_visible(data, places + 1)
     return is_safe
 
 
+def _is_visible(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    firsts = data[starts]
+    is_visible, doubtful = _IS_VISIBLE[firsts], np.flatnonzero(firsts == _IDEOGRAPHIC_SPACE[0])
+    characters = data[starts[doubtful, None] + np.arange(len(_IDEOGRAPHIC_SPACE))]
+    is_visible[doubtful] = (characters != _IDEOGRAPHIC_SPACE).any(axis=1)
+    return is_visible
+
+
 def _buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets of their bounds, without copying the bytes."""
     _, offsets, data = texts.buffers()
