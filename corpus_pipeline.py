@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from meterbook.llm.corpus import read_table
 from meterbook.llm.decontamination import drop_contaminated
 from meterbook.llm.line_dedup import drop_common_lines
+from meterbook.llm.packing import pack_documents
 from meterbook.llm.quality import drop_low_quality
-from meterbook.llm.queries import packing_manifest
+from meterbook.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, tokenizer_file
 from meterbook.llm.simhash import drop_near_duplicates
 from meterbook.session import shared_folder
 
@@ -42,8 +43,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens, and list where each piece lies."""
-    return packing_manifest(docs)
+    """Pack the documents into sequences of 1024 tokens: each piece with its ids and its place."""
+    return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
 STAGES = [
