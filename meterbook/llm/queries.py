@@ -10,7 +10,6 @@ from meterbook.llm.decontamination import flag_contaminated
 from meterbook.llm.extraction import extract_main_text
 from meterbook.llm.language import fit_languages, identify_languages
 from meterbook.llm.line_dedup import dedup_lines
-from meterbook.llm.lookup import Lookup
 from meterbook.llm.packing import pack_documents
 from meterbook.llm.quality import assess_quality
 from meterbook.llm.secret_scan import scan_secrets
@@ -74,8 +73,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels of four documents in five, and score all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(Lookup(labels.where(f"NOT {_HELD_OUT}").distinct(), "doc_id").join(docs))
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}"))
     return score_toxicity(docs, model).selectExpr(
         "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
