@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.corpus import document_key, without
-from meterbook.llm.robust import chi_square_quantile, fit_cohorts, squared_distance
+from meterbook.llm.robust import as_point, chi_square_quantile, fit_cohorts, squared_distance
 from meterbook.session import materialize
 
 _WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -120,26 +120,28 @@ def assess_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFr
     """
     rules = rules or QualityRules()
     size = len(rules.tolerances)
-    vector = ", ".join(f"{_FEATURES[name]} / {scale}D" for name, scale in rules.tolerances.items())
+    point = as_point(f"{_FEATURES[name]} / {scale}D" for name, scale in rules.tolerances.items())
     fails = f"""n_words < {rules.min_words}
         OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"""
     statistics = materialize(text_statistics(docs)).selectExpr("*", f"{fails} AS base_failed")
-    rows = statistics.selectExpr("*", f"IF(base_failed, NULL, array({vector})) AS x")
+    rows = statistics.selectExpr("*", f"IF(base_failed, NULL, {point}) AS point")
 
     memberships = rows.where("NOT base_failed").selectExpr(
-        f"explode(array({', '.join(_COHORTS)})) AS cohort", "x"
+        f"explode(array({', '.join(_COHORTS)})) AS cohort", "point"
     )
     is_fitted = f"n >= {rules.min_cohort} OR cohort.level = 'corpus'"
     fits = fit_cohorts(memberships.distinct(), size, is_fitted, rules.support)
 
     rows = rows.withColumn("chosen", F.lit(None))
-    first_fit = "coalesce(chosen, IF(fit IS NULL OR base_failed, NULL, struct(cohort.level, fit)))"
-    for cohort in _COHORTS:
+    offered = F.expr("IF(fit IS NULL, NULL, struct(cohort.level, fit))")
+    for cohort in _COHORTS[:-1]:
         fitted = fits.join(rows.withColumn("cohort", F.expr(cohort)), "left", spread_by="key")
-        rows = fitted.withColumn("chosen", F.expr(first_fit)).drop("cohort", "fit")
+        rows = fitted.withColumn("chosen", F.coalesce("chosen", offered)).drop("cohort", "fit")
+    widest = fits.table.where("cohort.level = 'corpus'").select(offered).scalar()
     limit = chi_square_quantile(rules.level, size) ** 0.5
     return (
-        rows.selectExpr("*", "chosen.*")
+        rows.withColumn("chosen", F.when(~F.col("base_failed"), F.coalesce("chosen", widest)))
+        .selectExpr("*", "chosen.*")
         .selectExpr(
             "key.doc_id",
             *statistics.columns,

@@ -6,6 +6,7 @@ coordinate that is constant in a cohort keeps a spread of 1 instead of making th
 """
 
 import math
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ _REWEIGHTING_LEVEL = 0.975
 
 
 def fit_cohorts(points: DataFrame, size: int, is_fitted: str, support: float = 0.5) -> Lookup:
-    """The robust centre and scatter of the vectors ``x`` of each ``cohort``, as its ``fit``.
+    """The robust centre and scatter of the ``point`` values of each ``cohort``, as its ``fit``.
 
     Each concentration step keeps the share ``support`` of a cohort that is nearest to the current
     estimate. It is one aggregation over all points: they are summed in narrow rings of distance,
@@ -29,28 +30,33 @@ def fit_cohorts(points: DataFrame, size: int, is_fitted: str, support: float = 0
     also settles ties. The start that ends with the smaller determinant is then reweighted.
 
     Args:
-        points: The columns ``cohort`` and ``x``, an array of ``size`` finite doubles.
+        points: The columns ``cohort`` and ``point``, which ``as_point`` makes of ``size`` numbers.
         is_fitted: An SQL condition on ``cohort`` and ``n``, its number of points.
     """
     points = materialize(points)
     fits = _lookup(_starts(points, size, is_fitted), size)
     for _ in range(_MAX_STEPS):
-        fits = _lookup(_concentrate(fits.join(points, spread_by="x"), size, support), size)
+        fits = _lookup(_concentrate(fits.join(points, spread_by="point"), size, support), size)
         if fits.table.where(f"abs(before - fit.log_det) > {_SETTLED_LOG_DETERMINANT}").isEmpty():
             break
     best = fits.table.groupBy("cohort").agg(F.expr("min_by(fit, (fit.log_det, start)) AS fit"))
     cutoff = chi_square_quantile(_REWEIGHTING_LEVEL, size)
-    fitted = _lookup(best, size).join(points, spread_by="x")
+    fitted = _lookup(best, size).join(points, spread_by="point")
     sums = fitted.where(f"{squared_distance(size)} <= {cutoff}").groupBy("cohort").agg(*_sums(size))
     reweighted = _fit(size, _consistency(_REWEIGHTING_LEVEL, size))
     return _lookup(sums.selectExpr("cohort", f"{reweighted} AS fit"), size)
 
 
+def as_point(numbers: Iterable[str]) -> str:
+    """SQL for a vector. It is a struct, since every look into an array generates a bounds check."""
+    return f"struct({', '.join(f'{number} AS x{i}' for i, number in enumerate(numbers))})"
+
+
 def squared_distance(size: int) -> str:
-    """SQL for the squared Mahalanobis distance of ``x`` under ``fit``."""
-    offsets = [f"(x[{i}] - fit.centre[{i}])" for i in range(size)]
+    """SQL for the squared Mahalanobis distance of ``point`` under ``fit``."""
+    offsets = [f"(point.x{i} - fit.centre.x{i})" for i in range(size)]
     return " + ".join(
-        f"{2 - (i == j)} * fit.inverse[{i * size + j}] * {offsets[i]} * {offsets[j]}"
+        f"{2 - (i == j)} * fit.inverse.x{i * size + j} * {offsets[i]} * {offsets[j]}"
         for i, j in combinations_with_replacement(range(size), 2)
     )
 
@@ -81,12 +87,12 @@ def _lookup(fits: DataFrame, size: int) -> Lookup:
 
 def _starts(points: DataFrame, size: int, is_fitted: str) -> DataFrame:
     """The classical estimate, and a unit ball around the coordinates' medians."""
-    medians = ", ".join(f"percentile_approx(x[{i}], 0.5, 1000)" for i in range(size))
-    identity = ", ".join(f"{int(i == j)}D" for i in range(size) for j in range(size))
-    ball = f"struct(medians AS centre, array({identity}) AS inverse, 0D AS log_det)"
+    medians = as_point(f"percentile_approx(point.x{i}, 0.5, 200)" for i in range(size))
+    identity = as_point(f"{int(i == j)}D" for i in range(size) for j in range(size))
+    ball = f"struct(medians AS centre, {identity} AS inverse, 0D AS log_det)"
     return (
         points.groupBy("cohort")
-        .agg(*_sums(size), F.expr(f"array({medians}) AS medians"))
+        .agg(*_sums(size), F.expr(f"{medians} AS medians"))
         .where(is_fitted)
         .selectExpr("cohort", f"posexplode(array({_fit(size, 1)}, {ball})) AS (start, fit)")
     )
@@ -95,7 +101,7 @@ def _starts(points: DataFrame, size: int, is_fitted: str) -> DataFrame:
 def _concentrate(fitted_points: DataFrame, size: int, support: float) -> DataFrame:
     ring = f"floor({_RINGS_PER_LOG_DISTANCE} * ln(1e-6 + abs({squared_distance(size)}))) AS ring"
     rings = (
-        fitted_points.selectExpr("cohort", "start", "fit.log_det AS before", ring, "x")
+        fitted_points.selectExpr("cohort", "start", "fit.log_det AS before", ring, "point")
         .groupBy("cohort", "start", "before", "ring")
         .agg(*_sums(size))
     )
@@ -113,8 +119,8 @@ def _concentrate(fitted_points: DataFrame, size: int, support: float) -> DataFra
 
 def _moments(size: int) -> dict[str, str]:
     pairs = combinations_with_replacement(range(size), 2)
-    firsts = {f"s{i}": f"x[{i}]" for i in range(size)}
-    return {"n": "1D", **firsts, **{f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}}
+    firsts = {f"s{i}": f"point.x{i}" for i in range(size)}
+    return {"n": "1D", **firsts, **{f"s{i}_{j}": f"point.x{i} * point.x{j}" for i, j in pairs}}
 
 
 def _sums(size: int) -> list[Column]:
@@ -127,12 +133,13 @@ def _fit(size: int, factor: float) -> str:
     Sweeping a symmetric matrix on every diagonal entry leaves minus its inverse, and the product
     of those pivots is its determinant.
     """
-    centre = ", ".join(f"s{i} / n" for i in range(size))
+    centre = as_point(f"s{i} / n" for i in range(size))
     scatter = ", ".join(
         f"{factor}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n + {int(i == j)}"
         for i in range(size)
         for j in range(size)
     )
+    inverse = as_point(f"-m.cells[{i}]" for i in range(size * size))
     row, column, pivot = f"(i DIV {size})", f"(i % {size})", f"m.cells[k * {size + 1}]"
     return f"""aggregate(
         sequence(0, {size - 1}),
@@ -144,5 +151,4 @@ def _fit(size: int, factor: float) -> str:
                 ELSE cell - m.cells[i - {column} + k] * m.cells[k * {size} + {column}] / {pivot}
             END) AS cells,
             m.log_det + ln({pivot}) AS log_det),
-        m -> struct(array({centre}) AS centre, transform(m.cells, cell -> -cell) AS inverse,
-                    m.log_det AS log_det))"""
+        m -> struct({centre} AS centre, {inverse} AS inverse, m.log_det AS log_det))"""
