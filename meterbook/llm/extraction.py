@@ -38,6 +38,8 @@ _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#@]
 _OPEN, _CLOSE = b"\xfe", b"\xff"
 # Near copies of an article differ a little in how many of them have each of its blocks.
 _MORE_COMMON = 1.25
+# The comments on a page may be this many times as long as its article.
+_AFTER_HEADLINE = 5
 
 
 @dataclass(frozen=True)
@@ -165,11 +167,11 @@ def _spreads(stream: np.ndarray, starting: np.ndarray, rules: BoilerplateRules)
 
 
 def _is_main(page: Page, spreads: np.ndarray, pages: int, rules: BoilerplateRules) -> np.ndarray:
-    """Which blocks are the article. Its body is the slot with the most text of the page's own."""
+    """Which blocks are the article: the uncovered ones from its headline to its body's end."""
     roles, slots = np.array(page.roles), np.array(page.slots)
     sizes = np.fromiter(map(len, page.text.split("\n")), int)
     own_text = sizes * (roles <= HEADLINE) / spreads
-    in_body = slots == np.bincount(slots, own_text).argmax()
+    in_body = slots == _body_slot(roles, slots, own_text)
     body = (in_body & (own_text > 0)).nonzero()[0]
     if not len(body):
         return (roles != FURNITURE) & page.is_marked
@@ -186,6 +188,16 @@ def _is_main(page: Page, spreads: np.ndarray, pages: int, rules: BoilerplateRule
     return is_kept
 
 
+def _body_slot(roles: np.ndarray, slots: np.ndarray, own_text: np.ndarray) -> int:
+    """The slot with the most text of the page's own, favouring the one that follows a headline."""
+    weights = np.bincount(slots, own_text)
+    texts = (roles == TEXT).nonzero()[0]
+    if (roles == HEADLINE).any():
+        headline = (own_text * (roles == HEADLINE)).argmax()
+        weights[slots[texts[texts > headline][:1]]] *= _AFTER_HEADLINE
+    return weights.argmax()
+
+
 def _typical_spread(spreads: np.ndarray, sizes: np.ndarray) -> int:
     """On how many pages the article itself is: a median by size that leans to the rarer blocks."""
     order = np.argsort(spreads)

@@ -54,8 +54,8 @@ class Page(NamedTuple):
     Attributes:
         text: One line per block.
         roles: Whether each is text, a headline, mostly links, or declared to be furniture.
-        slots: Equal numbers for blocks that stand alike in the same container.
-        is_marked: The page says where its article is, and all the rest counts as furniture.
+        slots: Equal numbers for the blocks of one container.
+        is_marked: An article element says where the text begins and ends.
     """
 
     text: str
@@ -75,10 +75,12 @@ class _Element:
     # The nearest block-level element, which may be this one.
     box: Self | None = None
     chars: int = 0
+    blocks: int = 0
+    cells: int = 0
     has_headline: bool = False
     has_landmark: bool = False
+    is_prose: bool = False
     slot: int = 0
-    container: int = 0
 
 
 class _Reader:
@@ -167,7 +169,7 @@ def read_page(markup: str) -> Page:
         "\n".join(text for text, _, _ in blocks),
         [role(box, is_links) for _, box, is_links in blocks],
         [box.slot for _, box, _ in blocks],
-        article is not None,
+        article is not None and article.tag == "article",
     )
 
 
@@ -181,42 +183,51 @@ def _names_furniture(attributes: dict[str, str]) -> bool:
 
 
 def _weigh(boxes: list[_Element], blocks: list[tuple]) -> None:
-    """Tell each element its running text, and whether the first h1, main or article is in it."""
+    """Tell each element how much it holds, and whether the first h1, main or article is in it."""
     for text, box, is_links in blocks:
         box.chars += 0 if is_links else len(text)
+        box.blocks += 1
     for first in {box.tag: box for box in reversed(boxes)}.values():
         first.has_landmark = first.tag in ("h1", "main", "article")
     for box in reversed(boxes[1:]):
         box.has_headline |= box.tag == "h1"
         box.parent.chars += box.chars
+        box.parent.blocks += box.blocks
+        box.parent.cells += box.cells + (box.tag in ("td", "th"))
         box.parent.has_headline |= box.has_headline
         box.parent.has_landmark |= box.has_landmark
 
 
 def _assign_slots(boxes: list[_Element]) -> None:
-    """Plain prose shares the slot of its container, and like sections are one container."""
+    """Give the prose of each container one slot. Tables of data are prose, those for layout aren't.
+
+    Siblings are one container if they are sections, have one class, or wrap a block each.
+    """
     numbers: dict[tuple, int] = {}
     for place, box in enumerate(boxes[1:]):
-        parent, look = box.parent, (box.parent.container, box.tag, box.names)
-        if box.tag in _PROSE:
-            look = look if box.names and box.tag != "h1" else (parent.container,)
-            box.container = parent.container
-        else:
-            has_twins = (box.names or box.tag == "section") and not box.has_headline
-            box.container = numbers.setdefault((*look, has_twins or place), len(numbers) + 1)
-        is_nested = parent.tag in _PROSE
-        box.slot = parent.slot if is_nested else numbers.setdefault(look, len(numbers) + 1)
+        is_data = box.tag == "table" and box.blocks <= box.cells + 1
+        box.is_prose = box.parent.is_prose or box.tag in _PROSE or is_data
+        has_twins = (box.names or box.tag == "section" or box.blocks == 1) and not box.has_headline
+        look = (box.parent.slot, box.tag, box.names, None if has_twins else place)
+        box.slot = box.parent.slot if box.is_prose else numbers.setdefault(look, len(numbers) + 1)
 
 
 def _settle_furniture(boxes: list[_Element]) -> _Element | None:
     """Hand the furniture mark down the tree, and find the element that holds the article.
 
     An element around the page's landmarks and most of its text is a wrapper, whatever it is called.
+    An article inside another is a comment on it.
     """
     total = free = boxes[0].chars
+    in_article = set()
     for box in boxes[1:]:
-        if box.tag in ("html", "body") or box.has_landmark and 2 * box.chars > total:
+        is_frame = box.tag in ("html", "body", "main") or box.tag == "article" and box.has_headline
+        if is_frame or box.has_landmark and 2 * box.chars > total:
             box.is_furniture = False
+        elif box.tag == "article" and box.parent in in_article:
+            box.is_furniture = True
+        if box.tag == "article" or box.parent in in_article:
+            in_article.add(box)
         if box.is_furniture and not box.parent.is_furniture:
             free -= box.chars
         box.is_furniture |= box.parent.is_furniture
