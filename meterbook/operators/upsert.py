@@ -23,6 +23,9 @@ FEW_ROWS = 2_000_000
 
 # The usage key with its most selective columns first, which is the cheapest order to sort by.
 _MERGE_KEY = ("window_start", "user_id", "model_id", "window_end", "source_system")
+_STAMPED_COLUMNS = [name for name in STORED_FACT_TYPES if name != "id"]
+# Spark keeps a row's position within its task below this in a monotonically increasing id.
+_ROWS_PER_TASK = 2**33
 
 
 def one_row_per_key(usage: DataFrame) -> DataFrame:
@@ -40,17 +43,18 @@ def superseded_rows(usage: DataFrame) -> DataFrame:
     return usage.join(one_row_per_key(usage).select("id"), "id", "left_anti")
 
 
-def with_row_id(usage: DataFrame) -> DataFrame:
-    """Give rows that have no ``id`` a stable one, derived from their usage key."""
-    if "id" in usage.columns:
-        return usage
-    return usage.selectExpr(f"xxhash64({', '.join(USAGE_KEY)}) AS id", *FACT_COLUMNS)
+def with_serial_ids(rows: DataFrame, first: int, lanes: int) -> DataFrame:
+    """Number materialised rows in ``lanes`` tasks, from ``first`` and within ``lanes`` ids each."""
+    position = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
+    serial = F.expr(f"{first}L + {position} * {lanes} + spark_partition_id()")
+    return rows.coalesce(lanes).withColumn("id", serial)
 
 
 def adopt_export(export: DataFrame) -> DataFrame:
     """Turn the rows of an exported fact table into stored rows, each usage key once."""
     kept = latest_per_key(export, USAGE_KEY, ["id"])
     return kept.selectExpr(
+        "id",
         *FACT_COLUMNS,
         f"'{EXPORT_FEED}' AS created_by",
         f"'{EXPORT_FEED}' AS updated_by",
@@ -62,19 +66,20 @@ def stamp(rows: DataFrame, feed: str, now: datetime) -> DataFrame:
     """Sign usage rows as written by ``feed`` at ``now``."""
     time, writer = F.lit(now), F.lit(feed)
     signature = {"created_at": time, "updated_at": time, "created_by": writer, "updated_by": writer}
-    return rows.withColumns(signature).selectExpr(*STORED_FACT_TYPES)
+    return rows.withColumns(signature).selectExpr(*_STAMPED_COLUMNS)
 
 
 def replace_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a stamped ``batch`` into ``stored``. Both have one row per key, so nothing is skewed.
 
-    A batch row replaces every value of the stored row, nulls included, and keeps its creation
+    A batch row replaces every value of the stored row, nulls included, but not its id or creation
     time. Within one feed, arrival order doesn't matter: an input with a lower id never displaces
     a higher one, and a row that the feed inserted dates from the feed's earliest record.
     """
     keeps_stored = """new.source_system IS NULL
         OR (old.updated_by = new.updated_by AND old.input_id > new.input_id)"""
     merged = {name: f"IF({keeps_stored}, old.{name}, new.{name})" for name in STORED_FACT_TYPES}
+    merged["id"] = "coalesce(old.id, new.id)"
     merged["created_by"] = "coalesce(old.created_by, new.created_by)"
     merged["created_at"] = """IF(old.created_by = new.created_by,
         least(old.created_at, new.created_at), coalesce(old.created_at, new.created_at))"""
@@ -120,7 +125,7 @@ def writes_as_batch(writes: DataFrame, now: datetime | None = None) -> DataFrame
         "updated_by": feed,
         "input_id": F.col("write_id"),
     }
-    return latest_writes(writes).withColumns(signature).selectExpr(*STORED_FACT_TYPES)
+    return latest_writes(writes).withColumns(signature).selectExpr(*_STAMPED_COLUMNS)
 
 
 def write_outcomes(writes: DataFrame, usage: DataFrame) -> DataFrame:

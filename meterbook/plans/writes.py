@@ -124,7 +124,7 @@ def offgrid_cleanup(
     workspace = Workspace(spark, data_dir, settings)
     table = workspace.facts if workspace.facts.exists() else workspace.export_copy
     doomed = quality.is_test_pollution(source, workspace.now - look_back)
-    deleted = materialize(upsert.with_row_id(table.read().where(doomed)))
+    deleted = materialize(table.read().where(doomed).select("id", *FACT_COLUMNS))
     entries = deleted.selectExpr("*", "concat(id, '@', unix_micros(updated_at)) AS entry_id")
     record = workspace.table("deleted_rows", ddl(dict(entries.dtypes)), table.partition)
     record.append(entries, key="entry_id")

@@ -54,8 +54,9 @@ USAGE_VALUES = tuple(name for name in USAGE_COLUMNS if name not in USAGE_KEY)
 
 FACT_TYPES = {**USAGE_TYPES, "created_at": "timestamp", "updated_at": "timestamp"}
 FACT_COLUMNS = tuple(FACT_TYPES)
-# Stored rows also name the feeds that inserted and last wrote them, and the input behind them.
+# Stored rows also have an id, and name the feeds that inserted and last wrote them and their input.
 STORED_FACT_TYPES = {
+    "id": "bigint",
     **FACT_TYPES,
     "created_by": "string",
     "updated_by": "string",

@@ -7,12 +7,23 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import TimeRange, date_of, utc_date
 from meterbook.operators.frames import join_on
-from meterbook.operators.upsert import FEW_ROWS, adopt_export, replace_few_rows, replace_rows
+from meterbook.operators.upsert import (
+    FEW_ROWS,
+    adopt_export,
+    replace_few_rows,
+    replace_rows,
+    with_serial_ids,
+)
 from meterbook.schema import BUILT_IN_SOURCES, STORED_FACT_TYPES, SUBSCRIPTION, USAGE_KEY, ddl
+from meterbook.sinks.files import Folder
 from meterbook.sinks.table import Extent, Seed, Table
+from meterbook.sinks.versions import Version, VersionLog
 
 # Any text can name a source, so all but the built-in ones are hashed to this many partitions a day.
 _CUSTOM_SHARES = 32
+# Exported rows keep their ids, and inserted rows get theirs from here on.
+_FIRST_ID = 2**48
+_ROWS_PER_LANE = 1_000_000
 
 
 def usage_partition(day: Column) -> Column:
@@ -34,6 +45,7 @@ class FactTable(Table):
         seed = None if export is None else Seed(export, adopt_export)
         partition = usage_partition(utc_date("window_start"))
         super().__init__(spark, path, ddl(STORED_FACT_TYPES), partition, seed)
+        self._reservations = VersionLog(Folder(spark, f"{path}/ids"))
 
     def upsert(self, batch: DataFrame, extent: Extent | None = None) -> int:
         """Merge in stamped rows, one per usage key, and return their number.
@@ -42,6 +54,8 @@ class FactTable(Table):
         """
         extent = self.extent(batch) if extent is None else extent
         size = sum(extent.values())
+        lanes = max(self.spark.sparkContext.defaultParallelism, size // _ROWS_PER_LANE)
+        batch = with_serial_ids(batch, self._reserve_ids(size * lanes), lanes)
         is_few = size <= FEW_ROWS and self.exists()
         self.rewrite(partial(replace_few_rows if is_few else replace_rows, batch=batch), extent)
         return size
@@ -60,3 +74,12 @@ class FactTable(Table):
             return first[: len(days)] <= days and (last is None or days <= last)
 
         return self.read_matching(overlaps).where(period.holds("window_start"))
+
+    def _reserve_ids(self, count: int) -> int:
+        """The first of ``count`` ids that no other writer will get."""
+        while True:
+            last = self._reservations.latest()
+            first = last.marks.get("next_id", _FIRST_ID)
+            claim = Version(last.number + 1, marks={"next_id": first + count})
+            if not count or self._reservations.publish(claim):
+                return first

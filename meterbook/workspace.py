@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import DAY, HOUR, TimeRange, floor_instant, utc_date
 from meterbook.functions.text import JSON_OUTPUT
 from meterbook.operators.freshness import default_watch_list
-from meterbook.operators.upsert import one_row_per_key, with_row_id
-from meterbook.schema import LANDED_SCHEMAS
+from meterbook.operators.upsert import one_row_per_key
+from meterbook.schema import FACT_COLUMNS, LANDED_SCHEMAS
 from meterbook.session import shared_folder
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.sinks.baselines import Baselines
@@ -105,7 +105,8 @@ class Workspace:
         Until the fact table is first written these are the exported rows, repeated keys included.
         """
         if self._usage_is_stored():
-            return with_row_id(self.facts.read_range(period) if period else self.facts.read())
+            stored = self.facts.read_range(period) if period else self.facts.read()
+            return stored.select("id", *FACT_COLUMNS)
         export = self.read("token_usage")
         return export.where(period.holds("window_start")) if period else export
 

@@ -80,8 +80,12 @@ def test_set_based_merges_equal_applying_writes_one_by_one(spark, landing, setti
     rows, log = random_log(1)
     data = landing.add(token_usage=rows, usage_writes=log)
     expected, _ = apply_one_by_one(rows, log)
+    identities = []
     for _ in range(2):
         assert Counter(rows_of(job(spark, data, settings), *USAGE_COLUMNS)) == expected
+        identities.append(rows_of(Workspace(spark, data, settings).usage(), "id", *USAGE_KEY))
+    assert identities[0] == identities[1]
+    assert len({row[0] for row in identities[0]}) == expected.total()
 
 
 def test_collectors_of_different_sources_merge_once_each(spark, landing, settings):
