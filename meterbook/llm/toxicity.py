@@ -8,6 +8,7 @@ texts without the words that the other class uses about as often.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,19 @@ from pyspark.sql import functions as F
 from meterbook.llm.arrow import per_text
 from meterbook.llm.corpus import sample_per_label
 from meterbook.llm.lookup import Lookup
-from meterbook.llm.words import Alphabet
+from meterbook.llm.words import Alphabet, window_hashes
+from meterbook.operators.frames import latest_per_key
 from meterbook.session import materialize
 
 _CODE_BYTES = 8
 _WINDOW_BYTES = 32 * _CODE_BYTES
-# Zstandard stores a window as it is unless it shrinks noticeably, and looks for no match near its
-# end. Such a run on either side takes care of both.
-_MARGIN = bytes(24)
+# Zstandard stores a window as it is unless it shrinks noticeably, which the lead-in sees to. And it
+# looks for no match in the last bytes, so those are the lead-out's.
+_LEAD_IN, _LEAD_OUT = bytes(32), bytes(range(1, 25))
+_CODED = pa.struct(
+    {"codes": pa.list_(pa.int64()), "least_hash": pa.int64(), "greatest_hash": pa.int64()}
+)
+_SHINGLE_WORDS = 5
 _FOLDS = 4
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16)
 _MIN_RATE_RATIO = 10
@@ -53,15 +59,16 @@ class _Compressors:
     """Compares the lengths of windows under the two dictionaries."""
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
-        # Zstandard tunes its search to a dictionary's size, so both are given the same.
-        size = max(len(ordinary), len(toxic)) + len(_MARGIN)
-        self._ordinary, self._toxic = (_compressor(d.ljust(size, b"\0")) for d in (ordinary, toxic))
+        # Zstandard tunes its search to a dictionary's size, so both are filled up to the same.
+        filler = shake_128().digest(max(len(ordinary), len(toxic)) + _WINDOW_BYTES)
+        self._ordinary = _compressor(ordinary + filler[len(ordinary) :])
+        self._toxic = _compressor(toxic + filler[len(toxic) :])
 
     def savings(self, codes: np.ndarray) -> np.ndarray:
         """How many bytes shorter each window gets with the toxic dictionary."""
         data = codes.astype("<u8", copy=False).tobytes()
         starts = range(0, len(data), _WINDOW_BYTES)
-        windows = (_MARGIN + data[start : start + _WINDOW_BYTES] + _MARGIN for start in starts)
+        windows = (_LEAD_IN + data[start : start + _WINDOW_BYTES] + _LEAD_OUT for start in starts)
         return np.array([len(self._ordinary(w)) - len(self._toxic(w)) for w in windows], int)
 
 
@@ -70,23 +77,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the ``labels`` say that ``toxic`` is 0 or 1.
 
-    At most ``sample_size`` documents of each class are used, and copies among them count once. The
+    At most ``sample_size`` documents of each class are used, and near copies count once. The
     threshold and the weights are calibrated on texts that were scored by dictionaries trained
     without them, and for the share of toxic rows among all labels. Other labels and null ids are
     left out. Without toxic examples, no text will score 0.5 or more.
     """
     classes = labels.selectExpr("int(toxic) AS label", "doc_id").where("label IN (0, 1)").dropna()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    codes = per_text("text", _prepare_codes, pa.list_(pa.int64())).alias("codes")
-    sample = materialize(
+    coded = (
         Lookup(sample_per_label(classes, "doc_id", sample_size), "doc_id")
         .join(docs.select("doc_id", "text"))
-        .select("label", "population", "text")
-        .repartition(cores, "text")
-        .distinct()
-        .select("label", "population", F.xxhash64("text", "label").alias("text_id"), codes)
-        .selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold")
+        .repartition(cores, "doc_id")
+        .withColumn("coded", per_text("text", _prepare_coding, _CODED))
+        .selectExpr("label", "population", "xxhash64(text, label) AS text_id", "coded.*")
     )
+    # The rare words of a text with many near copies would otherwise look typical of its class.
+    for sketch in ("least_hash", "greatest_hash"):
+        coded = latest_per_key(coded, ["label", sketch], ["text_id"])
+    sample = materialize(coded.selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold"))
     dictionaries = _train_dictionaries(sample, dictionary_bytes)
     threshold, weights = _calibrate(_held_out_evidence(sample, dictionaries))
     return ToxicityModel(*dictionaries[_FOLDS], threshold, weights)
@@ -123,9 +131,16 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _prepare_codes() -> Callable[[str], np.ndarray]:
+def _prepare_coding() -> Callable[[str], tuple]:
+    """A text's codes, and two extreme hashes of its shingles, which near copies mostly share."""
     alphabet = Alphabet()
-    return lambda text: alphabet.words(text).hashes.view(np.int64)
+
+    def code(text: str) -> tuple:
+        codes = alphabet.words(text).hashes
+        shingles = window_hashes(codes, min(len(codes), _SHINGLE_WORDS)) if len(codes) else [0]
+        return codes.view(np.int64), np.min(shingles), np.max(shingles)
+
+    return code
 
 
 def _train_dictionaries(sample: DataFrame, size: int) -> list[tuple[bytes, bytes]]:
