@@ -47,9 +47,10 @@ def fit_languages(
     bounds the model that tasks carry; no usable rows give a model that knows no language.
     """
     labelled = docs.selectExpr("CAST(lang AS string) AS label", "text").where("label IS NOT NULL")
-    if labelled.select("label").distinct().count() > MAX_LANGUAGES:
+    sizes = dict(labelled.groupBy("label").count().head(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    idf = _inverse_frequencies(labelled.select("text").dropna())
+    idf = _inverse_frequencies(labelled.dropna(), sizes)
 
     def cluster(sample: pa.Table) -> pa.Table:
         vectorise = partial(_vector, Alphabet(), idf)
@@ -129,22 +130,27 @@ def _vector(alphabet: Alphabet, idf: np.ndarray, text: str) -> tuple[np.ndarray,
     return dimensions, weights / np.linalg.norm(weights)
 
 
-def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Smoothed IDF per dimension. One extra dimension, which every text hits, counts the texts."""
+def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Smoothed IDF per dimension.
+
+    Every language weighs the same. Otherwise the n-grams of the most common one would count least,
+    and it would lose every mixed text.
+    """
+    total = sum(sizes.values())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, frequencies = Alphabet(), np.zeros(_DIMENSIONS + 1, np.int64)
+        alphabet, frequencies = Alphabet(), np.zeros(_DIMENSIONS)
         for batch in batches:
-            frequencies[-1] += len(batch)
-            for text in batch["text"]:
-                frequencies[_ngram_counts(alphabet, text.as_py())[0]] += 1
+            for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
+                dimensions, _ = _ngram_counts(alphabet, text.as_py())
+                frequencies[dimensions] += total / len(sizes) / sizes[label]
         seen = np.flatnonzero(frequencies)
         yield pa.record_batch({"dimension": seen, "n": frequencies[seen]})
 
-    partial_counts = texts.mapInArrow(count, "dimension long, n long")
+    partial_counts = labelled.mapInArrow(count, "dimension long, n double")
     totals = partial_counts.groupBy("dimension").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.bincount(totals["dimension"].to_numpy(), totals["n"].to_numpy(), _DIMENSIONS + 1)
-    return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
+    counts = np.bincount(totals["dimension"].to_numpy(), totals["n"].to_numpy(), _DIMENSIONS)
+    return (1 + np.log((1 + total) / (1 + counts))).astype(np.float32)
 
 
 def _spherical_kmeans(vectors: list[tuple], count: int) -> list[tuple[np.ndarray, float]]:
