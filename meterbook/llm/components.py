@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.lookup import Lookup
-from meterbook.session import materialize
+from meterbook.llm.lookup import Lookup, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     to their minimum, never gathered. Links from a node to itself are ignored.
     """
     downwards = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = materialize(downwards.distinct())
+    edges = stored(downwards.distinct())
     while not _is_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.selectExpr("explode(array(node, parent)) AS node", "parent AS root").distinct()
@@ -32,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     parents = Lookup(least.withColumnRenamed("node", "parent"), "parent")
     moved = parents.join(edges, "left", spread_by="node")
-    return materialize(moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct())
+    return stored(moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -40,4 +39,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     nodes = Lookup(edges.groupBy("node").agg(F.min("parent").alias("least")), "node")
     moved = nodes.join(edges, spread_by="parent")
     tied = moved.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
-    return materialize(tied.distinct())
+    return stored(tied.distinct())

@@ -12,9 +12,8 @@ from xxhash import xxh3_128_digest
 from meterbook.llm import cuckoo
 from meterbook.llm.arrow import per_text
 from meterbook.llm.corpus import document_key, keyed
-from meterbook.llm.lookup import Lookup
+from meterbook.llm.lookup import Lookup, stored
 from meterbook.operators.frames import empty_frame, literal_frame
-from meterbook.session import materialize
 
 _TABLES = {
     "documents": "key struct<doc_id: long, text_hash: long>, digests array<binary>",
@@ -101,15 +100,15 @@ class LineIndex:
         listed = self._digests(docs).selectExpr(
             "key", "array_distinct(array_compact(digests)) AS digests"
         )
-        new = materialize(listed.distinct().join(self.documents, "key", "left_anti"))
+        new = stored(listed.distinct().join(self.documents, "key", "left_anti"))
         return replace(self._counted(new, 1), documents=self.documents.union(new))
 
     def delete(self, docs: DataFrame) -> Self:
         """Take out every document that has a ``doc_id`` of ``docs``. Unknown ids do nothing."""
         ids = Lookup(docs.selectExpr("struct(bigint(doc_id) AS doc_id) AS id").distinct(), "id")
-        stored = self.documents.selectExpr("struct(key.doc_id) AS id", "*")
-        staying = ids.join(stored, "left_anti").drop("id")
-        return replace(self._counted(ids.join(stored, "left_semi"), -1), documents=staying)
+        indexed = self.documents.selectExpr("struct(key.doc_id) AS id", "*")
+        staying = ids.join(indexed, "left_anti").drop("id")
+        return replace(self._counted(ids.join(indexed, "left_semi"), -1), documents=staying)
 
     def remove_common_lines(self, docs: DataFrame) -> DataFrame:
         """Drop every line with a common key from any documents, in the index or not.
@@ -148,10 +147,10 @@ class LineIndex:
     def _counted(self, documents: DataFrame, sign: int) -> Self:
         """Count the documents' keys up or down. Only the keys that they have are written."""
         keys = documents.selectExpr("explode(digests) AS digest")
-        changes = materialize(keys.groupBy("digest").agg(F.expr(f"{sign} * count(*) AS change")))
+        changes = stored(keys.groupBy("digest").agg(F.expr(f"{sign} * count(*) AS change")))
         earlier = self.changes.join(changes.select("digest"), "digest", "left_semi")
         before = earlier.groupBy("digest").agg(F.sum("change").alias("before"))
-        touched = materialize(
+        touched = stored(
             changes.join(before, "digest", "left")
             .selectExpr("digest", "change", "coalesce(before, 0) + change AS n_docs")
             .selectExpr(
@@ -162,7 +161,7 @@ class LineIndex:
             .where("was_common OR is_common")
         )
         untouched = self.common.join(touched, "digest", "left_anti")
-        common = materialize(untouched.union(touched.where("is_common").select("digest", "n_docs")))
+        common = stored(untouched.union(touched.where("is_common").select("digest", "n_docs")))
 
         filters = self._updated(self.filters, touched.where("was_common != is_common"))
         full = Lookup(filters.where("slots IS NULL").select("shard"), "shard")
@@ -175,7 +174,7 @@ class LineIndex:
     def _updated(self, filters: DataFrame, crossed: DataFrame) -> DataFrame:
         keys = self._addressed(crossed.select("digest", "is_common")).drop("digest")
         shards = filters.groupBy("shard").cogroup(keys.groupBy("shard"))
-        return materialize(shards.applyInArrow(_update_filter, _TABLES["filters"]))
+        return stored(shards.applyInArrow(_update_filter, _TABLES["filters"]))
 
 
 def dedup_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFrame:
@@ -197,11 +196,11 @@ def _line_digests(text: str, min_chars: int) -> list[bytes | None]:
     return [xxh3_128_digest(key) if len(key.decode()) >= min_chars else None for key in keys]
 
 
-def _update_filter(shard: tuple[pa.Scalar], stored: pa.Table, crossed: pa.Table) -> pa.Table:
+def _update_filter(shard: tuple[pa.Scalar], old: pa.Table, crossed: pa.Table) -> pa.Table:
     """Apply one shard's deletions and insertions. A filter that runs full comes back as null."""
     keys = sorted(zip(*(crossed[name].to_pylist() for name in ("is_common", "home", "tag"))))
-    if len(stored):
-        slots = stored["slots"][0].as_py()
+    if len(old):
+        slots = old["slots"][0].as_py()
         steps = ((cuckoo.insert if enters else cuckoo.delete)(slots, *key) for enters, *key in keys)
         slots = slots if all(steps) else None
     else:

@@ -9,8 +9,13 @@ BROADCAST_BYTES = 32 * 2**20
 _SALTS_PER_CORE = 4
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Materialise narrow rows as a file per core, however many partitions their shuffle had."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 class Lookup:
-    """A table, stored in the shared folder as a file per core at most, to look keys up in.
+    """A table, stored once in the shared folder, that other rows look their key up in.
 
     Its size is measured. Up to ``BROADCAST_BYTES`` it is broadcast; beyond, it is shuffled.
 
@@ -21,8 +26,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str, row_bytes: str = "100") -> None:
-        self._cores = table.sparkSession.sparkContext.defaultParallelism
-        self.table = materialize(table.coalesce(self._cores))
+        self.table = stored(table)
         self._key = key
         self._bytes = self.table.selectExpr(f"sum(CAST({row_bytes} AS long))").first()[0] or 0
 
@@ -41,7 +45,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self._key, how)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self._key, how)
-        salts = _SALTS_PER_CORE * self._cores
+        salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         salted = materialize(rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts))))
         in_use = salted.select(self._key, "salt").distinct()
         copies = in_use.join(self.table.hint("merge"), self._key)

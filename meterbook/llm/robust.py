@@ -12,8 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.lookup import Lookup
-from meterbook.session import materialize
+from meterbook.llm.lookup import Lookup, stored
 
 _MAX_STEPS = 20
 _SETTLED_LOG_DETERMINANT = 0.01
@@ -33,7 +32,7 @@ def fit_cohorts(points: DataFrame, size: int, is_fitted: str, support: float = 0
         points: The columns ``cohort`` and ``point``, which ``as_point`` makes of ``size`` numbers.
         is_fitted: An SQL condition on ``cohort`` and ``n``, its number of points.
     """
-    points = materialize(points)
+    points = stored(points)
     fits = _lookup(_starts(points, size, is_fitted), size)
     for _ in range(_MAX_STEPS):
         fits = _lookup(_concentrate(fits.join(points, spread_by="point"), size, support), size)

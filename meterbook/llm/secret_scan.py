@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.corpus import document_key
-from meterbook.llm.lookup import Lookup
-from meterbook.session import materialize
+from meterbook.llm.lookup import Lookup, stored
 
 
 class Part(NamedTuple):
@@ -82,7 +81,7 @@ def scan_secrets(docs: DataFrame, reach: int = 300, parts: tuple[Part, ...] = PA
     """
     if reach < 1:
         raise ValueError("reach must be positive")
-    found = materialize(_located(docs, parts))
+    found = stored(_located(docs, parts))
     spans = found.where("NOT is_weak").unionByName(_completed(found, reach))
     in_order = F.expr(
         "transform(sort_array(collect_list(struct(start, rank, end, kind, is_weak))),"

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from meterbook.llm.arrow import per_text
 from meterbook.llm.components import connected_components
 from meterbook.llm.corpus import document_key, keyed
-from meterbook.llm.lookup import Lookup
+from meterbook.llm.lookup import Lookup, stored
 from meterbook.session import materialize
 
 _SEED = 42
@@ -64,14 +64,14 @@ def group_near_duplicates(
     of_text = partial(fingerprint, shingle_words=shingle_words)
     simhash = per_text("text", lambda: of_text, pa.int64())
     rows = materialize(docs.select(document_key(), simhash.alias("fingerprint")))
-    nodes = materialize(
+    nodes = stored(
         rows.groupBy("fingerprint").agg(
             F.expr("min(struct(key.doc_id IS NULL AS is_last, key)) AS first"),
             F.count("*").alias("copies"),
         )
     )
     roots = connected_components(_spanning_links(nodes.select("fingerprint"), radius, task_rows))
-    shared = materialize(
+    shared = stored(
         nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where("copies > 1 OR root IS NOT NULL")
         .withColumn("root", F.coalesce("root", "fingerprint"))

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.arrow import per_text
 from meterbook.llm.corpus import sample_per_label
-from meterbook.llm.lookup import Lookup
+from meterbook.llm.lookup import Lookup, stored
 from meterbook.llm.words import Alphabet, window_hashes
 from meterbook.operators.frames import latest_per_key
-from meterbook.session import materialize
 
 _CODE_BYTES = 8
 _WINDOW_BYTES = 32 * _CODE_BYTES
@@ -94,7 +93,7 @@ def fit_toxicity(
     # The rare words of a text with many near copies would otherwise look typical of its class.
     for sketch in ("least_hash", "greatest_hash"):
         coded = latest_per_key(coded, ["label", sketch], ["text_id"])
-    sample = materialize(coded.selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold"))
+    sample = stored(coded.selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold"))
     dictionaries = _train_dictionaries(sample, dictionary_bytes)
     threshold, weights = _calibrate(_held_out_evidence(sample, dictionaries))
     return ToxicityModel(*dictionaries[_FOLDS], threshold, weights)
