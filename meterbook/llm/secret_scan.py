@@ -5,6 +5,8 @@ little alone, and are reported only next to a part that completes them. Everythi
 built-in Spark function, and only offsets are shuffled or stored, never the secrets themselves.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,8 @@ class Part(NamedTuple):
     """A kind of span: the ``group`` of ``pattern``, which must end where the match ends.
 
     Matches are leftmost and don't overlap within a kind. Those whose group has fewer than
-    ``min_chars`` are dropped. The ``role`` is secret, identifier or endpoint.
+    ``min_chars`` are dropped. The ``role`` is secret, identifier or endpoint. A ``hint`` is a
+    pattern that is faster to search for, and that every text with a match has.
     """
 
     kind: str
@@ -27,6 +30,7 @@ class Part(NamedTuple):
     group: int = 0
     min_chars: int = 1
     is_weak: bool = True
+    hint: str | None = None
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -35,18 +39,31 @@ _SECRET_CHAR = "[A-Za-z0-9+/_.=-]"
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _VALUE = r"""([^\s"',;]+)"""
 _ADDRESS = r"([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"
+_PASSWORD_NAMES = f"{_SECRET_NAMES}|(?<![a-z])(?:pass|pwd|pin)"
+# Searching for the rare sign and looking back beats trying every name at every character.
+_ASSIGNED = rf"""[:=](?<=(?:(?i:{_SECRET_NAMES}|pass|pwd|pin)["']?\x20?|\x20\x20).)"""
+_LONG_RUN = f"(?<!{_KEY_CHAR}){_KEY_CHAR}{{20}}"
 
 PARTS = (
-    Part("assign", "secret", f"(?i:({_SECRET_NAMES})){_IS}({_SECRET_CHAR}+)", 2, 6, is_weak=False),
-    Part("access", "identifier", "AKIA[A-Z0-9]{16,}", is_weak=False),
-    Part("hex", "secret", "[0-9a-f]{24,}", is_weak=False),
-    Part("password", "secret", f"(?i:{_SECRET_NAMES}|(?<![a-z])(?:pass|pwd|pin)){_IS}{_VALUE}", 1),
+    Part(
+        "assign",
+        "secret",
+        f"(?i:({_SECRET_NAMES})){_IS}({_SECRET_CHAR}+)",
+        group=2,
+        min_chars=6,
+        is_weak=False,
+        hint=_ASSIGNED,
+    ),
+    Part("access", "identifier", "AKIA[A-Z0-9]{16,}", is_weak=False, hint=_LONG_RUN),
+    Part("hex", "secret", "[0-9a-f]{24,}", is_weak=False, hint=_LONG_RUN),
+    Part("password", "secret", f"(?i:{_PASSWORD_NAMES}){_IS}{_VALUE}", 1, hint=_ASSIGNED),
     Part("url_password", "secret", r"://[^\s:/@]*:([^\s/@]+)(?=@)", 1),
     Part(
         "key",
         "secret",
         rf"""(?<![^\s"'=:,])(?={_KEY_CHAR}{{30}})(?={_KEY_CHAR}*?[A-Z])(?={_KEY_CHAR}*?[a-z])"""
         rf"(?={_KEY_CHAR}*?\d)[A-Za-z0-9+]{_KEY_CHAR}+={{0,2}}",
+        hint=_LONG_RUN,
     ),
     Part(
         "account",
@@ -97,10 +114,10 @@ def scan_secrets(docs: DataFrame, reach: int = 300, parts: tuple[Part, ...] = PA
 
 def _located(docs: DataFrame, parts: tuple[Part, ...]) -> DataFrame:
     """Every part with its offsets and scope, in the documents that could report anything."""
-    telling = "|".join(p.pattern for p in parts if p.role == "secret" or not p.is_weak)
+    telling = {p.hint or p.pattern for p in parts if p.role == "secret" or not p.is_weak}
     matches = F.concat(*(_matches(rank, part) for rank, part in enumerate((*parts, _SCOPE_END))))
     return (
-        docs.where(F.col("text").rlike(telling))
+        docs.where(reduce(or_, map(F.col("text").rlike, sorted(telling)), F.lit(False)))
         .select(document_key(), matches.alias("matches"))
         .selectExpr("key", "inline_outer(matches)")
         .distinct()

@@ -38,8 +38,9 @@ def test_strong_spans_equal_the_regular_expressions(spark, tmp_path):
     chance = random.Random(1)
     pieces = ["token", "SECRET", "api_key", "ſecret", "=", ":", " ", '"', "\n", "😀", "é", "12345"]
     pieces += ["AKIA", "ABCDEFGH", "0123456789ab", "0123456789ab", "x"]
-    rows = [(100 + n, "".join(chance.choices(pieces, k=60))) for n in range(400)]
+    rows = [(100 + n, "".join(chance.choices(pieces, k=n % 70))) for n in range(1500)]
     rows += [*ODD_ROWS, *[(None, "token=abcdef")] * 2, (5, "secret=token: abcdefg")]
+    rows += [(6, f"ApiKey'{' ' * blanks}:abcdef") for blanks in range(5)]
     rows.append((99, "😀 token = 'abc123' " * 20_000))
     with_clashes(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
 
