@@ -13,6 +13,7 @@ from meterbook.llm.robust import as_point, chi_square_quantile, fit_cohorts, squ
 from meterbook.session import materialize
 
 _WORD = r"r'[^\x20\x09-\x0D]+'"
+_PLACE_BITS = 31
 
 # The square root makes the spread of a share about equal at every level.
 _FEATURES = {
@@ -76,10 +77,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the words that lie in a
     3-word window which occurs more than once.
     """
-    # Sorting brings equal windows together, which keeps very long texts at n log n.
-    windows = """sort_array(transform(
-        slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, i) -> struct(concat_ws(' ', word, words[i + 1], words[i + 2]) AS gram, i AS at)))"""
+    # Sorting brings equal windows together, which keeps very long texts at n log n. Numbers sort
+    # far faster than text, so tags of hash and position go first, and only the windows whose hash
+    # comes twice are then spelled out and compared.
+    tags = f"""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
+        (word, i) -> shiftleft(xxhash64(word, words[i + 1], words[i + 2]), {_PLACE_BITS}) | i))"""
+    suspects = f"""transform(
+        filter(tags, (tag, i) -> shiftright(tag ^ get(tags, i - 1), {_PLACE_BITS}) = 0
+            OR shiftright(tag ^ get(tags, i + 1), {_PLACE_BITS}) = 0),
+        tag -> int(tag & {2**_PLACE_BITS - 1}))"""
+    windows = f"""sort_array(transform({suspects},
+        at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS gram, at AS at)))"""
     repeated = f"""transform(array({windows}), sorted -> filter(sorted, (this, i) ->
         this.gram = get(sorted, i - 1).gram OR this.gram = get(sorted, i + 1).gram))[0]"""
     covered = f"flatten(transform({repeated}, this -> sequence(this.at, this.at + 2)))"
@@ -100,6 +108,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             f"regexp_extract_all(text, {_WORD}, 0) AS words",
             rf"filter(split(text, '\n'), line -> line RLIKE {_WORD}) AS lines",
         )
+        .withColumn("tags", F.expr(tags))
         .selectExpr("key", *(f"CAST({count} AS long) AS {name}" for name, count in counts.items()))
     )
 
