@@ -10,12 +10,14 @@ TEXT, HEADLINE, LINKS, FURNITURE = range(4)
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1[^>]*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1[^>]*>?|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _PROSE = set(
@@ -96,14 +98,16 @@ class _Reader:
             self._add_text(markup[position : match.start()])
             position = match.end()
             _, is_end, tag, attributes = match.groups()
-            if tag:
-                self._end(tag.lower()) if is_end else self._start(tag.lower(), attributes)
+            if is_end:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
         self._add_text(markup[position:])
         self._end_block()
 
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_hidden:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             if self._stack[-1].is_link:
                 self._link_chars += len(self._texts[-1].strip())
 

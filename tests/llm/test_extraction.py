@@ -120,8 +120,9 @@ def test_without_telling_markup_or_repeats_the_body_after_the_headline_stays(spa
         ("<svg><title>no</title><path/></svg>a&nbsp;\tb<select><option>no</select>", "a b"),
         ("<b><p>a</b>b</p>c<a href='x", "ab\nc"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"&#{'9' * 5000};&#xD800;", "\ufffd\ufffd"),
     ],
-    ids=["hidden code", "stray tags", "invisible", "unclosed", "deep"],
+    ids=["hidden code", "stray tags", "invisible", "unclosed", "deep", "no characters"],
 )
 def test_broken_markup_is_read_like_a_browser_would(markup, text):
     assert read_page(markup).text == text
