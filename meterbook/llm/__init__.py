@@ -1,6 +1,6 @@
 """Operators that turn raw documents and web pages into training data.
 
-Documents are frames with ``doc_id`` and ``text``. Unless an operator says otherwise:
+Documents are frames with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - A null text is an empty text, and a null id is an id like any other.
 - Texts are processed whole, whatever their length.

@@ -23,6 +23,7 @@ _BITS = 15
 _DIMENSIONS = 2**_BITS
 _LONGEST_NGRAM = 4
 _KMEANS_STEPS = 8
+_VECTOR = pa.struct({"dimensions": pa.list_(pa.int64()), "weights": pa.list_(pa.float32())})
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -53,8 +54,8 @@ def fit_languages(
     idf = _inverse_frequencies(labelled.dropna(), sizes)
 
     def cluster(sample: pa.Table) -> pa.Table:
-        vectorise = partial(_vector, Alphabet(), idf)
-        vectors = [vectorise(text.as_py() or "") for text in sample.sort_by("text")["text"]]
+        rows = sample.sort_by("text_hash")["vector"]
+        vectors = [tuple(part.values.to_numpy() for part in row.values()) for row in rows]
         found = _spherical_kmeans([vector for vector in vectors if len(vector[0])], centroids)
         return pa.table(
             {
@@ -64,9 +65,10 @@ def fit_languages(
             }
         )
 
+    vector = per_text("text", lambda: partial(_vector, Alphabet(), idf), _VECTOR)
     fitted = (
         sample_per_label(labelled, "text", sample_size)
-        .repartition(MAX_LANGUAGES // 8, "label")
+        .select("label", F.xxhash64("text").alias("text_hash"), vector.alias("vector"))
         .groupBy("label")
         .applyInArrow(cluster, "label string, centroid array<float>, min_cosine double")
         .toArrow()

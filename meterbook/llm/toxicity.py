@@ -215,13 +215,13 @@ def _held_out_evidence(sample: DataFrame, dictionaries: list[tuple[bytes, bytes]
             savings = [compressors[fold].savings(codes.values.to_numpy()) for fold, codes in texts]
             saved = [[each[each >= least].sum() for least in _THRESHOLDS] for each in savings]
             yield (
-                batch.select(["label", "population"])
+                batch.select(["text_id", "label", "population"])
                 .append_column("windows", pa.array(map(len, savings), pa.int64()))
                 .append_column("saved", pa.array(saved, pa.list_(pa.int64())))
             )
 
-    schema = "label int, population long, windows long, saved array<long>"
-    return sample.mapInArrow(measure, schema).toArrow().combine_chunks()
+    schema = "text_id long, label int, population long, windows long, saved array<long>"
+    return sample.mapInArrow(measure, schema).toArrow().sort_by("text_id")
 
 
 def _calibrate(evidence: pa.Table) -> tuple[int, np.ndarray]:
