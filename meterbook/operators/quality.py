@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.clock import EPOCH, HOUR, MINUTE, elapsed, utc_date, whole_units
 from meterbook.functions.numbers import known_tokens
+from meterbook.operators.usage import sums
 from meterbook.schema import (
     ANTHROPIC_API,
     COPILOT,
@@ -35,19 +36,30 @@ WITHOUT_CACHE_READS = (COPILOT, OPENAI_API, SUBSCRIPTION, MANUAL)
 WITHOUT_CACHE_WRITES = (*WITHOUT_CACHE_READS, PROXY)
 
 
-def table_extent(usage: DataFrame) -> DataFrame:
-    """One row: how many rows there are and what time they span."""
-    return usage.selectExpr(
-        "count(*) AS row_count",
-        "min(window_start) AS earliest_window",
+def profile(usage: DataFrame, *by: Column | str) -> DataFrame:
+    """Counts, time spans and sums per source and ``by``, from which several checks are answered."""
+    latest = ("window_start", "window_end", "created_at", "updated_at")
+    return usage.groupBy("source_system", *by).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("min(window_start) AS earliest_window"),
+        *(F.expr(f"max({name}) AS {name}") for name in latest),
+        *sums("input_tokens", "output_tokens", "cached_read_tokens", "cost_usd"),
+    )
+
+
+def table_extent(profiled: DataFrame) -> DataFrame:
+    """From a ``profile``, one row: how many rows there are and what time they span."""
+    return profiled.selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count",
+        "min(earliest_window) AS earliest_window",
         "max(window_end) AS latest_window",
     )
 
 
-def ingest_stats(usage: DataFrame, now: datetime, stale_after_hours: int) -> DataFrame:
-    """Each source's size, newest window and the hours since its last insert and upsert."""
-    last = usage.groupBy("source_system").agg(
-        F.expr("count(*) AS total_rows"),
+def ingest_stats(profiled: DataFrame, now: datetime, stale_after_hours: int) -> DataFrame:
+    """From a ``profile``, each source's size, newest window and hours since it last wrote."""
+    last = profiled.groupBy("source_system").agg(
+        F.expr("sum(row_count) AS total_rows"),
         F.expr("max(window_start) AS last_window_start"),
         F.expr("max(window_end) AS last_window_end"),
         F.expr("max(created_at) AS last_ingested_at"),
@@ -102,15 +114,18 @@ def cache_violations(usage: DataFrame) -> DataFrame:
     )
 
 
-def basis_distribution(usage: DataFrame) -> DataFrame:
-    """Each source's row count for every basis, and whether the source should have that basis."""
-    counts = ", ".join(f"'{b}', count_if(measurement_basis = '{b}')" for b in MEASUREMENT_BASES)
+def basis_distribution(profiled: DataFrame) -> DataFrame:
+    """From a ``profile`` by basis, each source's rows of every basis and whether that fits it."""
+    counts = ", ".join(
+        f"'{basis}', sum(IF(measurement_basis = '{basis}', row_count, 0))"
+        for basis in MEASUREMENT_BASES
+    )
     expected = " ".join(
         f"WHEN '{source}' THEN measurement_basis IN ({', '.join(map(repr, bases))})"
         for source, bases in EXPECTED_BASES.items()
     )
     return (
-        usage.groupBy("source_system")
+        profiled.groupBy("source_system")
         .agg(F.expr(f"map({counts}) AS counts"))
         .selectExpr("source_system", "explode(counts) AS (measurement_basis, row_count)")
         .selectExpr("*", f"CASE source_system {expected} END AS is_expected")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.functions.clock import DAY, TimeRange, ceil_instant
 from meterbook.operators import coverage, quality
 from meterbook.operators.usage import day_totals
-from meterbook.session import run_together
+from meterbook.session import materialize, run_together
 from meterbook.settings import DEFAULTS, Settings
 from meterbook.workspace import Workspace
 
@@ -23,19 +23,27 @@ def verification_run(
     workspace = Workspace(spark, data_dir, settings)
     usage = workspace.usage()
     last_day = TimeRange(workspace.now - DAY).holds("window_start")
-    checks = {
-        "table_extent": quality.table_extent(usage),
-        "ingest_age": quality.ingest_stats(usage, workspace.now, settings.stale_after_hours),
-        "cache_violations": quality.cache_violations(usage),
-        "duplicate_keys": quality.duplicate_keys(usage),
-        "basis_counts": quality.basis_distribution(usage),
-        "last_day_totals": day_totals(usage.where(last_day)),
-    }
-    writes = [
-        partial(workspace.table(f"verification/{name}").overwrite, findings)
-        for name, findings in checks.items()
-    ]
-    extent, ages, cache, repeats, *_ = run_together(spark, *writes)
+    by = ("provider", "measurement_basis", last_day.alias("is_recent"))
+
+    def record(name: str, findings: DataFrame) -> DataFrame:
+        return workspace.table(f"verification/{name}").overwrite(findings)
+
+    def from_one_scan() -> list[DataFrame]:
+        profiled = materialize(quality.profile(usage, *by))
+        checks = {
+            "table_extent": quality.table_extent(profiled),
+            "ingest_age": quality.ingest_stats(profiled, workspace.now, settings.stale_after_hours),
+            "basis_counts": quality.basis_distribution(profiled),
+            "last_day_totals": day_totals(profiled.where("is_recent")),
+        }
+        return run_together(spark, *(partial(record, *check) for check in checks.items()))
+
+    (extent, ages, *_), cache, repeats = run_together(
+        spark,
+        from_one_scan,
+        partial(record, "cache_violations", quality.cache_violations(usage)),
+        partial(record, "duplicate_keys", quality.duplicate_keys(usage)),
+    )
     return quality.verdict(extent, ages, cache, repeats)
 
 
@@ -44,7 +52,8 @@ def source_ingest_stats(
 ) -> DataFrame:
     """Show each source's rows, newest window and hours since its last insert, freshest first."""
     workspace = Workspace(spark, data_dir, settings)
-    stats = quality.ingest_stats(workspace.usage(), workspace.now, settings.stale_after_hours)
+    profiled = quality.profile(workspace.usage())
+    stats = quality.ingest_stats(profiled, workspace.now, settings.stale_after_hours)
     return stats.orderBy("hours_since_last_ingest")
 
 
@@ -73,8 +82,8 @@ def basis_distribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count each source's rows per measurement basis, and mark the bases it shouldn't have."""
-    counts = quality.basis_distribution(Workspace(spark, data_dir, settings).usage())
-    return counts.orderBy("source_system", "measurement_basis")
+    profiled = quality.profile(Workspace(spark, data_dir, settings).usage(), "measurement_basis")
+    return quality.basis_distribution(profiled).orderBy("source_system", "measurement_basis")
 
 
 def offgrid_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
