@@ -4,7 +4,7 @@ Items and documents are cut into windows, word for word and as templates, which
 hash. A Bloom filter of the items' windows keeps nearly all others out of the join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,26 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrow import per_text
 from meterbook.llm.corpus import document_key, without
 from meterbook.llm.lookup import Lookup
 from meterbook.llm.templates import Canonicaliser, Tokens
 from meterbook.llm.words import MAX_WINDOW, window_hashes
 
-_WINDOWS = pa.list_(
-    pa.struct(
-        {
-            "is_template": pa.bool_(),
-            "hash": pa.int64(),
-            "position": pa.int32(),
-            "tokens": pa.int32(),
-            "slots": pa.list_(pa.int64()),
-        }
-    )
-)
+_WINDOWS = "is_template boolean, hash long, position int, tokens int, slots array<long>"
 # A window sets three bits of one 64-bit word. A full filter only lets more windows through.
 _MAX_FILTER_BITS = 22
 _BIT_SHIFTS = (16, 22, 28)
+# Names the wanted windows of a text: for each width, their positions and hashes.
+_Choice = Callable[[Tokens], list[tuple[int, np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -176,20 +167,33 @@ def _bloom_filter(windows: DataFrame, address_bits: int) -> np.ndarray:
     return words
 
 
-def _windows(texts: DataFrame, owner: str, choose: Callable[[Tokens], list]) -> DataFrame:
-    """The windows of both views that ``choose`` names by their width, positions and hashes."""
+def _windows(texts: DataFrame, owner: str, choose: _Choice) -> DataFrame:
+    """The windows of both views that ``choose`` names, passed on a text at a time."""
 
-    def prepare() -> Callable[[str], list[tuple]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
-        return lambda text: [
-            (bool(view), value, at, len(tokens.slots), tokens.slots[at : at + width].view(np.int64))
-            for view, tokens in enumerate(canonicaliser.views(text))
-            for width, positions, hashes in choose(tokens)
-            for at, value in zip(positions.tolist(), hashes.tolist(), strict=True)
-        ]
-
-    return (
-        texts.select(owner, per_text("text", prepare, _WINDOWS).alias("windows"))
-        .selectExpr(owner, "inline(windows)")
-        .selectExpr(owner, "struct(is_template, hash) AS window", "position", "tokens", "slots")
+        for batch in batches:
+            for row, text in enumerate(batch["text"]):
+                for found in _chosen(canonicaliser.views(text.as_py() or ""), choose):
+                    yield found.add_column(0, owner, batch[owner].take(np.full(len(found), row)))
+
+    schema = f"{owner} {texts.schema[owner].dataType.simpleString()}, {_WINDOWS}"
+    return texts.mapInArrow(cut, schema).selectExpr(
+        owner, "struct(is_template, hash) AS window", "position", "tokens", "slots"
     )
+
+
+def _chosen(views: tuple[Tokens, Tokens], choose: _Choice) -> Iterator[pa.RecordBatch]:
+    for is_template, tokens in zip((False, True), views, strict=True):
+        for width, positions, hashes in choose(tokens):
+            if count := len(positions):
+                slots = tokens.slots[positions[:, None] + np.arange(width)].ravel().view(np.int64)
+                bounds = width * np.arange(count + 1, dtype=np.int32)
+                columns = {
+                    "is_template": np.full(count, is_template),
+                    "hash": hashes,
+                    "position": positions.astype(np.int32),
+                    "tokens": np.full(count, len(tokens.slots), np.int32),
+                    "slots": pa.ListArray.from_arrays(bounds, slots),
+                }
+                yield pa.record_batch(columns)
