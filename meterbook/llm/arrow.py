@@ -21,6 +21,7 @@ def per_batch(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(prepare(), batches)
+        release_memory()
 
     # Spark would copy a deterministic function into every later filter on its result.
     function = F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
@@ -39,6 +40,11 @@ def per_text(
     return per_batch(texts, prepare_for_batches, result)
 
 
+def release_memory() -> None:
+    """Return Arrow's spare memory when a task ends, since its Python worker lives on."""
+    pa.default_memory_pool().release_unused()
+
+
 def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut ``texts`` into runs of about equal bytes, each within ``max_bytes`` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

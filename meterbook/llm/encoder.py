@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from meterbook.llm.arrow import byte_slices
 
 # The most text that one call of an encoder should get.
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 _LIBRARY_BATCH_BYTES = 32 * 2**10
 _REMEMBERED_BYTES = 16 * 2**20
 _FRAGMENTS_PER_RUN = 64
@@ -115,6 +115,9 @@ def _tokenizers(content: bytes) -> tuple[Encode, str, str]:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The library only gets new words, and never frees the cache in which it would keep them.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     token_bytes = _token_bytes(json.loads(content))
 
     def encode_each(texts: pa.StringArray) -> list[list[int]]:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrow import byte_slices
+from meterbook.llm.arrow import byte_slices, release_memory
 from meterbook.llm.encoder import BATCH_BYTES, Encoder, Vocabulary
 
 _PIECES = (
@@ -89,6 +89,7 @@ def pack_documents(
                 places[order] = [bins.place(length) for length in pieces["length"][order].tolist()]
                 pieces |= {"sequence_id": first_sequence + places[:, 0], "offset": places[:, 1]}
                 yield pa.record_batch(pieces)
+        release_memory()
 
     texts = docs.selectExpr("CAST(doc_id AS long)", "coalesce(text, '') AS text")
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
