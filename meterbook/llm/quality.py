@@ -75,7 +75,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word,
     ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the words that lie in a
-    3-word window which occurs more than once.
+    3-word window which occurs more than once. Store the result before filtering on a count, or
+    Spark repeats the splitting inside the filter.
     """
     # Sorting brings equal windows together, which keeps very long texts at n log n. Numbers sort
     # far faster than text, so tags of hash and position go first, and only the windows whose hash
