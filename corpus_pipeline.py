@@ -21,6 +21,8 @@ from meterbook.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, tokenizer_fi
 from meterbook.llm.simhash import drop_near_duplicates
 from meterbook.session import shared_folder
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or outliers among their like."""
@@ -29,21 +31,25 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and bring ``n_chars`` up to date."""
+    _use_small_batches(spark)
     return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens: each piece with its ids and its place."""
+    _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
@@ -68,3 +74,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session says otherwise.
+
+    The JVM and the worker each hold a few batches per task, outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4000k")
