@@ -2,6 +2,9 @@
 
 Items and documents are cut into windows, word for word and as templates, which are joined by their
 hash. A Bloom filter of the items' windows keeps nearly all others out of the join.
+
+What a document has in common with the whole benchmark is its *excerpt*. Documents with equal
+excerpts get equal verdicts, so each excerpt meets the items once, however many documents have it.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.corpus import document_key, without
-from meterbook.llm.lookup import Lookup
+from meterbook.llm.lookup import Lookup, stored
 from meterbook.llm.templates import Canonicaliser, Tokens
 from meterbook.llm.words import MAX_WINDOW, window_hashes
 
@@ -60,37 +63,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None =
     Null and empty texts match nothing, on either side. Repeated rows count once, and a null id is
     an id like any other. Other columns are ignored, and if a side has no rows, nothing has leaked.
     """
-    rules = rules or LeakRules()
-    items = Lookup(_item_windows(benchmark, rules), "window", "150 + 8 * size(item_slots)")
-    matches = items.join(_document_windows(docs, items.table), spread_by="key").selectExpr(
-        "key",
-        "item",
-        "window.is_template",
-        "item_tokens",
-        "position - item_position AS shift",
-        "sequence(item_position, item_position + size(slots) - 1) AS covered",
-        "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0) AS fillings",
-    )
-    alignments = matches.groupBy("key", "item", "is_template", "item_tokens", "shift").agg(
-        F.expr("array_distinct(flatten(collect_set(covered))) AS covered"),
-        F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
-    )
-    is_consistent = f"""least(
-        size(array_distinct(fillings.item_slots)), size(array_distinct(fillings.slots))
-    ) >= {rules.min_consistency} * size(fillings)"""
+    holders, leaks = _search(docs, benchmark, rules or LeakRules())
     return (
-        alignments.where(is_consistent)
-        .groupBy("key", "item", "is_template", "item_tokens")
-        .agg(
-            F.expr("max(size(covered)) AS passage"),
-            F.expr("size(array_distinct(flatten(collect_set(covered)))) / item_tokens AS coverage"),
-            F.expr("any(exists(fillings, pair -> pair.item_slots != pair.slots)) AS is_changed"),
-        )
-        .where(f"passage >= {rules.passage_tokens} OR coverage >= {rules.min_coverage}")
-        .groupBy("key", "item")
-        .agg(F.expr("max(struct(coverage, NOT is_changed AS is_same)) AS best"))
-        .withColumn("reparameterised", ~F.col("best.is_same"))
-        .select("key.doc_id", "item.item_id", "best.coverage", "reparameterised", "key")
+        Lookup(leaks, "excerpt")
+        .join(holders, spread_by="key")
+        .select("key.doc_id", "item_id", "coverage", "reparameterised", "key")
     )
 
 
@@ -100,11 +77,13 @@ def flag_contaminated(
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the leak with the highest coverage.
 
     That is ``item_id`` (null if clean; the least in a tie), ``coverage`` and ``reparameterised``.
+    Odd rows are treated as by ``find_leaks``, but no pairs of documents and items are formed.
     """
+    holders, leaks = _search(docs, benchmark, rules or LeakRules())
     worst = F.expr("min(struct(-coverage, item_id, coverage, reparameterised)) AS worst")
-    leaks = find_leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n"), worst)
+    verdicts = Lookup(leaks.groupBy("excerpt").agg(F.count("*").alias("n"), worst), "excerpt")
     return (
-        Lookup(leaks, "key")
+        Lookup(verdicts.join(holders, spread_by="key").drop("excerpt"), "key")
         .join(docs.select(document_key()), "left")
         .selectExpr(
             "key.doc_id",
@@ -120,8 +99,70 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None = None
 ) -> DataFrame:
-    """The rows in which no item has leaked, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, rules))
+    """The rows that ``flag_contaminated`` finds clean, with all their columns."""
+    holders, leaks = _search(docs, benchmark, rules or LeakRules())
+    leaking = Lookup(leaks.select("excerpt").distinct(), "excerpt")
+    return without(docs, leaking.join(holders, "left_semi", spread_by="key"))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each document ``key`` that has one, and the items in each excerpt."""
+    items = Lookup(_item_windows(benchmark, rules), "window", "150 + 8 * size(item_slots)")
+    known = Lookup(items.table.select("window").distinct(), "window")
+    shared = known.join(_document_windows(docs, items.table), "left_semi", spread_by="key")
+    excerpts = stored(_with_excerpts(shared))
+    matches = items.join(excerpts.drop("key").distinct(), spread_by="excerpt")
+    return excerpts.select("key", "excerpt").distinct(), _leaks(matches, rules)
+
+
+def _with_excerpts(windows: DataFrame) -> DataFrame:
+    """Count positions from each document's first window, and name its windows by 128 bits."""
+    first = "min(position) OVER (PARTITION BY key, window.is_template)"
+    halves = ", ".join(
+        f"bit_xor(xxhash64({seed}, window, position, slots)) OVER (PARTITION BY key) AS {half}"
+        for seed, half in enumerate(("high", "low"))
+    )
+    return (
+        windows.select("key", "window", "position", "slots")
+        .distinct()
+        .repartition("key")
+        .withColumn("position", F.expr(f"position - {first}"))
+        .selectExpr("*", f"struct({halves}) AS excerpt")
+    )
+
+
+def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """Line the matching windows up, and keep the items that consistent ones cover well enough."""
+    shifted = matches.selectExpr(
+        "excerpt",
+        "item",
+        "window.is_template",
+        "item_tokens",
+        "position - item_position AS shift",
+        "sequence(item_position, item_position + size(slots) - 1) AS covered",
+        "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0) AS fillings",
+    )
+    alignments = shifted.groupBy("excerpt", "item", "is_template", "item_tokens", "shift").agg(
+        F.expr("array_distinct(flatten(collect_set(covered))) AS covered"),
+        F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
+    )
+    is_consistent = f"""least(
+        size(array_distinct(fillings.item_slots)), size(array_distinct(fillings.slots))
+    ) >= {rules.min_consistency} * size(fillings)"""
+    return (
+        alignments.where(is_consistent)
+        .groupBy("excerpt", "item", "is_template", "item_tokens")
+        .agg(
+            F.expr("max(size(covered)) AS passage"),
+            F.expr("size(array_distinct(flatten(collect_set(covered)))) / item_tokens AS coverage"),
+            F.expr("any(exists(fillings, pair -> pair.item_slots != pair.slots)) AS is_changed"),
+        )
+        .where(f"passage >= {rules.passage_tokens} OR coverage >= {rules.min_coverage}")
+        .groupBy("excerpt", "item")
+        .agg(F.expr("max(struct(coverage, NOT is_changed AS is_same)) AS best"))
+        .withColumn("reparameterised", ~F.col("best.is_same"))
+        .select("excerpt", "item.item_id", "best.coverage", "reparameterised")
+    )
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:

@@ -70,6 +70,19 @@ def test_passages_of_every_length_against_a_plain_search_with_a_full_filter(spar
     assert rows_of(leaks, "doc_id", "item_id", "coverage") == expected
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_passage_in_many_documents_meets_each_item_once(spark):
+    passage = prose(1, 20).lower()
+    benchmark = items(spark, [f"{passage} {prose(n, 20, 'south')}" for n in range(30)])
+    docs = documents(spark, [f"{prose(n, 5 + n, 'east')} zq {passage} zq" for n in range(60)])
+
+    holders, leaks = decontamination._search(docs, benchmark, decontamination.LeakRules())
+
+    assert (holders.count(), leaks.count()) == (60, 30)
+    assert rows_of(flag_contaminated(docs, benchmark), "n_items") == [(30,)] * 60
+    assert drop_contaminated(docs, benchmark).isEmpty()
+
+
 def test_odd_rows_on_both_sides(spark):
     leaking = [(None, ORIGINAL), (5, f"{prose(3, 60_000)} {ORIGINAL}"), (11, f"{ORIGINAL} " * 300)]
     docs = with_clashes(documents(spark, [*ODD_ROWS, *leaking, leaking[2]]))
