@@ -1,12 +1,12 @@
 """Joins against a table of any size that stay even when one key holds most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
-_SALTS_PER_CORE = 4
+_SHARES_PER_CORE = 4
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -39,14 +39,31 @@ class Lookup:
         """Join ``rows`` to the table.
 
         Where many rows can share a key, ``spread_by`` names a column that tells them apart. In a
-        shuffle they are then salted by it, and a table row is copied to just the salts in use.
+        shuffle, a key with more than one task's fair share of the rows is then salted by it.
         """
         if self._bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self._key, how)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self._key, how)
-        salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        salted = materialize(rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts))))
-        in_use = salted.select(self._key, "salt").distinct()
-        copies = in_use.join(self.table.hint("merge"), self._key)
+        salted, copies = self._salted(materialize(rows), spread_by)
         return salted.join(copies.hint("merge"), [self._key, "salt"], how).drop("salt")
+
+    def _salted(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a ``salt``, of which a key gets one per fair share that it holds.
+
+        Fewer keys than there are shares can hold more than one. That bounds their broadcast, and
+        the copies made of the table's rows, which may be as large as a whole filter.
+        """
+        shares = _SHARES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        needed = F.ceil(F.count("*") / max(rows.count() / shares, 1)).alias("salts")
+        hot = stored(rows.groupBy(self._key).agg(needed).where("salts > 1"))
+        salts = F.coalesce("salts", F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.join(F.broadcast(hot), self._key, "left")
+            return sized.withColumn("salt", salt).drop("salts")
+
+        return (
+            with_salt(rows, F.pmod(F.xxhash64(spread_by), salts)),
+            with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
