@@ -10,19 +10,20 @@ TEXT, HEADLINE, LINKS, FURNITURE = range(4)
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1[^>]*>?|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s>])
+        (?:[^<>]*+(?<=[\s"']/)> | .*?(?:</\1[^>]*>?|\Z))
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?i)(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = set(
-    """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul""".split()
-)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = {*"blockquote caption dd dl dt figcaption figure li ol p pre ul".split(), *_HEADINGS}
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _BLOCKS = {
     *"address article body br center details div fieldset hr html main section summary".split(),
@@ -41,12 +42,12 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 # Words in a class, id or role that name something other than the article.
-_FURNITURE_NAMES = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+_ADVERT_NAMES = set("ad ads adsbygoogle advert advertisement adverts".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | set(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply search share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 
@@ -131,8 +132,10 @@ class _Reader:
         element.is_hidden = top.is_hidden or tag in _INVISIBLE or _hides(values)
         if tag in _BLOCKS:
             element.box = element
-            element.is_furniture = tag in _FURNITURE_TAGS or _names_furniture(values)
+            element.is_furniture = tag in _FURNITURE_TAGS or _names_furniture(tag, values)
             self.boxes.append(element)
+        elif not _ADVERT_NAMES.isdisjoint(element.names.lower().split()):
+            element.is_hidden = True
         self._stack.append(element)
         self._open[tag] += 1
 
@@ -178,12 +181,24 @@ def read_page(markup: str) -> Page:
 
 
 def _hides(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _names_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """A heading may call itself a header, and its id often just spells out its text."""
+    if not attributes:
+        return False
+    names = _words(f"{attributes.get('class', '')} {attributes.get('role', '')}")
+    anchor = _words(attributes.get("id", ""))
+    if tag not in _HEADINGS or anchor <= _FURNITURE_NAMES:
+        names |= anchor
+    if tag in _HEADINGS:
+        names.discard("header")
+    return not names.isdisjoint(_FURNITURE_NAMES)
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
-    return not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_PART.findall(names)))
 
 
 def _weigh(boxes: list[_Element], blocks: list[tuple]) -> None:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from meterbook.llm import queries
 from meterbook.llm.extraction import BoilerplateRules, extract_main_text
-from meterbook.llm.markup import read_page
+from meterbook.llm.markup import FURNITURE, read_page
 from meterbook.llm.suffixes import shared_substrings, suffix_array
 from tests.llm.texts import prose, with_clashes
 from tests.support import rows_of
@@ -128,6 +128,25 @@ def test_broken_markup_is_read_like_a_browser_would(markup, text):
     assert read_page(markup).text == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ('<script src="a.js"/><iframe src=b /><p>a', ["a"]),
+        ('<script src=b/>no</script><script>x="<br />"</script>a', ["a"]),
+        ('<p>a <span class="Ad">no</span> b<ins class="wide adsbygoogle">no</ins>', ["a b"]),
+        ('<p><span class="css-1ad9">a</span> <code class="comment">b</code>', ["a b"]),
+        ('<p style="DISPLAY: none">no<p style="top:0;visibility:hidden">no<p>a', ["a"]),
+        ('<p style="backface-visibility:hidden">a', ["a"]),
+        ('<h2 id="search-and-rescue">a</h2><h3 class="section-header">b</h3>', ["a", "b"]),
+        ('<p>a<h2 id="comments">no</h2><h3 class="widget-header">no</h3>', ["a"]),
+    ],
+)
+def test_adverts_and_hidden_text_go_and_their_lookalikes_stay(markup, blocks):
+    page = read_page(markup)
+    with_roles = zip(page.text.split("\n"), page.roles, strict=True)
+    assert [text for text, role in with_roles if role != FURNITURE] == blocks
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     rows = [
