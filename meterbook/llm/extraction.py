@@ -3,19 +3,20 @@
 The pages of a host are concatenated as token streams, and a suffix array finds the long substrings
 that distinct pages share. Blocks that these cover are boilerplate, and the unique runs stay.
 
-A large host is dealt into parts. A substring on some share of the host's pages is on that share of
-at least one part (Savasere and others, 1995). So each part's suffix array names candidates, all
-parts count them, and the result is that of one suffix array over the whole host.
+A large host is dealt into parts. Each part's suffix array finds the repeats within it. For those
+between parts, all suffixes are dealt out again by a short hash of their first tokens, which rules
+out most unique ones and no repeat. What is left is counted by its whole hash. So two pages make a
+repeat on a host of any size, and the result is that of one suffix array over the whole host.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -23,19 +24,22 @@ from meterbook.llm.arrow import per_text
 from meterbook.llm.lookup import Lookup
 from meterbook.llm.markup import FURNITURE, HEADLINE, LINKS, TEXT, Page, read_page
 from meterbook.llm.suffixes import shared_substrings
+from meterbook.llm.tallies import TALLIES, distinct, repeated, tallies, totals_and_places
 from meterbook.llm.words import MAX_WINDOW, values_of, window_hashes
 
 _PAGE = pa.struct(
     {
-        "text": pa.string(),
+        "text": pa.binary(),
         "roles": pa.list_(pa.int8()),
         "slots": pa.list_(pa.int32()),
         "is_marked": pa.bool_(),
     }
 )
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
-# The tokens around each block. UTF-8 text never has these bytes.
-_OPEN, _CLOSE = b"\xfe", b"\xff"
+# The tokens around each block, and the mark on a headline's words. UTF-8 never has these bytes.
+_OPEN, _CLOSE, _TITLE = b"\xfe", b"\xff", b"\xfd"
+# A short hash has this many values per page of the host. This only affects the size of shuffles.
+_HASHES_PER_PAGE = 2**14
 # Near copies of an article differ a little in how many of them have each of its blocks.
 _MORE_COMMON = 1.25
 # The comments on a page may be this many times as long as its article.
@@ -48,7 +52,6 @@ class BoilerplateRules:
 
     Attributes:
         min_tokens: The shortest repeat. Tokens are words and the two ends of each block.
-        min_share: A repeat must be on this share of the host's pages, and on two at least.
         min_coverage: Repeats cover a block if they hold this share of its tokens.
         site_wide_share: Articles do quote one another, so among the article's own paragraphs a
             covered block only goes if this share of the host's other pages have it,
@@ -57,7 +60,6 @@ class BoilerplateRules:
     """
 
     min_tokens: int = 6
-    min_share: float = 0.05
     min_coverage: float = 0.8
     site_wide_share: float = 2 / 3
     witnesses: int = 2
@@ -85,7 +87,7 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules | None = None) -
         "CAST(page_id AS long)", "CAST(url AS string)", "html", f"xxhash64({_HOST}) AS host"
     )
     sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    parsed = hosted.withColumn("page", per_text("html", lambda: read_page, _PAGE)).drop("html")
+    parsed = hosted.withColumn("page", per_text("html", lambda: _parse, _PAGE)).drop("html")
     parts = (
         Lookup(sizes.where(f"host_pages > {rules.part_pages}"), "host")
         .join(parsed, "left", spread_by="url")
@@ -95,61 +97,73 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules | None = None) -
     )
 
     def propose(part: pa.Table) -> pa.Table:
-        is_whole_host = part["parts"][0].as_py() == 1
-        least = max(ceil(rules.min_share * len(part) - 1e-9), 1 + is_whole_host)
-        shared = shared_substrings(list(_streams(part)), rules.min_tokens, least)
+        streams, _, hashes = _tokenise(part, rules)
+        shared = shared_substrings(streams, rules.min_tokens, 2)
         repeats = window_hashes(shared.ravel(), rules.min_tokens)[:: rules.min_tokens]
-        return _for_host(part, repeat=repeats)
+        at_least = np.full(len(hashes), int(part["parts"][0].as_py() > 1))
+        at_least[hashes.searchsorted(repeats)] = 2
+        places, bits = at_least.nonzero()[0], (_host_pages(part) * _HASHES_PER_PAGE).bit_length()
+        return tallies(part, hashes, places, at_least[places], bits)
 
     def count(part: pa.Table, candidates: pa.Table) -> pa.Table:
-        repeats = np.sort(candidates["repeat"].to_numpy()) if len(part) else np.empty(0, np.int64)
-        numbers, found = np.arange(1, len(repeats) + 1), np.zeros(len(repeats) + 1, np.int64)
-        for stream in _streams(part) if len(repeats) else ():
-            found[values_of(window_hashes(stream, rules.min_tokens), repeats, numbers)] += 1
-        seen = np.full(len(repeats), len(part))
-        return _for_host(part, repeat=repeats, found=found[1:], seen=seen)
+        _, windows, hashes = _tokenise(part, rules)
+        _, places = totals_and_places(candidates)
+        wanted = hashes[places]
+        numbers, found = np.arange(1, len(places) + 1), np.zeros(len(places) + 1, np.int64)
+        for of_page in windows:
+            found[values_of(of_page, wanted, numbers)] += 1
+        return tallies(part, hashes, places, found[1:])
 
     def strip(part: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts = pa.array(_main_texts(part, repeats.sort_by("repeat"), rules), pa.string())
+        texts = pa.array(_main_texts(part, repeats, rules), pa.string())
         return part.select(["page_id", "url"]).append_column("text", texts)
 
-    candidates = parts.applyInArrow(propose, "host long, parts long, repeat long").distinct()
-    repeats = (
-        parts.cogroup(_for_each_part(candidates))
-        .applyInArrow(count, "host long, parts long, repeat long, found long, seen long")
-        .groupBy("host", "parts", "repeat")
-        .agg(F.sum("found").alias("found"), F.sum("seen").alias("seen"))
-        .where(f"found >= greatest(2, {rules.min_share} * seen)")
-    )
-    return parts.cogroup(_for_each_part(repeats)).applyInArrow(
-        strip, "page_id long, url string, text string"
-    )
+    candidates = repeated(parts.applyInArrow(propose, TALLIES))
+    repeats = repeated(parts.cogroup(candidates).applyInArrow(count, TALLIES))
+    return parts.cogroup(repeats).applyInArrow(strip, "page_id long, url string, text string")
+
 
+def _parse(markup: str) -> tuple:
+    """The page with its text compressed, far more tightly than a shuffle would do it."""
+    page = read_page(markup)
+    return zstandard.compress(page.text.encode()), *page[1:]
 
-def _for_each_part(rows: DataFrame) -> GroupedData:
-    return rows.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").groupBy("host", "part")
 
+def _text(page: pa.StructScalar) -> bytes:
+    return zstandard.decompress(page["text"].as_py())
 
-def _for_host(part: pa.Table, **columns: np.ndarray) -> pa.Table:
-    first_row = np.zeros(len(columns["repeat"]), int)
-    return pa.table({name: part[name].take(first_row) for name in ("host", "parts")} | columns)
+
+def _host_pages(part: pa.Table) -> int:
+    return part["host_pages"][0].as_py() or len(part)
 
 
 def _streams(part: pa.Table) -> Iterator[np.ndarray]:
+    """Each page's tokens. A headline only matches headlines, not the links that cite it."""
     for page in part["page"]:
-        blocks = page["text"].as_buffer().to_pybytes().replace(b"\n", b" %b %b " % (_CLOSE, _OPEN))
-        yield np.fromiter(map(xxh3_64_intdigest, [_OPEN, *blocks.split(), _CLOSE]), np.uint64)
+        blocks = _text(page).split(b"\n")
+        for place in np.flatnonzero(page["roles"].values.to_numpy() == HEADLINE):
+            blocks[place] = _TITLE + blocks[place].replace(b" ", b" " + _TITLE)
+        tokens = (b" %b %b " % (_CLOSE, _OPEN)).join(blocks).split()
+        yield np.fromiter(map(xxh3_64_intdigest, [_OPEN, *tokens, _CLOSE]), np.uint64)
+
+
+def _tokenise(part: pa.Table, rules: BoilerplateRules) -> tuple[list, list, np.ndarray]:
+    """Each page's tokens, the hashes of its windows, and the distinct ones of all the pages."""
+    streams = list(_streams(part))
+    windows = [window_hashes(stream, rules.min_tokens) for stream in streams]
+    return streams, windows, distinct(np.concatenate(windows))
 
 
 def _main_texts(part: pa.Table, repeats: pa.Table, rules: BoilerplateRules) -> Iterator[str]:
-    hashes, found = repeats["repeat"].to_numpy(), repeats["found"].to_numpy()
-    host_pages = repeats["seen"][0].as_py() if len(repeats) else 0
-    for value, stream in zip(part["page"], _streams(part), strict=True):
-        page = Page(**value.as_py())
+    streams, windows, hashes = _tokenise(part, rules)
+    found, places = totals_and_places(repeats)
+    hashes, host_pages = hashes[places], _host_pages(part)
+    for value, stream, of_page in zip(part["page"], streams, windows, strict=True):
+        page = Page(**value.as_py() | {"text": _text(value).decode()})
         if set(page.roles) <= {FURNITURE}:
             yield ""
             continue
-        starting = values_of(window_hashes(stream, rules.min_tokens), hashes, found)
+        starting = values_of(of_page, hashes, found)
         is_main = _is_main(page, _spreads(stream, starting, rules), host_pages, rules)
         yield "\n".join(compress(page.text.split("\n"), is_main))
 

@@ -71,6 +71,35 @@ def test_repeats_alone_remove_boilerplate_however_the_host_is_split(spark, part_
     assert texts == [*expected, f"{WELCOME}\n{prose(99)}"]
 
 
+@pytest.mark.parametrize("part_pages", [1000, 256, 16])
+def test_an_advert_on_two_pages_of_a_large_host_goes(spark, part_pages):
+    rows, expected = [], []
+    for number in range(600):
+        first, second = prose(number, 40), prose(1000 + number, 40)
+        offer = prose((number + 1) // 2, 6, "south")
+        rows.append(f"{paragraphs(WELCOME, first)}<div>{offer}</div>{paragraphs(second)}")
+        is_unique = number in (0, 599)
+        expected.append("\n".join([first, *[offer] * is_unique, second]))
+
+    assert texts_of(spark, rows, BoilerplateRules(part_pages=part_pages)) == expected
+
+
+def test_copies_and_quotations_keep_their_text_across_the_parts_of_a_large_host(spark):
+    articles = [prose(1)] * 6 + [f"{prose(n)}\n{prose(500 + n % 40, 30)}" for n in range(2, 300)]
+    rows = [paragraphs(WELCOME, text) for text in articles]
+    assert texts_of(spark, rows, BoilerplateRules(part_pages=16)) == articles
+
+
+def test_a_headline_that_others_link_to_stays_and_one_that_they_share_goes(spark):
+    titles = [prose(min(number, 50), 6, "south") for number in range(60)]
+    rows = [
+        f'<h1>{title}</h1><div>{paragraphs(prose(n))}</div><nav><a href="/">{titles[n - 1]}</a>'
+        for n, title in enumerate(titles)
+    ]
+    expected = [f"{title}\n{prose(n)}" if n < 50 else prose(n) for n, title in enumerate(titles)]
+    assert texts_of(spark, rows) == expected
+
+
 def test_copies_and_quotations_keep_their_text(spark):
     articles = [prose(1)] * 6 + [f"{prose(n)}\n{prose(50, 30)}" for n in (2, 3)]
     assert texts_of(spark, [paragraphs(WELCOME, text) for text in articles]) == articles
