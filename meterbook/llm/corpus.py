@@ -1,6 +1,6 @@
 """Reading corpus tables, and telling, filtering and sampling their rows."""
 
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,15 +40,23 @@ def without(docs: DataFrame, unwanted: DataFrame, *more: str) -> DataFrame:
 
 
 def sample_per_label(labelled: DataFrame, column: str, size: int) -> DataFrame:
-    """At most ``size`` distinct values of ``column`` for each ``label``, drawn by their hash.
+    """``size`` distinct values of ``column`` for each ``label``, or all it has, drawn by hash.
 
     Returns both columns and ``population``, the number of rows that have the label. The scan
-    already thins each label to a little over ``size``, so only that much is shuffled.
+    already thins each label to a little over ``size`` values, so beyond those only hashes are
+    shuffled. Copies of a value don't change the draw.
     """
-    populations = Lookup(labelled.groupBy("label").agg(F.count("*").alias("population")), "label")
-    drawn = labelled.select("label", column, F.pmod(F.xxhash64(column), F.lit(_LOTS)).alias("lot"))
-    thinned = populations.join(drawn, spread_by="lot").where(
-        F.col("lot") / _LOTS * F.col("population") < 1.25 * size
+    hashed = F.xxhash64(column)
+    counts = labelled.groupBy("label").agg(
+        F.count("*").alias("population"), F.count_distinct(hashed).alias("n_values")
+    )
+    # By the Chernoff bound, fewer than ``size`` values pass less than once in 10**10 draws.
+    expected = size + 10 * sqrt(size) + 50
+    drawn = labelled.select("label", column, F.pmod(hashed, F.lit(_LOTS)).alias("lot"))
+    thinned = (
+        Lookup(counts, "label")
+        .join(drawn, spread_by="lot")
+        .where(F.col("lot") / _LOTS * F.col("n_values") < expected)
     )
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot", column))
     return (

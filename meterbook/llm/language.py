@@ -67,7 +67,7 @@ def fit_languages(
 
     vector = per_text("text", lambda: partial(_vector, Alphabet(), idf), _VECTOR)
     fitted = (
-        sample_per_label(labelled, "text", sample_size)
+        sample_per_label(labelled.dropna(), "text", sample_size)
         .select("label", F.xxhash64("text").alias("text_hash"), vector.alias("vector"))
         .groupBy("label")
         .applyInArrow(cluster, "label string, centroid array<float>, min_cosine double")

@@ -27,9 +27,7 @@ _WINDOW_BYTES = 32 * _CODE_BYTES
 # Zstandard stores a window as it is unless it shrinks noticeably, which the lead-in sees to. And it
 # looks for no match in the last bytes, so those are the lead-out's.
 _LEAD_IN, _LEAD_OUT = bytes(32), bytes(range(1, 25))
-_CODED = pa.struct(
-    {"codes": pa.list_(pa.int64()), "least_hash": pa.int64(), "greatest_hash": pa.int64()}
-)
+_SKETCH = pa.struct({"least_hash": pa.int64(), "greatest_hash": pa.int64()})
 _SHINGLE_WORDS = 5
 _FOLDS = 4
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16)
@@ -76,23 +74,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the ``labels`` say that ``toxic`` is 0 or 1.
 
-    At most ``sample_size`` documents of each class are used, and near copies count once. The
-    threshold and the weights are calibrated on texts that were scored by dictionaries trained
-    without them, and for the share of toxic rows among all labels. Other labels and null ids are
-    left out. Without toxic examples, no text will score 0.5 or more.
+    Copies and near copies count once, and of what remains each class gives ``sample_size`` texts,
+    or all it has. The threshold and the weights are calibrated on texts that were scored by
+    dictionaries trained without them, and for the share of toxic rows among all labels. Other
+    labels and null ids are left out. Without toxic examples, no text will score 0.5 or more.
     """
     classes = labels.selectExpr("int(toxic) AS label", "doc_id").where("label IN (0, 1)").dropna()
     cores = docs.sparkSession.sparkContext.defaultParallelism
+    populations = classes.groupBy("label").agg(F.count("*").alias("population"))
+    drawn = sample_per_label(_originals(docs, classes), "text_hash", sample_size).drop("population")
     coded = (
-        Lookup(sample_per_label(classes, "doc_id", sample_size), "doc_id")
-        .join(docs.select("doc_id", "text"))
-        .repartition(cores, "doc_id")
-        .withColumn("coded", per_text("text", _prepare_coding, _CODED))
-        .selectExpr("label", "population", "xxhash64(text, label) AS text_id", "coded.*")
+        Lookup(drawn.join(F.broadcast(populations), "label"), "text_hash")
+        .join(docs.selectExpr("xxhash64(text) AS text_hash", "text"))
+        .distinct()
+        .repartition(cores, "text_hash")
+        .withColumn("codes", per_text("text", _prepare_coding, pa.list_(pa.int64())))
+        .selectExpr("label", "population", "xxhash64(text, label) AS text_id", "codes")
     )
-    # The rare words of a text with many near copies would otherwise look typical of its class.
-    for sketch in ("least_hash", "greatest_hash"):
-        coded = latest_per_key(coded, ["label", sketch], ["text_id"])
     sample = stored(coded.selectExpr("*", f"int(pmod(text_id, {_FOLDS})) AS fold"))
     dictionaries = _train_dictionaries(sample, dictionary_bytes)
     threshold, weights = _calibrate(_held_out_evidence(sample, dictionaries))
@@ -130,16 +128,38 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _prepare_coding() -> Callable[[str], tuple]:
-    """A text's codes, and two extreme hashes of its shingles, which near copies mostly share."""
+def _originals(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per ``label``, the ``text_hash`` of one text from each group of copies and near copies.
+
+    A large group would otherwise fill the sample, and its rare words look typical of its class.
+    Texts are sketched before they meet their labels, so that none is shuffled.
+    """
+    sketch = per_text("text", _prepare_sketching, _SKETCH).alias("sketch")
+    sketched = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch)
+        .join(classes.distinct(), "doc_id")
+        .select("label", "text_hash", "sketch.*")
+    )
+    for extreme in _SKETCH.names:
+        sketched = latest_per_key(sketched, ["label", extreme], ["text_hash"])
+    return stored(sketched.select("label", "text_hash"))
+
+
+def _prepare_sketching() -> Callable[[str], tuple]:
+    """Two extreme hashes of a text's shingles, which near copies mostly share."""
     alphabet = Alphabet()
 
-    def code(text: str) -> tuple:
+    def sketch(text: str) -> tuple:
         codes = alphabet.words(text).hashes
         shingles = window_hashes(codes, min(len(codes), _SHINGLE_WORDS)) if len(codes) else [0]
-        return codes.view(np.int64), np.min(shingles), np.max(shingles)
+        return np.min(shingles), np.max(shingles)
+
+    return sketch
 
-    return code
+
+def _prepare_coding() -> Callable[[str], np.ndarray]:
+    alphabet = Alphabet()
+    return lambda text: alphabet.words(text).hashes.view(np.int64)
 
 
 def _train_dictionaries(sample: DataFrame, size: int) -> list[tuple[bytes, bytes]]:

@@ -127,6 +127,33 @@ def test_a_sample_is_bounded_per_label_and_takes_copies_once(spark):
     assert rows_of(sizes) == [(0, 2995, True, True), (1, 5, True, True)]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_copies_do_not_shrink_a_sample(spark):
+    text = "string(least(id DIV 40, if(id % 40 = 0, 4, 199))) AS text"
+    rows = spark.range(200_000).selectExpr("id % 40 AS label", text)
+    sizes = sample_per_label(rows, "text", 10).groupBy("label", "population").count()
+    assert rows_of(sizes) == [(label, 5000, 10 if label else 5) for label in range(40)]
+
+
+def test_a_language_that_is_nearly_all_copies_is_still_learned(spark):
+    rows = [(n, prose(n, 30), "north") for n in range(20)]
+    rows += [(20 + n, prose(min(n, 3), 30, "south"), "south") for n in range(5000)]
+    model = fit_languages(documents(spark, rows), sample_size=20)
+    new = documents(spark, [prose(900, 60, "south")])
+    assert identify_languages(new, model).first().lang_pred == "south"
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_toxicity_is_learned_from_a_class_that_is_nearly_all_copies(spark, ending):
+    copied = insulting(999, 200)
+    texts = [(insulting if n % 2 else prose)(n) for n in range(200)]
+    docs = documents(spark, texts + [copied + ending.format(n) for n in range(5000)])
+    labels = docs.withColumn("toxic", F.expr("int(doc_id % 2 = 1 OR doc_id >= 200)"))
+    model = fit_toxicity(docs, labels, sample_size=100)
+    codes = words.Alphabet().words(" ".join(INSULTS)).hashes
+    assert all(code.tobytes() in model.toxic for code in codes)
+
+
 def test_words_are_the_same_however_a_long_text_is_cut(monkeypatch):
     text, alphabet = f"Éa-b 12km 東京 $5 {prose(1, 500)}", words.Alphabet()
     whole = alphabet.words(text)
