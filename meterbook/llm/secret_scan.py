@@ -1,7 +1,7 @@
 """Finds credentials in documents, and links the parts that belong to one.
 
 Some parts are secrets on their own. Others, such as a user name, a host or a short password, mean
-little alone, and are reported only next to a part that completes them. Everything here is a
+little alone, and are reported only if a part in their scope completes them. Everything here is a
 built-in Spark function, and only offsets are shuffled or stored, never the secrets themselves.
 """
 
@@ -84,19 +84,24 @@ PARTS = (
 # A blank line, a section header or a document separator ends a scope.
 _SCOPE_END = Part("scope_end", "scope_end", r"\n[\x20\t\r]*(?=\n|\[|---)")
 _SPANS = "array<struct<kind: string, start: long, end: long, is_weak: boolean>>"
+# This only affects speed.
+_CELL_CHARS = 300
 
 
-def scan_secrets(docs: DataFrame, reach: int = 300, parts: tuple[Part, ...] = PARTS) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, reach: int | None = None, parts: tuple[Part, ...] = PARTS
+) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of ``kind``, ``start``, ``end`` and ``is_weak``.
 
     Offsets count code points from 0, and the end is exclusive. A weak part is reported if a part of
-    another role lies in its scope within ``reach`` characters and one of the two is a secret,
-    unless a strong part contains it. Spans are ordered by start, and ties as ``parts`` lists them.
+    another role lies anywhere else in its scope and one of the two is a secret, unless a strong
+    part contains it. With a ``reach``, the two must also be within that many characters. Spans are
+    ordered by start, and ties as ``parts`` lists them.
 
     Null and empty texts have no spans. Repeated rows get equal results, and a null id is an id like
     any other. Other columns are ignored, and no rows give no rows.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("reach must be positive")
     found = stored(_located(docs, parts))
     spans = found.where("NOT is_weak").unionByName(_completed(found, reach))
@@ -155,25 +160,36 @@ def _matches(rank: int, part: Part) -> Column:
     )
 
 
-def _completed(found: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that another part completes.
-
-    The interval join is an equi-join on cells of ``reach`` characters. A cell holds only so many
-    parts, so a document full of them costs in proportion to its length.
-    """
-    cells = f"sequence(greatest(start - {reach}, 0) DIV {reach}, (end + {reach}) DIV {reach})"
-    others = found.selectExpr("*", f"explode({cells}) AS cell").select(F.struct("*").alias("other"))
-    same_cell = "key = other.key AND scope = other.scope AND {} = other.cell"
-    is_inside = f"""{same_cell.format(f"start DIV {reach}")}
+def _completed(found: DataFrame, reach: int | None) -> DataFrame:
+    """The weak parts that another part completes, and that no strong part contains."""
+    same_scope = "key = other.key AND scope = other.scope"
+    is_inside = f"""{same_scope} AND start DIV {_CELL_CHARS} = other.cell
         AND NOT other.is_weak AND other.start <= start AND end <= other.end"""
-    completes = f"""{same_cell.format("cell")}
-        AND role != other.role AND 'secret' IN (role, other.role)
-        AND greatest(start - other.end, other.start - end) BETWEEN 0 AND {reach}"""
+    weak = found.where("is_weak").join(_by_cell(found, _CELL_CHARS), F.expr(is_inside), "left_anti")
+    completes = f"{same_scope} AND role != other.role AND 'secret' IN (role, other.role)"
+    gap = "greatest(start - other.end, other.start - end)"
+    if reach is None:
+        # If any part of a role lies clear of a span, the first to end or the last to start does.
+        roles = (
+            found.groupBy("key", "scope", "role")
+            .agg(F.min("end").alias("end"), F.max("start").alias("start"))
+            .select(F.struct("*").alias("other"))
+        )
+        return weak.join(roles, F.expr(f"{completes} AND {gap} >= 0"), "left_semi")
+    is_near = f"{completes} AND cell = other.cell AND {gap} BETWEEN 0 AND {reach}"
     return (
-        found.where("is_weak")
-        .join(others, F.expr(is_inside), "left_anti")
-        .selectExpr("*", f"explode(array(start DIV {reach}, end DIV {reach})) AS cell")
-        .join(others, F.expr(completes), "left_semi")
+        weak.selectExpr("*", f"explode(array(start DIV {reach}, end DIV {reach})) AS cell")
+        .join(_by_cell(found, reach, margin=reach), F.expr(is_near), "left_semi")
         .drop("cell")
         .distinct()
     )
+
+
+def _by_cell(found: DataFrame, chars: int, margin: int = 0) -> DataFrame:
+    """Each part as the struct ``other``, once for every ``cell`` within ``margin`` of it.
+
+    That makes an interval join an equi-join on cells of ``chars`` characters. A cell holds only so
+    many parts, so a document full of them costs in proportion to its length.
+    """
+    cells = f"sequence(greatest(start - {margin}, 0) DIV {chars}, (end + {margin}) DIV {chars})"
+    return found.selectExpr("*", f"explode({cells}) AS cell").select(F.struct("*").alias("other"))

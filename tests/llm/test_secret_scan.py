@@ -71,6 +71,20 @@ def test_weak_parts_are_reported_only_with_a_part_that_completes_them(spark):
     assert found_in(spark, list(cases)) == list(cases.values())
 
 
+def test_parts_of_one_scope_are_linked_however_far_apart(spark):
+    # The credentials are made up for this test.
+    filler, access, key = "remark\n" * 2000, ("access", ACCESS_ID), ("key", KEY)
+    cases = {
+        f"{ACCESS_ID}\nsession {'z' * 400}\n{KEY}": [access, key],
+        f"{KEY}\n{filler}{ACCESS_ID}\n{filler}{KEY}": [key, access, key],
+        f"{ACCESS_ID}\n{filler}\n{KEY}": [access],
+        f"{KEY}\n{filler}pwd=abc": [],
+        f"user=ada\n{filler}host=db.invalid": [],
+        f"user={KEY}": [],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
 def test_the_reach_is_exact_wherever_the_parts_lie(spark):
     layouts = [(lead, gap) for lead in range(25) for gap in (10, 11)]
     texts = [f"{' ' * lead}{KEY}{' ' * gap}{ACCESS_ID}{' ' * gap}{KEY}" for lead, gap in layouts]
