@@ -19,9 +19,10 @@ from meterbook.llm.lookup import Lookup, stored
 class Part(NamedTuple):
     """A kind of span: the ``group`` of ``pattern``, which must end where the match ends.
 
-    Matches are leftmost and don't overlap within a kind. Those whose group has fewer than
-    ``min_chars`` are dropped. The ``role`` is secret, identifier or endpoint. A ``hint`` is a
-    pattern that is faster to search for, and that every text with a match has.
+    Matches are leftmost and don't overlap within a kind. Those whose ``value_group`` has fewer
+    than ``min_chars`` are dropped. The ``role`` is secret, identifier or endpoint. A ``hint`` is a
+    pattern that is faster to search for, and that every text with a match has. Without a
+    ``value_group``, the span itself is measured.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Part(NamedTuple):
     min_chars: int = 1
     is_weak: bool = True
     hint: str | None = None
+    value_group: int | None = None
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -49,7 +51,7 @@ PARTS = (
         "assign",
         "secret",
         f"(?i:({_SECRET_NAMES})){_IS}({_SECRET_CHAR}+)",
-        group=2,
+        value_group=2,
         min_chars=6,
         is_weak=False,
         hint=_ASSIGNED,
@@ -140,22 +142,27 @@ def _located(docs: DataFrame, parts: tuple[Part, ...]) -> DataFrame:
 def _matches(rank: int, part: Part) -> Column:
     """Spark gives no offsets of matches, so each carries its ``step`` from the one before."""
     pattern = F.lit(part.pattern)
+    value_group = part.group if part.value_group is None else part.value_group
+    groups = sorted({0, part.group, value_group})
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
-        F.regexp_extract_all("text", pattern, 0).alias("match"),
-        F.regexp_extract_all("text", pattern, part.group).alias("value"),
+        *(F.regexp_extract_all("text", pattern, group).alias(f"group_{group}") for group in groups),
     )
+
+    def chars(piece: Column, group: int) -> Column:
+        return F.length(piece[f"group_{group}"])
+
     return F.transform(
-        F.filter(pieces, lambda piece: piece["match"].isNotNull()),
+        F.filter(pieces, lambda piece: piece["group_0"].isNotNull()),
         lambda piece, number: F.struct(
             F.lit(rank).alias("rank"),
             F.lit(part.kind).alias("kind"),
             F.lit(part.role).alias("role"),
             F.lit(part.is_weak).alias("is_weak"),
             number.alias("number"),
-            (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
-            F.length(piece["value"]).alias("chars"),
-            (F.length(piece["value"]) >= part.min_chars).alias("is_long_enough"),
+            (F.length(piece["gap"]) + chars(piece, 0)).alias("step"),
+            chars(piece, part.group).alias("chars"),
+            (chars(piece, value_group) >= part.min_chars).alias("is_long_enough"),
         ),
     )
 

@@ -20,7 +20,7 @@ KEY = "Made/Up0" * 5
 
 def plain_result(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,24 @@ def test_strong_spans_equal_the_regular_expressions(spark, tmp_path):
     assert all(sum(row[kind] > 0 for row in expected) > 5 for kind in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark, tmp_path):
+    # The credentials are made up for this test.
+    cases = {
+        "😀 Token = 'abcdef'": "assign:2:17",
+        "password = 'abcde'": "",
+        f"api_key:{'0a' * 12}": "assign:0:32,hex:8:32",
+        f"secret={ACCESS_ID}": "assign:0:27,access:7:27",
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.secret_scan(spark, str(tmp_path))
+
+    assert rows_of(result, "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(cases.values())
+    ]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_weak_parts_are_reported_only_with_a_part_that_completes_them(spark):
     cases = {
@@ -61,7 +79,10 @@ def test_weak_parts_are_reported_only_with_a_part_that_completes_them(spark):
         "DB_USER=ada\nDB_PASS=abc": [("account", "ada"), ("password", "abc")],
         "user=ada\n \npwd=abc": [],
         "user=ada\n[other]\npwd=abc": [],
-        "host: db.invalid:5432 token=abcdefg": [("host", "db.invalid:5432"), ("assign", "abcdefg")],
+        "host: db.invalid:5432 token=abcdefg": [
+            ("host", "db.invalid:5432"),
+            ("assign", "token=abcdefg"),
+        ],
         "sql://ada:abc@db.invalid/main": [
             ("url_user", "ada"),
             ("url_password", "abc"),
