@@ -19,6 +19,7 @@ from meterbook.functions.numbers import has_activity, or_zero, parse_number, to_
 from meterbook.functions.text import first_filled
 from meterbook.operators.frames import keep_parsed, union_all
 from meterbook.operators.ordered import with_previous, with_slices
+from meterbook.operators.sizing import dealt, task_count
 
 # The metric that counts each kind of token; "cached" means cache reads.
 TOKEN_METRICS = {
@@ -238,10 +239,12 @@ def sample_audit(samples: DataFrame, width: timedelta, lag: timedelta) -> DataFr
         {
             "number": parse_number(F.col("raw_value")),
             "sample_date": utc_date("ts"),
+            "window_start": floor_time("ts", width),
             "is_late": is_late(width, lag),
         }
     ).selectExpr(*_FINGERPRINT, "coalesce(label_set['job'], '') AS scrape_job", "*")
-    per_scrape = flagged.groupBy(*SERIES, "ts", *group).agg(
+    by_segment = dealt(flagged, task_count(samples), *SEGMENT)
+    per_scrape = by_segment.groupBy(*SEGMENT, "ts", *group).agg(
         F.expr("count(*) AS samples"),
         F.expr("count_if(number IS NULL) AS unusable"),
         F.expr("count_if(number < 0) AS negatives"),
