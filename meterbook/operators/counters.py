@@ -18,7 +18,7 @@ from meterbook.functions.models import UNKNOWN, named_provider, routed_provider,
 from meterbook.functions.numbers import has_activity, or_zero, parse_number, to_count
 from meterbook.functions.text import first_filled
 from meterbook.operators.frames import keep_parsed, union_all
-from meterbook.operators.ordered import with_previous, with_slices
+from meterbook.operators.ordered import greatest_with_previous, slice_count, with_slices
 from meterbook.operators.sizing import dealt, task_count
 
 # The metric that counts each kind of token; "cached" means cache reads.
@@ -200,10 +200,11 @@ def window_totals(segments: DataFrame, width: timedelta) -> DataFrame:
 
 def sample_deltas(samples: DataFrame) -> DataFrame:
     """One row per series and scrape time, with the tokens it adds and whether it is a reset."""
-    rows = _once(labelled_readings(samples))
+    rows, tasks = labelled_readings(samples), task_count(samples)
+    count = slice_count(rows, tasks)
     # A series can only be hot if its user is, and users can be counted without reading labels.
-    sliced = with_slices(rows, F.unix_micros("ts"), like=samples, only_hot=["user_id"])
-    return with_previous(sliced, SERIES, "ts", "value", "previous").selectExpr(
+    sliced = with_slices(rows, F.unix_micros("ts"), like=samples, only_hot=["user_id"], count=count)
+    return greatest_with_previous(sliced, SERIES, "ts", "value", "previous", tasks).selectExpr(
         *_NAMED_SERIES,
         "ts",
         "value AS counter_value",
@@ -295,11 +296,6 @@ def _increase(value: str, previous: str) -> str:
     return f"IF({value} >= {previous}, {value} - {previous}, {value})"
 
 
-def _once(rows: DataFrame) -> DataFrame:
-    """One reading per series and time: of samples that were sent twice, the greatest."""
-    return rows.groupBy(*_identity(rows), "ts").agg(F.expr("max(value) AS value"))
-
-
 def _segments(rows: DataFrame, width: timedelta, *more: Column) -> DataFrame:
     """One row per series and window, on what happened between its first and last reading.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterbook.operators.frames import join_on
+from meterbook.operators.sizing import dealt
 
 _MIN_SLICES = 16
 _MAX_SLICES = 2048
@@ -35,7 +36,7 @@ def with_slices(
             share of the rows are cut; the others get a null and cost no more than a plain window.
         count: The number of slices; by default it grows with the cluster.
     """
-    count = count or _slice_count(rows)
+    count = count or slice_count(rows)
     position = position.cast("double").alias("slice_position")
     group = f"xxhash64({', '.join(only_hot) or 0})"
     profiled = (rows if like is None else like).select(position, F.expr(f"{group} AS slice_group"))
@@ -62,7 +63,7 @@ def spread_join(
     The rows of a key that would fill a slice are salted by the columns ``spread_by``, and only its
     row of the table is copied for each salt. ``like`` is a cheaper frame to find those keys in.
     """
-    count, group = _slice_count(rows), f"xxhash64({', '.join(key)})"
+    count, group = slice_count(rows), f"xxhash64({', '.join(key)})"
     profiled = (rows if like is None else like).selectExpr(
         "double(NULL) AS slice_position", f"{group} AS slice_group"
     )
@@ -87,6 +88,26 @@ def with_previous(
     )
 
 
+def greatest_with_previous(
+    sliced: DataFrame, group: Sequence[str], order: str, value: str, name: str, tasks: int
+) -> DataFrame:
+    """``with_previous`` in ``tasks`` tasks, keeping only the greatest ``value`` of each ``order``.
+
+    One shuffle and one sort serve both to drop the others and to compare neighbours.
+    """
+    return _with_preceding(
+        sliced,
+        group,
+        [order],
+        value,
+        name,
+        summary=F.max(F.struct(order, value))[value],
+        before=lambda ordered: F.lag(value).over(ordered),
+        tasks=tasks,
+        greatest_only=True,
+    )
+
+
 def with_running(
     sliced: DataFrame,
     group: Sequence[str],
@@ -103,9 +124,10 @@ def with_running(
     return _with_preceding(sliced, group, order, value, name, combine(value), before)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
+def slice_count(rows: DataFrame, tasks: int | None = None) -> int:
+    """The number of slices that keeps ``tasks`` tasks even, by default one task per core."""
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(2 * tasks, _MIN_SLICES), _MAX_SLICES)
 
 
 def _is_among(group: str, hashes: Sequence[int]) -> str:
@@ -132,20 +154,23 @@ def _with_preceding(
     name: str,
     summary: Column,
     before: Callable[[WindowSpec], Column],
+    tasks: int | None = None,
+    greatest_only: bool = False,
 ) -> DataFrame:
+    slice_key = (*group, "slice_no")
+    hot = dealt(sliced.where("slice_no IS NOT NULL"), tasks, *slice_key)
     leading = (
-        sliced.where("slice_no IS NOT NULL")
-        .groupBy(*group, "slice_no")
-        .agg(summary.alias(value))
+        dealt(hot.groupBy(*slice_key).agg(summary.alias(value)), tasks, *group)
         .withColumn(value, before(Window.partitionBy(*group).orderBy("slice_no")))
         .where(f"{value} IS NOT NULL")
         .selectExpr("*", "false AS is_own")
     )
-    within_slice = Window.partitionBy(*group, "slice_no").orderBy("is_own", *order)
-    return (
-        sliced.selectExpr("*", "true AS is_own")
-        .unionByName(leading, allowMissingColumns=True)
-        .withColumn(name, before(within_slice))
-        .where("is_own")
-        .drop("is_own", "slice_no")
-    )
+    own = sliced.selectExpr("*", "true AS is_own")
+    rows = dealt(own.unionByName(leading, allowMissingColumns=True), tasks, *slice_key)
+    within_slice = Window.partitionBy(*slice_key).orderBy("is_own", *order)
+    if greatest_only:
+        within_slice = within_slice.orderBy("is_own", *order, F.desc(value))
+        place = F.struct("is_own", *order)
+        is_repeat = F.lag(place).over(within_slice).eqNullSafe(place)
+        rows = rows.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
+    return rows.withColumn(name, before(within_slice)).where("is_own").drop("is_own", "slice_no")

@@ -1,14 +1,15 @@
 """More counter samples make more tasks, not larger ones, and the results stay right."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
 
 from meterbook.operators import sizing
 from meterbook.plans import counters
-from tests.counter_walk import random_samples
-from tests.support import assert_matches_sql, statement_of
+from tests.counter_walk import random_samples, walk
+from tests.support import assert_matches_sql, rows_of, statement_of
 
 ROWS_PER_TASK = 100
 
@@ -36,3 +37,11 @@ def test_an_audit_gets_tasks_in_proportion_to_its_samples(spark, landing, most_t
     audit = counters.counter_sample_audit(spark, data)
     assert_matches_sql(audit, data, statement_of(counters.counter_sample_audit))
     assert most_tasks() >= len(samples) / ROWS_PER_TASK
+
+
+def test_deltas_get_tasks_in_proportion_to_their_samples(spark, landing, most_tasks):
+    once = random_samples(12, 800)
+    samples = [*once, *(row | {"raw_value": "500"} for row in once)]
+    deltas = counters.counter_deltas(spark, landing.add(counter_samples=samples))
+    assert Counter(rows_of(deltas, "user_id", "ts", "token_delta")) == Counter(walk(samples))
+    assert most_tasks() >= len(samples) / ROWS_PER_TASK
