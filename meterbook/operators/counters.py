@@ -5,7 +5,8 @@ the proxy restarted, it adds its whole value. A restart after which the counter
 value before the next scrape can't be seen.
 
 No step sorts a whole series in one task. Samples are compared within short *segments* of time,
-each segment is reduced to one row, and only those rows are chained along the series.
+each segment is reduced to one row, and only those rows are chained along the series. Given a number
+of ``tasks``, the readings are dealt out to that many before any of them is sorted.
 """
 
 from datetime import datetime, timedelta
@@ -94,9 +95,9 @@ def labelled_readings(samples: DataFrame) -> DataFrame:
     return _usable(samples, _LABEL_TEXT)
 
 
-def window_segments(rows: DataFrame, width: timedelta) -> DataFrame:
+def window_segments(rows: DataFrame, width: timedelta, tasks: int | None = None) -> DataFrame:
     """One row per series and window, with the ``increase`` and ``resets`` of its readings."""
-    return with_first_steps(_linked(_segments(rows, width)))
+    return with_first_steps(_linked(_segments(_placed(rows, width, tasks))))
 
 
 def segments_since(rows: DataFrame, width: timedelta, passed: datetime) -> DataFrame:
@@ -110,17 +111,19 @@ def segments_since(rows: DataFrame, width: timedelta, passed: datetime) -> DataF
     return window_segments(last.selectExpr(*_identity(rows), "last.ts", "last.value"), width)
 
 
-def packed_segments(rows: DataFrame, width: timedelta, last_only: bool = False) -> DataFrame:
+def packed_segments(
+    rows: DataFrame, width: timedelta, last_only: bool = False, tasks: int | None = None
+) -> DataFrame:
     """Unlinked segments that keep their readings as ``points``, so that late ones can join them.
 
     With ``last_only``, all but the last reading of a window are ignored.
     """
+    rows = _placed(rows, width, tasks)
     if last_only:
         latest_first = Window.partitionBy(*SEGMENT).orderBy(F.desc("ts"), F.desc("value"))
-        placed = rows.withColumn("window_start", floor_time("ts", width))
-        ranked = placed.withColumn("place", F.row_number().over(latest_first))
+        ranked = rows.withColumn("place", F.row_number().over(latest_first))
         rows = ranked.where("place = 1").drop("place")
-    return _segments(rows, width, F.expr("sort_array(collect_list(struct(ts, value))) AS points"))
+    return _segments(rows, F.expr("sort_array(collect_list(struct(ts, value))) AS points"))
 
 
 def grown_segments(
@@ -296,13 +299,16 @@ def _increase(value: str, previous: str) -> str:
     return f"IF({value} >= {previous}, {value} - {previous}, {value})"
 
 
-def _segments(rows: DataFrame, width: timedelta, *more: Column) -> DataFrame:
+def _placed(rows: DataFrame, width: timedelta, tasks: int | None) -> DataFrame:
+    """The readings with their ``window_start``, dealt out by segment."""
+    return dealt(rows.withColumn("window_start", floor_time("ts", width)), tasks, *SEGMENT)
+
+
+def _segments(rows: DataFrame, *more: Column) -> DataFrame:
     """One row per series and window, on what happened between its first and last reading.
 
     One shuffle and one sort serve to drop repeats, to compare neighbours and to add up.
     """
-    if "window_start" not in rows.columns:
-        rows = rows.withColumn("window_start", floor_time("ts", width))
     ordered = Window.partitionBy(*SEGMENT).orderBy("ts", F.desc("value"))
     steps = (
         rows.withColumn("previous_ts", F.lag("ts").over(ordered))

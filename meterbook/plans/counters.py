@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.clock import HOUR, shift
 from meterbook.operators import counters
 from meterbook.operators.frames import join_on
+from meterbook.operators.sizing import task_count
 from meterbook.plans.loading import ingest
 from meterbook.schema import PROXY, USAGE_KEY
 from meterbook.settings import DEFAULTS, Settings
@@ -24,7 +25,8 @@ def counter_rollup(
     """
     workspace = Workspace(spark, data_dir, settings)
     samples = workspace.read("counter_samples").where(F.col("ts") < workspace.horizon())
-    segments = counters.window_segments(counters.readings(samples, job), settings.window_width)
+    readings = counters.readings(samples, job)
+    segments = counters.window_segments(readings, settings.window_width, task_count(samples))
     prices = workspace.read("model_prices")
     return ingest(workspace, CounterRollup(segments, prices, settings.window_width))
 
@@ -42,7 +44,7 @@ def counter_snapshot_ingest(
     readings = snapshot_readings(samples, job)
     path = f"{workspace.warehouse}/hourly_readings/{job}"
     history = SegmentStore(path, readings, HOUR, last_only=True)
-    revision = history.revise(readings)
+    revision = history.revise(readings, task_count(samples))
     rows = ingest(workspace, CounterSnapshots(history.moved_windows(revision)))
     # A late reading can take over all the tokens that a later hour was booked with.
     booked = revision.moved.where("old_increase > 0").withColumns(
@@ -63,9 +65,10 @@ def counter_series_state(
 ) -> DataFrame:
     """Bring each series' stored last value, resets, increase and longest gap up to date."""
     workspace = Workspace(spark, data_dir, settings)
-    readings = counters.labelled_readings(workspace.read("counter_samples"))
+    samples = workspace.read("counter_samples")
+    readings = counters.labelled_readings(samples)
     history = SegmentStore(f"{workspace.warehouse}/series_history", readings, HOUR)
-    history.commit(history.revise(readings))
+    history.commit(history.revise(readings, task_count(samples)))
     state = counters.describe_series(history.series())
     return workspace.table("counter_series_state").overwrite(state)
 

@@ -69,10 +69,13 @@ class SegmentStore:
             for name, rows in {"segments": segments, "series_days": _per_day(segments)}.items()
         )
 
-    def revise(self, readings: DataFrame) -> Revision:
-        """Work out what ``readings`` change. Those that are known already change nothing."""
+    def revise(self, readings: DataFrame, tasks: int | None = None) -> Revision:
+        """Work out what ``readings`` change. Those that are known already change nothing.
+
+        They are sorted in ``tasks`` tasks, or else in as many as the session gives a shuffle.
+        """
         table, summaries = self._segments, self._summaries()
-        grown = materialize(counters.packed_segments(readings, **self._packing))
+        grown = materialize(counters.packed_segments(readings, **self._packing, tasks=tasks))
         if table.exists():
             stored = table.read(table.extent(grown))
             grown = materialize(counters.grown_segments(grown, stored, **self._packing))

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 
 import pytest
 
+from meterbook.functions.clock import HOUR
 from meterbook.operators import sizing
 from meterbook.plans import counters
-from tests.counter_walk import random_samples, walk
+from tests.counter_walk import last_per_hour, random_samples, walk, window_sums
 from tests.support import assert_matches_sql, rows_of, statement_of
 
 ROWS_PER_TASK = 100
@@ -45,3 +46,19 @@ def test_deltas_get_tasks_in_proportion_to_their_samples(spark, landing, most_ta
     deltas = counters.counter_deltas(spark, landing.add(counter_samples=samples))
     assert Counter(rows_of(deltas, "user_id", "ts", "token_delta")) == Counter(walk(samples))
     assert most_tasks() >= len(samples) / ROWS_PER_TASK
+
+
+def test_snapshots_get_tasks_in_proportion_to_their_samples(spark, landing, settings, most_tasks):
+    samples = random_samples(13, 3000)
+    rows = counters.counter_snapshot_ingest(spark, landing.add(counter_samples=samples), settings)
+    booked = Counter(rows_of(rows, "user_id", "window_start", "input_tokens"))
+    assert booked == window_sums(last_per_hour(samples), HOUR)
+    assert most_tasks() >= len(samples) / ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("job", [counters.counter_rollup, counters.counter_series_state])
+def test_segments_get_tasks_in_proportion_to_their_samples(spark, landing, most_tasks, job):
+    samples = random_samples(14, 3000)
+    data = landing.add(counter_samples=samples, model_prices=[])
+    assert_matches_sql(job(spark, data), data, statement_of(job))
+    assert most_tasks() >= len(samples) / ROWS_PER_TASK
