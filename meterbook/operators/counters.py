@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.clock import floor_time, shift, utc_date
+from meterbook.functions.clock import DAY, floor_time, shift, utc_date
 from meterbook.functions.models import UNKNOWN, named_provider, routed_provider, undated
 from meterbook.functions.numbers import has_activity, or_zero, parse_number, to_count
 from meterbook.functions.text import first_filled
@@ -100,15 +100,20 @@ def window_segments(rows: DataFrame, width: timedelta, tasks: int | None = None)
     return with_first_steps(_linked(_segments(_placed(rows, width, tasks))))
 
 
-def segments_since(rows: DataFrame, width: timedelta, passed: datetime) -> DataFrame:
+def segments_since(rows: DataFrame, width: timedelta, passed: datetime, tasks: int) -> DataFrame:
     """``window_segments`` that are whole from the ``range_start`` that each reading carries.
 
-    Of all history before that, each task passes on at most two readings per series: the last one,
-    and the last before ``passed``.
+    The history before that only tells where a series stood, so it has one segment per day, and two
+    on the day that ``passed`` cuts.
     """
-    period = F.when(F.expr("ts >= range_start"), F.col("ts")).when(F.col("ts") >= passed, passed)
-    last = rows.groupBy(*_identity(rows), period).agg(F.expr("max(struct(ts, value)) AS last"))
-    return window_segments(last.selectExpr(*_identity(rows), "last.ts", "last.value"), width)
+    day = floor_time("ts", DAY)
+    start = (
+        F.when(F.expr("ts >= range_start"), floor_time("ts", width))
+        .when(F.col("ts") >= passed, F.greatest(day, F.lit(passed)))
+        .otherwise(day)
+    )
+    placed = dealt(rows.withColumn("window_start", start), tasks, *SEGMENT)
+    return with_first_steps(_linked(_segments(placed)))
 
 
 def packed_segments(

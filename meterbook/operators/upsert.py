@@ -104,6 +104,14 @@ def replace_few_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return old.join(hashes, in_batch, "left_anti").unionByName(merged)
 
 
+def replaceable_rows(stored: DataFrame, batch: DataFrame, is_few: bool) -> DataFrame:
+    """At least the stored rows whose key is in ``batch``, found by the hashes of the keys."""
+    hashes = batch.alias("new").selectExpr(f"{_key_hash('new')} AS batch_hash")
+    in_batch = F.expr(f"{_key_hash('old')} = batch_hash")
+    old = stored.alias("old")
+    return old.join(F.broadcast(hashes) if is_few else hashes, in_batch, "left_semi")
+
+
 def latest_writes(writes: DataFrame) -> DataFrame:
     """The valid write with the highest id per key, the key's write count and its first arrival."""
     return latest_per_key(

@@ -19,6 +19,7 @@ from meterbook.functions.clock import from_micros
 from meterbook.operators import counters, watermarks
 from meterbook.operators.frames import empty_frame, join_on, union_all
 from meterbook.operators.ordered import spread_join
+from meterbook.operators.sizing import task_count
 from meterbook.operators.upsert import stamp
 from meterbook.operators.usage import sums
 from meterbook.plans.loading import harvest, ingest
@@ -181,15 +182,17 @@ def _rollup(workspace: Workspace, ranges: DataFrame) -> Iterator[CounterRollup]:
     width, horizon = workspace.settings.window_width, workspace.horizon()
     passed, reached = (min(end or horizon, horizon) for end in _outline(ranges))
     samples = workspace.read("counter_samples").where(F.col("ts") < reached)
+    uncovered = workspace.baselines.uncovered(samples)
     ranged = spread_join(
         workspace.baselines.readings(samples),
         ranges.select("user_id", "range_start", "range_end"),
         ["user_id"],
         [*counters.SERIES, "ts"],
-        like=workspace.baselines.uncovered(samples),
+        like=uncovered,
     )
     relevant = ranged.where("ts < range_end").drop("range_end")
-    segments = materialize(counters.segments_since(relevant, width, passed))
+    tasks = task_count(union_all([uncovered, workspace.baselines.read()]))
+    segments = materialize(counters.segments_since(relevant, width, passed, tasks))
     due = segments.where("first_ts >= range_start")
     yield CounterRollup(due, workspace.read("model_prices"), width)
     workspace.baselines.move_up(segments, passed, workspace.now - workspace.settings.lag)
@@ -217,7 +220,8 @@ def _commit_cycles(workspace: Workspace, staged: Table, cycles: DataFrame) -> No
     last_cycle = cycles.selectExpr("coalesce(max(cycle_no), 0)").first()[0]
     finishing = []
     for cycle_no in range(1, last_cycle + 1):
-        upsert = partial(facts.upsert, staged.read([str(cycle_no)]), extents[cycle_no])
+        batch = staged.read([str(cycle_no)])
+        upsert = partial(facts.upsert, batch, extents[cycle_no], mostly_new=True)
         run_together(workspace.spark, upsert, *finishing)
         finishing = [partial(_advance, workspace, cycles.where(f"cycle_no = {cycle_no}"))]
     run_together(workspace.spark, *finishing)

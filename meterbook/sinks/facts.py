@@ -12,6 +12,7 @@ from meterbook.operators.upsert import (
     adopt_export,
     replace_few_rows,
     replace_rows,
+    replaceable_rows,
     with_serial_ids,
 )
 from meterbook.schema import BUILT_IN_SOURCES, STORED_FACT_TYPES, SUBSCRIPTION, USAGE_KEY, ddl
@@ -47,17 +48,24 @@ class FactTable(Table):
         super().__init__(spark, path, ddl(STORED_FACT_TYPES), partition, seed)
         self._reservations = VersionLog(Folder(spark, f"{path}/ids"))
 
-    def upsert(self, batch: DataFrame, extent: Extent | None = None) -> int:
+    def upsert(
+        self, batch: DataFrame, extent: Extent | None = None, mostly_new: bool = False
+    ) -> int:
         """Merge in stamped rows, one per usage key, and return their number.
 
-        ``batch`` is read more than once, so it should be materialised.
+        ``batch`` is read more than once, so it should be materialised. If its keys are
+        ``mostly_new``, they are looked up first, and only partitions that hold one are rewritten.
         """
+        if mostly_new and self._seed:
+            self.create()
         extent = self.extent(batch) if extent is None else extent
         size = sum(extent.values())
         lanes = max(self.spark.sparkContext.defaultParallelism, size // _ROWS_PER_LANE)
         batch = with_serial_ids(batch, self._reserve_ids(size * lanes), lanes)
         is_few = size <= FEW_ROWS and self.exists()
-        self.rewrite(partial(replace_few_rows if is_few else replace_rows, batch=batch), extent)
+        merge = partial(replace_few_rows if is_few else replace_rows, batch=batch)
+        affected = partial(replaceable_rows, batch=batch, is_few=is_few) if mostly_new else None
+        self.rewrite(merge, extent, affected=affected)
         return size
 
     def remove(self, keys: DataFrame) -> None:

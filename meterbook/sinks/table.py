@@ -118,15 +118,22 @@ class Table:
                 return self.read(version=version)
 
     def rewrite(
-        self, change: Change, extent: Extent | None = None, marks: Marks | None = None
+        self,
+        change: Change,
+        extent: Extent | None = None,
+        marks: Marks | None = None,
+        affected: Change | None = None,
     ) -> None:
         """Replace stored rows by ``change(stored)``.
 
         ``change`` is given the partitions of ``extent``, or without one the whole table, or a seed
         that isn't stored yet. It must pass on the rows that it leaves alone, and is called again on
         the newer rows if another writer changes the same partitions first.
+
+        ``affected`` picks the stored rows that ``change`` may alter. Partitions of ``extent`` that
+        have none keep their files: ``change`` isn't given them, and its rows are added to them.
         """
-        self._commit(change, extent, marks or {}, replace=True)
+        self._commit(change, extent, marks or {}, replace=True, affected=affected)
 
     def append(
         self,
@@ -144,8 +151,7 @@ class Table:
             return rows.join(stored.select(key), key, "left_anti") if key else rows
 
         extent = self.extent(rows) if extent is None else extent
-        pieces = Counter(map(_partition_of, _covering(self.version(), extent)))
-        if max(pieces.values(), default=0) > _COMPACT_ABOVE_FOLDERS:
+        if _fragmented(_covering(self.version(), extent)):
             self.rewrite(lambda stored: stored.unionByName(unseen(stored)), extent, marks)
         else:
             self._commit(unseen, extent, marks or {}, replace=False)
@@ -173,17 +179,29 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, build: Change, extent: Extent | None, marks: Marks, replace: bool) -> None:
+    def _commit(
+        self,
+        build: Change,
+        extent: Extent | None,
+        marks: Marks,
+        replace: bool,
+        affected: Change | None = None,
+    ) -> None:
         if self._seed and not replace:
             self.create()
         for attempt in range(_MAX_ATTEMPTS):
-            if self._try_commit(build, extent, marks, replace):
+            if self._try_commit(build, extent, marks, replace, affected):
                 return
             time.sleep(random.uniform(0, min(0.25 * 2**attempt, _LONGEST_PAUSE_SECONDS)))
         raise WriteConflict(f"gave up on {self._folder.path} after {_MAX_ATTEMPTS} attempts")
 
     def _try_commit(
-        self, build: Change, extent: Extent | None, marks: Marks, replace: bool
+        self,
+        build: Change,
+        extent: Extent | None,
+        marks: Marks,
+        replace: bool,
+        affected: Change | None,
     ) -> bool:
         """Write and publish; False if the rows that were read have changed in the meantime."""
         start = self.version()
@@ -193,13 +211,15 @@ class Table:
         if idle and start.number and not marks:
             return True
 
-        read = _covering(start, scope)
+        read, given = _covering(start, scope), scope
+        if affected and scope and read:
+            given = {*self.extent(affected(self._scan(start, scope))), *_fragmented(read)}
         written, schema = [], start.schema or self._schema
         if not idle:
-            rows = build(self._scan(start, scope))
+            rows = build(self._scan(start, given))
             written, schema = self._write(rows), ddl(dict(rows.dtypes))
 
-        dropped = set(read) if replace else set()
+        dropped = set(_covering(start, given)) if replace else set()
         changed = {*map(_partition_of, [*dropped, *written])} - {""} if extent is None else extent
         while _covering(base := self.version(), scope) == read:
             number = base.number + 1
@@ -231,6 +251,12 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
+def _fragmented(folders: list[str]) -> list[str]:
+    """The partitions that have so many of ``folders`` that they should be written anew."""
+    pieces = Counter(map(_partition_of, folders))
+    return [partition for partition, count in pieces.items() if count > _COMPACT_ABOVE_FOLDERS]
+
+
 def _covering(version: Version, partitions: Collection[str] | None) -> list[str]:
     """The folders that hold rows of ``partitions``."""
     if partitions is None:

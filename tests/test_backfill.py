@@ -85,6 +85,30 @@ def test_catching_up_resumes_after_the_last_finished_cycle(spark, landing, setti
     assert Counter(written) == window_sums(samples)
 
 
+def test_catching_up_rewrites_only_the_days_on_which_it_replaces_a_row(spark, landing, settings):
+    first, second = at("2024-03-13 10:00"), at("2024-03-14 10:00")
+    samples = [sample(first, 7, user="bo"), sample(second, 9, user="bo"), sample(second, 30)]
+    data = landing.add(counter_samples=samples)
+    backfill.backfill_catch_up(spark, data, settings)
+    workspace = Workspace(spark, data, settings)
+    facts, days = workspace.facts, ("2024-03-13_litellm", "2024-03-14_litellm")
+    files = [set(facts.read([day]).inputFiles()) for day in days]
+    ids = rows_of(facts.read(), "user_id", "window_start", "id")
+    landing.add(counter_samples=[sample(first, 10)])
+    backfill.rewind_watermarks(workspace, first, ["ada"])
+
+    backfill.backfill_catch_up(spark, data, replace(settings, backfill_cap=2 * DAY))
+
+    assert rows_of(facts.read(), "user_id", "window_start", "input_tokens") == [
+        ("ada", first, 10),
+        ("ada", second, 20),
+        ("bo", first, 7),
+        ("bo", second, 2),
+    ]
+    assert set(ids) < set(rows_of(facts.read(), "user_id", "window_start", "id"))
+    assert [bool(of_day & set(facts.read().inputFiles())) for of_day in files] == [True, False]
+
+
 def test_later_cycles_scan_only_new_samples_and_miss_nothing(spark, landing, settings):
     def cycle(now: str) -> list[tuple]:
         rows = backfill.watermark_backfill(spark, landing.path, replace(settings, now=at(now)))
